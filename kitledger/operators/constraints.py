@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitledger.functions.evaluation import evaluated_once
 from kitledger.functions.measures import row_fingerprint, total
 from kitledger.functions.readings import read_as
 from kitledger.functions.text import missing_to_null
@@ -60,7 +61,7 @@ def screen(rows: DataFrame, rules: Sequence[ColumnRule], zone: str = "UTC") -> D
     checks = F.array(*[violation(rule.column, _broken_rule(rule, typed[rule.column])) for rule in rules])
     return rows.withColumns({f"_typed_{name}": reading for name, reading in readings.items()}).select(
         *[value.alias(name) for name, value in typed.items()],
-        F.filter(checks, lambda check: check.rule.isNotNull()).alias(VIOLATIONS),
+        evaluated_once(F.filter(checks, lambda check: check.rule.isNotNull())).alias(VIOLATIONS),
     )
 
 

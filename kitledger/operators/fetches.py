@@ -1,6 +1,6 @@
 """Telling whether all pages of a paged request have landed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.operators.skew import salted_join
@@ -20,17 +20,29 @@ def page_answers(decoded: DataFrame) -> DataFrame:
     return answers.select(*PAGE_KEY, "landings", "answer.*")
 
 
-def fetch_status(answers: DataFrame) -> DataFrame:
-    """One row per fetch. Only page 1 announces `total_pages`; pages beyond that count are ignored.
-
-    `completed_at` and `orders` are null until no announced page is missing.
-    """
+def _with_announced_count(answers: DataFrame) -> DataFrame:
+    """Give each page the `total_pages` of its fetch, which only page 1 announces."""
     announced = answers.where(F.col("page") == 1).select("fetch_id", "total_pages")
-    pages = salted_join(answers.drop("total_pages"), announced, "fetch_id", "left", spread_by=["page"])
-    counts = F.isnotnull("page_id") & F.col("page").between(1, F.col("total_pages"))
-    missing = F.col("total_pages") - F.count_if(counts)
-    return pages.groupBy("fetch_id", "total_pages").agg(
+    return salted_join(answers.drop("total_pages"), announced, "fetch_id", "left", spread_by=["page"])
+
+
+def _is_announced_answer() -> Column:
+    return F.isnotnull("page_id") & F.col("page").between(1, F.col("total_pages"))
+
+
+def announced_answers(answers: DataFrame) -> DataFrame:
+    """The answered pages from 1 to their fetch's announced count. Pages beyond it are ignored."""
+    return _with_announced_count(answers).where(_is_announced_answer())
+
+
+def fetch_status(answers: DataFrame) -> DataFrame:
+    """One row per fetch. `completed_at` and `orders` are null until no announced page is missing."""
+    counts = _is_announced_answer()
+    missing = F.max("total_pages") - F.count_if(counts)
+    fetches = _with_announced_count(answers).groupBy("fetch_id")
+    return fetches.agg(
         F.sum("landings").alias("landings"),
+        F.max("total_pages").alias("total_pages"),
         missing.cast("int").alias("missing_pages"),
         F.when(missing == 0, F.max(F.when(counts, F.col("landed_at")))).alias("completed_at"),
         F.when(missing == 0, F.sum(F.when(counts, F.col("order_count")))).alias("orders"),

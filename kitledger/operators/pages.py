@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.functions.dates import utc_day
+from kitledger.functions.evaluation import evaluated_once
 from kitledger.functions.readings import json_scalar_text, read_integer, read_time
 from kitledger.schemas import QUARANTINED_PAGES
 
@@ -68,11 +69,6 @@ PAID = "paid"
 UNREADABLE = "unreadable_page"
 
 
-def _evaluated_once(value: Column) -> Column:
-    """Filters are not pushed through a generator, so they cannot repeat the parsing behind `value`."""
-    return F.explode(F.array(value))
-
-
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Add each page's `orders`, `order_count` and announced `total_pages`, or a `reason` if it is unreadable.
 
@@ -82,8 +78,8 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     # The parser stops after the first value. It only reaches the seal if nothing else follows that value.
     seal = F.xxhash64("body")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
-    parsed = pages.withColumn("_sealed", _evaluated_once(sealed)).withColumn(
-        "_page", _evaluated_once(F.try_variant_get("_sealed", "$[0]", PAGE_SCHEMA))
+    parsed = pages.withColumn("_sealed", evaluated_once(sealed)).withColumn(
+        "_page", evaluated_once(F.try_variant_get("_sealed", "$[0]", PAGE_SCHEMA))
     )
     is_json = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
     has_content = F.col("body").rlike(r"[^ \t\r\n]")

@@ -20,10 +20,8 @@ from kitledger.sources.warehouse import Warehouse
 UNKNOWN_PRODUCT = "UNKNOWN"
 
 
-def create_tables(warehouse: Warehouse) -> None:
-    """Create the tables that are absent, and the placeholder product that every warehouse starts with."""
-    for table in warehouse.tables().values():
-        table.create()
+def add_placeholder_product(warehouse: Warehouse) -> None:
+    """Add the product that every warehouse starts with, unless it is there."""
     placeholder = F.lit(UNKNOWN_PRODUCT)
     row = warehouse.spark.range(1, numPartitions=1).select(placeholder.alias("sku"), placeholder.alias("name"))
     warehouse.products.insert_absent(row)
@@ -44,7 +42,9 @@ def build_warehouse(
     label keeps the repeated backfill from using customers that only the daily load brought.
     """
     check_store(store)
-    create_tables(warehouse)
+    for table in warehouse.tables().values():
+        table.create()
+    add_placeholder_product(warehouse)
     load_catalog(warehouse, kit_sheet, product_sheet, store)
     history = LoadOptions(label=f"history-{first_day}-{run_date}")
     load_history(warehouse, pages, first_day, run_date - timedelta(days=1), history)

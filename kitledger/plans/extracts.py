@@ -7,7 +7,7 @@ from kitledger.functions.dates import window_label
 from kitledger.functions.readings import read_integer, read_money, read_time
 from kitledger.operators import pages as feed
 from kitledger.operators.constraints import with_types
-from kitledger.operators.fetches import PAGE_KEY, fetch_status, first_unanswered_pages, page_answers
+from kitledger.operators.fetches import PAGE_KEY, announced_answers, fetch_status, first_unanswered_pages, page_answers
 from kitledger.operators.keys import first_per_key
 from kitledger.operators.skew import salted_join
 from kitledger.rules import LINE_RULES
@@ -71,9 +71,8 @@ def read_fetches(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     status = checkpoint(fetch_status(answers))
     is_complete = F.col("missing_pages").eqNullSafe(0)
 
-    announced = status.where(is_complete).select("fetch_id", "total_pages")
-    delivered = salted_join(answers.drop("total_pages"), announced, "fetch_id", "inner", spread_by=["page"])
-    delivered = delivered.where(F.col("page").between(1, F.col("total_pages")))
+    complete = status.where(is_complete)
+    delivered = salted_join(announced_answers(answers), complete, "fetch_id", "left_semi", spread_by=["page"])
     orders = parsed.where(F.isnotnull("order_pos")).join(delivered, "page_id", "left_semi")
     incomplete = status.where(~is_complete).join(first_unanswered_pages(answers), "fetch_id")
     first_failed = F.when(F.isnull("total_pages"), 1).otherwise(F.col("first_failed_page"))

@@ -19,17 +19,15 @@ from kitledger.sources.warehouse import Warehouse
 RECORD_ORDER = ("file_id", "record_pos")
 
 
-def customer_records(files: DataFrame) -> DataFrame:
-    """Parsed customer files, with the window from the file name if both of its dates are real."""
-    pattern = delivered.whole(delivered.CUSTOMER_FILE.file_name)
+def window_records(files: DataFrame, layout: delivered.Layout) -> DataFrame:
+    """Parsed staging files, with the window from the file name if both of its dates are real."""
+    pattern = delivered.whole(layout.file_name)
     start, end = (
         utc_day(read_time(F.concat(F.regexp_extract("file_name", pattern, group), F.lit(" 00:00:00"))))
         for group in (1, 2)
     )
-    dated = files.withColumns(
-        {"batch_start": F.when(end.isNotNull(), start), "batch_end": F.when(start.isNotNull(), end)}
-    )
-    return parse_files(dated, delivered.CUSTOMER_FILE)
+    window = {"batch_start": F.when(end.isNotNull(), start), "batch_end": F.when(start.isNotNull(), end)}
+    return parse_files(files.withColumns(window), layout)
 
 
 def order_records(files: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def append_records(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
 
 def import_customer_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All delivered customer files as one table, with zeros, quoting and record order kept."""
-    parsed = customer_records(delivered_files(spark, data_dir, delivered.CUSTOMER_FILE))
+    parsed = window_records(delivered_files(spark, data_dir, delivered.CUSTOMER_FILE), delivered.CUSTOMER_FILE)
     records = set_aside_unusable(parsed, output_dir or new_folder(spark, "customer-files"))
     return records.select(*RECORD_ORDER, "batch_start", "batch_end", *CUSTOMER_FILE_COLUMNS)
 

@@ -28,40 +28,42 @@ def _by_header(kind: str, **headers: str) -> str:
     return f"SELECT file_id, record_pos, kind, file_name, {picked} FROM records WHERE kind = '{kind}' AND {complete}"
 
 
-def _by_name(kind: str, names: tuple[str, ...]) -> str:
+def by_name(kind: str, names: tuple[str, ...]) -> str:
     return _by_header(kind, **{name: name for name in names})
 
 
-IMPORT_CUSTOMER_FILES_SQL = rf"""
-WITH {RECORDS},
-dated AS (
-    SELECT *, TRY_CAST(file_name[11:20] AS DATE) AS first_day, TRY_CAST(file_name[25:34] AS DATE) AS last_day,
-        regexp_full_match(file_name, 'customers_\d{{4}}-\d\d-\d\d_to_\d{{4}}-\d\d-\d\d[.]csv')
-            AND first_day IS NOT NULL AND last_day IS NOT NULL AS well_named
-    FROM ({_by_name("customers", CUSTOMER_FILE_COLUMNS)}))
-SELECT file_id, record_pos, CASE WHEN well_named THEN first_day END AS batch_start,
-    CASE WHEN well_named THEN last_day END AS batch_end, name, phone, email, cpf
-FROM dated"""
+def with_window(kind: str, names: tuple[str, ...]) -> str:
+    pattern = rf"^{kind}_(\d{{4}}-\d\d-\d\d)_to_(\d{{4}}-\d\d-\d\d)[.]csv$"
+    return f"""
+    SELECT *, TRY_CAST(regexp_extract(file_name, '{pattern}', 1) AS DATE) AS first_day,
+        TRY_CAST(regexp_extract(file_name, '{pattern}', 2) AS DATE) AS last_day,
+        if(last_day IS NULL, NULL, first_day) AS batch_start, if(first_day IS NULL, NULL, last_day) AS batch_end
+    FROM ({by_name(kind, names)})"""
+
+
+KIT_TABS = _by_header("kit_tab", sku="SKU", name="%Descrição", kit_composition="SKU dos Componentes")
+PRODUCT_TABS = _by_header("product_tab", sku="SKU", name="%Descrição")
+RESOLVED_RECORDS = f"""
+    SELECT * REPLACE ({integer("customer_id", "BIGINT")} AS customer_id)
+    FROM ({typed(f"({by_name('resolved', RESOLVED_FILE_COLUMNS)})")})"""
+
+IMPORT_CUSTOMER_FILES_SQL = f"""
+WITH {RECORDS} SELECT file_id, record_pos, batch_start, batch_end, name, phone, email, cpf
+FROM ({with_window("customers", CUSTOMER_FILE_COLUMNS)})"""
 
 IMPORT_ORDER_FILES_SQL = f"""
-WITH {RECORDS}, raw_lines AS ({_by_name("orders", ORDER_FILE_COLUMNS)})
+WITH {RECORDS}, raw_lines AS ({by_name("orders", ORDER_FILE_COLUMNS)})
 SELECT file_id, record_pos, {ORDER_FILE}, unreadable FROM ({typed("raw_lines")})"""
 
 IMPORT_CATALOG_TABS_SQL = f"""
-WITH {RECORDS},
-tabs AS (
-    {_by_header("kit_tab", sku="SKU", name="%Descrição", kit_composition="SKU dos Componentes")}
-    UNION ALL BY NAME {_by_header("product_tab", sku="SKU", name="%Descrição")})
+WITH {RECORDS}
 SELECT file_id, record_pos, kind, regexp_extract_all(file_name, '^[^_]*_(.*)[.]csv$', 1)[1] AS store,
     sku, name, kit_composition
-FROM tabs"""
+FROM ({KIT_TABS} UNION ALL BY NAME {PRODUCT_TABS})"""
 
 APPEND_RESOLVED_FILES_SQL = f"""
-WITH {RECORDS},
-raw_lines AS (
-    SELECT * REPLACE ({integer("customer_id", "BIGINT")} AS customer_id)
-    FROM ({_by_name("resolved", RESOLVED_FILE_COLUMNS)}))
+WITH {RECORDS}
 SELECT file_id, record_pos,
     (SELECT coalesce(max(id), 0) FROM wh_order_lines) + row_number() OVER (ORDER BY file_id, record_pos) AS id,
     order_id, {LINE_VALUES}, kit_sku IS NOT NULL AND kit_sku NOT IN (SELECT sku FROM wh_kits) AS new_kit
-FROM ({typed("raw_lines")}) WHERE {VALID_LINE} AND customer_id IN (SELECT id FROM wh_customers)"""
+FROM ({RESOLVED_RECORDS}) WHERE {VALID_LINE} AND customer_id IN (SELECT id FROM wh_customers)"""

@@ -19,10 +19,17 @@ from kitledger.schemas import (
 
 WINDOW = "batch_label"
 
+
+def _file_schema(*names: str) -> StructType:
+    """Ids and positions are numbers. All other cells are text until a load applies its rules."""
+    numbers = dict(order_id=BIGINT, customer_id=BIGINT, page_id=BIGINT, row_id=BIGINT, order_pos=INT, item_pos=INT)
+    return columns(**{name: numbers.get(name, TEXT) for name in names})
+
+
 # Rows have no order in Spark, so line files carry the positions that later steps sort by.
-CUSTOMER_FILES = columns(**dict.fromkeys(CUSTOMER_FILE_COLUMNS, TEXT))
-LINE_FILES = columns(**dict.fromkeys(ORDER_FILE_COLUMNS, TEXT), page_id=BIGINT, order_pos=INT, item_pos=INT)
-RESOLVED_FILES = columns(**dict.fromkeys(RESOLVED_FILE_COLUMNS, TEXT), row_id=BIGINT, item_pos=INT)
+CUSTOMER_FILES = _file_schema(*CUSTOMER_FILE_COLUMNS)
+LINE_FILES = _file_schema(*ORDER_FILE_COLUMNS, "page_id", "order_pos", "item_pos")
+RESOLVED_FILES = _file_schema(*RESOLVED_FILE_COLUMNS, "row_id", "item_pos")
 
 # Standard CSV with doubled quotes, and no trimming: outer spaces are part of a CPF or SKU.
 DIALECT = {

@@ -75,8 +75,10 @@ def time(text: str) -> str:
 
 
 def leaf(document: str, path: str) -> str:
-    is_scalar = f"json_type({document}, '$.{path}') NOT IN ('OBJECT', 'ARRAY')"
-    return f"CASE WHEN {is_scalar} THEN json_extract_string({document}, '$.{path}') END"
+    """The text of a JSON scalar, numbers without trailing zeros."""
+    kind, text = f"json_type({document}, '$.{path}')", f"json_extract_string({document}, '$.{path}')"
+    return f"""CASE WHEN {kind} = 'DOUBLE' THEN regexp_replace({text}, '[.]0$', '')
+        WHEN {kind} NOT IN ('OBJECT', 'ARRAY') THEN {text} END"""
 
 
 def cells(table: str, *names: str) -> str:
