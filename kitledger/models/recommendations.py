@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from kitledger.defaults import MODEL_CUTOFF
 from kitledger.functions.dates import utc_midnight
 from kitledger.operators.ordered import with_serial_numbers
-from kitledger.operators.pairs import in_chunks
+from kitledger.operators.pairs import in_chunks, large_groups
 from kitledger.operators.skew import salted_join
-from kitledger.scratch import checkpoint
+from kitledger.scratch import checkpoint, materialize
 from kitledger.sources.datasets import read_order_lines
 
 PLACES = 10
-PURCHASE = ["customer_id", "kit_sku"]
 
-# A purchase is evidence about this many of the same customer's purchases before and after it.
+# Kits go by their rank in popularity, `kit`, which is lighter to shuffle than a SKU and breaks ties.
+PURCHASE = ["customer_id", "kit"]
+
+# A purchase is evidence about this many of the same customer's next purchases.
 CONTEXT = 5
-# The model is each kit's nearest neighbours.
-NEIGHBOURS = 20
-# Added to a kit's buyers, so that one chance meeting of two rare kits does not look like a rule.
+# The model is each kit's nearest neighbours. A single meeting of two kits is taken for chance.
+NEIGHBOURS = 10
+MIN_MEETINGS = 2
+# Added to a kit's buyers, so that the habits of a handful of buyers do not look like a rule.
 SHRINKAGE = 10
 
 
@@ -30,37 +33,40 @@ def _top(rows: DataFrame, group: str, order: list, count: int) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def nearest_kits(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+def nearest_kits(purchases: DataFrame, kits: DataFrame) -> DataFrame:
     """Per kit its nearest `neighbour`s, by the `weight` of its buyers who bought that one soon before or after.
 
     Looking only at nearby purchases keeps the work linear, even for a reseller who buys everything.
     """
-    dated = purchases.select("customer_id", F.struct("first_bought", "kit_sku").alias("purchase"))
-    histories = in_chunks(dated, "customer_id", "purchase").select(F.sort_array("members").kit_sku.alias("kits"))
-    index = F.col("index")
-    nearby = F.slice("kits", F.greatest(index - CONTEXT, F.lit(0)) + 1, F.least(index, F.lit(CONTEXT)) + CONTEXT + 1)
+    dated = purchases.select("customer_id", F.struct("first_bought", "kit").alias("purchase"))
+    histories = in_chunks(dated, "customer_id", "purchase", large_groups(purchases, "customer_id"))
     meetings = (
-        histories.select("kits", F.posexplode("kits").alias("index", "kit_sku"))
-        .select("kit_sku", F.explode(nearby).alias("neighbour"))
-        .where(F.col("kit_sku") != F.col("neighbour"))
-        .groupBy("kit_sku", "neighbour")
+        histories.select(F.sort_array("members").kit.alias("history"))
+        .select("history", F.posexplode("history").alias("index", "kit"))
+        .select("kit", F.explode(F.slice("history", F.col("index") + 2, CONTEXT)).alias("later"))
+        .groupBy(F.least("kit", "later").alias("one"), F.greatest("kit", "later").alias("other"))
         .count()
+        .where(F.col("count") >= MIN_MEETINGS)
     )
-    nearest = _top(meetings, "kit_sku", [F.desc("count"), "neighbour"], NEIGHBOURS).join(buyers, "kit_sku")
-    return nearest.select("kit_sku", "neighbour", (F.col("count") / (F.col("buyers") + SHRINKAGE)).alias("weight"))
+    both_ways = meetings.selectExpr("stack(2, one, other, other, one) AS (kit, neighbour)", "count")
+    nearest = _top(both_ways, "kit", [F.desc("count"), "neighbour"], NEIGHBOURS).join(kits, "kit")
+    # Decimals add up to the same score in any order.
+    weight = (F.col("count") / (F.col("buyers") + SHRINKAGE)).cast("decimal(8,6)")
+    return nearest.select("kit", "neighbour", weight.alias("weight"))
 
 
-def _popular_fill(purchases: DataFrame, personal: DataFrame, popular: DataFrame, places: int) -> DataFrame:
+def _popular_fill(purchases: DataFrame, personal: DataFrame, places: int) -> DataFrame:
     """For customers short of suggestions, enough of the most bought kits that are new to them.
 
-    Whoever has n kits bought or suggested finds enough new ones among the n + `places` most bought.
+    Whoever has bought n kits finds all that they still need among the n + `places` most bought.
     """
-    taken = purchases.select(*PURCHASE, F.lit(0).alias("suggested")).union(personal.select(*PURCHASE, F.lit(1)))
-    counts = taken.groupBy("customer_id").agg(F.count("*").alias("taken"), F.sum("suggested").alias("suggested"))
-    ranks = F.explode(F.sequence(F.lit(1), F.col("taken") + places - F.col("suggested"))).alias("popularity")
-    wanted = checkpoint(counts.where(F.col("suggested") < places).select("customer_id", ranks))
-    offered = salted_join(wanted, popular, "popularity", "inner", spread_by=["customer_id"])
-    return offered.join(taken, PURCHASE, "left_anti").select(*PURCHASE, F.lit(0.0).alias("score"), "popularity")
+    taken = purchases.select(*PURCHASE, F.lit(True).alias("bought")).union(personal.select(*PURCHASE, F.lit(False)))
+    counts = taken.groupBy("customer_id").agg(
+        F.count_if("bought").alias("bought"), F.count_if(~F.col("bought")).alias("suggested")
+    )
+    most_bought = F.explode(F.sequence(F.lit(1), F.col("bought") + places)).alias("kit")
+    offered = counts.where(F.col("suggested") < places).select("customer_id", most_bought)
+    return offered.join(taken, PURCHASE, "left_anti").withColumn("score", F.lit(0.0))
 
 
 def recommend(lines: DataFrame, cutoff: date = MODEL_CUTOFF, places: int = PLACES) -> DataFrame:
@@ -70,24 +76,27 @@ def recommend(lines: DataFrame, cutoff: date = MODEL_CUTOFF, places: int = PLACE
     most bought kits follow with a score of 0.
     """
     training = lines.where((F.col("order_date") < utc_midnight(cutoff)) & F.isnotnull("kit_sku"))
-    purchases = checkpoint(training.groupBy(*PURCHASE).agg(F.min("order_date").alias("first_bought")))
-    buyers = purchases.groupBy("kit_sku").agg(F.count("*").alias("buyers"))
-    popular = with_serial_numbers(buyers, [F.desc("buyers"), "kit_sku"], "popularity")
-
-    votes = salted_join(purchases, nearest_kits(purchases, popular), "kit_sku", "inner", spread_by=["customer_id"])
+    bought = checkpoint(training.groupBy("customer_id", "kit_sku").agg(F.min("order_date").alias("first_bought")))
+    buyers = bought.groupBy("kit_sku").agg(F.count("*").alias("buyers"))
+    kits = materialize(with_serial_numbers(buyers, [F.desc("buyers"), "kit_sku"], "kit"))
+    purchases = salted_join(bought, kits, "kit_sku", "inner", spread_by=["customer_id"])
+    purchases = checkpoint(purchases.select(*PURCHASE, "first_bought"))
+
+    model = materialize(nearest_kits(purchases, kits))
+    votes = salted_join(purchases, model, "kit", "inner", spread_by=["customer_id"])
     # A purchase joins the votes as a null weight, which rules its kit out without another join.
     scores = (
-        votes.select("customer_id", F.col("neighbour").alias("kit_sku"), F.col("weight").cast("decimal(8,6)"))
+        votes.select("customer_id", F.col("neighbour").alias("kit"), "weight")
         .unionByName(purchases.select(*PURCHASE), allowMissingColumns=True)
         .groupBy(*PURCHASE)
         .agg(F.sum("weight").cast("double").alias("score"), F.every(F.isnotnull("weight")).alias("is_new"))
     )
-    best = _top(scores.where("is_new"), "customer_id", [F.desc("score"), "kit_sku"], places)
-    personal = checkpoint(best.select(*PURCHASE, "score"))
+    by_score = [F.desc("score"), "kit"]
+    personal = checkpoint(_top(scores.where("is_new"), "customer_id", by_score, places).select(*PURCHASE, "score"))
 
-    both = personal.unionByName(_popular_fill(purchases, personal, popular, places), allowMissingColumns=True)
-    ranked = _top(both, "customer_id", [F.desc("score"), "popularity", "kit_sku"], places)
-    return ranked.select("customer_id", "place", "kit_sku", "score")
+    ranked = checkpoint(_top(personal.union(_popular_fill(purchases, personal, places)), "customer_id", by_score, places))
+    named = salted_join(ranked, kits, "kit", "inner", spread_by=["customer_id"])
+    return named.select("customer_id", "place", "kit_sku", "score")
 
 
 def kit_recommendations(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:

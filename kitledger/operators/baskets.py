@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kitledger.operators.pairs import CHUNK_SIZE, pairs_within
+from kitledger.operators.pairs import CHUNK_SIZE, large_groups, pairs_within
 from kitledger.operators.skew import salted_join
 from kitledger.scratch import checkpoint, materialize
 
@@ -25,8 +25,8 @@ def baskets_per_kit(items: DataFrame, at_least: int) -> DataFrame:
     return items.groupBy("kit_sku").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= at_least)
 
 
-def _pair_counts(items: DataFrame) -> DataFrame:
-    pairs = pairs_within(items, "order_id", "kit_sku")
+def _pair_counts(items: DataFrame, large: DataFrame | None = None) -> DataFrame:
+    pairs = pairs_within(items, "order_id", "kit_sku", large)
     return pairs.groupBy(F.col("low").alias("kit_a"), F.col("high").alias("kit_b")).agg(
         F.count("*").alias("together")
     )
@@ -39,10 +39,9 @@ def frequent_pairs(items: DataFrame, at_least: int, large_basket: int = CHUNK_SI
     is held out of its `at_least - 1` largest such baskets. A pair that qualifies still meets in the smallest
     basket that it shares, and the held-out baskets are then added to its count by lookup.
     """
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    large = checkpoint(sizes.where(F.col("size") > large_basket))
+    large = large_groups(items, "order_id", large_basket)
     if large.isEmpty():
-        return _pair_counts(items).where(F.col("together") >= at_least)
+        return _pair_counts(items, large).where(F.col("together") >= at_least)
 
     in_large = checkpoint(salted_join(items, large, "order_id", "inner", spread_by=["kit_sku"]))
     largest_first = F.row_number().over(Window.partitionBy("kit_sku").orderBy(F.desc("size"), "order_id"))

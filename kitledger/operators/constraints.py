@@ -58,10 +58,14 @@ def screen(rows: DataFrame, rules: Sequence[ColumnRule], zone: str = "UTC") -> D
     """
     readings = _readings(rows, rules, zone)
     typed = {name: F.col(f"_typed_{name}" if name in readings else name) for name in rows.columns}
-    checks = F.array(*[violation(rule.column, _broken_rule(rule, typed[rule.column])) for rule in rules])
-    return rows.withColumns({f"_typed_{name}": reading for name, reading in readings.items()}).select(
-        *[value.alias(name) for name, value in typed.items()],
-        evaluated_once(F.filter(checks, lambda check: check.rule.isNotNull())).alias(VIOLATIONS),
+    broken = {f"_rule_{rule.column}": _broken_rule(rule, typed[rule.column]) for rule in rules}
+    checks = F.array(*[violation(rule.column, F.col(f"_rule_{rule.column}")) for rule in rules])
+    # Filtering an array is interpreted rather than compiled, so valid rows skip it.
+    found = F.when(F.coalesce(*broken).isNull(), F.array()).otherwise(F.filter(checks, lambda c: c.rule.isNotNull()))
+    return (
+        rows.withColumns({f"_typed_{name}": reading for name, reading in readings.items()})
+        .withColumns(broken)
+        .select(*[value.alias(name) for name, value in typed.items()], evaluated_once(found).alias(VIOLATIONS))
     )
 
 

@@ -13,36 +13,38 @@ from kitledger.scratch import checkpoint
 CHUNK_SIZE = 256
 
 
-def in_chunks(rows: DataFrame, group: str, member: str, size: int = CHUNK_SIZE) -> DataFrame:
-    """Each group's `members` as arrays of about `size` at most, numbered `chunk` out of `chunks`.
+def large_groups(rows: DataFrame, group: str, size: int = CHUNK_SIZE) -> DataFrame:
+    """The groups with more than `size` rows, and their `size`."""
+    return checkpoint(rows.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > size))
 
-    `rows` are read twice, so they should be stored.
+
+def in_chunks(rows: DataFrame, group: str, member: str, large: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
+    """Each group's `members` as one array, or for the `large` groups as one `chunk` per `size` or so."""
+    chunk = F.lit(0)
+    if not large.isEmpty():
+        rows = salted_join(rows, large, group, "left", spread_by=[member])
+        chunk = F.zeroifnull(F.pmod(F.xxhash64(member), F.ceil(F.col("size") / size)))
+    return rows.groupBy(group, chunk.alias("chunk")).agg(F.collect_list(member).alias("members"))
+
+
+def pairs_within(
+    rows: DataFrame, group: str, member: str, large: DataFrame | None = None, size: int = CHUNK_SIZE
+) -> DataFrame:
+    """One row (group, `low`, `high`) per two different members of a group.
+
+    `rows` are read twice, unless the caller already knows the `large_groups`.
     """
-    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / size).alias("chunks"))
-    split = checkpoint(sizes.where(F.col("chunks") > 1))
-    if split.isEmpty():
-        sized = rows.withColumn("chunks", F.lit(1))
+    large = large or large_groups(rows, group, size)
+    chunks = in_chunks(rows, group, member, large, size)
+    if large.isEmpty():
+        to_pair = chunks.withColumn("others", F.col("members"))
     else:
-        sized = salted_join(rows, split, group, "left", spread_by=[member]).fillna({"chunks": 1})
-    chunk = F.pmod(F.xxhash64(member), F.col("chunks")).alias("chunk")
-    return sized.groupBy(group, chunk, "chunks").agg(F.collect_list(member).alias("members"))
-
-
-def pairs_within(rows: DataFrame, group: str, member: str, size: int = CHUNK_SIZE) -> DataFrame:
-    """One row (group, `low`, `high`) per two different members of a group."""
-    chunks = checkpoint(in_chunks(rows, group, member, size).where((F.size("members") > 1) | (F.col("chunks") > 1)))
-    same_chunk = chunks.select(group, F.col("members").alias("lows"), F.col("members").alias("highs"))
-    split = chunks.where(F.col("chunks") > 1)
-    other_chunk = (
-        split.select(group, "chunk", F.col("members").alias("lows"))
-        .join(split.select(group, F.col("chunk").alias("other"), F.col("members").alias("highs")), group)
-        .where(F.col("chunk") != F.col("other"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, group, "chunk", "other")
-        .select(group, "lows", "highs")
-    )
+        chunks = checkpoint(chunks)
+        others = chunks.withColumnsRenamed({"chunk": "other_chunk", "members": "others"})
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        to_pair = chunks.join(others, group).repartition(tasks, group, "chunk", "other_chunk")
     return (
-        same_chunk.union(other_chunk)
-        .select(group, F.explode("lows").alias("low"), "highs")
-        .select(group, "low", F.explode("highs").alias("high"))
+        to_pair.select(group, F.explode("members").alias("low"), "others")
+        .select(group, "low", F.explode("others").alias("high"))
         .where(F.col("low") < F.col("high"))
     )

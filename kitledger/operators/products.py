@@ -1,22 +1,22 @@
 """Looking through sold kits to the unit products in them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.operators.skew import salted_join
 
 
-def as_products(
-    sales: DataFrame, contents: DataFrame, *, hot: Sequence[int] = (), spread_by: Sequence[str] = ()
-) -> DataFrame:
+def as_products(sales: DataFrame, contents: DataFrame, stored_lines: DataFrame | None = None) -> DataFrame:
     """One row per sale (kit_sku, quantity) and product in its kit, with `per_kit` and the resulting `units`.
 
     Contents count one level deep. A sale without a kit or without contents keeps its own quantity under a
-    null `product_sku`, so nothing sold is lost. Unless sales are summed per kit, name their `hot` kits.
+    null `product_sku`, so nothing sold is lost. Sales are either summed per kit already, or they are single
+    lines, and the `stored_lines` that they come from tell which kits are hot.
     """
     recipe = contents.withColumnRenamed("quantity", "per_kit")
-    products = salted_join(sales, recipe, "kit_sku", "left", spread_by=spread_by, hot=hot)
+    if stored_lines is None:
+        products = sales.join(recipe, "kit_sku", "left")
+    else:
+        products = salted_join(sales, recipe, "kit_sku", "left", spread_by=["id"], sample_from=stored_lines)
     per_kit = F.coalesce("per_kit", F.lit(1)).cast("bigint")
     return products.withColumns({"per_kit": per_kit, "units": F.col("quantity") * per_kit})

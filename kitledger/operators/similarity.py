@@ -2,9 +2,10 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitledger.operators.keys import key_filter
 from kitledger.operators.ordered import row_count, with_earlier
 from kitledger.operators.pairs import pairs_within
 from kitledger.operators.skew import salted_join
@@ -14,21 +15,19 @@ from kitledger.scratch import checkpoint
 EQUAL, ONE_LONGER, ONE_SHORTER = -1, -2, -3
 
 
-def _signatures(form: Column, when_shortened: int, when_whole: int) -> Column:
-    """The (edit, stem) keys under which `form` meets the texts within one edit of it."""
-
-    def key(edit: Column | int, stem: Column) -> Column:
-        return F.struct(F.lit(edit).alias("edit"), stem.alias("stem"))
-
-    def without(_: Column, index: Column) -> Column:
-        return F.concat(F.left(form, index), F.substr(form, index + 2))
-
-    shortened = F.transform(F.array_repeat(F.lit(0), F.length(form)), without)
-    return F.concat(
-        F.array(key(EQUAL, form), key(when_whole, form)),
-        F.transform(F.array_distinct(shortened), lambda stem: key(when_shortened, stem)),
-        F.transform(shortened, lambda stem, index: key(index, stem)),
+def _stems(texts: DataFrame, when_shortened: int, when_whole: int) -> DataFrame:
+    """The (edit, stem) keys under which each (sku, form) meets the texts within one edit of it."""
+    form, position = F.col("form"), F.col("position")
+    # Dropping any character of a run gives the same stem, so only the first of the run stands for a deletion.
+    starts_run = (position == 0) | (form.substr(position, F.lit(1)) != form.substr(position + 1, F.lit(1)))
+    edits = (
+        F.when(position < 0, F.array(F.lit(EQUAL), F.lit(when_whole)))
+        .when(starts_run, F.array(position, F.lit(when_shortened)))
+        .otherwise(F.array(position))
     )
+    stem = F.when(position < 0, form).otherwise(F.overlay(form, F.lit(""), position + 1, 1))
+    positions = texts.select("sku", "form", F.explode(F.sequence(F.lit(-1), F.length(form) - 1)).alias("position"))
+    return positions.withColumn("stem", stem).select("sku", "form", "stem", F.explode(edits).alias("edit"))
 
 
 def within_one_edit(probes: DataFrame, listed: DataFrame) -> DataFrame:
@@ -37,15 +36,13 @@ def within_one_edit(probes: DataFrame, listed: DataFrame) -> DataFrame:
     Two texts are one edit apart if dropping a character from one, or the same position from both, makes
     them equal. Listed texts are counted per such stem before the join, so pairs are never spelled out.
     """
-    form = F.col("form")
+    keys = checkpoint(_stems(probes, when_shortened=ONE_LONGER, when_whole=ONE_SHORTER))
+    probed = key_filter(keys, ["edit", "stem"])
     index = (
-        listed.select("sku", F.inline(_signatures(form, when_shortened=ONE_SHORTER, when_whole=ONE_LONGER)))
+        probed(_stems(listed, when_shortened=ONE_SHORTER, when_whole=ONE_LONGER))
         .groupBy("edit", "stem")
         .agg(F.min("sku").alias("smallest"), F.count("*").alias("listed"))
     )
-    keys = probes.select(
-        "sku", "form", F.inline(_signatures(form, when_shortened=ONE_LONGER, when_whole=ONE_SHORTER))
-    )
     is_equal = F.col("edit") == EQUAL
     equals = F.zeroifnull(F.sum(F.when(is_equal, F.col("listed"))))
     # An equal text is also found under each of its positions, which must not count again.
@@ -55,7 +52,7 @@ def within_one_edit(probes: DataFrame, listed: DataFrame) -> DataFrame:
         .agg(
             F.coalesce(F.min(F.when(is_equal, F.col("smallest"))), F.min("smallest")).alias("match_sku"),
             (equals == 0).cast("int").alias("distance"),
-            (F.sum("listed") - equals * F.length(form)).alias("matches"),
+            (F.sum("listed") - equals * F.length("form")).alias("matches"),
         )
         .drop("form")
     )

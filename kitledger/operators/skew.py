@@ -25,6 +25,12 @@ def hot_keys(rows: DataFrame, *key: str) -> list[int]:
     return [row.key_hash for row in heaviest.take(MAX_SALTED_KEYS)]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check would let it broadcast `rows` in a join."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -32,19 +38,18 @@ def salted_join(
     how: str,
     *,
     spread_by: Sequence[str],
-    hot: Sequence[int] | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of `facts` over all tasks.
 
     Fact rows of a hot key are dealt out by a hash of `spread_by`, so a retried task deals them out the
-    same way. Only that key's dimension rows are copied. Pass `hot` when a stored table tells the `hot_keys`
-    more cheaply than `facts` would. Without hot keys this is a plain join.
+    same way. Only that key's dimension rows are copied. Pass `sample_from` when a stored table tells the hot
+    keys more cheaply than `facts` would. With a small side, or without hot keys, this is a plain join.
     """
     key = [on] if isinstance(on, str) else list(on)
     if any(dict(facts.dtypes)[name] != dict(dimension.dtypes)[name] for name in key):
         raise TypeError(f"Both sides need the same types for {key}, or equal keys would hash differently.")
-    hot = hot_keys(facts, *key) if hot is None else hot
-    if not hot:
+    if fits_broadcast(dimension) or fits_broadcast(facts) or not (hot := hot_keys(sample_from or facts, *key)):
         return facts.join(dimension, key, how)
     salts = SALTS_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism
     is_hot = F.xxhash64(*key).isin(*hot)

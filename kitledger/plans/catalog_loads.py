@@ -11,7 +11,7 @@ from kitledger.operators import catalog
 from kitledger.operators.catalog import EDGE_KEY, SHEET_ORDER, TOKEN_ORDER
 from kitledger.operators.constraints import VIOLATIONS, rejects, screen, valid_rows, violation, with_violation
 from kitledger.operators.keys import first_per_key
-from kitledger.operators.skew import hot_keys, salted_join
+from kitledger.operators.skew import salted_join
 from kitledger.plans.imports import sheets_from_tabs
 from kitledger.plans.loading import fail_on_rejects
 from kitledger.rules import KIT_CONTENT_RULES, KIT_RULES, PRODUCT_RULES
@@ -46,8 +46,8 @@ def load_catalog(
     found = catalog.products_of(tokens, product_sheet)
     products = checkpoint(screen(found.where(~F.col("phantom")) if drop_phantoms else found, PRODUCT_RULES))
     edges = screen(catalog.edges_of(tokens), KIT_CONTENT_RULES)
-    edges = _require_parent(edges, "kit_sku", warehouse.kits, kits, hot_keys(tokens, "kit_sku"))
-    edges = _require_parent(edges, "product_sku", warehouse.products, products, hot_keys(tokens, "product_sku"))
+    edges = _require_parent(edges, "kit_sku", warehouse.kits, kits)
+    edges = _require_parent(edges, "product_sku", warehouse.products, products)
     edges = checkpoint(edges)
 
     without_edge = tokens.where(F.isnull("product_sku") | F.isnull("quantity"))
@@ -71,11 +71,11 @@ def load_catalog(
     return null_components
 
 
-def _require_parent(edges: DataFrame, column: str, stored: Table, offered: DataFrame, hot: list) -> DataFrame:
+def _require_parent(edges: DataFrame, column: str, stored: Table, offered: DataFrame) -> DataFrame:
     """Mark the edges whose `column` is a SKU that is neither stored nor about to be added."""
     skus = stored.read().select("sku").union(valid_rows(offered).select("sku")).distinct()
     parents = skus.select(F.col("sku").alias(column), F.lit(True).alias("has_parent"))
-    checked = salted_join(edges, parents, column, "left", spread_by=TOKEN_ORDER, hot=hot)
+    checked = salted_join(edges, parents, column, "left", spread_by=TOKEN_ORDER)
     orphan = F.isnotnull(column) & F.isnull("has_parent")
     return with_violation(checked, orphan, column, "unknown_parent").drop("has_parent")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitledger.operators.baskets import basket_count, basket_items, baskets_per_kit, frequent_pairs, frequent_sets
-from kitledger.operators.skew import hot_keys, salted_join
+from kitledger.operators.skew import salted_join
 from kitledger.scratch import checkpoint
 from kitledger.sources.datasets import read_order_lines
 
@@ -22,7 +22,7 @@ def pair_affinity(lines: DataFrame, min_baskets: int = PAIR_MIN_BASKETS) -> Data
     pairs = counted = checkpoint(frequent_pairs(items, min_baskets))
     for kit, partner in (("kit_a", "kit_b"), ("kit_b", "kit_a")):
         baskets = kits.select(F.col("kit_sku").alias(kit), F.col("baskets").alias(f"with_{kit}"))
-        counted = salted_join(counted, baskets, kit, "inner", spread_by=[partner], hot=hot_keys(pairs, kit))
+        counted = salted_join(counted, baskets, kit, "inner", spread_by=[partner], sample_from=pairs)
     confidence_a = F.col("together") / F.col("with_kit_a")
     return counted.select(
         *("kit_a", "kit_b", "together"),

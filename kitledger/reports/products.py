@@ -9,7 +9,7 @@ from kitledger.functions.text import clean_code
 from kitledger.operators.lines import distinct_lines
 from kitledger.operators.ordered import with_running_total
 from kitledger.operators.products import as_products
-from kitledger.operators.skew import hot_keys, salted_join
+from kitledger.operators.skew import salted_join
 from kitledger.scratch import checkpoint
 from kitledger.sources.datasets import read_order_lines, read_table
 
@@ -21,7 +21,7 @@ def demand_by_month(lines: DataFrame, contents: DataFrame, products: DataFrame)
     """Units and distinct orders per month and unit product. Kits without contents count under a null product."""
     sales = distinct_lines(lines, "order_date", "kit_sku", "quantity")
     demand = (
-        as_products(sales, contents, hot=hot_keys(lines, "kit_sku"), spread_by=["id"])
+        as_products(sales, contents, stored_lines=lines)
         .groupBy(utc_month("order_date").alias("order_month"), "product_sku")
         .agg(F.sum("units").alias("units"), F.count_distinct("order_id").alias("orders"))
     )
@@ -38,9 +38,7 @@ def allocated_revenue(lines: DataFrame, contents: DataFrame) -> DataFrame:
     """
     kit_sizes = contents.groupBy("kit_sku").agg(F.sum("quantity").alias("kit_size"))
     sales = distinct_lines(lines, "kit_sku", "quantity", "total_product").drop("item_pos")
-    sales = checkpoint(
-        salted_join(sales, kit_sizes, "kit_sku", "left", spread_by=["id"], hot=hot_keys(lines, "kit_sku"))
-    )
+    sales = checkpoint(salted_join(sales, kit_sizes, "kit_sku", "left", spread_by=["id"], sample_from=lines))
     order_units = F.sum(F.col("quantity") * F.coalesce("kit_size", F.lit(1)))
     unit_values = sales.groupBy("order_id").agg(
         F.zeroifnull(ratio(F.min_by("total_product", "id"), order_units)).alias("unit_value")

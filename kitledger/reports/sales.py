@@ -10,9 +10,9 @@ from kitledger.functions.dates import utc_day, utc_month, utc_year
 from kitledger.functions.measures import money_total, ratio, total
 from kitledger.functions.text import clean_code, clean_tag
 from kitledger.operators.keys import join_null_safe
-from kitledger.operators.lines import stored_orders
+from kitledger.operators.lines import distinct_lines, stored_orders
 from kitledger.operators.quantiles import exact_median, value_counts
-from kitledger.schemas import LINE_KEY, MONEY_TOTAL, ORDER_MONEY_COLUMNS
+from kitledger.schemas import MONEY_TOTAL, ORDER_MONEY_COLUMNS
 from kitledger.scratch import checkpoint
 from kitledger.sources.datasets import read_order_lines
 
@@ -25,25 +25,16 @@ def headers_of(lines: DataFrame) -> DataFrame:
 
     An order is `conflicting` if its stored lines, reloaded ones included, disagree on any money column.
     """
-    header = F.struct("order_date", "customer_id", "payment_method", *ORDER_MONEY_COLUMNS).alias("header")
+    header = F.struct("order_date", "customer_id", "payment_method", *ORDER_MONEY_COLUMNS)
     money = F.struct(*ORDER_MONEY_COLUMNS)
-    positions = (
-        lines.where(F.isnotnull("order_id"))
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.min(F.struct("id", "kit_sku", "quantity", header)).alias("line"),
-            (F.min(money) != F.max(money)).alias("copies_differ"),
-        )
+    orders = lines.groupBy("order_id").agg(
+        F.min_by(header, "id").alias("header"), (F.min(money) != F.max(money)).alias("conflicting")
     )
-    first_money = F.struct(*[f"line.header.{name}" for name in ORDER_MONEY_COLUMNS])
-    orders = positions.groupBy("order_id").agg(
-        F.min_by("line.header", "line.id").alias("header"),
-        F.count("*").alias("lines"),
-        F.sum("line.quantity").alias("units"),
-        F.count_distinct("line.kit_sku").alias("kits"),
-        (F.bool_or("copies_differ") | (F.min(first_money) != F.max(first_money))).alias("conflicting"),
+    positions = distinct_lines(lines, "kit_sku", "quantity").groupBy("order_id")
+    counts = positions.agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.count_distinct("kit_sku").alias("kits")
     )
-    return orders.select("order_id", "header.*", "lines", "units", "kits", "conflicting")
+    return orders.join(counts, "order_id").select("order_id", "header.*", "lines", "units", "kits", "conflicting")
 
 
 def revenue_by_day(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,20 @@
-"""Reading a data folder, which holds each table as a Parquet file or folder named `<table>.parquet`."""
+"""Reading a data folder.
+
+It holds each table as a Parquet file or folder named `<table>.parquet`, or in the folder `<table>/` where
+this library's own jobs write it. A warehouse root and a landing folder are therefore data folders too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kitledger import filesystem, schemas
 from kitledger.operators.constraints import with_missing_as_null
 from kitledger.operators.skew import spread
+from kitledger.sources.page_files import read_page_files
+from kitledger.sources.table import Table
 from kitledger.sources.warehouse import Warehouse
 
+PAGE_FILES = "page_files"
+
 SCHEMAS = {
     "order_pages": schemas.ORDER_PAGES,
     "staged_customers": schemas.STAGED_CUSTOMERS,
@@ -22,15 +30,23 @@ SCHEMAS = {
 }
 
 
+def landing_table(spark: SparkSession, data_dir: str) -> Table:
+    """Where fetched pages land, after any that the folder holds in `order_pages.parquet`."""
+    earlier = f"{data_dir}/order_pages.parquet"
+    base = earlier if filesystem.exists(spark, earlier) else None
+    return Table(spark, f"{data_dir}/order_pages", schemas.ORDER_PAGES, ("page_id",), base)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with its declared schema. For the `wh_*` tables, `data_dir` may be a warehouse root."""
-    dataset = f"{data_dir}/{name}.parquet"
-    written = f"{data_dir}/{name}"
-    if name.startswith("wh_") and (filesystem.exists(spark, written) or not filesystem.exists(spark, dataset)):
-        table = next(table for table in Warehouse(spark, data_dir).tables().values() if table.folder == written)
-        if table.base or filesystem.exists(spark, written):
-            return table.read().select(*SCHEMAS[name].names)
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset)
+    """One table with its declared schema. It is an error if the folder does not hold it."""
+    schema = SCHEMAS[name]
+    if name == "order_pages" and filesystem.exists(spark, f"{data_dir}/{name}"):
+        return landing_table(spark, data_dir).read()
+    if name == "order_pages" and filesystem.exists(spark, f"{data_dir}/{PAGE_FILES}"):
+        return read_page_files(spark, f"{data_dir}/{PAGE_FILES}")
+    if name.startswith("wh_") and Warehouse.exists(spark, data_dir):
+        return Warehouse(spark, data_dir).table_named(name).read().select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_cells(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

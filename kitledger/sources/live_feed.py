@@ -1,7 +1,9 @@
 """Fetching many windows from the live paged feed in parallel, and landing the pages."""
 
+from datetime import date
+
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.operators.fetches import PAGE_KEY, fetch_status, page_answers
@@ -19,8 +21,14 @@ cloudpickle.register_pickle_by_value(feed_client)
 DEFAULT_CONNECTIONS = 8
 
 
-def landing_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/order_pages", ORDER_PAGES, ("page_id",))
+def fetches_for(windows: DataFrame, run_date: date) -> DataFrame:
+    """One fetch per window. Its id spells the run date, first day and length, so a rerun resumes the fetch."""
+    digits = F.concat(
+        F.lit(f"{run_date:%Y%m%d}"),
+        F.replace(F.col("batch_start").cast("string"), F.lit("-")),
+        F.lpad(F.datediff("batch_end", "batch_start").cast("string"), 2, "0"),
+    )
+    return windows.withColumn("fetch_id", digits.cast("bigint"))
 
 
 def land_pages(

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from kitledger import filesystem
 from kitledger.functions.dates import utc_month
 from kitledger.operators.keys import absent_from, key_filter, last_per_key
+from kitledger.operators.skew import fits_broadcast
 from kitledger.schemas import DAY, TEXT
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
@@ -55,8 +56,9 @@ class Table:
 
     def matching(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """Like `read`, but skips most rows that agree with no row of `wanted` on the key columns it has."""
-        if not self.base and not self._writes(before):
-            return self._scan([])
+        everything = self.read(before)
+        if fits_broadcast(everything):
+            return everything
         return self._merged(before, key_filter(wanted, [name for name in self.key if name in wanted.columns]))
 
     def appended(self) -> DataFrame:
@@ -95,6 +97,11 @@ class Table:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._write(rows, SNAPSHOT, label)
 
+    def compact(self) -> None:
+        """Fold the writes since the last snapshot into a new one with well-sized files."""
+        if self._current()[1]:
+            self.replace(self.read().hint("rebalance", *([MONTH] if self.month_of else [])))
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         writes = self._writes()
         if label and any(write.label == label for write in writes):

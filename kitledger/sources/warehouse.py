@@ -54,6 +54,14 @@ class Warehouse:
             raise ValueError(f"{root} already goes on from {warehouse.adopted_from!r}.")
         return warehouse
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        written = filesystem.glob(spark, f"{root}/wh_*/write=*")
+        return bool(written) or filesystem.exists(spark, f"{root}/{ADOPTED_FILE}")
+
+    def table_named(self, folder_name: str) -> Table:
+        return next(table for table in self.tables().values() if table.folder == f"{self.root}/{folder_name}")
+
     def tables(self) -> dict[str, Table]:
         """The five tables under their database names, parents before the tables that point to them."""
         return {
