@@ -3,7 +3,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitledger.functions.dates import window_label
@@ -12,7 +12,7 @@ from kitledger.operators.customers import CONTACT, customer_changes, customer_ke
 from kitledger.operators.keys import absent_from
 from kitledger.operators.lines import in_row_order, is_unmatched, unknown_kits, with_customer_ids
 from kitledger.rules import CUSTOMER_RULES, KEYED_LINE_RULES, KIT_RULES, PRODUCT_RULES
-from kitledger.schemas import RESOLVED_FILE_COLUMNS
+from kitledger.schemas import BIGINT, DAY, INT, RESOLVED_FILE_COLUMNS, TEXT, columns
 from kitledger.scratch import checkpoint, new_folder
 from kitledger.sources import staging
 from kitledger.sources.datasets import read_cells, read_table
@@ -38,21 +38,24 @@ def merge_customers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return merged.select("cpf", "id", *CONTACT, "outcome")
 
 
+def unmatched_lines_table(spark: SparkSession, folder: str) -> Table:
+    """The lines for which the latest run found no customer."""
+    schema = columns(row_id=BIGINT, batch_start=DAY, order_id=BIGINT, item_pos=INT, cpf=TEXT)
+    return Table(spark, f"{folder}/unmatched_lines", schema, ("row_id",))
+
+
 def stage_resolved_lines(lines: DataFrame, customers: DataFrame, folder: str) -> DataFrame:
     """Stage the lines in `folder/resolved` with the customer's id in place of the CPF, and return them.
 
     Lines without a customer stay, with a null id. They are listed with their CPF in `unmatched_lines`.
     """
     matched = with_customer_ids(lines, customer_keys(customers), spread_by=["row_id"])
-    tally = Observation()
-    counted = matched.observe(tally, F.count_if(is_unmatched()).alias("unmatched"))
-    staging.write_windows(
-        counted.withColumn(staging.WINDOW, window_label()), f"{folder}/resolved", staging.RESOLVED_FILES.names
-    )
-    unmatched = tally.get.get("unmatched", 0)
-    log.log(logging.WARNING if unmatched else logging.INFO, "%d staged lines have no customer", unmatched)
-    report = matched.where(is_unmatched()).select("row_id", "batch_start", "order_id", "item_pos", "cpf")
-    Table(lines.sparkSession, f"{folder}/unmatched_lines", report.schema, ("row_id",)).replace(report)
+    labelled = matched.withColumn(staging.WINDOW, window_label())
+    staging.write_windows(labelled, f"{folder}/resolved", staging.RESOLVED_FILES.names)
+
+    report = unmatched_lines_table(lines.sparkSession, folder)
+    report.replace(matched.where(is_unmatched()))
+    log.info("%d staged lines have no customer; they are listed in %s", report.read().count(), report.folder)
     values = [name for name in RESOLVED_FILE_COLUMNS if name != "order_id"]
     return matched.select("row_id", "batch_start", "order_id", "item_pos", *values)
 
