@@ -1,4 +1,4 @@
-"""Load and report on a kit shop's warehouse. Every command that writes can be run again after a failure."""
+"""Load and report on a kit shop's warehouse. Every load can be run again after a failure."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from kitledger.defaults import HISTORY_START, STORES
 from kitledger.entry_points import entry_points
+from kitledger.operators.pages import asked_for
 from kitledger.operators.windows import weekly_windows
 from kitledger.plans import integrity
 from kitledger.plans.bootstrap import build_warehouse, table_sizes
@@ -19,7 +20,7 @@ from kitledger.plans.catalog_loads import load_catalog
 from kitledger.plans.export import publish
 from kitledger.plans.imports import sheets_from_tabs
 from kitledger.plans.loading import LoadOptions
-from kitledger.plans.order_loads import load_day, load_history, load_staged
+from kitledger.plans.order_loads import load_day, load_history, load_staged, load_staging_area
 from kitledger.session import build_session
 from kitledger.sources.database import Database
 from kitledger.sources.datasets import landing_table, read_cells, read_pages, read_sheets
@@ -43,6 +44,7 @@ ARGUMENTS = {
     "--since": dict(type=date.fromisoformat, help="the first day to fetch; by default only the last one"),
     "--source-zone": dict(default="UTC", help="the time zone of the feed's clock"),
     "--strict": dict(action="store_true", help="write nothing if any row is rejected"),
+    "--own-window-only": dict(action="store_true", help="do not search other windows' pages for stray orders"),
     "--from-tabs": dict(action="store_true", help="read the exported CSV tabs instead of the sheet tables"),
     "--drop-phantoms": dict(action="store_true", help="leave out SKUs that are no kit's component"),
     "--connections": dict(type=int, default=DEFAULT_CONNECTIONS, help="how many tasks may connect at once"),
@@ -88,7 +90,10 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Load the paid orders of the day before the run date."""
-    load_day(Warehouse(spark, args.warehouse), read_pages(spark, args.data), args.run_date, _options(args))
+    pages = read_pages(spark, args.data)
+    if args.own_window_only:
+        pages = pages.where(asked_for(args.run_date - timedelta(days=1)))
+    load_day(Warehouse(spark, args.warehouse), pages, args.run_date, _options(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +108,11 @@ def staged(spark: SparkSession, args: Namespace) -> None:
     load_staged(Warehouse(spark, args.warehouse), customers, lines, _options(args))
 
 
+def staged_files(spark: SparkSession, args: Namespace) -> None:
+    """Load the CSV files that extract_customers and extract_order_lines staged in the data folder."""
+    load_staging_area(Warehouse(spark, args.warehouse), args.data, _options(args))
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Load the pages that have landed in the inbox since the last run."""
     finish(start_order_load(Warehouse(spark, args.warehouse), args.inbox, Pace(args.interval), args.source_zone))
@@ -145,9 +155,10 @@ COMMANDS = {
     bootstrap: ("--data", "--warehouse", "--store", "--first-day", "--run-date"),
     adopt: ("--data", "--warehouse"),
     catalog: ("--data", "--warehouse", "--store", "--from-tabs", "--drop-phantoms", "--strict"),
-    daily: (*LOAD, "--run-date"),
+    daily: (*LOAD, "--run-date", "--own-window-only"),
     backfill: (*LOAD, "--first-day", "--run-date"),
     staged: LOAD,
+    staged_files: LOAD,
     stream: ("--inbox", "--warehouse", "--interval", "--source-zone"),
     verify: ("--warehouse",),
     compact: ("--warehouse",),
@@ -161,7 +172,8 @@ def parser() -> argparse.ArgumentParser:
     commands = root.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="Show the entry points that `run` accepts.").set_defaults(command=None)
     for command, arguments in COMMANDS.items():
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType
 
 from kitledger.schemas import INT, MONEY, TEXT, TIME
 
+BIGINT_DIGITS = 19
 INTEGER_PATTERN = "[+-]?[0-9]+"
 MONEY_PATTERN = r"[+-]?[0-9]+(\.[0-9]+)?"
 TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
@@ -44,7 +45,13 @@ def read_as(text: Column, data_type: DataType, zone: str = "UTC") -> Column:
 
 
 def json_scalar_text(value: Column) -> Column:
-    """The text of a JSON string or number held in a variant; null for an object or an array."""
-    kind = F.schema_of_variant(value)
-    without_exponent = value.try_cast("decimal(38,18)").cast("variant")
-    return F.when(kind == "DOUBLE", without_exponent).when(~kind.endswith(">"), value).try_cast(TEXT)
+    """The text of a JSON string, or the plain decimal text of a number; null for an object or an array."""
+    kind, text = F.schema_of_variant(value), value.try_cast(TEXT)
+    without_exponent = value.try_cast("decimal(38,18)").cast("variant").cast(TEXT)
+    # A variant prints 2.0 as 2, which would then pass for an integer.
+    lost_its_point = kind.endswith(",0)") & (F.length(text) < BIGINT_DIGITS)
+    return (
+        F.when(kind == "DOUBLE", without_exponent)
+        .when(lost_its_point, F.concat(text, F.lit(".0")))
+        .when(~kind.endswith(">"), text)
+    )

@@ -94,7 +94,8 @@ def recommend(lines: DataFrame, cutoff: date = MODEL_CUTOFF, places: int = PLACE
     by_score = [F.desc("score"), "kit"]
     personal = checkpoint(_top(scores.where("is_new"), "customer_id", by_score, places).select(*PURCHASE, "score"))
 
-    ranked = checkpoint(_top(personal.union(_popular_fill(purchases, personal, places)), "customer_id", by_score, places))
+    filled = personal.union(_popular_fill(purchases, personal, places))
+    ranked = checkpoint(_top(filled, "customer_id", by_score, places))
     named = salted_join(ranked, kits, "kit", "inner", spread_by=["customer_id"])
     return named.select("customer_id", "place", "kit_sku", "score")
 

@@ -31,12 +31,15 @@ def not_yet_loaded(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return absent_from(first_per_key(lines, LINE_KEY, LOAD_ORDER), stored, LINE_KEY)
 
 
-def unknown_kits(lines: DataFrame, kits: DataFrame, *measures: Column) -> DataFrame:
-    """One kit named '' per ordered SKU that `kits` lacks, with its number of `lines` and any `measures`."""
+def ordered_kits(lines: DataFrame, *measures: Column) -> DataFrame:
+    """One kit named '' per ordered SKU, with its number of `lines` and any `measures`."""
     ordered = lines.where(F.isnotnull("kit_sku")).groupBy(F.col("kit_sku").alias("sku"))
-    return ordered.agg(F.lit("").alias("name"), F.count("*").alias("lines"), *measures).join(
-        kits, "sku", "left_anti"
-    )
+    return ordered.agg(F.lit("").alias("name"), F.count("*").alias("lines"), *measures)
+
+
+def unknown_kits(lines: DataFrame, kits: DataFrame, *measures: Column) -> DataFrame:
+    """The `ordered_kits` that `kits` lacks."""
+    return ordered_kits(lines, *measures).join(kits, "sku", "left_anti")
 
 
 def stored_orders(lines: DataFrame, *columns: str) -> DataFrame:

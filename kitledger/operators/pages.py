@@ -159,11 +159,16 @@ def unreadable_pages(extracted: DataFrame) -> DataFrame:
     return extracted.where(F.isnull("item_pos")).select(f"{UNREADABLE}.*")
 
 
+def asked_for(day: date) -> Column:
+    """Whether a page's window holds `day`."""
+    return F.lit(day).between(F.col("batch_start"), F.col("batch_end"))
+
+
 def concerning_day(pages: DataFrame, day: date) -> DataFrame:
     """The pages that were asked for `day` or may hold an order of it, told apart without parsing.
 
-    An order of that day spells the date out, unless the page escapes digits or hyphens as `\\u00..`.
+    An order of that day spells the date out, unless the page writes digits or hyphens as JSON escapes.
     """
-    asked = F.lit(day).between(F.col("batch_start"), F.col("batch_end"))
     body = F.col("body")
-    return pages.where(asked | body.contains(day.isoformat()) | body.contains("\\u003") | body.contains("\\u002"))
+    has_escapes = body.contains(r"\u003") | body.contains(r"\u002")
+    return pages.where(asked_for(day) | body.contains(day.isoformat()) | has_escapes)

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.operators.keys import key_filter
@@ -85,30 +85,34 @@ def similar_sets(contents: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _near_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs (`low`, `high`) of different sets that reach `threshold`, by prefix filtering.
+    """Pairs (`low`, `high`) of different sets that reach `threshold`, by prefix filtering (Xiao et al., PPJoin).
 
-    With products ordered from rare to common, two such sets share one of the first few products of each.
-    A gift that is in a third of all kits comes last, so it counts towards similarity but brings no candidates.
+    With products ordered from rare to common, the first product that two such sets share must leave enough
+    others in both. A gift that is in a third of all kits comes last, so it counts but brings no candidates.
     """
-    above, below = threshold.numerator, threshold.denominator
+
+    def enough(shared: Column, low_size: Column, high_size: Column) -> Column:
+        return shared * threshold.denominator >= (low_size + high_size - shared) * threshold.numerator
+
     holders = members.groupBy("product_sku").agg(F.count("*").alias("holders"))
     counted = salted_join(members, holders, "product_sku", "inner", spread_by=["set"])
-    ranked = with_earlier(counted, "set", ["holders", "product_sku"], rarer=row_count())
-    size = F.col("set.size")
-    prefixes = ranked.where(((size - F.col("rarer")) * below >= size * above) & (F.col("holders") > 1))
-
-    candidates = (
-        pairs_within(checkpoint(prefixes.select("product_sku", "set")), "product_sku", "set")
-        .where(F.col("low.size") * below >= F.col("high.size") * above)
+    ranked = with_earlier(counted, "set", ["holders", "product_sku"], rarer=row_count()).where(F.col("holders") > 1)
+    size, left = F.col("set.size"), F.col("left")
+    # At best the larger set's partner is just what is left of it; the smaller set's is at least its own size.
+    prefixes = checkpoint(ranked.withColumn("left", size - F.col("rarer")).where(enough(left, left, size)))
+    larger = prefixes.select("product_sku", F.col("set").alias("high"), left.alias("high_left"))
+    smaller = prefixes.where(enough(left, size, size)).select("product_sku", F.col("set").alias("low"), left)
+
+    sizes = F.col("low.size"), F.col("high.size")
+    shared = (
+        salted_join(larger, smaller, "product_sku", "inner", spread_by=["high"])
+        .where((F.col("low") < F.col("high")) & enough(F.least(left, "high_left"), *sizes))
         .select("low", "high")
         .distinct()
-    )
-    shared = (
-        candidates.join(members.withColumnRenamed("set", "low"), "low")
+        .join(members.withColumnRenamed("set", "low"), "low")
         .join(members.withColumnRenamed("set", "high"), ["high", "product_sku"], "left_semi")
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared"))
     )
-    in_either = F.col("low.size") + F.col("high.size") - F.col("shared")
-    reaching = shared.where(F.col("shared") * below >= in_either * above)
-    return reaching.withColumn("similarity", F.col("shared") / in_either)
+    similarity = F.col("shared") / (sizes[0] + sizes[1] - F.col("shared"))
+    return shared.where(enough(F.col("shared"), *sizes)).withColumn("similarity", similarity)

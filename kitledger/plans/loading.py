@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kitledger.operators.constraints import VIOLATIONS, rejects, screen, valid_rows, with_violation
 from kitledger.operators.customers import customer_changes, customer_keys, first_offer_per_window, offers_of
-from kitledger.operators.lines import LOAD_ORDER, is_unmatched, not_yet_loaded, unknown_kits, with_customer_ids
+from kitledger.operators.lines import LOAD_ORDER, is_unmatched, not_yet_loaded, ordered_kits, with_customer_ids
 from kitledger.operators.ordered import with_serial_numbers
 from kitledger.operators.pages import FEED_ORDER, extract, extracted_lines, unreadable_pages
 from kitledger.rules import CUSTOMER_RULES, KEYED_LINE_RULES, LINE_RULES
@@ -89,7 +89,7 @@ def load_orders(
     new_lines = with_serial_numbers(accepted, LOAD_ORDER, "id", after=warehouse.orders.highest("id"))
 
     warehouse.customers.upsert(changes, options.label)
-    warehouse.kits.append(unknown_kits(new_lines, warehouse.kits.read()))
+    warehouse.kits.insert_absent(ordered_kits(new_lines))
     log.info("Customers and kits are written to %s", warehouse.root)
     if not options.dimensions_only:
         warehouse.orders.append(new_lines, options.label)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from kitledger.defaults import HISTORY_START, RUN_DATE
 from kitledger.functions.dates import window_start
 from kitledger.operators.lines import in_row_order
-from kitledger.operators.pages import concerning_day, created_between, creation_day, is_paid
+from kitledger.operators.pages import FEED_ORDER, concerning_day, created_between, creation_day, is_paid
 from kitledger.operators.skew import salted_join
 from kitledger.plans.loading import DEFAULT_OPTIONS, LoadOptions, load_orders, load_pages, screen_lines
 from kitledger.schemas import ORDER_LINES
-from kitledger.scratch import working_copy
+from kitledger.scratch import checkpoint, working_copy
+from kitledger.sources import staging
 from kitledger.sources.datasets import read_cells, read_pages
 from kitledger.sources.warehouse import Warehouse
 
@@ -53,6 +54,18 @@ def load_staged(
         return load_orders(warehouse, in_row_order(customers), screened, options)
 
 
+def load_staging_area(warehouse: Warehouse, folder: str, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Load the CSV files that the extract jobs staged in `folder`, perhaps edited since; return the new lines.
+
+    Customer files carry no positions, so within a window new customers are numbered in the order of their CPF.
+    """
+    customers = staging.read_windows(warehouse.spark, f"{folder}/customers", staging.CUSTOMER_FILES)
+    offers = checkpoint(customers.withColumn("seq", F.struct("batch_end", "cpf")))
+    lines = staging.read_windows(warehouse.spark, f"{folder}/orders", staging.LINE_FILES)
+    with working_copy(screen_lines(lines.withColumn("seq", F.struct(*FEED_ORDER)), options)) as screened:
+        return load_orders(warehouse, offers, screened, options)
+
+
 def with_customer_details(lines: DataFrame, warehouse: Warehouse, *details: str) -> DataFrame:
     customers = warehouse.customers.read().select(F.col("id").alias("customer_id"), *details)
     return salted_join(lines, customers, "customer_id", "inner", spread_by=["id"]).select(*lines.columns, *details)

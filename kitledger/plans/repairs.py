@@ -39,7 +39,7 @@ def drop_reloaded_lines(warehouse: Warehouse) -> DataFrame:
     reloaded = materialize(reloaded_line_ids(lines))
     removed = checkpoint(lines.join(reloaded, "id", "left_semi"))
     removed_lines_table(warehouse).insert_absent(removed)
-    warehouse.orders.replace(lines.join(reloaded, "id", "left_anti").hint("rebalance", MONTH))
+    warehouse.orders.replace(lines.join(reloaded, "id", "left_anti"))
 
     kept = F.col("kept")
     both = warehouse.orders.read().select(MONTH, "quantity", F.lit(True).alias("kept"))
@@ -72,8 +72,7 @@ def merge_variant_customers(warehouse: Warehouse) -> DataFrame:
     moves = variants.select(F.col("merged_id").alias("customer_id"), "survivor_id")
     routed = salted_join(lines, moves, "customer_id", "left", spread_by=["id"])
 
-    rewritten = routed.withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
-    warehouse.orders.replace(rewritten.hint("rebalance", MONTH))
+    warehouse.orders.replace(routed.withColumn("customer_id", F.coalesce("survivor_id", "customer_id")))
     warehouse.customers.replace(absent_from(customers, variants.select(F.col("merged_id").alias("id")), ["id"]))
 
     moved = routed.where(F.isnotnull("survivor_id")).groupBy(F.col("customer_id").alias("merged_id")).count()

@@ -2,17 +2,28 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitledger.defaults import HISTORY_START, RUN_DATE
 from kitledger.functions.dates import utc_day, utc_midnight, window_label, window_start
 from kitledger.functions.readings import read_integer, read_money
-from kitledger.operators.keys import last_per_key
+from kitledger.operators.constraints import is_valid, screen
+from kitledger.operators.fetches import fetch_status, page_answers
+from kitledger.operators.keys import absent_from, first_per_key, last_per_key
 from kitledger.operators.ordered import latest, row_count, with_earlier
-from kitledger.operators.pages import decode_pages, is_paid, item_count, orders_of
+from kitledger.operators.pages import (
+    FEED_ORDER,
+    created_in_window,
+    decode_pages,
+    is_paid,
+    item_count,
+    lines_of,
+    orders_of,
+)
 from kitledger.operators.windows import weekly_windows
-from kitledger.schemas import BIGINT
+from kitledger.rules import KEYED_LINE_RULES
+from kitledger.schemas import BIGINT, LINE_KEY
 from kitledger.scratch import checkpoint
 from kitledger.sources.datasets import read_order_lines, read_pages, read_table
 
@@ -87,6 +98,52 @@ def status_changes(pages: DataFrame) -> DataFrame:
     )
 
 
+def line_fates(pages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per window, every line of its readable pages counted under the first reason that keeps it from loading.
+
+    What is left is `pending`: it is valid and not stored, so it either awaits a load or lacks its customer.
+    """
+    screened = screen(lines_of(orders_of(decode_pages(pages))), KEYED_LINE_RULES)
+    excluded = (
+        F.when(~is_paid().eqNullSafe(True), "unpaid")
+        .when(~created_in_window().eqNullSafe(True), "outside_window")
+        .when(~is_valid(), "rejected")
+    )
+    landed = checkpoint(screened.select(*FEED_ORDER, "batch_end", "order_id", excluded.alias("fate")))
+    firsts = first_per_key(landed.where(F.isnull("fate")), LINE_KEY, FEED_ORDER)
+    tallies = landed.union(firsts.withColumn("fate", F.lit("first"))).union(
+        absent_from(firsts, lines.select(*LINE_KEY).distinct(), LINE_KEY).withColumn("fate", F.lit("pending"))
+    )
+
+    def tally(fate: str | None) -> Column:
+        return F.count_if(F.col("fate").eqNullSafe(fate))
+
+    return tallies.groupBy("batch_start", "batch_end").agg(
+        *[tally(fate).alias(fate) for fate in ("unpaid", "outside_window", "rejected")],
+        (tally(None) - tally("first")).alias("repeated"),
+        (tally("first") - tally("pending")).alias("stored"),
+        tally("pending").alias("pending"),
+    )
+
+
+def unfetched_days(pages: DataFrame, first_day: date, run_date: date) -> DataFrame:
+    """The days before `run_date` that no complete fetch covers, as windows of consecutive days within a week."""
+    status = fetch_status(checkpoint(page_answers(decode_pages(pages))))
+    asked = pages.select("fetch_id", "batch_start", "batch_end").distinct()
+    fetched = asked.join(status.where(F.col("missing_pages") == 0), "fetch_id", "left_semi").drop("fetch_id")
+
+    def days_of(windows: DataFrame) -> DataFrame:
+        in_order = windows.where(F.col("batch_start") <= F.col("batch_end"))
+        return in_order.withColumn("day", F.explode(F.sequence("batch_start", "batch_end")))
+
+    weeks = weekly_windows(pages.sparkSession, first_day, run_date - timedelta(days=1))
+    missing = days_of(weeks).join(days_of(fetched.distinct()), "day", "left_anti")
+    # Consecutive days keep the same distance from their position among the week's missing days.
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("week").orderBy("day")))
+    runs = missing.withColumnRenamed("batch_start", "week").withColumn("run", run).groupBy("week", "run")
+    return runs.agg(F.min("day").alias("batch_start"), F.max("day").alias("batch_end")).drop("week", "run")
+
+
 def weekly_batches(
     spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -103,3 +160,15 @@ def feed_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that were paid or cancelled between one fetch and the next."""
     return status_changes(read_pages(spark, data_dir))
+
+
+def landed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each window's landed lines went: left out and why, stored, or still pending."""
+    return line_fates(read_pages(spark, data_dir), read_order_lines(spark, data_dir))
+
+
+def refetch_plan(
+    spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The windows to ask the feed for, so that every day has been fetched whole at least once."""
+    return unfetched_days(read_pages(spark, data_dir), first_day, run_date)

@@ -1,7 +1,7 @@
 """The reports on the feed in DuckDB SQL."""
 
 from kitledger.defaults import HISTORY_START, RUN_DATE
-from kitledger.sql_fragments import FEED, STORED, WINDOW_LABEL, integer, money
+from kitledger.sql_fragments import FEED, STORED, VALID_LINE, WINDOW_LABEL, integer, money, typed
 
 APPEARANCES = f"""{FEED},
 appearances AS (
@@ -48,3 +48,33 @@ steps AS (
 SELECT order_id, (row_number() OVER (PARTITION BY order_id ORDER BY nth))::INTEGER AS change_no,
     old_alias, new_alias, last_seen_at, changed_at
 FROM steps WHERE nth > 1 AND old_alias IS DISTINCT FROM new_alias"""
+
+FATES = ("unpaid", "outside_window", "rejected", "repeated", "stored", "pending")
+
+LANDED_LINE_AUDIT_SQL = f"""
+WITH {FEED},
+screened AS (
+    SELECT *, CASE WHEN status_alias IS DISTINCT FROM 'paid' THEN 'unpaid'
+        WHEN (created_at::DATE BETWEEN batch_start AND batch_end) IS NOT TRUE THEN 'outside_window'
+        WHEN (order_id IS NOT NULL AND {VALID_LINE}) IS NOT TRUE THEN 'rejected' END AS excluded
+    FROM ({typed("feed_lines")})),
+fates AS (
+    SELECT batch_start, batch_end, CASE WHEN excluded IS NOT NULL THEN excluded
+        WHEN seq > min(seq) OVER (PARTITION BY excluded, order_id, item_pos) THEN 'repeated'
+        WHEN EXISTS (FROM wh_order_lines w WHERE w.order_id = s.order_id AND w.item_pos = s.item_pos) THEN 'stored'
+        ELSE 'pending' END AS fate
+    FROM screened s)
+SELECT batch_start, batch_end, {", ".join(f"count(*) FILTER (fate = '{fate}') AS {fate}" for fate in FATES)}
+FROM fates GROUP BY ALL"""
+
+REFETCH_PLAN_SQL = f"""
+WITH {FEED},
+complete AS (
+    SELECT fetch_id FROM answers JOIN announcements USING (fetch_id) WHERE page BETWEEN 1 AND total_pages
+    GROUP BY fetch_id, total_pages HAVING count(*) = total_pages),
+missing AS (
+    SELECT range::DATE AS lost, (lost - DATE '{HISTORY_START}') // 7 AS week_no,
+        lost - (row_number() OVER (ORDER BY range))::INTEGER AS run
+    FROM range(DATE '{HISTORY_START}', DATE '{RUN_DATE}', INTERVAL 1 DAY)
+    WHERE NOT EXISTS (FROM landings SEMI JOIN complete USING (fetch_id) WHERE range BETWEEN batch_start AND batch_end))
+SELECT min(lost) AS batch_start, max(lost) AS batch_end FROM missing GROUP BY week_no, run"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.operators.fetches import PAGE_KEY, fetch_status, page_answers
+from kitledger.operators.keys import key_filter
 from kitledger.operators.ordered import with_serial_numbers
 from kitledger.operators.pages import decode_pages
 from kitledger.schemas import ORDER_PAGES
@@ -40,16 +41,17 @@ def land_pages(
     one by one, so a busy window is fetched by all `connections`, which also bound the load on the platform.
     Pages that have landed readable are not requested again: running this once more repairs what failed.
     """
+    fetches = checkpoint(fetches.select("fetch_id", "batch_start", "batch_end"))
+    of_these_fetches = key_filter(fetches, ["fetch_id"])
 
     def answers(pages: DataFrame) -> DataFrame:
-        return page_answers(decode_pages(pages.join(fetches, "fetch_id", "left_semi")))
+        return page_answers(decode_pages(of_these_fetches(pages)))
 
     def land(requests: DataFrame, known: DataFrame) -> None:
         unanswered = requests.join(known.where(F.isnotnull("page_id")), PAGE_KEY, "left_anti")
         numbered = with_serial_numbers(unanswered, PAGE_KEY, "page_id", after=landing.highest("page_id"))
         landing.append(numbered.repartition(connections, *PAGE_KEY).mapInPandas(fetcher, ORDER_PAGES))
 
-    fetches = checkpoint(fetches.select("fetch_id", "batch_start", "batch_end"))
     is_first = F.col("page") == 1
     land(fetches.withColumn("page", F.lit(1)), answers(landing.read().where(is_first)))
 
@@ -57,4 +59,4 @@ def land_pages(
     announced = known.where(is_first & (F.col("total_pages") > 1)).join(fetches, "fetch_id")
     later_pages = F.explode(F.sequence(F.lit(2), "total_pages")).alias("page")
     land(announced.select(*fetches.columns, later_pages), known)
-    return fetch_status(checkpoint(answers(landing.read())))
+    return fetches.join(fetch_status(checkpoint(answers(landing.read()))), "fetch_id")

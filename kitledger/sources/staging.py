@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kitledger import filesystem
 from kitledger.operators.constraints import with_missing_as_null
 from kitledger.schemas import (
     BIGINT,
@@ -16,6 +17,7 @@ from kitledger.schemas import (
     TEXT,
     columns,
 )
+from kitledger.sources.writes import UPSERT, add_write, finished_writes
 
 WINDOW = "batch_label"
 
@@ -35,6 +37,7 @@ RESOLVED_FILES = _file_schema(*RESOLVED_FILE_COLUMNS, "row_id", "item_pos")
 DIALECT = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -47,8 +50,19 @@ def write_windows(rows: DataFrame, folder: str, header: Sequence[str]) -> None:
 
     Rebalancing gives a small window one file and cuts a large one into several.
     """
-    writer = rows.select(*header, WINDOW).hint("rebalance", WINDOW).write.options(**DIALECT)
-    writer.partitionBy(WINDOW).option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
+    writer = rows.select(*header, WINDOW).hint("rebalance", WINDOW).write.format("csv").options(**DIALECT)
+    add_write(rows.sparkSession, writer.partitionBy(WINDOW), folder, UPSERT)
+
+
+def window_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Each window's current folder: the one in the newest finished write that holds the window."""
+    writes = finished_writes(spark, folder)
+    if not writes:
+        raise FileNotFoundError(f"Nothing has been staged in {folder}.")
+    current = {}
+    for write in writes:
+        current |= {path.rpartition("/")[2]: path for path in filesystem.glob(spark, f"{write.folder}/{WINDOW}=*")}
+    return list(current.values())
 
 
 def read_windows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -56,9 +70,9 @@ def read_windows(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
     A file whose header disagrees with `schema` fails the read instead of swapping columns.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    rows = reader.schema(columns(schema, batch_label=TEXT)).csv(folder)
-    return with_missing_as_null(rows, keep=[WINDOW]).withColumns(
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", basePath=folder)
+    rows = reader.schema(columns(schema, batch_label=TEXT)).csv(window_folders(spark, folder))
+    return with_missing_as_null(rows.select(*schema.names, WINDOW), keep=[WINDOW]).withColumns(
         {
             "batch_start": F.substring_index(WINDOW, "_to_", 1).cast("date"),
             "batch_end": F.substring_index(WINDOW, "_to_", -1).cast("date"),

@@ -1,42 +1,27 @@
-"""A Parquet table that a stopped job cannot damage.
+"""A Parquet table that a stopped job cannot damage: its newest snapshot, and the numbered writes since."""
 
-Every write goes to a new subfolder and counts only once Spark has put its `_SUCCESS` marker there. Nothing
-is overwritten, renamed or deleted, so readers see a table either before or after a write, on HDFS and on
-object stores alike. A table expects one writer at a time.
-"""
-
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
-from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from kitledger import filesystem
 from kitledger.functions.dates import utc_month
 from kitledger.operators.keys import absent_from, key_filter, last_per_key
 from kitledger.operators.skew import fits_broadcast
-from kitledger.schemas import DAY, TEXT
+from kitledger.schemas import DAY, TEXT, columns
+from kitledger.scratch import checkpoint
+from kitledger.sources.writes import APPEND, SNAPSHOT, UPSERT, Write, add_write, finished_writes
 
-SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 UPSERTS_PER_SNAPSHOT = 16
 MONTH = "order_month"
 
 
-class Write(NamedTuple):
-    folder: str
-    number: int
-    kind: str
-    label: str
-
-
 @dataclass(frozen=True)
 class Table:
-    """A table in `folder`, optionally on top of a read-only Parquet dataset `base` with its earlier rows.
+    """A table in `folder`, optionally on top of a `base` that is only read: a Parquet dataset or another table.
 
     With `month_of`, files are laid out by the month of that time column, which is read as `order_month`.
     A write may carry a `label`. It is skipped if the table has a finished write with that label, which
@@ -47,7 +32,7 @@ class Table:
     folder: str
     schema: StructType
     key: tuple[str, ...]
-    base: str | None = None
+    base: "str | Table | None" = None
     month_of: str | None = None
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -59,95 +44,97 @@ class Table:
         everything = self.read(before)
         if fits_broadcast(everything):
             return everything
-        return self._merged(before, key_filter(wanted, [name for name in self.key if name in wanted.columns]))
+        key = [name for name in self.key if name in wanted.columns]
+        return self._merged(before, key_filter(self._typed(wanted, key), key))
 
     def appended(self) -> DataFrame:
         """The rows of all appends, without those that the table started from."""
-        return self._scan([write for write in self._writes() if write.kind == APPEND])
+        return self._scan([write for write in finished_writes(self.spark, self.folder) if write.kind == APPEND])
 
     def highest(self, id_column: str, before: str | None = None) -> int:
-        """The highest id given out so far; 0 for an empty table."""
-        highest = self.read(before).agg(F.max(id_column)).first()[0]
-        return 0 if highest is None else highest
+        """The highest id so far, or 0. Ids only grow, so after an append the older rows need not be read."""
+        last_write = self._current(before)[1][-1:]
+        newest_rows = [self._scan([write]) for write in last_write if write.kind == APPEND]
+        for rows in (*newest_rows, self.read(before)):
+            if (highest := rows.agg(F.max(id_column)).first()[0]) is not None:
+                return highest
+        return 0
+
+    def exists(self) -> bool:
+        return bool(self.base or finished_writes(self.spark, self.folder))
 
     def create(self) -> None:
-        """Write the empty table with its schema, unless it exists."""
-        if not self.base and not self._writes():
+        """Write the empty table, unless it exists."""
+        if not self.exists():
             self.replace(self._scan([]))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, APPEND, label)
 
-    def insert_absent(self, rows: DataFrame) -> None:
-        """Append the rows, one per key, whose key is not stored. Stored rows never change."""
-        self.append(absent_from(rows, self.read(), self.key))
+    def insert_absent(self, rows: DataFrame, label: str = "") -> None:
+        """Of `rows`, one per key, append those whose key is not stored. Stored rows never change."""
+        stored = self.read()
+        if not fits_broadcast(stored):
+            rows = checkpoint(rows)
+            stored = self.matching(rows)
+        self.append(absent_from(rows, stored, self.key), label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or replace rows, one per key. Only they are written, but for an occasional new snapshot."""
-        snapshot, changes = self._current()
-        if not (self.base or snapshot or changes):
-            self.replace(rows, label)
-        elif len(changes) < UPSERTS_PER_SNAPSHOT:
+        if self.exists() and len(self._current()[1]) < UPSERTS_PER_SNAPSHOT:
             self._write(rows, UPSERT, label)
         else:
-            untouched = absent_from(self.read(), rows, self.key).select(*self.schema.names)
-            self.replace(untouched.unionByName(rows.select(*self.schema.names)), label)
+            untouched = absent_from(self.read(), rows, self.key)
+            self.replace(self._typed(untouched).union(self._typed(rows)), label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        self._write(rows, SNAPSHOT, label)
+        self._write(rows.hint("rebalance", MONTH) if MONTH in rows.columns else rows, SNAPSHOT, label)
 
     def compact(self) -> None:
-        """Fold the writes since the last snapshot into a new one with well-sized files."""
+        """Fold the writes since the last snapshot into a new one, so that readers open fewer files."""
         if self._current()[1]:
-            self.replace(self.read().hint("rebalance", *([MONTH] if self.month_of else [])))
+            self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        writes = self._writes()
-        if label and any(write.label == label for write in writes):
-            return
-        number = writes[-1].number + 1 if writes else 1
-        typed = rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema])
-        writer = self._with_month(typed).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(
-            f"{self.folder}/write={number:09d}.{kind}.{label}.{uuid4().hex[:8]}",
-            partitionBy=MONTH if self.month_of else None,
-        )
-
-    def _writes(self, before: str | None = None) -> list[Write]:
-        markers = filesystem.glob(self.spark, f"{self.folder}/write=*/_SUCCESS")
-        names = [re.fullmatch(r"(.*/write=(\d+)\.(\w+)\.(.*)\.\w+)/_SUCCESS", marker) for marker in markers]
-        writes = [Write(name[1], int(name[2]), name[3], name[4]) for name in names]
-        return list(takewhile(lambda write: write.label != before, writes)) if before else writes
+        writer = self._with_month(self._typed(rows)).write.format("parquet")
+        add_write(self.spark, writer.partitionBy(MONTH) if self.month_of else writer, self.folder, kind, label)
 
     def _current(self, before: str | None = None) -> tuple[list[Write], list[Write]]:
         """The newest snapshot, if there is one, and the writes since."""
-        writes = self._writes(before)
+        writes = finished_writes(self.spark, self.folder)
+        if before:
+            writes = list(takewhile(lambda write: write.label != before, writes))
         since = max((index + 1 for index, write in enumerate(writes) if write.kind == SNAPSHOT), default=0)
         return writes[:since][-1:], writes[since:]
 
     def _merged(self, before: str | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         snapshot, changes = self._current(before)
-        if self.base and not snapshot:
-            older = narrow(self._with_month(self.spark.read.schema(self.schema).parquet(self.base)))
-        else:
+        if snapshot or not self.base:
             older = narrow(self._scan(snapshot))
+        elif isinstance(self.base, Table):
+            older = self.base._merged(None, narrow)
+        else:
+            older = narrow(self._with_month(self.spark.read.schema(self.schema).parquet(self.base)))
         if not changes:
             return older
         if all(write.kind == APPEND for write in changes):
             return older.unionByName(narrow(self._scan(changes)))
-        newer = narrow(self._scan(changes, "write"))
+        newer = narrow(self._scan(changes, write=TEXT))
         newest = last_per_key(newer, self.key, ["write"]) if len(changes) > 1 else newer
         return absent_from(older, newer, self.key).unionByName(newest.drop("write"))
 
-    def _scan(self, writes: list[Write], *folder_columns: str) -> DataFrame:
-        fields = [*self.schema, *[StructField(name, TEXT) for name in folder_columns]]
-        schema = StructType([*fields, StructField(MONTH, DAY)] if self.month_of else fields)
+    def _scan(self, writes: list[Write], **folder_columns) -> DataFrame:
+        schema = columns(self.schema, **folder_columns, **({MONTH: DAY} if self.month_of else {}))
         if not writes:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*[write.folder for write in writes]).select(*schema.names)
+        return reader.parquet(*[write.folder for write in writes]).selectExpr(*schema.names)
+
+    def _typed(self, rows: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+        fields = [self.schema[name] for name in names or self.schema.names]
+        return rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields])
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, utc_month(self.month_of)) if self.month_of else rows

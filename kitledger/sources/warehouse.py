@@ -30,6 +30,8 @@ class Warehouse:
         self.root = root
         pointer = f"{root}/{ADOPTED_FILE}"
         self.adopted_from = filesystem.read_text(spark, pointer) if filesystem.exists(spark, pointer) else None
+        follows_another = self.adopted_from not in (None, root) and self.exists(spark, self.adopted_from)
+        self.parent = Warehouse(spark, self.adopted_from) if follows_another else None
 
         self.customers = self._table("wh_customers", schemas.CUSTOMERS, ("cpf",))
         self.products = self._table("wh_products", schemas.PRODUCTS, ("sku",))
@@ -44,7 +46,10 @@ class Warehouse:
         """A warehouse that goes on from the `wh_*.parquet` datasets in `data_dir` without copying them.
 
         They are only read; all writes go to `root`, by default a new folder in the shared scratch folder.
+        `data_dir` may itself be a warehouse. If it is also the `root`, that warehouse is written to.
         """
+        if root == data_dir and cls.exists(spark, root):
+            return cls(spark, root)
         root = root or new_folder(spark, "warehouse")
         pointer = f"{root}/{ADOPTED_FILE}"
         if not filesystem.exists(spark, pointer):
@@ -77,5 +82,8 @@ class Warehouse:
         return f"{self.root}/imports/{uuid4().hex}"
 
     def _table(self, name: str, schema: StructType, key: tuple[str, ...], month_of: str | None = None) -> Table:
-        base = f"{self.adopted_from}/{name}.parquet" if self.adopted_from else None
+        if self.parent:
+            base = self.parent.table_named(name)
+        else:
+            base = f"{self.adopted_from}/{name}.parquet" if self.adopted_from else None
         return Table(self.spark, f"{self.root}/{name}", schema, key, base, month_of)

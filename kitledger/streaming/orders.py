@@ -68,7 +68,7 @@ def start_fetch_tracking(
 def incremental_orders_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay a data folder's pages through `start_order_load`; list the new lines with their customer."""
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
-    inbox = new_folder(spark, "inbox")
+    inbox = f"{warehouse.root}/inbox"
     history = {inbox: read_table(spark, data_dir, "order_pages")}
     replay(history, "batch_start", lambda: start_order_load(warehouse, inbox))
     return with_customer_details(warehouse.orders.appended().select(*ORDER_LINES.names), warehouse, "cpf", "email")
@@ -76,7 +76,8 @@ def incremental_orders_stream(spark: SparkSession, data_dir: str, output_dir: st
 
 def stream_fetch_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay a data folder's pages through `start_fetch_tracking` and list every fetch's status."""
-    folder, inbox = output_dir or new_folder(spark, "stream"), new_folder(spark, "inbox")
+    folder = output_dir or new_folder(spark, "stream")
+    inbox = f"{folder}/inbox"
     history = {inbox: read_table(spark, data_dir, "order_pages")}
     replay(history, "page_id", lambda: start_fetch_tracking(spark, inbox, folder))
     return fetch_status_table(spark, folder).read()

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kitledger.sources.writes import APPEND, add_write
 from kitledger.streaming.runner import finish
 
 DEFAULT_SLICES = 2
 
 
 def slices_of(history: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Consecutive ranges of `order` with about equally many rows. Equal values stay together."""
-    fractions = [index / count for index in range(1, count + 1)]
-    quantiles = history.agg(F.percentile_approx(order, fractions, accuracy=100)).first()[0]
+    """`count` consecutive ranges of equal width of an id or date column. Equal values stay together."""
+    lowest, highest = history.agg(F.min(order), F.max(order)).first()
+    if lowest is None:
+        return [history] * count
     remaining, slices = history, []
-    for bound in (quantiles or [None] * count)[:-1]:
-        slices.append(remaining.where(F.col(order) <= F.lit(bound)))
-        remaining = history.where(F.col(order) > F.lit(bound))
+    for index in range(1, count):
+        bound = lowest + (highest - lowest) * index // count
+        slices.append(remaining.where(F.col(order) <= bound))
+        remaining = history.where(F.col(order) > bound)
     return [*slices, remaining]
 
 
@@ -30,11 +33,12 @@ def replay(
 ) -> None:
     """Deliver each history to its inbox slice by slice in `order`, running the stream after every slice.
 
-    The files of a stored table come in no particular order, so they cannot be streamed as they are.
-    Every run resumes from the checkpoint of the run before, just as a scheduled one does.
+    The files of a stored table come in no particular order, so they cannot be streamed as they are. Every
+    run resumes from the checkpoint of the run before, and a slice that an inbox has is not delivered again.
     """
     planned = {inbox: slices_of(history, order, slices) for inbox, history in history_by_inbox.items()}
     for index in range(slices):
         for inbox, deliveries in planned.items():
-            deliveries[index].write.parquet(inbox, mode="append")
+            rows = deliveries[index]
+            add_write(rows.sparkSession, rows.write.format("parquet"), inbox, APPEND, label=f"slice-{index}")
         finish(start_stream())

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kitledger.operators.constraints import rejects, screen, valid_rows, with_missing_as_null
 from kitledger.operators.customers import winning_offers
-from kitledger.operators.keys import absent_from, first_per_key
+from kitledger.operators.keys import first_per_key
 from kitledger.operators.lines import in_row_order
 from kitledger.operators.skew import salted_join
 from kitledger.rules import CUSTOMER_RULES
@@ -67,12 +67,10 @@ def start_line_dedup(spark: SparkSession, inbox: str, folder: str, pace: Pace =
     Lines must arrive in `row_id` order. The table of passed lines is the memory of what has been seen, so
     no second copy of all keys is kept in a state store.
     """
-    passed = passed_lines_table(spark, folder)
 
     def pass_on(lines: DataFrame, label: str) -> None:
         numbered = lines.where(F.isnotnull("order_id"))
-        firsts = checkpoint(first_per_key(numbered, LINE_KEY, ["row_id"]))
-        passed.append(absent_from(firsts, passed.matching(firsts), LINE_KEY), label)
+        passed_lines_table(spark, folder).insert_absent(first_per_key(numbered, LINE_KEY, ["row_id"]), label)
         unnumbered_lines_table(spark, folder).append(lines.where(F.isnull("order_id")), label)
 
     staged = with_missing_as_null(read_inbox(spark, inbox, STAGED_LINES, pace))
@@ -97,10 +95,9 @@ def start_line_release(
     def release(arrivals: DataFrame, label: str) -> None:
         arrivals = checkpoint(arrivals)
         customers = arrivals.where(F.isnull("row_id")).select(*WINDOW_CUSTOMERS.names)
-        firsts = first_per_key(customers, WINDOW_CUSTOMER_KEY, ["customer_row_id"])
-        known.append(absent_from(firsts, known.matching(customers), WINDOW_CUSTOMER_KEY), label)
+        known.insert_absent(first_per_key(customers, WINDOW_CUSTOMER_KEY, ["customer_row_id"]), label)
 
-        lines = arrivals.where(F.isnotnull("row_id")).select(*WAITING_LINES.names).union(waiting.read(label))
+        lines = arrivals.where(F.isnotnull("row_id")).select(*WAITING_LINES.names).union(waiting.read(before=label))
         matched = salted_join(lines, known.matching(lines), WINDOW_CUSTOMER_KEY, "left", spread_by=["row_id"])
         matched = checkpoint(matched)
         released_lines_table(spark, folder).append(matched.where(F.isnotnull("customer_row_id")), label)
@@ -115,7 +112,8 @@ def start_line_release(
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay a data folder's staged customers through `start_customer_upsert` and list the customers."""
-    folder, inbox = output_dir or new_folder(spark, "stream"), new_folder(spark, "inbox")
+    folder = output_dir or new_folder(spark, "stream")
+    inbox = f"{folder}/inbox"
     history = {inbox: read_table(spark, data_dir, "staged_customers")}
     replay(history, "row_id", lambda: start_customer_upsert(spark, inbox, folder))
     return current_customers_table(spark, folder).read()
@@ -123,7 +121,8 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_line_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay a data folder's staged lines through `start_line_dedup` and list the lines passed on."""
-    folder, inbox = output_dir or new_folder(spark, "stream"), new_folder(spark, "inbox")
+    folder = output_dir or new_folder(spark, "stream")
+    inbox = f"{folder}/inbox"
     history = {inbox: read_table(spark, data_dir, "staged_lines")}
     replay(history, "row_id", lambda: start_line_dedup(spark, inbox, folder))
     passed = passed_lines_table(spark, folder).read()
@@ -133,7 +132,7 @@ def stream_line_dedup(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_lines_with_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay a data folder's staged lines and customers through `start_line_release`; list the released lines."""
     folder = output_dir or new_folder(spark, "stream")
-    line_inbox, customer_inbox = new_folder(spark, "inbox"), new_folder(spark, "inbox")
+    line_inbox, customer_inbox = f"{folder}/line_inbox", f"{folder}/customer_inbox"
     history = {
         line_inbox: read_table(spark, data_dir, "staged_lines"),
         customer_inbox: read_table(spark, data_dir, "staged_customers"),

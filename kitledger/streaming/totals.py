@@ -79,7 +79,8 @@ def start_weekly_demand(
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay a data folder's order lines through `start_daily_revenue` and list the totals."""
-    folder, inbox = output_dir or new_folder(spark, "stream"), new_folder(spark, "inbox")
+    folder = output_dir or new_folder(spark, "stream")
+    inbox = f"{folder}/inbox"
     history = {inbox: read_order_lines(spark, data_dir).select("id", "order_id", *REVENUE_INPUT)}
     replay(history, "id", lambda: start_daily_revenue(spark, inbox, folder))
     return daily_revenue_table(spark, folder).read()
@@ -87,7 +88,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_product_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay a data folder's order lines through `start_weekly_demand` and list the totals."""
-    folder, inbox = output_dir or new_folder(spark, "stream"), new_folder(spark, "inbox")
+    folder = output_dir or new_folder(spark, "stream")
+    inbox = f"{folder}/inbox"
     contents = read_table(spark, data_dir, "wh_kits_content")
     history = {inbox: read_order_lines(spark, data_dir).select("id", *DEMAND_INPUT)}
     replay(history, "id", lambda: start_weekly_demand(contents, inbox, folder))

@@ -18,6 +18,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, so describing their plans costs more than running them.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

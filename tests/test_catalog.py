@@ -37,8 +37,8 @@ PRODUCTS = [(1, "alfa", "ABC", "Unit"), (2, "alfa", "NAMELESS", None)]
 
 
 def load(warehouse: Warehouse, kits=KITS, store="alfa", **options) -> int:
-    spark = warehouse.spark
-    return load_catalog(warehouse, frame(spark, KIT_SHEET, kits), frame(spark, PRODUCT_SHEET, PRODUCTS), store, **options)
+    sheets = frame(warehouse.spark, KIT_SHEET, kits), frame(warehouse.spark, PRODUCT_SHEET, PRODUCTS)
+    return load_catalog(warehouse, *sheets, store, **options)
 
 
 @pytest.fixture(scope="module")

@@ -2,7 +2,7 @@ import pytest
 
 from kitledger.cli import main
 from kitledger.sources.warehouse import Warehouse
-from tests.builders import data_folder, order, page, rows_of
+from tests.builders import data_folder, order, page, rows_of, stored_line
 
 
 def test_a_day_is_loaded_and_reported_from_the_command_line(spark, tmp_path):
@@ -20,6 +20,18 @@ def test_a_day_is_loaded_and_reported_from_the_command_line(spark, tmp_path):
     assert rows_of(spark.read.parquet(report), "product_sku", "units") == [("ABC", 2)]
 
 
+def test_a_repair_is_a_trial_unless_its_output_is_the_warehouse(spark, tmp_path):
+    data = data_folder(tmp_path / "data", wh_order_lines=[stored_line(1, 7), stored_line(2, 7)])
+    root, report = str(tmp_path / "warehouse"), str(tmp_path / "report")
+    main(["adopt", "--data", data, "--warehouse", root])
+    main(["run", "remove_reloaded_lines", "--data", root, "--save", report])
+    assert rows_of(spark.read.parquet(report), "removed_lines") == [(1,)]
+    assert rows_of(Warehouse(spark, root).orders.read(), "id") == [(1,), (2,)]
+
+    main(["run", "remove_reloaded_lines", "--data", root, "--output", root])
+    assert rows_of(Warehouse(spark, root).orders.read(), "id") == [(1,)]
+
+
 def test_entry_points_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "Orders, buyers and revenue for every calendar day." in capsys.readouterr().out

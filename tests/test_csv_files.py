@@ -94,16 +94,18 @@ def test_resolved_files_append_repeats_and_reject_strangers(spark, tmp_path):
 
 
 def test_staged_files_are_plain_csv_that_keeps_every_character(spark, tmp_path):
-    names = [' Zé, "o" Fictício ', "two\nlines", "two\r\nlines", "back\\slash", "#first"]
+    names = [' Zé, "o" Fictício ', "two\nlines", "two\r\nlines", "old\rbreak", "back\\slash", "#first"]
     orders = [order(1, cpf=f"00{index}", name=name) for index, name in enumerate(names)]
     stage_customers(frame(spark, ORDER_PAGES, [page(1, orders)]), str(tmp_path))
 
-    (written,) = tmp_path.glob("customers/batch_label=2021-02-01_to_2021-02-07/*.csv")
+    (written,) = tmp_path.glob("customers/*/batch_label=2021-02-01_to_2021-02-07/*.csv")
     with written.open(newline="", encoding="utf-8") as file:
         header, *records = csv.reader(file)
     expected = [(f"00{index}", name) for index, name in enumerate(names)]
     assert header == ["name", "phone", "email", "cpf"]
     assert sorted((record[3], record[0]) for record in records) == expected
+    read_back = staging.read_windows(spark, str(tmp_path / "customers"), staging.CUSTOMER_FILES)
+    assert rows_of(read_back, "cpf", "name") == expected
 
 
 def test_restaging_replaces_only_its_own_windows(spark, tmp_path):
@@ -115,8 +117,8 @@ def test_restaging_replaces_only_its_own_windows(spark, tmp_path):
 
 
 def test_a_staged_file_with_swapped_columns_fails_the_read(spark, tmp_path):
-    window = tmp_path / "batch_label=2021-02-01_to_2021-02-07"
-    window.mkdir()
+    stage_customers(frame(spark, ORDER_PAGES, [page(1, [order(1)])]), str(tmp_path))
+    (window,) = tmp_path.glob("customers/*/batch_label=*")
     (window / "edited.csv").write_text("name,email,cpf,phone\nAna,a@example.com,001,002\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
-        staging.read_windows(spark, str(tmp_path), staging.CUSTOMER_FILES).collect()
+        staging.read_windows(spark, str(tmp_path / "customers"), staging.CUSTOMER_FILES).collect()

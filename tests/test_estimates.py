@@ -11,7 +11,8 @@ from tests.sql_comparison import query
 
 
 def test_active_buyers_are_within_five_percent(spark, sample_dir, tmp_path):
-    lines = query(sample_dir, f"WITH {STORED} SELECT order_date::DATE AS day, customer_id FROM stored_lines").to_pandas()
+    sql = f"WITH {STORED} SELECT order_date::DATE AS day, customer_id FROM stored_lines"
+    lines = query(sample_dir, sql).to_pandas()
     by_day = lines.groupby("day").customer_id.agg(list).to_dict()
     estimates = rows_of(sketches.approx_active_buyers(spark, sample_dir, str(tmp_path / "sketches")))
     assert [row[:2] for row in estimates] == [(day, len(buyers)) for day, buyers in by_day.items()]

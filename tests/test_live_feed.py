@@ -46,7 +46,8 @@ def pauses(monkeypatch) -> list[float]:
 
 
 def test_a_request_names_its_window_and_page_and_keeps_the_credentials_out_of_sight():
-    feed = HttpFeed.from_environment(URL, {"KITLEDGER_FEED_TOKEN": "made-up-1", "KITLEDGER_FEED_SECRET_KEY": "made-up-2"})
+    environment = {"KITLEDGER_FEED_TOKEN": "made-up-1", "KITLEDGER_FEED_SECRET_KEY": "made-up-2"}
+    feed = HttpFeed.from_environment(URL, environment)
     request = feed.http_request(REQUEST)
     assert parse_qs(urlparse(request.full_url).query) == {
         "status_id[]": ["paid"],

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitledger.plans.bootstrap import warehouse_bootstrap
+from kitledger.plans.extracts import stage_customers, stage_lines
 from kitledger.plans.integrity import IntegrityError, verify
 from kitledger.plans.loading import LoadOptions, RejectedRows
-from kitledger.plans.order_loads import load_day, load_history
+from kitledger.plans.order_loads import load_day, load_history, load_staging_area, with_customer_details
 from kitledger.schemas import KITS, ORDER_LINES, ORDER_PAGES
 from kitledger.sources.warehouse import Warehouse
 from tests.builders import WEEK_1, WEEK_2, WEEK_3, data_folder, frame, order, page, rows_of, stored_line
@@ -128,6 +129,22 @@ def test_a_restarted_build_does_not_lend_the_daily_customers_to_the_backfill(spa
     assert dict(rows_of(sizes, "table_name", "row_count")) == expected
 
 
+def test_staged_files_load_like_the_pages_that_they_came_from(spark, warehouse, loaded, tmp_path):
+    pages, folder = frame(spark, ORDER_PAGES, PAGES), str(tmp_path / "staging")
+    with pytest.raises(FileNotFoundError):
+        load_staging_area(warehouse, folder)
+    for landed, new_lines in ((pages.limit(0), 0), (pages, 6)):
+        stage_customers(landed, folder)
+        stage_lines(landed, folder)
+        assert load_staging_area(warehouse, folder).count() == new_lines
+
+    def lines_with_customers(source: Warehouse) -> list[tuple]:
+        lines = with_customer_details(source.orders.read(), source, "cpf", "name", "email", "phone")
+        return rows_of(lines.drop("customer_id"))
+
+    assert lines_with_customers(warehouse) == lines_with_customers(loaded)
+
+
 def test_verification_names_repeated_keys_and_missing_parents(spark, warehouse):
     warehouse.kits.append(frame(spark, KITS, [("KIT1", "a"), ("KIT1", "b")]))
     warehouse.orders.append(frame(spark, ORDER_LINES, [stored_line(1, 1), stored_line(2, 2, kit_sku=None)]))

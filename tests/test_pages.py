@@ -43,6 +43,11 @@ def test_an_odd_shape_nulls_only_its_own_field(spark):
     assert (line.payment_method, line.utm_source, line.utm_medium, line.coupom_code) == (None, None, "{}", None)
 
 
+def test_a_number_keeps_its_point_so_that_it_does_not_pass_for_an_integer(spark):
+    pages = frame(spark, ORDER_PAGES, [page(1, [order(1, items=[(7, 2), (10**20, 2.0)])])])
+    assert rows_of(paid_lines(pages), "quantity", "kit_sku") == [("2", "7"), ("2.0", str(10**20))]
+
+
 def test_coupons_come_from_a_filled_object_only(spark):
     orders = [order(1, promocode={"data": data}) for data in ([], {}, {"code": "X"})]
     decoded = decode_pages(frame(spark, ORDER_PAGES, [page(1, orders)]))
