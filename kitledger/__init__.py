@@ -1,3 +1 @@
 """A Spark warehouse for a shop that sells kits: order and catalog loads, checks, reports and streams."""
-
-__version__ = "0.1.0"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # At eight bytes per hashed key, the largest key set that is broadcast takes some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
+ID_BLOCKS = 100_000
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], pick) -> DataFrame:
@@ -58,3 +59,16 @@ def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], D
         return in_range.join(F.broadcast(wanted_hashes), key_hash == F.col("_wanted"), "left_semi")
 
     return narrow
+
+
+def split_by_id(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose unique `id` is among `ids`, and all others.
+
+    The ids are summed up as a bounded number of blocks, which is broadcast. Rows outside those blocks pass
+    without a shuffle, so removing a few runs of ids from a huge table costs little more than copying it.
+    """
+    lowest, highest = ids.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id"))).first()
+    block = F.expr(f"id div {(highest - lowest) // ID_BLOCKS + 1}")
+    blocks = F.broadcast(ids.select(block.alias("_block")).distinct())
+    near, far = (rows.join(blocks, block == F.col("_block"), how) for how in ("left_semi", "left_anti"))
+    return near.join(ids, "id", "left_semi"), far.unionByName(near.join(ids, "id", "left_anti"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitledger.operators.keys import absent_from, first_per_key
+from kitledger.operators.keys import first_per_key
 from kitledger.operators.skew import salted_join
 from kitledger.schemas import LINE_KEY
 
@@ -26,9 +26,14 @@ def is_unmatched() -> Column:
     return F.isnull("customer_id")
 
 
+def stored_keys(stored: DataFrame) -> DataFrame:
+    """Each (order_id, item_pos) once, so that a line stored many times over weighs on no task of a join."""
+    return stored.select(*LINE_KEY).distinct()
+
+
 def not_yet_loaded(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """The first line in load order per (order_id, item_pos), unless that pair is stored."""
-    return absent_from(first_per_key(lines, LINE_KEY, LOAD_ORDER), stored, LINE_KEY)
+    return first_per_key(lines, LINE_KEY, LOAD_ORDER).join(stored_keys(stored), list(LINE_KEY), "left_anti")
 
 
 def ordered_kits(lines: DataFrame, *measures: Column) -> DataFrame:

@@ -34,7 +34,7 @@ def pairs_within(
 
     `rows` are read twice, unless the caller already knows the `large_groups`.
     """
-    large = large or large_groups(rows, group, size)
+    large = large_groups(rows, group, size) if large is None else large
     chunks = in_chunks(rows, group, member, large, size)
     if large.isEmpty():
         to_pair = chunks.withColumn("others", F.col("members"))

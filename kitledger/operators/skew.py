@@ -1,5 +1,6 @@
 """Keeping tasks even when one customer, kit or order holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,24 @@ HOT_KEY_ROWS_SETTING = "spark.kitledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 MAX_SALTED_KEYS = 500
-SALTS_PER_CORE = 4
+# Salts land on partitions by hash, so several small ones per task even out better than one large one.
+SALTS_PER_TASK = 8
 
 
-def hot_keys(rows: DataFrame, *key: str) -> list[int]:
-    """Hashes of the heaviest keys, null included, that hold more rows than one task should get.
+def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
+    """The hashes of the keys, null included, that hold more rows than a task should get, with their salts.
 
-    They are estimated from a sample. The estimate only decides how work is spread, never a result.
+    The heavier a key, the more salts it gets. Weights are estimated from a sample, which only decides how
+    work is spread and never a result.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    threshold = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
     sample = rows.select(*key).sample(fraction=fraction, seed=1)
-    counts = sample.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    heaviest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row.key_hash for row in heaviest.take(MAX_SALTED_KEYS)]
+    loads = sample.groupBy(F.xxhash64(*key)).agg((F.count("*") / (threshold * fraction)).alias("tasks"))
+    heaviest = loads.where(F.col("tasks") >= 1).orderBy(F.desc("tasks")).take(MAX_SALTED_KEYS)
+    return {key_hash: math.ceil(min(tasks, partitions) * SALTS_PER_TASK) for key_hash, tasks in heaviest}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -49,14 +54,17 @@ def salted_join(
     key = [on] if isinstance(on, str) else list(on)
     if any(dict(facts.dtypes)[name] != dict(dimension.dtypes)[name] for name in key):
         raise TypeError(f"Both sides need the same types for {key}, or equal keys would hash differently.")
-    if fits_broadcast(dimension) or fits_broadcast(facts) or not (hot := hot_keys(sample_from or facts, *key)):
+    has_small_side = fits_broadcast(dimension) or fits_broadcast(facts)
+    hot = {} if has_small_side else hot_keys(facts if sample_from is None else sample_from, *key)
+    if not hot:
         return facts.join(dimension, key, how)
-    salts = SALTS_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism
-    is_hot = F.xxhash64(*key).isin(*hot)
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copies = dimension.withColumn("_salt", F.explode(every_salt))
-    return facts.withColumn("_salt", salt).join(copies, [*key, "_salt"], how).drop("_salt")
+
+    key_hash = F.xxhash64(*key)
+    salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(*hot), salts_by_hash[key_hash]).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -66,3 +74,13 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def gather_for_files(rows: DataFrame, folder_column: str) -> DataFrame:
+    """Bring together the rows of each output folder, so that a small one gets one file and a large one several.
+
+    Rebalancing would hand a small input to a single task, which then creates hundreds of files in turn.
+    """
+    if fits_broadcast(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, folder_column)
+    return rows.hint("rebalance", folder_column)

@@ -80,7 +80,7 @@ def warehouse_bootstrap(
     run_date: date = RUN_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run `build_warehouse` on a data folder's pages and sheets and give the `table_sizes`."""
+    """Build a warehouse from nothing but pages and sheets, and give the size of each table."""
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
     pages = read_pages(spark, data_dir)
     build_warehouse(warehouse, pages, *read_sheets(spark, data_dir), store, first_day, run_date)

@@ -87,7 +87,7 @@ def catalog_load(
     from_tabs: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run `load_catalog` on a data folder's sheets, or on its CSV tabs, and list the added rows by table."""
+    """Load one store's catalog from its sheets or CSV tabs, and list the added rows by table."""
     catalog.check_store(store)
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     sheets = sheets_from_tabs(spark, data_dir) if from_tabs else read_sheets(spark, data_dir)

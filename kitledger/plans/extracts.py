@@ -101,12 +101,12 @@ def quarantine_pages(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def extract_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `stage_lines` on a data folder's pages."""
+    """Flatten the paid orders to one row per purchased kit and stage them as CSV per window."""
     return stage_lines(read_pages(spark, data_dir), output_dir or new_folder(spark, "staging"))
 
 
 def extract_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `stage_customers` on a data folder's pages."""
+    """Stage each window's customers as CSV, with the first details seen per CPF."""
     return stage_customers(read_pages(spark, data_dir), output_dir or new_folder(spark, "staging"))
 
 
@@ -118,5 +118,5 @@ def paged_feed_read(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def page_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `quarantine_pages` on a data folder's pages."""
+    """Set aside the pages that cannot be decoded, and say which of them must be fetched again."""
     return quarantine_pages(read_pages(spark, data_dir), output_dir or new_folder(spark, "quarantine"))

@@ -1,6 +1,6 @@
 """Importing delivered CSV files. Every import keeps what it skips in `outcome=quarantined`, with the reason."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitledger.functions.dates import utc_day
@@ -49,9 +49,11 @@ def tab_records(files: DataFrame, layout: delivered.Layout) -> DataFrame:
 def append_records(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
     """Append every valid record of resolved files as a line; return the lines, with `new_kit` marked.
 
-    These files carry no item positions, so nothing can be recognized as loaded: a file given twice is
-    appended twice. Each line is stored with its record's position in the file as `item_pos`.
+    Nothing is skipped as loaded: a file given twice is appended twice. The files carry no `item_pos`, so an
+    order's records are counted within their file, which lets the removal of reloaded lines find such copies.
     """
+    in_its_order = Window.partitionBy("file_id", "order_id").orderBy("record_pos")
+    screened = screened.withColumn("item_pos", F.row_number().over(in_its_order) - 1)
     stored_ids = warehouse.customers.read().select(F.col("id").alias("customer_id"), F.lit(True).alias("stored"))
     checked = salted_join(screened, stored_ids, "customer_id", "left", spread_by=RECORD_ORDER)
     stranger = F.isnotnull("customer_id") & F.isnull("stored")
@@ -61,7 +63,7 @@ def append_records(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
     new_kits = checkpoint(unknown_kits(lines, warehouse.kits.read()))
     warehouse.rejects.insert_absent(rejects(checked, "orders", ["order_id"], F.struct(*RECORD_ORDER)))
     warehouse.kits.append(new_kits)
-    warehouse.orders.append(lines.withColumn("item_pos", F.col("record_pos")))
+    warehouse.orders.append(lines)
 
     added = new_kits.select(F.col("sku").alias("kit_sku"), F.lit(True).alias("added"))
     marked = salted_join(lines, added, "kit_sku", "left", spread_by=["id"])
@@ -103,7 +105,7 @@ def sheets_from_tabs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def append_resolved_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `append_records` on a data folder's resolved files and list the appended lines."""
+    """Append every valid record of the resolved order files to the fact table, and list those lines."""
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     parsed = parse_files(delivered_files(spark, data_dir, delivered.RESOLVED_FILE), delivered.RESOLVED_FILE)
     screened = set_aside_unusable(screen(parsed, RESOLVED_LINE_RULES), warehouse.new_import_folder())

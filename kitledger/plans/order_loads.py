@@ -74,7 +74,7 @@ def with_customer_details(lines: DataFrame, warehouse: Warehouse, *details: str)
 def daily_orders_load(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Run `load_day` on a data folder and list the lines that it stored."""
+    """Load yesterday's paid orders from the landed pages, and list the appended lines."""
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     return load_day(warehouse, read_pages(spark, data_dir), run_date).select(*ORDER_LINES.names)
 
@@ -86,7 +86,7 @@ def backfill_orders_load(
     run_date: date = RUN_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run `load_history` on a data folder and list the new lines with their window and customer."""
+    """Load the whole order history, and list the appended lines with their window and customer."""
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     new_lines = load_history(warehouse, read_pages(spark, data_dir), first_day, run_date)
     return with_customer_details(
@@ -95,7 +95,7 @@ def backfill_orders_load(
 
 
 def staged_load_with_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse recovery: stop `load_staged` before its lines are written, run it again, list the stored lines."""
+    """Rehearse recovery: stop a staged load before its lines, start it again, and list the stored lines."""
     customers = read_cells(spark, data_dir, "staged_customers")
     lines = read_cells(spark, data_dir, "staged_lines")
     stopped = Warehouse.adopt(spark, data_dir, output_dir)

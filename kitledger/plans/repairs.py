@@ -1,4 +1,4 @@
-"""Repairs of what earlier loads left behind: doubled lines, split customers and unnamed kits.
+"""Repairs of what loads leave behind: doubled lines, split customers, mistyped or unnamed kits, stale contents.
 
 Each writes new files and leaves the old ones in place, and each finds nothing to do when it is run again.
 """
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from kitledger.functions.measures import total
 from kitledger.functions.text import digits_only
-from kitledger.operators.keys import absent_from
-from kitledger.operators.skew import salted_join
-from kitledger.rules import KIT_NAME_WIDTH
+from kitledger.operators.catalog import EDGE_KEY
+from kitledger.operators.constraints import screen, valid_rows
+from kitledger.operators.keys import split_by_id
+from kitledger.operators.skew import gather_for_files, salted_join
+from kitledger.reports.catalog import drift, likely_meant
+from kitledger.rules import KIT_CONTENT_RULES, KIT_NAME_WIDTH
 from kitledger.schemas import LINE_KEY, ORDER_LINES
 from kitledger.scratch import checkpoint, materialize
 from kitledger.sources.datasets import read_cells
@@ -18,33 +21,43 @@ from kitledger.sources.table import MONTH, Table
 from kitledger.sources.warehouse import Warehouse
 
 
-def reloaded_line_ids(lines: DataFrame) -> DataFrame:
-    """The `id` of every line that repeats the (order_id, item_pos) of a line stored before it."""
-    keyed = lines.where(F.isnotnull("order_id")).select(*LINE_KEY, "id")
-    copies = keyed.groupBy(*LINE_KEY).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    repeats = salted_join(keyed, copies.where(F.col("copies") > 1), LINE_KEY, "inner", spread_by=["id"])
-    return repeats.where(F.col("id") > F.col("first_id")).select("id")
+def _later_copies(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The rows (id, key) whose key a lower id holds too, with the lowest such `first_id`."""
+    copies = rows.groupBy(*key).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    repeats = salted_join(rows, copies.where(F.col("copies") > 1), key, "inner", spread_by=["id"])
+    return repeats.where(F.col("id") > F.col("first_id"))
+
+
+def _move_lines(warehouse: Warehouse, column: str, moves: DataFrame, old: str, new: str) -> DataFrame:
+    """Rewrite the lines with each `old` value of `column` changed to its `new` one; count them as `moved_lines`."""
+    routes = moves.select(F.col(old).alias(column), new)
+    routed = salted_join(warehouse.orders.read(), routes, column, "left", spread_by=["id"])
+    if not moves.isEmpty():
+        warehouse.orders.replace(gather_for_files(routed.withColumn(column, F.coalesce(new, column)), MONTH))
+    moved = routed.where(F.isnotnull(new)).groupBy(F.col(column).alias(old)).count()
+    return moves.join(moved, old, "left").select(*moves.columns, F.zeroifnull("count").alias("moved_lines"))
 
 
 def removed_lines_table(warehouse: Warehouse) -> Table:
-    return Table(warehouse.spark, f"{warehouse.root}/removed_lines", ORDER_LINES, ("id",))
+    return Table(warehouse.spark, f"{warehouse.root}/removed_lines", ORDER_LINES, ("id", *LINE_KEY))
 
 
 def drop_reloaded_lines(warehouse: Warehouse) -> DataFrame:
-    """Rewrite the fact table without reloaded lines; return kept and removed lines and units per month.
+    """Keep only the first stored line per (order_id, item_pos); return kept and removed lines and units per month.
 
     The removed lines are saved in `removed_lines` first, so a stop in between loses nothing.
     """
     lines = warehouse.orders.read()
-    reloaded = materialize(reloaded_line_ids(lines))
-    removed = checkpoint(lines.join(reloaded, "id", "left_semi"))
+    keyed = lines.where(F.isnotnull("order_id")).select("id", *LINE_KEY)
+    reloaded, others = split_by_id(lines, materialize(_later_copies(keyed, LINE_KEY).select("id")))
+    removed = checkpoint(reloaded)
     removed_lines_table(warehouse).insert_absent(removed)
-    warehouse.orders.replace(lines.join(reloaded, "id", "left_anti"))
+    warehouse.orders.replace(others)
 
     kept = F.col("kept")
-    both = warehouse.orders.read().select(MONTH, "quantity", F.lit(True).alias("kept"))
-    both = both.union(removed.select(MONTH, "quantity", F.lit(False)))
-    return both.groupBy(MONTH).agg(
+    written = warehouse.orders.read().select(MONTH, "quantity", F.lit(True).alias("kept"))
+    months = written.union(removed.select(MONTH, "quantity", F.lit(False))).groupBy(MONTH)
+    return months.agg(
         F.count_if(kept).alias("kept_lines"),
         total(F.when(kept, F.col("quantity"))).alias("kept_units"),
         F.count_if(~kept).alias("removed_lines"),
@@ -55,11 +68,8 @@ def drop_reloaded_lines(warehouse: Warehouse) -> DataFrame:
 def cpf_variants(customers: DataFrame) -> DataFrame:
     """Each customer whose CPF has the digits of an earlier customer's, with the lowest such id as survivor."""
     people = customers.select("id", digits_only("cpf").alias("cpf_digits")).where(F.col("cpf_digits") != "")
-    spellings = people.groupBy("cpf_digits").agg(F.min("id").alias("survivor_id"), F.count("*").alias("spellings"))
-    grouped = salted_join(people, spellings.where(F.col("spellings") > 1), "cpf_digits", "inner", spread_by=["id"])
-    return grouped.where(F.col("id") != F.col("survivor_id")).select(
-        F.col("id").alias("merged_id"), "survivor_id", "cpf_digits"
-    )
+    variants = _later_copies(people, ("cpf_digits",))
+    return variants.select(F.col("id").alias("merged_id"), F.col("first_id").alias("survivor_id"), "cpf_digits")
 
 
 def merge_variant_customers(warehouse: Warehouse) -> DataFrame:
@@ -67,18 +77,25 @@ def merge_variant_customers(warehouse: Warehouse) -> DataFrame:
 
     Lines are moved before customers are dropped, so every line has its customer at all times.
     """
-    customers, lines = warehouse.customers.read(), warehouse.orders.read()
+    customers = warehouse.customers.read()
     variants = materialize(cpf_variants(customers))
-    moves = variants.select(F.col("merged_id").alias("customer_id"), "survivor_id")
-    routed = salted_join(lines, moves, "customer_id", "left", spread_by=["id"])
+    report = _move_lines(warehouse, "customer_id", variants, "merged_id", "survivor_id")
+    warehouse.customers.replace(customers.join(variants, F.col("id") == F.col("merged_id"), "left_anti"))
+    return report
 
-    warehouse.orders.replace(routed.withColumn("customer_id", F.coalesce("survivor_id", "customer_id")))
-    warehouse.customers.replace(absent_from(customers, variants.select(F.col("merged_id").alias("id")), ["id"]))
 
-    moved = routed.where(F.isnotnull("survivor_id")).groupBy(F.col("customer_id").alias("merged_id")).count()
-    return variants.join(moved, "merged_id", "left").select(
-        *variants.columns, F.zeroifnull("count").alias("moved_lines")
-    )
+def merge_typo_kits(warehouse: Warehouse) -> DataFrame:
+    """Fold each inferred kit into the catalog kit one typo away; return them with their `moved_lines`.
+
+    A kit stays if several catalog kits are that close, or if someone has given it contents.
+    """
+    kits = warehouse.kits.read()
+    filled = warehouse.kits_content.read().select(F.col("kit_sku").alias("sku")).distinct()
+    certain = likely_meant(kits).where(F.col("matches") == 1).join(filled, "sku", "left_anti")
+    typos = materialize(certain.select("sku", "match_sku"))
+    report = _move_lines(warehouse, "kit_sku", typos, "sku", "match_sku")
+    warehouse.kits.replace(kits.join(typos, "sku", "left_anti"))
+    return report
 
 
 def names_as_sold(kits: DataFrame, lines: DataFrame) -> DataFrame:
@@ -106,17 +123,45 @@ def name_unnamed_kits(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return names
 
 
+def follow_kit_sheet(warehouse: Warehouse, kit_sheet: DataFrame) -> DataFrame:
+    """Give recomposed kits the contents that the sheet now lists; return each with its components and units.
+
+    Contents have no history, so product demand is then reported with the new contents for past orders too.
+    """
+    contents = warehouse.kits_content.read()
+    changes = materialize(drift(kit_sheet, contents))
+    listed = valid_rows(screen(changes.select(*EDGE_KEY, F.col("sheet_quantity").alias("quantity")), KIT_CONTENT_RULES))
+    components = listed.select(F.col("product_sku").alias("sku"), F.lit(None).alias("name")).distinct()
+    warehouse.products.insert_absent(components)
+    warehouse.kits_content.replace(contents.join(changes, list(EDGE_KEY), "left_anti").unionByName(listed))
+
+    kits = warehouse.kits_content.read().groupBy("kit_sku")
+    sizes = kits.agg(F.count("*").alias("components"), F.sum("quantity").alias("units"))
+    changed = changes.groupBy("kit_sku").agg(F.count("*").alias("changes"))
+    return changed.join(sizes, "kit_sku", "left").fillna(0)
+
+
 def remove_reloaded_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `drop_reloaded_lines` on a data folder."""
+    """Rewrite the fact table without the lines that reloaded windows doubled, and report what went."""
     return drop_reloaded_lines(Warehouse.adopt(spark, data_dir, output_dir))
 
 
 def merge_cpf_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `merge_variant_customers` on a data folder."""
+    """Merge customers stored under several spellings of one CPF, and move their lines to the survivor."""
     return merge_variant_customers(Warehouse.adopt(spark, data_dir, output_dir))
 
 
+def merge_mistyped_kits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Move the lines of mistyped SKUs to the one catalog kit that each can have meant."""
+    return merge_typo_kits(Warehouse.adopt(spark, data_dir, output_dir))
+
+
 def name_inferred_kits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `name_unnamed_kits` on a data folder's staged lines."""
+    """Fill in the names of unnamed kits from the names under which the staged lines sold them."""
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     return name_unnamed_kits(warehouse, read_cells(spark, data_dir, "staged_lines"))
+
+
+def sync_kit_contents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored contents of recomposed kits in line with today's kit sheet."""
+    return follow_kit_sheet(Warehouse.adopt(spark, data_dir, output_dir), read_cells(spark, data_dir, "kit_sheet"))

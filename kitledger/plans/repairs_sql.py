@@ -1,5 +1,6 @@
 """What the repairs report, in DuckDB SQL."""
 
+from kitledger.reports.catalog_sql import CATALOG_DRIFT_SQL, MATCH_INFERRED_KITS_SQL
 from kitledger.sql_fragments import LINE_CELLS, STORED, digits
 
 REMOVE_RELOADED_LINES_SQL = f"""
@@ -25,3 +26,16 @@ elected AS (
 SELECT sku, coalesce(kit_name, name) AS name, coalesce(votes, 0) AS votes,
     coalesce(all_votes, 0)::BIGINT AS all_votes
 FROM wh_kits k LEFT JOIN elected USING (sku) WHERE coalesce(k.name, '') = ''"""
+
+MERGE_MISTYPED_KITS_SQL = f"""
+SELECT sku, match_sku, (SELECT count(*) FROM wh_order_lines WHERE kit_sku = sku) AS moved_lines
+FROM ({MATCH_INFERRED_KITS_SQL}) WHERE matches = 1 AND sku NOT IN (SELECT kit_sku FROM wh_kits_content)"""
+
+SYNC_KIT_CONTENTS_SQL = f"""
+WITH changes AS ({CATALOG_DRIFT_SQL}),
+synced AS (
+    SELECT kit_sku, quantity FROM wh_kits_content ANTI JOIN changes USING (kit_sku, product_sku)
+    UNION ALL SELECT kit_sku, sheet_quantity FROM changes WHERE drift <> 'removed' AND length(product_sku) <= 100)
+SELECT kit_sku, n AS changes, count(quantity) AS components, coalesce(sum(quantity), 0)::BIGINT AS units
+FROM (SELECT kit_sku, count(*) AS n FROM changes GROUP BY kit_sku) LEFT JOIN synced USING (kit_sku)
+GROUP BY kit_sku, n"""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from kitledger.functions.dates import window_label
 from kitledger.operators.constraints import VIOLATIONS, is_valid, rejects, screen, valid_rows, with_violation
 from kitledger.operators.customers import CONTACT, customer_changes, customer_keys
-from kitledger.operators.keys import absent_from
 from kitledger.operators.lines import in_row_order, is_unmatched, unknown_kits, with_customer_ids
 from kitledger.rules import CUSTOMER_RULES, KEYED_LINE_RULES, KIT_RULES, PRODUCT_RULES
 from kitledger.schemas import BIGINT, DAY, INT, RESOLVED_FILE_COLUMNS, TEXT, columns
@@ -31,7 +30,7 @@ def merge_customers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     offers = screen(in_row_order(staged), CUSTOMER_RULES)
     stored = warehouse.customers.read()
     changes = customer_changes(stored, valid_rows(offers), warehouse.customers.highest("id")).drop("first_batch")
-    unchanged = absent_from(stored, changes, ["cpf"]).withColumn("outcome", F.lit("unchanged"))
+    unchanged = stored.join(changes, "cpf", "left_anti").withColumn("outcome", F.lit("unchanged"))
     merged = changes.unionByName(unchanged)
     warehouse.customers.replace(merged)
     warehouse.rejects.insert_absent(rejects(offers, "customers", ["cpf"], F.col("seq")))
@@ -75,19 +74,19 @@ def screen_staged_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `merge_customers` on a data folder."""
+    """Merge the staged customers into the customer table by CPF, and list what became of each customer."""
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     return merge_customers(warehouse, read_cells(spark, data_dir, "staged_customers"))
 
 
 def resolve_customer_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `stage_resolved_lines` on a data folder."""
+    """Replace each staged line's CPF by the stored customer id, and stage the result as CSV."""
     lines, customers = read_cells(spark, data_dir, "staged_lines"), read_table(spark, data_dir, "wh_customers")
     return stage_resolved_lines(lines, customers, output_dir or new_folder(spark, "staging"))
 
 
 def infer_missing_kits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `add_ordered_kits` on a data folder's staged lines, valid or not."""
+    """Add an unnamed kit for each unknown SKU of the staged lines, valid or not, and list those kits."""
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     return add_ordered_kits(warehouse, read_cells(spark, data_dir, "staged_lines"))
 

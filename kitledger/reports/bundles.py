@@ -23,12 +23,12 @@ def pair_affinity(lines: DataFrame, min_baskets: int = PAIR_MIN_BASKETS) -> Data
     for kit, partner in (("kit_a", "kit_b"), ("kit_b", "kit_a")):
         baskets = kits.select(F.col("kit_sku").alias(kit), F.col("baskets").alias(f"with_{kit}"))
         counted = salted_join(counted, baskets, kit, "inner", spread_by=[partner], sample_from=pairs)
-    confidence_a = F.col("together") / F.col("with_kit_a")
+    together, with_a, with_b = (F.col(name).cast("double") for name in ("together", "with_kit_a", "with_kit_b"))
     return counted.select(
         *("kit_a", "kit_b", "together"),
-        confidence_a.alias("confidence_a"),
-        (F.col("together") / F.col("with_kit_b")).alias("confidence_b"),
-        (confidence_a * basket_count(items) / F.col("with_kit_b")).alias("lift"),
+        (together / with_a).alias("confidence_a"),
+        (together / with_b).alias("confidence_b"),
+        (together * basket_count(items) / (with_a * with_b)).alias("lift"),
     )
 
 

@@ -10,7 +10,8 @@ from kitledger.functions.dates import utc_day, utc_midnight, window_label, windo
 from kitledger.functions.readings import read_integer, read_money
 from kitledger.operators.constraints import is_valid, screen
 from kitledger.operators.fetches import fetch_status, page_answers
-from kitledger.operators.keys import absent_from, first_per_key, last_per_key
+from kitledger.operators.keys import first_per_key, last_per_key
+from kitledger.operators.lines import stored_keys
 from kitledger.operators.ordered import latest, row_count, with_earlier
 from kitledger.operators.pages import (
     FEED_ORDER,
@@ -111,9 +112,8 @@ def line_fates(pages: DataFrame, lines: DataFrame) -> DataFrame:
     )
     landed = checkpoint(screened.select(*FEED_ORDER, "batch_end", "order_id", excluded.alias("fate")))
     firsts = first_per_key(landed.where(F.isnull("fate")), LINE_KEY, FEED_ORDER)
-    tallies = landed.union(firsts.withColumn("fate", F.lit("first"))).union(
-        absent_from(firsts, lines.select(*LINE_KEY).distinct(), LINE_KEY).withColumn("fate", F.lit("pending"))
-    )
+    pending = firsts.join(stored_keys(lines), list(LINE_KEY), "left_anti").withColumn("fate", F.lit("pending"))
+    tallies = landed.unionByName(firsts.withColumn("fate", F.lit("first"))).unionByName(pending)
 
     def tally(fate: str | None) -> Column:
         return F.count_if(F.col("fate").eqNullSafe(fate))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from kitledger import filesystem
 from kitledger.operators.constraints import with_missing_as_null
+from kitledger.operators.skew import gather_for_files
 from kitledger.schemas import (
     BIGINT,
     CUSTOMER_FILE_COLUMNS,
@@ -46,11 +47,8 @@ DIALECT = {
 
 
 def write_windows(rows: DataFrame, folder: str, header: Sequence[str]) -> None:
-    """Stage `rows` by their `batch_label`. A rerun replaces the windows that it holds and no others.
-
-    Rebalancing gives a small window one file and cuts a large one into several.
-    """
-    writer = rows.select(*header, WINDOW).hint("rebalance", WINDOW).write.format("csv").options(**DIALECT)
+    """Stage `rows` by their `batch_label`. A rerun replaces the windows that it holds and no others."""
+    writer = gather_for_files(rows.select(*header, WINDOW), WINDOW).write.format("csv").options(**DIALECT)
     add_write(rows.sparkSession, writer.partitionBy(WINDOW), folder, UPSERT)
 
 

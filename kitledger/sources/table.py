@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kitledger.functions.dates import utc_month
 from kitledger.operators.keys import absent_from, key_filter, last_per_key
-from kitledger.operators.skew import fits_broadcast
+from kitledger.operators.skew import fits_broadcast, gather_for_files
 from kitledger.schemas import DAY, TEXT, columns
 from kitledger.scratch import checkpoint
 from kitledger.sources.writes import APPEND, SNAPSHOT, UPSERT, Write, add_write, finished_writes
@@ -89,12 +89,12 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        self._write(rows.hint("rebalance", MONTH) if MONTH in rows.columns else rows, SNAPSHOT, label)
+        self._write(rows, SNAPSHOT, label)
 
     def compact(self) -> None:
         """Fold the writes since the last snapshot into a new one, so that readers open fewer files."""
         if self._current()[1]:
-            self.replace(self.read())
+            self.replace(gather_for_files(self.read(), MONTH) if self.month_of else self.read())
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         writer = self._with_month(self._typed(rows)).write.format("parquet")

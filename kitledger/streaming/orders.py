@@ -66,7 +66,7 @@ def start_fetch_tracking(
 
 
 def incremental_orders_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay a data folder's pages through `start_order_load`; list the new lines with their customer."""
+    """Load the landed pages as a stream, and list the appended lines with their customer."""
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     inbox = f"{warehouse.root}/inbox"
     history = {inbox: read_table(spark, data_dir, "order_pages")}
@@ -75,7 +75,7 @@ def incremental_orders_stream(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def stream_fetch_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay a data folder's pages through `start_fetch_tracking` and list every fetch's status."""
+    """Follow the landed pages as a stream, and list which fetches are whole."""
     folder = output_dir or new_folder(spark, "stream")
     inbox = f"{folder}/inbox"
     history = {inbox: read_table(spark, data_dir, "order_pages")}

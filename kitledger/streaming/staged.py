@@ -111,7 +111,7 @@ def start_line_release(
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay a data folder's staged customers through `start_customer_upsert` and list the customers."""
+    """Stream the staged customers into a table of current contact details, and list it."""
     folder = output_dir or new_folder(spark, "stream")
     inbox = f"{folder}/inbox"
     history = {inbox: read_table(spark, data_dir, "staged_customers")}
@@ -120,7 +120,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_line_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay a data folder's staged lines through `start_line_dedup` and list the lines passed on."""
+    """Stream the staged lines, passing each order position on once, and list what was passed on."""
     folder = output_dir or new_folder(spark, "stream")
     inbox = f"{folder}/inbox"
     history = {inbox: read_table(spark, data_dir, "staged_lines")}
@@ -130,7 +130,7 @@ def stream_line_dedup(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_lines_with_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay a data folder's staged lines and customers through `start_line_release`; list the released lines."""
+    """Join the streams of staged lines and customers, and list the lines that found their customer."""
     folder = output_dir or new_folder(spark, "stream")
     line_inbox, customer_inbox = f"{folder}/line_inbox", f"{folder}/customer_inbox"
     history = {

@@ -78,7 +78,7 @@ def start_weekly_demand(
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay a data folder's order lines through `start_daily_revenue` and list the totals."""
+    """Stream the order lines into revenue per day and payment method, and list those totals."""
     folder = output_dir or new_folder(spark, "stream")
     inbox = f"{folder}/inbox"
     history = {inbox: read_order_lines(spark, data_dir).select("id", "order_id", *REVENUE_INPUT)}
@@ -87,7 +87,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_product_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay a data folder's order lines through `start_weekly_demand` and list the totals."""
+    """Stream the order lines into demand per week and unit product, and list those totals."""
     folder = output_dir or new_folder(spark, "stream")
     inbox = f"{folder}/inbox"
     contents = read_table(spark, data_dir, "wh_kits_content")

@@ -184,7 +184,7 @@ def build(folder: Path, seed: int = 1) -> str:
         ],
         wh_products=[(sku, dice.choice([*NAMES, None])) for sku in sorted({*PRODUCTS[:9], *[e[1] for e in contents]})],
         wh_kits=[(sku, dice.choice(["Kit", "Kit", None, ""])) for sku in STORED_KITS]
-        + [(sku, "") for sku in ("k01", "K02 ", "K1", "K003", "ZZZZ", "K0🎁")],
+        + [(sku, "") for sku in ("k01", "K02 ", "K1", "K003", "ZZZZ", "K0X3", "K0X4", "K0X5", "K0🎁")],
         wh_kits_content=contents,
         wh_order_lines=_stored_lines(dice),
     )

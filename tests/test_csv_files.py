@@ -88,7 +88,7 @@ def test_resolved_files_append_repeats_and_reject_strangers(spark, tmp_path):
     )
     append_resolved_files(spark, data_dir, str(tmp_path / "out"))
     warehouse = Warehouse(spark, str(tmp_path / "out"))
-    assert rows_of(warehouse.orders.read(), "id", "order_id") == [(1, 5), (2, 5)]
+    assert rows_of(warehouse.orders.read(), "id", "order_id", "item_pos") == [(1, 5, 0), (2, 5, 1)]
     assert rows_of(warehouse.kits.read()) == [("KIT1", "")]
     assert rows_of(warehouse.rejects.read(), "raw_value", "rule") == [("1.0", "unreadable"), ("2", "unknown_customer")]
 

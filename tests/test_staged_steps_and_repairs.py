@@ -4,7 +4,16 @@ from datetime import date
 
 from kitledger.plans import repairs, staged
 from kitledger.plans.integrity import verify
-from kitledger.schemas import CUSTOMERS, KITS, ORDER_LINES, STAGED_CUSTOMERS, STAGED_LINES
+from kitledger.schemas import (
+    CUSTOMERS,
+    KIT_SHEET,
+    KITS,
+    KITS_CONTENT,
+    ORDER_LINES,
+    PRODUCTS,
+    STAGED_CUSTOMERS,
+    STAGED_LINES,
+)
 from tests.builders import WEEK_2, data_folder, frame, rows_of, staged_customer, staged_line, stored_line
 from tests.interruptions import stopped_before_writing
 
@@ -72,3 +81,26 @@ def test_merging_cpf_variants_never_leaves_a_line_without_its_customer(spark, wa
     assert rows_of(warehouse.orders.read(), "id", "customer_id") == [(0, 5), (1, 5), (2, 5)]
     assert rows_of(warehouse.customers.read()) == STORED[:1]
     assert repairs.merge_variant_customers(warehouse).isEmpty()
+
+
+def test_only_a_typo_with_one_possible_meaning_is_merged(spark, warehouse):
+    kits = [("KIT1", "One"), ("KIT2", "Two"), ("BOX", "Box"), ("box ", ""), ("KIT", "")]
+    lines = [stored_line(n, n, customer_id=5, kit_sku=sku) for n, sku in enumerate(["box ", "KIT", None])]
+    warehouse.customers.replace(frame(spark, CUSTOMERS, STORED))
+    warehouse.kits.append(frame(spark, KITS, kits))
+    warehouse.orders.append(frame(spark, ORDER_LINES, lines))
+    assert rows_of(repairs.merge_typo_kits(warehouse)) == [("box ", "BOX", 1)]
+    assert rows_of(warehouse.orders.read(), "id", "kit_sku") == [(0, "BOX"), (1, "KIT"), (2, None)]
+    verify(warehouse)
+    assert repairs.merge_typo_kits(warehouse).isEmpty()
+
+
+def test_recomposed_kits_follow_the_sheet_and_dropped_kits_keep_their_contents(spark, warehouse):
+    warehouse.kits.append(frame(spark, KITS, [("K", "Kit"), ("DROPPED", "Old")]))
+    warehouse.products.append(frame(spark, PRODUCTS, [("A", "a"), ("B", "b")]))
+    warehouse.kits_content.append(frame(spark, KITS_CONTENT, [("K", "A", 1), ("K", "B", 1), ("DROPPED", "B", 2)]))
+    sheet = frame(spark, KIT_SHEET, [(1, "alfa", "K", "Kit", "3 A, NEW")])
+    assert rows_of(repairs.follow_kit_sheet(warehouse, sheet)) == [("K", 3, 2, 4)]
+    assert rows_of(warehouse.kits_content.read()) == [("DROPPED", "B", 2), ("K", "A", 3), ("K", "NEW", 1)]
+    verify(warehouse)
+    assert repairs.follow_kit_sheet(warehouse, sheet).isEmpty()
