@@ -125,7 +125,8 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold each table's many small writes into one snapshot."""
-    for table in Warehouse(spark, args.warehouse).tables().values():
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (*warehouse.tables().values(), warehouse.rejects, warehouse.quarantine):
         table.compact()
 
 

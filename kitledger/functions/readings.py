@@ -44,14 +44,14 @@ def read_as(text: Column, data_type: DataType, zone: str = "UTC") -> Column:
     return read_integer(text, data_type)
 
 
-def json_scalar_text(value: Column) -> Column:
-    """The text of a JSON string, or the plain decimal text of a number; null for an object or an array."""
-    kind, text = F.schema_of_variant(value), value.try_cast(TEXT)
-    without_exponent = value.try_cast("decimal(38,18)").cast("variant").cast(TEXT)
-    # A variant prints 2.0 as 2, which would then pass for an integer.
-    lost_its_point = kind.endswith(",0)") & (F.length(text) < BIGINT_DIGITS)
-    return (
-        F.when(kind == "DOUBLE", without_exponent)
-        .when(lost_its_point, F.concat(text, F.lit(".0")))
-        .when(~kind.endswith(">"), text)
-    )
+def json_scalar_text(path: str) -> Column:
+    """The text of the variant at `path`: a string as it is, a number in plain decimals, an object or array null.
+
+    Left to itself, a variant prints 1e7 with an exponent, and 2.0 as a 2 that would pass for an integer.
+    """
+    kind, text = f"schema_of_variant({path})", f"try_cast({path} AS STRING)"
+    return F.expr(f"""CASE
+        WHEN {kind} = 'DOUBLE' THEN try_cast({path} AS DECIMAL(38, 18))::VARIANT::STRING
+        WHEN endswith({kind}, ',0)') AND length({text}) < {BIGINT_DIGITS} THEN {text} || '.0'
+        WHEN NOT endswith({kind}, '>') THEN {text}
+    END""")

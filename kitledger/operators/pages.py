@@ -84,7 +84,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     is_json = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
     has_content = F.col("body").rlike(r"[^ \t\r\n]")
     reason = F.when(is_json, F.when(F.isnull("_page.data"), "no_data")).when(has_content, "not_json")
-    announced = read_integer(json_scalar_text(F.col("_page.meta.pagination.total_pages")))
+    announced = read_integer(json_scalar_text("_page.meta.pagination.total_pages"))
     return parsed.withColumn("reason", reason.otherwise("empty")).select(
         *pages.columns,
         "reason",
@@ -97,7 +97,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 def orders_of(decoded: DataFrame, keep: Sequence[str] = PAGE_COLUMNS, explode=F.posexplode) -> DataFrame:
     """One row per order: the `keep` columns of its page, `order_pos`, its raw fields and its `items`."""
     orders = decoded.select(*keep, explode("orders").alias("order_pos", "order"))
-    fields = [json_scalar_text(F.expr(path)).alias(name) for name, path in ORDER_PATHS.items()]
+    fields = [json_scalar_text(path).alias(name) for name, path in ORDER_PATHS.items()]
     return orders.select(*keep, "order_pos", "order.*").select(
         *keep, "order_pos", *fields, F.col("spreadsheet.data").alias("items")
     )
@@ -106,7 +106,7 @@ def orders_of(decoded: DataFrame, keep: Sequence[str] = PAGE_COLUMNS, explode=F.
 def lines_of(orders: DataFrame, explode=F.posexplode) -> DataFrame:
     """One row per purchased kit, repeating the order's fields. An order without items gives none."""
     items = orders.select("*", explode("items").alias("item_pos", "item"))
-    fields = {name: json_scalar_text(F.col(f"item.{path}")) for name, path in ITEM_PATHS.items()}
+    fields = {name: json_scalar_text(f"item.{path}") for name, path in ITEM_PATHS.items()}
     return items.withColumns(fields).drop("items", "item")
 
 

@@ -7,7 +7,7 @@ chunks, so that no row holds more than a chunk and no task pairs more than two c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitledger.operators.skew import salted_join
+from kitledger.operators.skew import deal_out, salted_join
 from kitledger.scratch import checkpoint
 
 CHUNK_SIZE = 256
@@ -41,8 +41,7 @@ def pairs_within(
     else:
         chunks = checkpoint(chunks)
         others = chunks.withColumnsRenamed({"chunk": "other_chunk", "members": "others"})
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        to_pair = chunks.join(others, group).repartition(tasks, group, "chunk", "other_chunk")
+        to_pair = deal_out(chunks.join(others, group), group, "chunk", "other_chunk")
     return (
         to_pair.select(group, F.explode("members").alias("low"), "others")
         .select(group, "low", F.explode("others").alias("high"))

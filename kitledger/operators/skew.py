@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.kitledger.hotKeyRows"
@@ -67,6 +67,11 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def deal_out(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Shuffle rows over all tasks ahead of costly work. Spark would size the tasks by bytes, which hide the cost."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that is small on disk but costly to parse.
 

@@ -37,7 +37,7 @@ class LoadOptions:
     window_by_window: a line may only use a customer accepted in its own or an earlier window, as if each
         window were loaded by itself.
     dimensions_only: stop once customers and kits are written.
-    label: names a micro-batch, so that its replay sees the customers as its first attempt did.
+    label: names this load, such as a micro-batch, so that a second attempt sees the customers as the first did.
     """
 
     source_zone: str = "UTC"

@@ -2,7 +2,7 @@
 
 Each file has its own header, and the needed columns may stand anywhere in it. Spark's CSV reader applies one
 column order to all files and does not number records, so these files are read as text and cut up by two
-patterns instead. As with any CSV whose cells may hold line breaks, one file is the unit of parallel work.
+patterns instead. Cells may hold line breaks, so one task finds a file's records; all tasks then share them.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kitledger import filesystem
 from kitledger.functions.text import missing_to_null
 from kitledger.operators.ordered import with_serial_numbers
-from kitledger.operators.skew import spread
+from kitledger.operators.skew import deal_out
 from kitledger.schemas import CUSTOMER_FILE_COLUMNS, ORDER_FILE_COLUMNS, RESOLVED_FILE_COLUMNS
 from kitledger.sources.datasets import read_table
 from kitledger.sources.outputs import write_apart
@@ -22,6 +22,7 @@ from kitledger.sources.outputs import write_apart
 # Possessive repeats never backtrack, so a cell of any length takes linear time and no stack.
 CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?!\r?\n|\z){CELL}(?:,{CELL})*+"
+RECORDS_PER_RUN = 500
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def delivered_files(spark: SparkSession, data_dir: str, layout: Layout) -> DataF
     drop_folder = f"{data_dir}/csv_files"
     if filesystem.exists(spark, drop_folder):
         return read_folder(spark, drop_folder, layout)
-    return spread(read_table(spark, data_dir, "csv_files").where(F.col("kind") == layout.kind), "file_id")
+    return read_table(spark, data_dir, "csv_files").where(F.col("kind") == layout.kind)
 
 
 def _cells(record: Column) -> Column:
@@ -110,6 +111,7 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
         "width",
         F.posexplode(F.when(usable, after_header).otherwise(F.array("csv_text"))).alias("record_pos", "record"),
     )
+    records = deal_out(records, "file_id", F.floor(F.col("record_pos") / RECORDS_PER_RUN))
     reason = F.when(~usable, "missing_header").when(F.size("cells") > F.col("width"), "too_many_cells")
     picked = {name: F.get("cells", F.get("indexes", place)) for place, name in enumerate(layout.headers)}
     return records.withColumn("cells", F.when(usable, _cells(F.col("record")))).select(
