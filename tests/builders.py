@@ -16,6 +16,13 @@ from kitledger.sources.datasets import SCHEMAS
 
 WEEK_1, WEEK_2, WEEK_3 = date(2021, 2, 1), date(2021, 2, 8), date(2021, 2, 15)
 
+# Settings that make small tables take the paths of large ones: no broadcasts, salted keys and many slices.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.kitledger.hotKeyRows": "5",
+}
+
 
 def _arrow_table(schema: StructType, rows: Iterable) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]

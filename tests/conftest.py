@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from kitledger.session import build_session
 from kitledger.sources.warehouse import Warehouse
+from tests.builders import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -52,14 +53,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small tables take the paths of large ones: no broadcasts, salted keys and many slices."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.kitledger.hotKeyRows": "5",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

@@ -43,7 +43,7 @@ def _same(left, right) -> bool:
     return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) if both_floats else left == right
 
 
-def assert_matches_sql(spark: SparkSession, name: str, data_dir: str) -> int:
+def assert_matches_sql(name: str, spark: SparkSession, data_dir: str) -> int:
     """Check column names, types and all rows; return the number of rows."""
     columns, rows = _comparable(ENTRY_POINTS[name](spark, data_dir).toArrow())
     expected_columns, expected_rows = _comparable(query(data_dir, SQL[name]))

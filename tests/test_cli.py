@@ -2,7 +2,7 @@ import pytest
 
 from kitledger.cli import main
 from kitledger.sources.warehouse import Warehouse
-from tests.builders import data_folder, order, page, rows_of, stored_line
+from tests.builders import data_folder, order, page, page_body, rows_of, stored_line
 
 
 def test_a_day_is_loaded_and_reported_from_the_command_line(spark, tmp_path):
@@ -20,6 +20,19 @@ def test_a_day_is_loaded_and_reported_from_the_command_line(spark, tmp_path):
     assert rows_of(spark.read.parquet(report), "product_sku", "units") == [("ABC", 2)]
 
 
+def test_a_day_is_fetched_and_then_streamed_from_where_it_landed(spark, tmp_path, monkeypatch):
+    # The credentials are made up, and files named like the requests stand in for the endpoint.
+    monkeypatch.setenv("KITLEDGER_FEED_TOKEN", "made-up-token")
+    monkeypatch.setenv("KITLEDGER_FEED_SECRET_KEY", "made-up-key")
+    for number in (1, 2):
+        request = f"orders?status_id[]=paid&limit=5000&date=created_at:2021-02-01|2021-02-01&page={number}"
+        (tmp_path / request).write_text(page_body([order(number)], total_pages=2))
+    data, root = str(tmp_path / "data"), str(tmp_path / "warehouse")
+    main(["fetch", "--url", (tmp_path / "orders").as_uri(), "--data", data, "--run-date", "2021-02-02"])
+    main(["stream", "--inbox", f"{data}/order_pages", "--warehouse", root])
+    assert rows_of(Warehouse(spark, root).orders.read(), "id", "order_id") == [(1, 1), (2, 2)]
+
+
 def test_a_repair_is_a_trial_unless_its_output_is_the_warehouse(spark, tmp_path):
     data = data_folder(tmp_path / "data", wh_order_lines=[stored_line(1, 7), stored_line(2, 7)])
     root, report = str(tmp_path / "warehouse"), str(tmp_path / "report")

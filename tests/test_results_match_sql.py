@@ -1,17 +1,20 @@
-"""Every entry point with an exact result gives the same rows as its DuckDB SQL."""
+"""Every entry point with an exact result gives the same rows as its DuckDB SQL.
+
+There are three shops: the sample data, an awkward one that is run as if it were large and in another time
+zone, and an empty one. Their jobs mostly wait for Spark's planner, so several are compared at a time.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests import awkward_shop
-from tests.builders import data_folder
+from tests.builders import AS_IF_LARGE, data_folder
 from tests.sql_comparison import ENTRY_POINTS, SQL, assert_matches_sql
 
-WHOLE_JOBS = [name for name, function in ENTRY_POINTS.items() if ".steps." not in function.__module__]
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    return awkward_shop.build(tmp_path_factory.mktemp("awkward"))
+WHOLE_JOBS = [name for name in SQL if ".steps." not in ENTRY_POINTS[name].__module__]
+CASES = [("sample", name) for name in SQL] + [(shop, name) for shop in ("awkward", "empty") for name in WHOLE_JOBS]
 
 
 @pytest.fixture(scope="module")
@@ -19,20 +22,30 @@ def empty_dir(tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_shop(spark, sample_dir, name):
-    assert assert_matches_sql(spark, name, sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name in SQL])
-def test_on_hot_keys_and_odd_cells_in_another_time_zone(spark, awkward_dir, as_if_large, configure, name):
-    configure({"spark.sql.session.timeZone": "America/Sao_Paulo"})
-    assert assert_matches_sql(spark, name, awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in SQL:
-        assert_matches_sql(spark, name, empty_dir)
-    else:
-        assert ENTRY_POINTS[name](spark, empty_dir).collect() == []
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, empty_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """The running comparison of each case that was selected."""
+    strained = spark.newSession()
+    for setting, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Sao_Paulo"}.items():
+        strained.conf.set(setting, value)
+    shops = {
+        "sample": (spark, sample_dir),
+        "awkward": (strained, awkward_shop.build(tmp_path_factory.mktemp("awkward"))),
+        "empty": (spark, empty_dir),
+    }
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(shop, name): pool.submit(assert_matches_sql, name, *shops[shop]) for shop, name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_result_matches_its_sql(comparisons, case):
+    shop, _ = case
+    row_count = comparisons[case].result()
+    assert row_count > 0 or shop == "empty"
+
+
+@pytest.mark.parametrize("name", [name for name in ENTRY_POINTS if name not in SQL])
+def test_estimates_and_models_of_an_empty_shop_have_no_rows(spark, empty_dir, name):
+    assert ENTRY_POINTS[name](spark, empty_dir).collect() == []
