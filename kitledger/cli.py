@@ -21,14 +21,17 @@ from kitledger.plans.export import publish
 from kitledger.plans.imports import sheets_from_tabs
 from kitledger.plans.loading import LoadOptions
 from kitledger.plans.order_loads import load_day, load_history, load_staged, load_staging_area
+from kitledger.reports.feed import unfetched_days
 from kitledger.session import build_session
 from kitledger.sources.database import Database
 from kitledger.sources.datasets import landing_table, read_cells, read_pages, read_sheets
 from kitledger.sources.feed_client import HttpFeed, PageFetcher
 from kitledger.sources.live_feed import DEFAULT_CONNECTIONS, fetches_for, land_pages
 from kitledger.sources.warehouse import Warehouse
-from kitledger.streaming.orders import start_order_load
+from kitledger.streaming.orders import start_fetch_tracking, start_order_load
 from kitledger.streaming.runner import Pace, finish
+from kitledger.streaming.staged import start_customer_upsert, start_line_dedup, start_line_release
+from kitledger.streaming.totals import start_daily_revenue, start_weekly_demand
 
 DATABASE_LOGIN = {"user": "KITLEDGER_DB_USER", "password": "KITLEDGER_DB_PASSWORD"}
 
@@ -36,12 +39,14 @@ ARGUMENTS = {
     "name": dict(help="an entry point, as shown by `list`"),
     "--data": dict(required=True, help="the data folder with the input tables"),
     "--warehouse": dict(required=True, help="the warehouse's root folder"),
-    "--inbox": dict(required=True, help="the folder in which files of pages land"),
+    "--inbox": dict(required=True, help="the folder in which the stream's Parquet files land"),
+    "--tables": dict(required=True, help="the folder for the stream's tables and checkpoints"),
     "--url": dict(required=True, help="the feed's orders endpoint, or the JDBC address of the database"),
     "--store": dict(required=True, choices=STORES),
     "--run-date": dict(required=True, type=date.fromisoformat, help="orders up to the day before it count"),
     "--first-day": dict(type=date.fromisoformat, default=HISTORY_START, help="where the history begins"),
     "--since": dict(type=date.fromisoformat, help="the first day to fetch; by default only the last one"),
+    "--gaps-only": dict(action="store_true", help="fetch only the days that no complete fetch covers"),
     "--source-zone": dict(default="UTC", help="the time zone of the feed's clock"),
     "--strict": dict(action="store_true", help="write nothing if any row is rejected"),
     "--own-window-only": dict(action="store_true", help="do not search other windows' pages for stray orders"),
@@ -61,7 +66,11 @@ def _options(args: Namespace) -> LoadOptions:
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Land the paid orders of the live feed in the data folder."""
     last_day = args.run_date - timedelta(days=1)
-    fetches = fetches_for(weekly_windows(spark, args.since or last_day, last_day), args.run_date)
+    if args.gaps_only:
+        windows = unfetched_days(read_pages(spark, args.data), args.since or HISTORY_START, args.run_date)
+    else:
+        windows = weekly_windows(spark, args.since or last_day, last_day)
+    fetches = fetches_for(windows, args.run_date)
     fetcher = PageFetcher(HttpFeed.from_environment(args.url))
     status = land_pages(fetches, fetcher, landing_table(spark, args.data), args.connections)
     if incomplete := status.where("completed_at IS NULL").count():
@@ -118,6 +127,30 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     finish(start_order_load(Warehouse(spark, args.warehouse), args.inbox, Pace(args.interval), args.source_zone))
 
 
+def stream_fetches(spark: SparkSession, args: Namespace) -> None:
+    """Keep track of which fetches in the inbox are whole."""
+    finish(start_fetch_tracking(spark, args.inbox, args.tables, Pace(args.interval)))
+
+
+def stream_staged(spark: SparkSession, args: Namespace) -> None:
+    """From the inbox's customers/ and lines/, keep current customers, distinct lines and released lines."""
+    customers, lines, pace = f"{args.inbox}/customers", f"{args.inbox}/lines", Pace(args.interval)
+    finish(
+        start_customer_upsert(spark, customers, args.tables, pace)
+        + start_line_dedup(spark, lines, args.tables, pace)
+        + start_line_release(spark, lines, customers, args.tables, pace)
+    )
+
+
+def stream_totals(spark: SparkSession, args: Namespace) -> None:
+    """Keep daily revenue and weekly product demand current from the order lines in the inbox."""
+    contents, pace = Warehouse(spark, args.warehouse).kits_content.read(), Pace(args.interval)
+    finish(
+        start_daily_revenue(spark, args.inbox, args.tables, pace)
+        + start_weekly_demand(contents, args.inbox, args.tables, pace)
+    )
+
+
 def verify(spark: SparkSession, args: Namespace) -> None:
     """Fail if a key is repeated or a row has no parent."""
     integrity.verify(Warehouse(spark, args.warehouse))
@@ -151,8 +184,9 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 LOAD = ("--data", "--warehouse", "--source-zone", "--strict")
+SIDE_STREAM = ("--inbox", "--tables", "--interval")
 COMMANDS = {
-    fetch: ("--url", "--data", "--run-date", "--since", "--connections"),
+    fetch: ("--url", "--data", "--run-date", "--since", "--gaps-only", "--connections"),
     bootstrap: ("--data", "--warehouse", "--store", "--first-day", "--run-date"),
     adopt: ("--data", "--warehouse"),
     catalog: ("--data", "--warehouse", "--store", "--from-tabs", "--drop-phantoms", "--strict"),
@@ -161,6 +195,9 @@ COMMANDS = {
     staged: LOAD,
     staged_files: LOAD,
     stream: ("--inbox", "--warehouse", "--interval", "--source-zone"),
+    stream_fetches: SIDE_STREAM,
+    stream_staged: SIDE_STREAM,
+    stream_totals: (*SIDE_STREAM, "--warehouse"),
     verify: ("--warehouse",),
     compact: ("--warehouse",),
     export: ("--warehouse", "--url", "--connections"),

@@ -9,6 +9,11 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    store, path = locate(spark, location)
+    return store.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     store, path = locate(spark, location)
     return store.exists(path)

@@ -1,13 +1,13 @@
 """Importing delivered CSV files. Every import keeps what it skips in `outcome=quarantined`, with the reason."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitledger.functions.dates import utc_day
 from kitledger.functions.readings import read_time
 from kitledger.operators.constraints import VIOLATIONS, rejects, screen, valid_rows, with_violation
 from kitledger.operators.lines import unknown_kits
-from kitledger.operators.ordered import with_serial_numbers
+from kitledger.operators.ordered import row_count, with_earlier, with_serial_numbers
 from kitledger.operators.skew import salted_join
 from kitledger.rules import LINE_RULES, RESOLVED_LINE_RULES, ColumnRule
 from kitledger.schemas import CUSTOMER_FILE_COLUMNS, KIT_SHEET, ORDER_FILE_COLUMNS, ORDER_LINES, PRODUCT_SHEET, TEXT
@@ -52,12 +52,12 @@ def append_records(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
     Nothing is skipped as loaded: a file given twice is appended twice. The files carry no `item_pos`, so an
     order's records are counted within their file, which lets the removal of reloaded lines find such copies.
     """
-    in_its_order = Window.partitionBy("file_id", "order_id").orderBy("record_pos")
-    screened = screened.withColumn("item_pos", F.row_number().over(in_its_order) - 1)
+    orders = screened.withColumn("order_in_file", F.struct("file_id", "order_id"))
+    placed = with_earlier(orders, "order_in_file", ["record_pos"], item_pos=row_count()).drop("order_in_file")
     stored_ids = warehouse.customers.read().select(F.col("id").alias("customer_id"), F.lit(True).alias("stored"))
-    checked = salted_join(screened, stored_ids, "customer_id", "left", spread_by=RECORD_ORDER)
+    checked = salted_join(placed, stored_ids, "customer_id", "left", spread_by=RECORD_ORDER, sample_from=screened)
     stranger = F.isnotnull("customer_id") & F.isnull("stored")
-    checked = with_violation(checked, stranger, "customer_id", "unknown_customer").drop("stored")
+    checked = checkpoint(with_violation(checked, stranger, "customer_id", "unknown_customer").drop("stored"))
 
     lines = with_serial_numbers(valid_rows(checked), RECORD_ORDER, "id", after=warehouse.orders.highest("id"))
     new_kits = checkpoint(unknown_kits(lines, warehouse.kits.read()))

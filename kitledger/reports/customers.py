@@ -77,7 +77,10 @@ def rfm_scores(customers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def cohorts(lines: DataFrame) -> DataFrame:
-    """Per month of first purchase and months since: who came back, and revenue so far per cohort member."""
+    """Per month of first purchase and months since: who came back, and revenue so far per cohort member.
+
+    Orders are summed per customer and month first, so every window below holds at most one row per month.
+    """
     active_months = (
         stored_orders(lines, "customer_id", "order_date", "total_value")
         .groupBy("customer_id", utc_month("order_date").alias("month"))

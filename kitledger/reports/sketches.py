@@ -50,10 +50,11 @@ def active_buyers(sketches: DataFrame) -> DataFrame:
     windows, and everything earlier merged into one sketch.
     """
     day, year = F.col("order_day"), F.col("year")
-    last_year = sketches.agg(F.max(F.year(day))).first()[0] or 0
+    years = sketches.agg(F.collect_set(F.year(day))).first()[0]
     lead_in = F.date_sub(F.make_date(year, F.lit(1), F.lit(1)), TRAILING_DAYS)
     by_year = (
-        sketches.withColumn("year", F.explode(F.sequence(F.year(day), F.lit(last_year))))
+        sketches.withColumn("year", F.explode(F.lit(years).cast("array<int>")))
+        .where(year >= F.year(day))
         .groupBy("year", F.greatest(day, lead_in).alias("order_day"))
         .agg(F.sum("lines").alias("lines"), F.hll_union_agg("sketch").alias("sketch"))
     )

@@ -60,12 +60,9 @@ class Table:
                 return highest
         return 0
 
-    def exists(self) -> bool:
-        return bool(self.base or finished_writes(self.spark, self.folder))
-
     def create(self) -> None:
         """Write the empty table, unless it exists."""
-        if not self.exists():
+        if not self.base and not finished_writes(self.spark, self.folder):
             self.replace(self._scan([]))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
@@ -81,7 +78,10 @@ class Table:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or replace rows, one per key. Only they are written, but for an occasional new snapshot."""
-        if self.exists() and len(self._current()[1]) < UPSERTS_PER_SNAPSHOT:
+        changes = self._current()[1]
+        if not changes and not self.base and self.read().isEmpty():
+            self.replace(rows, label)
+        elif len(changes) < UPSERTS_PER_SNAPSHOT:
             self._write(rows, UPSERT, label)
         else:
             untouched = absent_from(self.read(), rows, self.key)

@@ -27,7 +27,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = root = filesystem.absolute(spark, root)
         pointer = f"{root}/{ADOPTED_FILE}"
         self.adopted_from = filesystem.read_text(spark, pointer) if filesystem.exists(spark, pointer) else None
         follows_another = self.adopted_from not in (None, root) and self.exists(spark, self.adopted_from)
@@ -48,9 +48,10 @@ class Warehouse:
         They are only read; all writes go to `root`, by default a new folder in the shared scratch folder.
         `data_dir` may itself be a warehouse. If it is also the `root`, that warehouse is written to.
         """
+        data_dir = filesystem.absolute(spark, data_dir)
+        root = filesystem.absolute(spark, root or new_folder(spark, "warehouse"))
         if root == data_dir and cls.exists(spark, root):
             return cls(spark, root)
-        root = root or new_folder(spark, "warehouse")
         pointer = f"{root}/{ADOPTED_FILE}"
         if not filesystem.exists(spark, pointer):
             filesystem.create_text(spark, pointer, data_dir)

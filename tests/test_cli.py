@@ -1,8 +1,19 @@
 import pytest
 
 from kitledger.cli import main
+from kitledger.schemas import ORDER_LINES, ORDER_PAGES, STAGED_CUSTOMERS, STAGED_LINES
 from kitledger.sources.warehouse import Warehouse
-from tests.builders import data_folder, order, page, page_body, rows_of, stored_line
+from tests.builders import (
+    data_folder,
+    deliver,
+    order,
+    page,
+    page_body,
+    rows_of,
+    staged_customer,
+    staged_line,
+    stored_line,
+)
 
 
 def test_a_day_is_loaded_and_reported_from_the_command_line(spark, tmp_path):
@@ -29,10 +40,24 @@ def test_a_day_is_fetched_and_then_streamed_from_where_it_landed(spark, tmp_path
         (tmp_path / request).write_text(page_body([order(number)], total_pages=2))
     data, root = str(tmp_path / "data"), str(tmp_path / "warehouse")
     main(["fetch", "--url", (tmp_path / "orders").as_uri(), "--data", data, "--run-date", "2021-02-02"])
+    main(["fetch", "--url", "unused:", "--data", data, "--run-date", "2021-02-02", "--gaps-only"])
     main(["stream", "--inbox", f"{data}/order_pages", "--warehouse", root])
     assert rows_of(Warehouse(spark, root).orders.read(), "id", "order_id") == [(1, 1), (2, 2)]
 
 
+def test_all_side_streams_can_share_one_folder(spark, tmp_path):
+    tables = str(tmp_path / "tables")
+    deliver(tmp_path / "pages", ORDER_PAGES, [page(1)])
+    deliver(tmp_path / "staged" / "customers", STAGED_CUSTOMERS, [staged_customer(1)])
+    deliver(tmp_path / "staged" / "lines", STAGED_LINES, [staged_line(1, 7)])
+    deliver(tmp_path / "sold", ORDER_LINES, [stored_line(1, 7)])
+    main(["stream-fetches", "--inbox", str(tmp_path / "pages"), "--tables", tables])
+    main(["stream-staged", "--inbox", str(tmp_path / "staged"), "--tables", tables])
+    main(["stream-totals", "--inbox", str(tmp_path / "sold"), "--tables", tables, "--warehouse", str(tmp_path)])
+    kept = ("fetch_status", "current_customers", "passed_lines", "released_lines", "daily_revenue", "weekly_demand")
+    assert [spark.read.parquet(f"{tables}/{name}").count() for name in kept] == [1] * len(kept)
+
+
 def test_a_repair_is_a_trial_unless_its_output_is_the_warehouse(spark, tmp_path):
     data = data_folder(tmp_path / "data", wh_order_lines=[stored_line(1, 7), stored_line(2, 7)])
     root, report = str(tmp_path / "warehouse"), str(tmp_path / "report")

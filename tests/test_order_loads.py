@@ -92,6 +92,13 @@ def test_a_load_stopped_at_any_write_ends_with_the_same_tables(warehouse, loaded
     assert contents_of(warehouse) == contents_of(loaded)
 
 
+def test_a_backfill_equals_its_windows_loaded_one_after_another(spark, warehouse, loaded, as_if_large):
+    pages = frame(spark, ORDER_PAGES, PAGES)
+    load_history(warehouse, pages, WEEK_1, run_date=WEEK_2)
+    load_history(warehouse, pages, WEEK_2, RUN_DATE)
+    assert contents_of(warehouse) == contents_of(loaded)
+
+
 def test_a_strict_load_writes_nothing(spark, warehouse):
     with pytest.raises(RejectedRows, match="Page 5"):
         backfill(warehouse, strict=True)
