@@ -9,7 +9,7 @@ from kitledger.defaults import HISTORY_START, RUN_DATE
 from kitledger.functions.dates import window_start
 from kitledger.operators.lines import in_row_order
 from kitledger.operators.pages import FEED_ORDER, concerning_day, created_between, creation_day, is_paid
-from kitledger.operators.skew import salted_join
+from kitledger.operators.skew import deal_out, salted_join
 from kitledger.plans.loading import DEFAULT_OPTIONS, LoadOptions, load_orders, load_pages, screen_lines
 from kitledger.schemas import ORDER_LINES
 from kitledger.scratch import checkpoint, working_copy
@@ -23,11 +23,11 @@ def load_day(
 ) -> DataFrame:
     """Load the paid orders created on the day before `run_date`; return the new lines.
 
-    Only pages that concern that day are parsed, so the cost does not grow with the landed history.
+    Only pages that concern that day are parsed. They landed together, so they are first dealt out to all tasks.
     """
     day = run_date - timedelta(days=1)
     wanted = is_paid() & created_between(day, day)
-    return load_pages(warehouse, concerning_day(pages, day), wanted, F.lit(day), options)
+    return load_pages(warehouse, deal_out(concerning_day(pages, day), "page_id"), wanted, F.lit(day), options)
 
 
 def load_history(

@@ -50,7 +50,8 @@ def land_pages(
     def land(requests: DataFrame, known: DataFrame) -> None:
         unanswered = requests.join(known.where(F.isnotnull("page_id")), PAGE_KEY, "left_anti")
         numbered = with_serial_numbers(unanswered, PAGE_KEY, "page_id", after=landing.highest("page_id"))
-        landing.append(numbered.repartition(connections, *PAGE_KEY).mapInPandas(fetcher, ORDER_PAGES))
+        queues = numbered.repartition(connections, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
+        landing.append(queues.mapInPandas(fetcher, ORDER_PAGES))
 
     is_first = F.col("page") == 1
     land(fetches.withColumn("page", F.lit(1)), answers(landing.read().where(is_first)))
