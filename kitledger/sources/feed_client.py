@@ -14,7 +14,7 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-import pandas as pd
+import pyarrow as pa
 
 PAGE_SIZE = 5_000
 TIMEOUT_SECONDS = 120
@@ -89,13 +89,13 @@ class PageFetcher:
                 break
         return body
 
-    def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The `mapInPandas` function. Pages are handed on one by one, so a task holds one body at a time."""
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add `landed_at` and `body` to rows of requests. Pages go on one by one, so a task holds one body."""
         for batch in batches:
-            for row in batch[list(PageRequest._fields)].itertuples(index=False):
-                request = PageRequest(*row)
-                landing = {**request._asdict(), "body": self.fetch(request), "landed_at": datetime.now(UTC)}
-                yield pd.DataFrame([landing])
+            for index, row in enumerate(batch.to_pylist()):
+                body = pa.array([self.fetch(PageRequest(**row))], pa.string())
+                landed_at = pa.array([datetime.now(UTC)], pa.timestamp("us", "UTC"))
+                yield batch.take([index]).append_column("landed_at", landed_at).append_column("body", body)
 
 
 def _holds_orders(body: str | None) -> bool:

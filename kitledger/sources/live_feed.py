@@ -13,7 +13,7 @@ from kitledger.operators.pages import decode_pages
 from kitledger.schemas import ORDER_PAGES
 from kitledger.scratch import checkpoint
 from kitledger.sources import feed_client
-from kitledger.sources.feed_client import PageFetcher
+from kitledger.sources.feed_client import PageFetcher, PageRequest
 from kitledger.sources.table import Table
 
 # The client travels with its tasks, so the package need not be installed on executors.
@@ -51,7 +51,7 @@ def land_pages(
         unanswered = requests.join(known.where(F.isnotnull("page_id")), PAGE_KEY, "left_anti")
         numbered = with_serial_numbers(unanswered, PAGE_KEY, "page_id", after=landing.highest("page_id"))
         queues = numbered.repartition(connections, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
-        landing.append(queues.mapInPandas(fetcher, ORDER_PAGES))
+        landing.append(queues.select(*PageRequest._fields).mapInArrow(fetcher, ORDER_PAGES))
 
     is_first = F.col("page") == 1
     land(fetches.withColumn("page", F.lit(1)), answers(landing.read().where(is_first)))
