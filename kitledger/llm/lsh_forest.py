@@ -41,13 +41,10 @@ class Forest:
         miss_rate = (1 - self.threshold**depth) ** self.trees
         return (1 - self.target_recall) / miss_rate if miss_rate else np.inf
 
-    def depth_for(self, partners: int) -> int:
-        """The longest prefix that is safe for so many partners."""
-        return max((depth for depth in range(1, MAX_DEPTH + 1) if self.safe_partners(depth) >= partners), default=1)
-
     @property
     def depth(self) -> int:
-        return self.depth_for(1)
+        """The length of a label: the longest prefix that is safe for a single partner."""
+        return max(depth for depth in range(1, MAX_DEPTH + 1) if self.safe_partners(depth) >= 1)
 
     def signatures(self, elements: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
         """The labels of each set of 64-bit hashes, back to back. A label is its tree's number and `depth` symbols."""
@@ -69,45 +66,51 @@ def shared_nodes(sets: DataFrame, forest: Forest) -> Iterator[DataFrame]:
     there are to lose, so its members go on to shorter prefixes, in all trees at once, until the chance of missing
     any of that many partners is within the target. Sets in sparse regions stop at once.
     """
-    shortest = forest.depth_for(max(sets.count(), 1))
     with ExitStack() as scratch:
-        leaves = ascending = scratch.enter_context(working_copy(_sorted_tries(sets, forest, shortest)))
-        settled = []
-        for depth in range(forest.depth, shortest - 1, -1):
-            level = scratch.enter_context(working_copy(_nodes_at(ascending, depth)))
+        ascending, settled = sets, []
+        for depth in range(forest.depth, 0, -1):
+            level = scratch.enter_context(_nodes_at(_sorted_tries(ascending, forest), depth))
             is_crowded = F.col("members") - 1 > forest.safe_partners(depth)
-            if depth == shortest or level.where(is_crowded).isEmpty():
+            crowded = scratch.enter_context(working_copy(level.where(is_crowded).select("key")))
+            if depth == 1 or crowded.isEmpty():
                 settled.append(level)
                 break
             settled.append(level.where(~is_crowded))
-            ascending = leaves.join(level.where(is_crowded).select("key"), "key", "left_semi")
+            ascending = sets.join(crowded.distinct(), "key", "left_semi")
         yield reduce(DataFrame.unionByName, settled).drop("members")
 
 
-def _sorted_tries(sets: DataFrame, forest: Forest, shortest: int) -> DataFrame:
-    """The leaves (`key`, `label`, `reach`) that share at least `shortest` symbols with a neighbour.
+def _sorted_tries(sets: DataFrame, forest: Forest) -> DataFrame:
+    """The leaves (`key`, `label`) of all trees in label order. A large node spans many partitions."""
+    width = SYMBOL_BYTES * (forest.depth + 1)
+    per_tree = sets.select("key", "signature", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree"))
+    leaves = per_tree.select("key", F.substring("signature", F.col("tree") * width + 1, width).alias("label"))
+    return leaves.repartitionByRange("label", "key").sortWithinPartitions("label")
 
-    `reach` bounds the depth at which a leaf has company. The sort splits a large node over many tasks, and
-    a leaf whose neighbour lies in another batch is taken to match it fully.
-    """
-    depth = forest.depth
-    width = SYMBOL_BYTES * (depth + 1)
 
-    def with_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            symbols = ragged.unpack_bytes(batch["label"])[0].view(np.uint16).reshape(-1, depth + 1)
-            common = np.logical_and.accumulate(symbols[1:] == symbols[:-1], axis=1).sum(axis=1) - 1
-            reach = np.maximum(np.append(depth, common), np.append(common, depth))
-            yield batch.append_column("reach", pa.array(reach, pa.int8())).filter(reach >= shortest)
+@contextmanager
+def _nodes_at(leaves: DataFrame, depth: int) -> Iterator[DataFrame]:
+    """Each sorted leaf that has company at `depth`, with its `node` and that node's `members` and `anchor`.
 
-    per_tree = sets.select("key", "signature", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree"))
-    leaves = per_tree.select("key", F.substring("signature", F.col("tree") * width + 1, width).alias("label"))
-    ordered = leaves.repartitionByRange("label", "key").sortWithinPartitions("label")
-    return ordered.mapInArrow(with_reach, "key bigint, label binary, reach tinyint")
+    Nodes are read off as runs. Only those at the ends of a batch may go on elsewhere and are added up afterwards.
+    """
 
+    def read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch["node"].to_numpy()
+            starts = ragged.run_starts(nodes)
+            lengths = np.diff(starts, append=len(batch))
+            members = np.repeat(lengths, lengths)
+            anchors = np.repeat(np.minimum.reduceat(batch["key"].to_numpy(), starts), lengths)
+            is_cut = (nodes == nodes[0]) | (nodes == nodes[-1])
+            runs = {"key": batch["key"], "node": nodes, "members": members, "anchor": anchors, "is_cut": is_cut}
+            yield pa.record_batch(runs).filter(is_cut | (members > 1))
 
-def _nodes_at(leaves: DataFrame, depth: int) -> DataFrame:
     prefix = F.substring("label", 1, SYMBOL_BYTES * (depth + 1))
-    placed = leaves.where(F.col("reach") >= depth).select("key", F.xxhash64(prefix).alias("node"))
-    nodes = placed.groupBy("node").agg(F.count("*").alias("members"), F.min("key").alias("anchor"))
-    return salted_join(placed, nodes.where(F.col("members") > 1), "node", "inner", spread_by=["key"])
+    schema = "key bigint, node bigint, members bigint, anchor bigint, is_cut boolean"
+    with working_copy(leaves.select("key", F.xxhash64(prefix).alias("node")).mapInArrow(read_runs, schema)) as runs:
+        pieces = runs.where("is_cut").select("key", "node")
+        totals = pieces.groupBy("node").agg(F.count("*").alias("members"), F.min("key").alias("anchor"))
+        with working_copy(totals.where(F.col("members") > 1)) as shared:
+            rejoined = salted_join(pieces, shared, "node", "inner", spread_by=["key"])
+            yield runs.where(~F.col("is_cut")).drop("is_cut").unionByName(rejoined)
