@@ -24,8 +24,8 @@ from kitledger.llm.words import shingle_sets
 from kitledger.scratch import working_copy
 
 NGRAMS = CharNgrams(shortest=4, longest=6, bits=22)
-# The G statistic that chance exceeds once in a thousand times.
-SIGNIFICANT = 10.83
+# The G statistic that chance exceeds once in a hundred times.
+SIGNIFICANT = 6.63
 
 
 @dataclass(frozen=True)
