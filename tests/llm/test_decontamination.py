@@ -63,9 +63,8 @@ def test_much_leaked_items_and_shared_wording_hide_nothing(spark, as_if_large):
 def test_odd_rows_are_judged_by_their_own_text(spark):
     items = [(1, PLAIN), (1, PLAIN), (None, " ".join(LONG.split()[-20:])), (2, None), (3, ""), (4, "ka")]
     docs, benchmark = odd_documents(spark), frame(spark, BENCHMARK, items)
-    assert rows_of(flag_contaminated(docs, benchmark), "doc_id", "n_items") == [
-        *[(1, 0), (2, 0), (3, 0), (4, 1), (5, 0), (5, 1), (5, 1), (None, 1)]
-    ]
+    leaked = rows_of(flag_contaminated(docs, benchmark), "doc_id", "n_items")
+    assert leaked == [(1, 0), (2, 0), (3, 0), (4, 1), (5, 0), (5, 1), (5, 1), (None, 1)]
     assert rows_of(drop_contaminated(docs, benchmark)) == [row for row in rows_of(docs) if row[1] not in (PLAIN, LONG)]
 
 

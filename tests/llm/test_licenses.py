@@ -22,7 +22,8 @@ def test_every_template_is_found_alone_at_every_offset_to_the_windows(spark):
 
 def test_edited_copies_match_exactly_when_brute_force_containment_says_so(spark):
     templates = [Template(f"made-up-{size}", prose(size, size)) for size in (7, 20, 60, 200)]
-    texts = [f"{prose(n + 500, n)} {edited(it.text, n, n % 7)} {prose(n + 900, 9)}" for it in templates for n in range(40)]
+    copies = [(n, edited(template.text, n, n % 7)) for template in templates for n in range(40)]
+    texts = [f"{prose(n + 500, n)} {copy} {prose(n + 900, 9)}" for n, copy in copies]
     expected = []
     for number, text in enumerate(texts):
         shares = {it.license: len(shingles(it.text) & shingles(text)) / len(shingles(it.text)) for it in templates}

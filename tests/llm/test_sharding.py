@@ -14,7 +14,8 @@ def corpus(spark):
     """Sorted by source: a dominant one, two small ones, none, and a thousand of one row each."""
     number = F.col("id")
     source = F.when(number < 2_000, "hot").when(number < 2_300, "b").when(number < 2_307, "c")
-    return spark.range(3_503).select(number, source.when(number >= 2_503, number.cast("string"))).toDF("doc_id", "source")
+    source = source.when(number >= 2_503, number.cast("string"))
+    return spark.range(3_503).select(number.alias("doc_id"), source.alias("source"))
 
 
 def test_shards_are_even_gapless_and_mirror_the_mixture(corpus, as_if_large):

@@ -81,9 +81,8 @@ def test_odd_rows_survive_a_round_trip_and_odd_ids_decode_as_in_the_library(spar
 
     half_a_gift = [*library.encode("🎁").ids[:-1], 99_999, 64]
     lists = frame(spark, "ids array<int>", [(half_a_gift,), (None,), ([None, -1, 64],)])
-    assert [text for (text,) in lists.select(codec.decode(F.col("ids"))).collect()] == [
-        *[library.decode(half_a_gift), "", "a"]
-    ]
+    decoded = [text for (text,) in lists.select(codec.decode(F.col("ids"))).collect()]
+    assert decoded == [library.decode(half_a_gift), "", "a"]
 
 
 def test_the_sample_documents_decode_to_themselves(spark, sample_dir):
@@ -112,7 +111,8 @@ def test_token_files_hold_every_row_in_id_order_for_any_reader(spark, library, t
     assert sorted(stored, key=str) == sorted(expected, key=str)
 
     starts = accumulate((len(ids) for _, ids in stored[:-1]), initial=0)
-    assert rows_of(token_manifest(read_token_files(spark, str(folder))), "start", "doc_id", "n_tokens", "ids_crc32") == [
+    manifest = token_manifest(read_token_files(spark, str(folder)))
+    assert rows_of(manifest, "start", "doc_id", "n_tokens", "ids_crc32") == [
         (start, doc_id, len(ids), zlib.crc32(np.array(ids, "<u4")))
         for start, (doc_id, ids) in zip(starts, stored, strict=True)
     ]
