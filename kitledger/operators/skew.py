@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.kitledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
-MAX_SALTED_KEYS = 500
 # Salts land on partitions by hash, so several small ones per task even out better than one large one.
 SALTS_PER_TASK = 8
 
@@ -18,7 +17,8 @@ def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
     """The hashes of the keys, null included, that hold more rows than a task should get, with their salts.
 
     The heavier a key, the more salts it gets. Weights are estimated from a sample, which only decides how
-    work is spread and never a result.
+    work is spread and never a result. Only n keys can each hold an nth of the rows, so as many keys as there
+    are salts for all tasks include every one that would take up more than a salt's part of a task.
     """
     settings = rows.sparkSession.conf
     threshold = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -26,7 +26,7 @@ def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
     sample = rows.select(*key).sample(fraction=fraction, seed=1)
     loads = sample.groupBy(F.xxhash64(*key)).agg((F.count("*") / (threshold * fraction)).alias("tasks"))
-    heaviest = loads.where(F.col("tasks") >= 1).orderBy(F.desc("tasks")).take(MAX_SALTED_KEYS)
+    heaviest = loads.where(F.col("tasks") >= 1).orderBy(F.desc("tasks")).take(partitions * SALTS_PER_TASK)
     return {key_hash: math.ceil(min(tasks, partitions) * SALTS_PER_TASK) for key_hash, tasks in heaviest}
 
 

@@ -40,10 +40,12 @@ def landing_table(spark: SparkSession, data_dir: str) -> Table:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table with its declared schema. It is an error if the folder does not hold it."""
     schema = SCHEMAS[name]
-    if name == "order_pages" and filesystem.exists(spark, f"{data_dir}/{name}"):
-        return landing_table(spark, data_dir).read()
     if name == "order_pages" and filesystem.exists(spark, f"{data_dir}/{PAGE_FILES}"):
+        if others := filesystem.glob(spark, f"{data_dir}/{{{name},{name}.parquet}}"):
+            raise ValueError(f"{PAGE_FILES} and {others[0]} number their pages apart; keep them in two data folders.")
         return read_page_files(spark, f"{data_dir}/{PAGE_FILES}")
+    if name == "order_pages" and filesystem.exists(spark, f"{data_dir}/{name}"):
+        return landing_table(spark, data_dir).read()
     if name.startswith("wh_") and Warehouse.exists(spark, data_dir):
         return Warehouse(spark, data_dir).table_named(name).read().select(*schema.names)
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")

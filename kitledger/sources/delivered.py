@@ -27,7 +27,7 @@ RECORDS_PER_RUN = 500
 
 @dataclass(frozen=True)
 class Layout:
-    """A kind of file: the pattern of its names, and for each text column the pattern of its header."""
+    """A kind of file: the pattern of its usual names, and for each text column the pattern of its header."""
 
     kind: str
     file_name: str
@@ -53,26 +53,47 @@ def whole(pattern: str) -> str:
     return rf"(?s)\A{pattern}\z"
 
 
-def read_folder(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """The files of one kind anywhere below `folder`, numbered from 1 in the order of their paths."""
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(folder)
+def _kind_of(file_name: Column) -> Column:
+    """The kind that a file's name begins with, however it goes on; null if there is none."""
+    beginnings = [
+        (CUSTOMER_FILE, "customers"),
+        (RESOLVED_FILE, "orders.*_processed"),
+        (ORDER_FILE, "orders"),
+        (KIT_TAB, "kits"),
+        (PRODUCT_TAB, "products"),
+    ]
+    return F.coalesce(*[F.when(file_name.rlike(whole(rf"(?i){start}.*\.csv")), of.kind) for of, start in beginnings])
+
+
+def read_folder(spark: SparkSession, folder: str, layout: Layout, after: int = 0) -> DataFrame:
+    """The files of one kind anywhere below `folder`, numbered on from `after` in the order of their paths.
+
+    Files of no known kind follow them with a null `kind`, so that every import quarantines them.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     file_name = F.substring_index("path", "/", -1)
-    files = found.where(file_name.rlike(whole(layout.file_name)))
-    numbers = with_serial_numbers(files.select("path"), ["path"], "file_id")
-    return files.join(numbers, "path").select(
+    files = found.withColumn("kind", _kind_of(file_name)).where(F.isnull("kind") | (F.col("kind") == layout.kind))
+    numbers = with_serial_numbers(files.select("kind", "path"), [F.asc_nulls_last("kind"), "path"], "file_id", after)
+    return files.join(numbers.drop("kind"), "path").select(
         "file_id",
-        F.lit(layout.kind).alias("kind"),
+        "kind",
         file_name.alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
 
 
 def delivered_files(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """The files of one kind, from the drop folder `csv_files/` or else the table `csv_files.parquet`."""
+    """The files of one kind in the table `csv_files.parquet`, and after them those in the drop folder `csv_files/`."""
     drop_folder = f"{data_dir}/csv_files"
-    if filesystem.exists(spark, drop_folder):
+    has_folder = filesystem.exists(spark, drop_folder)
+    if has_folder and not filesystem.exists(spark, f"{drop_folder}.parquet"):
         return read_folder(spark, drop_folder, layout)
-    return read_table(spark, data_dir, "csv_files").where(F.col("kind") == layout.kind)
+    table = read_table(spark, data_dir, "csv_files")
+    files = table.where(F.col("kind") == layout.kind)
+    if has_folder:
+        last_id = table.agg(F.zeroifnull(F.max("file_id"))).first()[0]
+        files = files.unionByName(read_folder(spark, drop_folder, layout, after=last_id))
+    return files
 
 
 def _cells(record: Column) -> Column:
@@ -93,12 +114,12 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per record, with its `record_pos` and the layout's columns as text, missing cells as null.
 
     What cannot be used has a `reason` and its `raw_text`: a record with `too_many_cells`, which keeps its
-    place in the count, or one row for a whole file with a `missing_header`.
+    place in the count, or one row for a whole file with a `missing_header` or of an `unknown_kind`.
     """
     about_file = [name for name in files.columns if name != "csv_text"]
     text = F.regexp_replace("csv_text", r"\A\x{FEFF}", "")
     indexes = F.array(*[_leftmost("header", pattern) for pattern in layout.headers.values()])
-    usable = F.array_min("indexes") >= 0
+    usable = F.isnotnull("kind") & (F.array_min("indexes") >= 0)
     headed = (
         files.withColumn("records", F.regexp_extract_all(text, F.lit(RECORD), 0))
         .withColumn("header", _cells(F.get("records", 0)))
@@ -112,7 +133,8 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
         F.posexplode(F.when(usable, after_header).otherwise(F.array("csv_text"))).alias("record_pos", "record"),
     )
     records = deal_out(records, "file_id", F.floor(F.col("record_pos") / RECORDS_PER_RUN))
-    reason = F.when(~usable, "missing_header").when(F.size("cells") > F.col("width"), "too_many_cells")
+    file_fault = F.when(F.isnull("kind"), "unknown_kind").when(~usable, "missing_header")
+    reason = file_fault.when(F.size("cells") > F.col("width"), "too_many_cells")
     picked = {name: F.get("cells", F.get("indexes", place)) for place, name in enumerate(layout.headers)}
     return records.withColumn("cells", F.when(usable, _cells(F.col("record")))).select(
         *about_file,

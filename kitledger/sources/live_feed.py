@@ -20,16 +20,16 @@ from kitledger.sources.table import Table
 cloudpickle.register_pickle_by_value(feed_client)
 
 DEFAULT_CONNECTIONS = 8
+# Day numbers fit these bits until the year 5742.
+DAY_BITS = 21
 
 
 def fetches_for(windows: DataFrame, run_date: date) -> DataFrame:
-    """One fetch per window. Its id spells the run date, first day and length, so a rerun resumes the fetch."""
-    digits = F.concat(
-        F.lit(f"{run_date:%Y%m%d}"),
-        F.replace(F.col("batch_start").cast("string"), F.lit("-")),
-        F.lpad(F.datediff("batch_end", "batch_start").cast("string"), 2, "0"),
-    )
-    return windows.withColumn("fetch_id", digits.cast("bigint"))
+    """One fetch per window. Its id packs the run date, first day and last day, so a rerun resumes the fetch."""
+    fetch_id = F.lit(run_date.toordinal()).cast("bigint")
+    for bound in ("batch_start", "batch_end"):
+        fetch_id = F.shiftleft(fetch_id, DAY_BITS) + F.unix_date(bound) + date(1970, 1, 1).toordinal()
+    return windows.withColumn("fetch_id", fetch_id)
 
 
 def land_pages(

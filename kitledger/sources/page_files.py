@@ -10,13 +10,18 @@ PAGE_PATH = r"/([0-9-]{10})_to_([0-9-]{10})/fetch-([0-9]+)/page-([0-9]+)\.json\z
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read `<start>_to_<end>/fetch-<number>/page-<number>.json` files as a table of landed pages."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    """Read `<start>_to_<end>/fetch-<number>/page-<number>.json` files as a table of landed pages.
+
+    A JSON file under another name has no window or page number to go by, so it fails the read.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[jJ][sS][oO][nN]")
+    misnamed = F.raise_error(F.concat(F.lit("This page file is not named like one: "), "path"))
+    path = F.when(F.col("path").rlike(PAGE_PATH), F.col("path")).otherwise(misnamed)
     from_path = [
-        F.regexp_extract("path", PAGE_PATH, group).cast(ORDER_PAGES[name].dataType).alias(name)
+        F.regexp_extract(path, PAGE_PATH, group).cast(ORDER_PAGES[name].dataType).alias(name)
         for group, name in enumerate(("batch_start", "batch_end", "fetch_id", "page"), start=1)
     ]
-    pages = files.where(F.col("path").rlike(PAGE_PATH)).select(
+    pages = reader.load(folder).select(
         *from_path,
         F.col("modificationTime").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),

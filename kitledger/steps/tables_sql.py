@@ -25,7 +25,7 @@ COUNT_UNMATCHED_LINES_SQL = f"""{RESOLVED}
 SELECT batch_start, count(*) AS lines, count(*) - count(customer_id) AS unmatched_lines FROM resolved GROUP BY ALL"""
 
 PROJECT_FACT_COLUMNS_SQL = f"""{RESOLVED}
-SELECT row_id, {", ".join(RESOLVED_FILE_COLUMNS)} FROM resolved WHERE customer_id IS NOT NULL"""
+SELECT row_id, {", ".join(RESOLVED_FILE_COLUMNS)} FROM resolved"""
 
 KIT_EXISTS_SQL = f"""
 WITH {LINE_CELLS} SELECT row_id, kit_sku, kit_sku IN (SELECT sku FROM wh_kits) AS kit_exists

@@ -96,3 +96,8 @@ def test_a_second_run_asks_only_for_the_pages_that_failed(spark, tmp_path):
     landed = read_pages(spark, str(tmp_path))
     assert rows_of(landed, "page_id") == [(page_id,) for page_id in range(1, 8)]
     assert [int(number) for (number,) in rows_of(paid_lines(landed), "order_id")] == [11, 12, 13, 81, 82, 83]
+
+
+def test_windows_of_any_length_get_their_own_fetch(spark):
+    windows = spark.range(400).selectExpr("DATE '2021-02-01' AS batch_start", "batch_start + int(id) AS batch_end")
+    assert fetches_for(windows, date(2024, 1, 1)).select("fetch_id").distinct().count() == 400
