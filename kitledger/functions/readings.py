@@ -51,7 +51,8 @@ def json_scalar_text(path: str) -> Column:
     """
     kind, text = f"schema_of_variant({path})", f"try_cast({path} AS STRING)"
     return F.expr(f"""CASE
-        WHEN {kind} = 'DOUBLE' THEN try_cast({path} AS DECIMAL(38, 18))::VARIANT::STRING
+        WHEN {kind} = 'DOUBLE' THEN coalesce(
+            try_cast({path} AS DECIMAL(38, 18))::VARIANT::STRING, format_string('%.0f', {path}::DOUBLE))
         WHEN endswith({kind}, ',0)') AND length({text}) < {BIGINT_DIGITS} THEN {text} || '.0'
         WHEN NOT endswith({kind}, '>') THEN {text}
     END""")

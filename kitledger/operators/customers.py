@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kitledger.operators.keys import first_per_key
 from kitledger.operators.ordered import with_serial_numbers
+from kitledger.scratch import checkpoint
 
 CONTACT = ("name", "email", "phone")
 
@@ -28,30 +29,32 @@ def first_offer_per_window(offers: DataFrame) -> DataFrame:
     return first_per_key(offers, ["batch_start", "cpf"], ["seq"])
 
 
-def winning_offers(offers: DataFrame) -> DataFrame:
-    """Per CPF, the first offer of its latest window, with where it was `first_seen` and its `rows_seen`.
+def winning_offers(offers: DataFrame, last_wins: bool = False) -> DataFrame:
+    """Per CPF, the first or else the last offer of its latest window, where it was `first_seen`, and its `rows_seen`.
 
     The result does not depend on the order of arrival, and this also runs on a stream.
     """
-    newest_window_first = F.struct((-F.unix_date("batch_start")).alias("age"), "seq")
+    details = F.struct(*CONTACT, "batch_start")
+    first = F.min_by(details, F.struct((-F.unix_date("batch_start")).alias("age"), "seq"))
     summary = offers.groupBy("cpf").agg(
-        F.min_by(F.struct(*CONTACT, "batch_start"), newest_window_first).alias("winner"),
+        (F.max_by(details, F.struct("batch_start", "seq")) if last_wins else first).alias("winner"),
         F.min(F.struct("batch_start", "seq")).alias("first_seen"),
         F.count("*").alias("rows_seen"),
     )
     return summary.select("cpf", "winner.*", "first_seen", "rows_seen")
 
 
-def customer_changes(stored: DataFrame, offers: DataFrame, highest_id: int) -> DataFrame:
+def customer_changes(stored: DataFrame, offers: DataFrame, highest_id: int, last_wins: bool = False) -> DataFrame:
     """The customers that valid `offers` insert or update, with that `outcome` and their `first_batch`.
 
     The winner replaces all details, so a null phone overwrites a stored one. Stored customers keep their
     id; new ones count on from `highest_id` in order of first appearance.
     """
     before = stored.select("cpf", "id", contact().alias("before"))
-    changed = winning_offers(offers).join(before, "cpf", "left").where(~contact().eqNullSafe(F.col("before")))
-    new_ones_first = [F.col("id").asc_nulls_first(), "first_seen"]
-    return with_serial_numbers(changed, new_ones_first, "next_id", after=highest_id).select(
+    compared = winning_offers(offers, last_wins).join(before, "cpf", "left")
+    changed = checkpoint(compared.where(~contact().eqNullSafe(F.col("before"))).drop("before"))
+    inserted = with_serial_numbers(changed.where(F.isnull("id")), ["first_seen"], "next_id", after=highest_id)
+    return inserted.unionByName(changed.where(F.isnotnull("id")), allowMissingColumns=True).select(
         "cpf",
         F.coalesce("id", "next_id").alias("id"),
         *CONTACT,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.operators.skew import salted_join
+from kitledger.scratch import checkpoint
 
 PAGE_KEY = ["fetch_id", "page"]
 
@@ -57,3 +58,19 @@ def first_unanswered_pages(answers: DataFrame) -> DataFrame:
     )
     unanswered = suspects.join(answered, PAGE_KEY, "left_anti")
     return unanswered.groupBy("fetch_id").agg(F.min("page").alias("first_failed_page"))
+
+
+def delivered_and_incomplete(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `page_id` of every answer of a complete fetch, and each other fetch with its `first_failed_page`."""
+    answers = checkpoint(page_answers(decoded))
+    status = checkpoint(fetch_status(answers))
+    is_complete = F.col("missing_pages").eqNullSafe(0)
+
+    complete = status.where(is_complete)
+    delivered = salted_join(announced_answers(answers), complete, "fetch_id", "left_semi", spread_by=["page"])
+    incomplete = status.where(~is_complete).join(first_unanswered_pages(answers), "fetch_id")
+    first_failed = F.when(F.isnull("total_pages"), 1).otherwise(F.col("first_failed_page"))
+    return (
+        delivered.select("page_id"),
+        incomplete.select("fetch_id", "total_pages", "missing_pages", first_failed.alias("first_failed_page")),
+    )

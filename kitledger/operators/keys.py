@@ -1,6 +1,8 @@
 """Picking, matching and narrowing rows by key."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 # At eight bytes per hashed key, the largest key set that is broadcast takes some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 ID_BLOCKS = 100_000
+PUSHED_RANGES = 16
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], pick) -> DataFrame:
@@ -45,15 +48,22 @@ def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], D
     """A shuffle-free filter for a large table that keeps at least its rows with a key in `wanted`.
 
     It lets a small load meet a huge table without shuffling that table. The range of the first key column,
-    which must not be null, is pushed into the scan. If `wanted` is counted and found small, the hashes of
-    its keys are broadcast as well; otherwise the range alone applies and the caller's join shuffles.
+    which must not be null, is pushed into the scan; for integers several ranges, so that one late key does not
+    bring in all that lies between. If `wanted` is counted and found small, the hashes of its keys are broadcast
+    as well; otherwise the ranges alone apply and the caller's join shuffles.
     """
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+    first = F.col(key[0])
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(first), F.max(first)).first()
+    ranges = [(lowest, highest)]
+    if isinstance(lowest, int) and highest - lowest > 2 * count:
+        stretch = F.floor(first / ((highest - lowest) / PUSHED_RANGES))
+        ranges = sorted(bounds[1:] for bounds in wanted.groupBy(stretch).agg(F.min(first), F.max(first)).collect())
+    in_any_range = reduce(or_, [first.between(F.lit(low), F.lit(high)) for low, high in ranges])
     key_hash = F.xxhash64(*key)
     wanted_hashes = wanted.select(key_hash.alias("_wanted"))
 
     def narrow(table: DataFrame) -> DataFrame:
-        in_range = table.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
+        in_range = table.where(first.between(F.lit(lowest), F.lit(highest)) & in_any_range)
         if count > MAX_BROADCAST_KEYS:
             return in_range
         return in_range.join(F.broadcast(wanted_hashes), key_hash == F.col("_wanted"), "left_semi")

@@ -66,7 +66,27 @@ ITEM_PATHS = {"kit_sku": "sku", "kit_name": "product", "quantity": "quantity"}
 FEED_ORDER = ("batch_start", "page_id", "order_pos", "item_pos")
 PAGE_COLUMNS = ("page_id", "batch_start", "batch_end")
 PAID = "paid"
-UNREADABLE = "unreadable_page"
+ABOUT_PAGE = "about_page"
+
+# Spark's variants end at 128 MB, so above this size a refusal need not mean that the body is no JSON.
+LARGEST_JUDGED_BYTES = 64 << 20
+STRICT_UNLIMITED_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
+
+def _parse(text: Column) -> Column:
+    """`text` as a variant, or null. What the fast parser refuses goes to one without limits on strings and numbers."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    too_large = F.raise_error(F.format_string("Page %s is too large to decode; ask for smaller pages.", "page_id"))
+    return F.coalesce(
+        F.try_parse_json(text),
+        F.from_json(wrapped, "value VARIANT", STRICT_UNLIMITED_JSON)["value"],
+        F.when(F.octet_length(text) > LARGEST_JUDGED_BYTES, too_large),
+    )
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
@@ -74,10 +94,14 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
     A page is readable if its body is one JSON object whose `data` is an array. Otherwise the reason is
     `empty`, `not_json` or `no_data`. A field of an unexpected shape is null and spoils nothing else.
+
+    Of a repeated key the last value counts. Spark offers that only as a session setting, which is turned on here.
+    A body that is too large to be decoded fails the job rather than pass for unreadable.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. It only reaches the seal if nothing else follows that value.
     seal = F.xxhash64("body")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = _parse(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
     parsed = pages.withColumn("_sealed", evaluated_once(sealed)).withColumn(
         "_page", evaluated_once(F.try_variant_get("_sealed", "$[0]", PAGE_SCHEMA))
     )
@@ -139,36 +163,35 @@ def paid_lines(pages: DataFrame) -> DataFrame:
 
 
 def extract(pages: DataFrame, wanted: Column) -> DataFrame:
-    """Raw lines of the `wanted` orders, and one row for each `unreadable_page`.
+    """Raw lines of the `wanted` orders. Each page's first row, which may be no line, tells `about_page`.
 
     Both come out of one pass because parsing is the dearest step of a load. Store the result, then take it
-    apart with `extracted_lines` and `unreadable_pages`.
+    apart with `extracted_lines`, `extracted_pages` and `unreadable_pages`.
     """
-    whole_page = F.when(F.isnotnull("reason"), F.struct(*QUARANTINED_PAGES.names))
-    decoded = decode_pages(pages).withColumn(UNREADABLE, whole_page)
-    orders = orders_of(decoded, (*PAGE_COLUMNS, UNREADABLE), F.posexplode_outer)
-    lines = lines_of(orders.where(wanted | F.isnotnull(UNREADABLE)), F.posexplode_outer)
-    return lines.where(F.isnotnull("item_pos") | F.isnotnull(UNREADABLE))
+    days = F.transform("orders", lambda order: utc_day(read_time(order["created_at"]["date"].try_cast("string"))))
+    about_page = F.struct(
+        *[name for name in QUARANTINED_PAGES.names if name != "body"],
+        F.when(F.isnotnull("reason"), F.col("body")).alias("body"),
+        "total_pages",
+        "order_count",
+        F.array_distinct(days).alias("order_days"),
+    )
+    decoded = decode_pages(pages).withColumn(ABOUT_PAGE, about_page)
+    orders = orders_of(decoded, (*PAGE_COLUMNS, "fetch_id", ABOUT_PAGE), F.posexplode_outer)
+    opens_page = F.zeroifnull("order_pos") == 0
+    kept = orders.where(opens_page | wanted).withColumn("items", F.when(~opens_page | wanted, F.col("items")))
+    lines = lines_of(kept, F.posexplode_outer).where(opens_page | F.isnotnull("item_pos"))
+    return lines.withColumn(ABOUT_PAGE, F.when(opens_page & (F.zeroifnull("item_pos") == 0), F.col(ABOUT_PAGE)))
 
 
 def extracted_lines(extracted: DataFrame) -> DataFrame:
-    return extracted.where(F.isnotnull("item_pos")).drop(UNREADABLE)
+    return extracted.where(F.isnotnull("item_pos")).drop(ABOUT_PAGE)
 
 
-def unreadable_pages(extracted: DataFrame) -> DataFrame:
-    return extracted.where(F.isnull("item_pos")).select(f"{UNREADABLE}.*")
-
-
-def asked_for(day: date) -> Column:
-    """Whether a page's window holds `day`."""
-    return F.lit(day).between(F.col("batch_start"), F.col("batch_end"))
+def extracted_pages(extracted: DataFrame) -> DataFrame:
+    """Each page as decoded, with the `order_days` on which its orders were created. Only unreadable bodies stay."""
+    return extracted.where(F.isnotnull(f"{ABOUT_PAGE}.page_id")).select(f"{ABOUT_PAGE}.*")
 
 
-def concerning_day(pages: DataFrame, day: date) -> DataFrame:
-    """The pages that were asked for `day` or may hold an order of it, told apart without parsing.
-
-    An order of that day spells the date out, unless the page writes digits or hyphens as JSON escapes.
-    """
-    body = F.col("body")
-    has_escapes = body.contains(r"\u003") | body.contains(r"\u002")
-    return pages.where(asked_for(day) | body.contains(day.isoformat()) | has_escapes)
+def unreadable_pages(extracted: DataFrame) -> DataFrame:
+    return extracted_pages(extracted).where(F.isnotnull("reason")).select(*QUARANTINED_PAGES.names)

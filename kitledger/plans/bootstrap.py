@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitledger import filesystem
 from kitledger.defaults import HISTORY_START, MAIN_STORE, RUN_DATE
 from kitledger.functions.measures import money_total, total
 from kitledger.operators.catalog import check_store
 from kitledger.plans.catalog_loads import load_catalog
 from kitledger.plans.integrity import verify
-from kitledger.plans.loading import LoadOptions
 from kitledger.plans.order_loads import load_day, load_history
 from kitledger.scratch import new_folder
 from kitledger.sources.datasets import read_pages, read_sheets
@@ -38,17 +38,24 @@ def build_warehouse(
 ) -> None:
     """Create the tables, load the catalog, backfill the history, run the first daily load, and verify.
 
-    The catalog comes first so that ordered kits have their names. A stopped build can be started again: its
-    label keeps the repeated backfill from using customers that only the daily load brought.
+    The catalog comes first so that ordered kits have their names. A stopped build can be started again. It skips
+    the stages that it has finished, which would otherwise find kits and customers that only later stages brought.
     """
     check_store(store)
     for table in warehouse.tables().values():
         table.create()
     add_placeholder_product(warehouse)
-    load_catalog(warehouse, kit_sheet, product_sheet, store)
-    history = LoadOptions(label=f"history-{first_day}-{run_date}")
-    load_history(warehouse, pages, first_day, run_date - timedelta(days=1), history)
-    load_day(warehouse, pages, run_date)
+    yesterday = run_date - timedelta(days=1)
+    stages = {
+        f"catalog-{store}": lambda: load_catalog(warehouse, kit_sheet, product_sheet, store),
+        f"history-{first_day}-{yesterday}": lambda: load_history(warehouse, pages, first_day, yesterday),
+        f"day-{yesterday}": lambda: load_day(warehouse, pages, run_date),
+    }
+    for name, run_stage in stages.items():
+        marker = f"{warehouse.root}/_built/{name}"
+        if not filesystem.exists(warehouse.spark, marker):
+            run_stage()
+            filesystem.create_text(warehouse.spark, marker, "")
     verify(warehouse)
 
 

@@ -87,14 +87,15 @@ def catalog_load(
     from_tabs: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Load one store's catalog from its sheets or CSV tabs, and list the added rows by table."""
+    """Load one store's catalog from its sheets or CSV tabs, and list the rows that this run added, by table."""
     catalog.check_store(store)
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     sheets = sheets_from_tabs(spark, data_dir) if from_tabs else read_sheets(spark, data_dir)
+    versions = {name: table.version() for name, table in warehouse.tables().items()}
     load_catalog(warehouse, *sheets, store)
 
     def added(name: str) -> DataFrame:
-        return warehouse.tables()[name].appended().withColumn("table_name", F.lit(name))
+        return warehouse.tables()[name].appended(versions[name]).withColumn("table_name", F.lit(name))
 
     edges = added("kits_content").withColumnRenamed("kit_sku", "sku")
     everything = added("kits").union(added("products")).unionByName(edges, allowMissingColumns=True)

@@ -7,17 +7,22 @@ from kitledger.functions.dates import window_label
 from kitledger.functions.readings import read_integer, read_money, read_time
 from kitledger.operators import pages as feed
 from kitledger.operators.constraints import with_types
-from kitledger.operators.fetches import PAGE_KEY, announced_answers, fetch_status, first_unanswered_pages, page_answers
+from kitledger.operators.fetches import PAGE_KEY, delivered_and_incomplete
 from kitledger.operators.keys import first_per_key
 from kitledger.operators.skew import salted_join
 from kitledger.rules import LINE_RULES
 from kitledger.schemas import BIGINT, CUSTOMER_FILE_COLUMNS, ORDER_FILE_COLUMNS, QUARANTINED_PAGES
-from kitledger.scratch import checkpoint, materialize, new_folder
+from kitledger.scratch import checkpoint, materialize, new_folder, working_copy
 from kitledger.sources import staging
 from kitledger.sources.datasets import read_pages
 from kitledger.sources.warehouse import quarantine_table
 
 
+def _answered_windows(extracted: DataFrame) -> DataFrame:
+    """The windows with a readable page. One whose pages all failed keeps what was staged for it."""
+    return feed.extracted_pages(extracted).where(F.isnull("reason")).select(window_label().alias(staging.WINDOW))
+
+
 def stage_lines(pages: DataFrame, folder: str) -> DataFrame:
     """Stage the lines of each window's paid orders as CSV in `folder/orders`, and return them.
 
@@ -28,7 +33,7 @@ def stage_lines(pages: DataFrame, folder: str) -> DataFrame:
     lines = feed.extracted_lines(extracted).select(
         "page_id", "order_pos", "item_pos", window_label().alias(staging.WINDOW), *ORDER_FILE_COLUMNS
     )
-    staging.write_windows(lines, f"{folder}/orders", staging.LINE_FILES.names)
+    staging.write_windows(lines, f"{folder}/orders", staging.LINE_FILES.names, _answered_windows(extracted))
     return lines
 
 
@@ -44,8 +49,10 @@ def window_customers(lines: DataFrame) -> DataFrame:
 
 def stage_customers(pages: DataFrame, folder: str) -> DataFrame:
     """Stage the `window_customers` of the paid lines as CSV in `folder/customers`, and return them."""
-    customers = checkpoint(window_customers(feed.paid_lines(pages)))
-    staging.write_windows(customers, f"{folder}/customers", staging.CUSTOMER_FILES.names)
+    extracted = feed.extract(pages, feed.is_paid() & feed.created_in_window())
+    with working_copy(extracted.select(*feed.FEED_ORDER, "batch_end", *CUSTOMER_FILE_COLUMNS, feed.ABOUT_PAGE)) as kept:
+        customers = checkpoint(window_customers(feed.extracted_lines(kept)))
+        staging.write_windows(customers, f"{folder}/customers", staging.CUSTOMER_FILES.names, _answered_windows(kept))
     return customers
 
 
@@ -67,19 +74,9 @@ def read_fetches(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
             feed.item_count().alias("item_count"),
         )
     )
-    answers = checkpoint(page_answers(parsed.where(F.zeroifnull("order_pos") == 0)))
-    status = checkpoint(fetch_status(answers))
-    is_complete = F.col("missing_pages").eqNullSafe(0)
-
-    complete = status.where(is_complete)
-    delivered = salted_join(announced_answers(answers), complete, "fetch_id", "left_semi", spread_by=["page"])
+    delivered, incomplete = delivered_and_incomplete(parsed.where(F.zeroifnull("order_pos") == 0))
     orders = parsed.where(F.isnotnull("order_pos")).join(delivered, "page_id", "left_semi")
-    incomplete = status.where(~is_complete).join(first_unanswered_pages(answers), "fetch_id")
-    first_failed = F.when(F.isnull("total_pages"), 1).otherwise(F.col("first_failed_page"))
-    return (
-        orders.drop("page_id", "landed_at", "reason", "total_pages", "order_count"),
-        incomplete.select("fetch_id", "total_pages", "missing_pages", first_failed.alias("first_failed_page")),
-    )
+    return orders.drop("page_id", "landed_at", "reason", "total_pages", "order_count"), incomplete
 
 
 def quarantine_pages(pages: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ them. A load that is stopped anywhere can therefore simply be run again, and end
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from kitledger.operators.constraints import VIOLATIONS, rejects, screen, valid_r
 from kitledger.operators.customers import customer_changes, customer_keys, first_offer_per_window, offers_of
 from kitledger.operators.lines import LOAD_ORDER, is_unmatched, not_yet_loaded, ordered_kits, with_customer_ids
 from kitledger.operators.ordered import with_serial_numbers
-from kitledger.operators.pages import FEED_ORDER, extract, extracted_lines, unreadable_pages
+from kitledger.operators.pages import FEED_ORDER, extract, extracted_lines, extracted_pages, unreadable_pages
 from kitledger.rules import CUSTOMER_RULES, KEYED_LINE_RULES, LINE_RULES
 from kitledger.schemas import LINE_KEY
 from kitledger.scratch import checkpoint, working_copy
@@ -36,6 +37,7 @@ class LoadOptions:
     skip_loaded: leave out lines whose (order_id, item_pos) is stored. Without it a rerun doubles them.
     window_by_window: a line may only use a customer accepted in its own or an earlier window, as if each
         window were loaded by itself.
+    last_offer_wins: of several offers with the same `batch_start`, the last one counts rather than the first.
     dimensions_only: stop once customers and kits are written.
     label: names this load, such as a micro-batch, so that a second attempt sees the customers as the first did.
     """
@@ -44,6 +46,7 @@ class LoadOptions:
     strict: bool = False
     skip_loaded: bool = True
     window_by_window: bool = False
+    last_offer_wins: bool = False
     dimensions_only: bool = False
     label: str = ""
 
@@ -75,8 +78,9 @@ def load_orders(
     lines = lines.select(*LOAD_ORDER, "cpf", "item_pos", *[rule.column for rule in LINE_RULES], VIOLATIONS)
 
     stored = warehouse.customers.matching(offers.select("cpf").union(lines.select("cpf")), options.label)
-    changes = customer_changes(stored, valid_rows(offers), warehouse.customers.highest("id", options.label))
-    resolved = _resolve_customers(lines, stored, changes, options)
+    highest_id = warehouse.customers.highest("id", options.label)
+    changes = customer_changes(stored, valid_rows(offers), highest_id, options.last_offer_wins)
+    resolved = checkpoint(_resolve_customers(lines, stored, changes, options))
     rejected = rejects(offers, "customers", ["cpf"], F.col("seq")).union(
         rejects(resolved, "orders", LINE_KEY, F.col("seq"))
     )
@@ -88,16 +92,26 @@ def load_orders(
         accepted = not_yet_loaded(accepted, warehouse.orders.matching(lines.select("order_id")))
     new_lines = with_serial_numbers(accepted, LOAD_ORDER, "id", after=warehouse.orders.highest("id"))
 
-    warehouse.customers.upsert(changes, options.label)
-    warehouse.kits.insert_absent(ordered_kits(new_lines))
+    write_unless_empty(warehouse.customers.upsert, changes, options.label)
+    if has_lines := not new_lines.isEmpty():
+        warehouse.kits.insert_absent(ordered_kits(new_lines))
     log.info("Customers and kits are written to %s", warehouse.root)
     if not options.dimensions_only:
-        warehouse.orders.append(new_lines, options.label)
-        warehouse.rejects.insert_absent(rejected)
+        if has_lines:
+            warehouse.orders.append(new_lines, options.label)
+        # A label already keeps a repeated attempt from writing twice, so earlier rejects need not be read.
+        add_rejects = warehouse.rejects.append if options.label else warehouse.rejects.insert_absent
+        write_unless_empty(add_rejects, rejected, options.label)
         log.info("Lines and rejects are written to %s", warehouse.root)
     return new_lines
 
 
+def write_unless_empty(write: Callable[[DataFrame, str], None], rows: DataFrame, label: str = "") -> None:
+    """Keep a batch without changes from leaving a write behind. `rows` should be cheap to look into."""
+    if not rows.isEmpty():
+        write(rows, label)
+
+
 def _resolve_customers(lines: DataFrame, stored: DataFrame, changes: DataFrame, options: LoadOptions) -> DataFrame:
     inserted = changes.where(F.col("outcome") == "inserted")
     keys = customer_keys(stored).unionByName(
@@ -110,21 +124,34 @@ def _resolve_customers(lines: DataFrame, stored: DataFrame, changes: DataFrame,
     return with_violation(resolved, unknown, "cpf", "unknown_customer").drop("first_batch")
 
 
+def fail_on_unreadable(extracted: DataFrame) -> None:
+    example = unreadable_pages(extracted).select("page_id").first()
+    if example is not None:
+        raise RejectedRows(f"Page {example.page_id} is unreadable.")
+
+
 def load_pages(
-    warehouse: Warehouse, pages: DataFrame, wanted: Column, window: Column, options: LoadOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse,
+    pages: DataFrame,
+    wanted: Column,
+    window: Column,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    *,
+    index: bool = False,
 ) -> DataFrame:
     """Load the `wanted` orders of landed pages, quarantine unreadable pages, and return the new lines.
 
     `window` gives the first day of the window that an order belongs to. Per window and CPF only the first
-    line in feed order offers customer details.
+    line in feed order offers customer details. With `index`, the pages are entered in the page index at the end.
     """
     placed = extract(pages, wanted).withColumns({"seq": F.struct(*FEED_ORDER), "batch_start": window})
     with working_copy(screen_lines(placed, options)) as extracted:
-        unreadable = unreadable_pages(extracted)
-        if options.strict and not unreadable.isEmpty():
-            raise RejectedRows(f"Page {unreadable.select('page_id').first()[0]} is unreadable.")
+        if options.strict:
+            fail_on_unreadable(extracted)
         lines = extracted_lines(extracted)
         offers = checkpoint(first_offer_per_window(offers_of(lines)))
         new_lines = load_orders(warehouse, offers, lines, options)
-        warehouse.quarantine.insert_absent(unreadable)
+        write_unless_empty(warehouse.quarantine.insert_absent, unreadable_pages(extracted))
+        if index:
+            write_unless_empty(warehouse.page_index.insert_absent, extracted_pages(extracted))
     return new_lines

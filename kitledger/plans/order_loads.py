@@ -1,5 +1,6 @@
-"""Loading orders: one day, the whole history, or staged extracts."""
+"""Loading orders: one day, the whole history, fetches that the feed has filtered, or staged extracts."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,27 +8,54 @@ from pyspark.sql import functions as F
 
 from kitledger.defaults import HISTORY_START, RUN_DATE
 from kitledger.functions.dates import window_start
+from kitledger.operators import pages as feed
+from kitledger.operators.customers import CONTACT
+from kitledger.operators.fetches import delivered_and_incomplete
+from kitledger.operators.keys import absent_from, first_per_key, key_filter
 from kitledger.operators.lines import in_row_order
-from kitledger.operators.pages import FEED_ORDER, concerning_day, created_between, creation_day, is_paid
+from kitledger.operators.pages import FEED_ORDER, created_between, creation_day, is_paid
 from kitledger.operators.skew import deal_out, salted_join
-from kitledger.plans.loading import DEFAULT_OPTIONS, LoadOptions, load_orders, load_pages, screen_lines
-from kitledger.schemas import ORDER_LINES
-from kitledger.scratch import checkpoint, working_copy
+from kitledger.plans.loading import (
+    DEFAULT_OPTIONS,
+    LoadOptions,
+    fail_on_unreadable,
+    load_orders,
+    load_pages,
+    screen_lines,
+    write_unless_empty,
+)
+from kitledger.schemas import INCOMPLETE_FETCHES, ORDER_LINES
+from kitledger.scratch import checkpoint, materialize, working_copy
 from kitledger.sources import staging
 from kitledger.sources.datasets import read_cells, read_pages
+from kitledger.sources.table import Table
 from kitledger.sources.warehouse import Warehouse
 
 
+def pages_to_decode(index: Table, pages: DataFrame, day: date) -> DataFrame:
+    """The pages that `index` lacks, and those that it knows to hold an order of `day`.
+
+    They are picked by their ids alone. Having landed together, they are then dealt out to all tasks.
+    """
+    if index.version() == 0:
+        return pages
+    unseen = absent_from(pages.select(*index.key), index.read(), index.key)
+    relevant = index.read().where(F.array_contains("order_days", F.lit(day)))
+    needed = checkpoint(unseen.select("page_id").union(relevant.select("page_id")))
+    return deal_out(key_filter(needed, ["page_id"])(pages), "page_id")
+
+
 def load_day(
     warehouse: Warehouse, pages: DataFrame, run_date: date, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Load the paid orders created on the day before `run_date`; return the new lines.
 
-    Only pages that concern that day are parsed. They landed together, so they are first dealt out to all tasks.
+    Every page is decoded and judged once. After that its body is read only for the days on which it has orders.
     """
     day = run_date - timedelta(days=1)
     wanted = is_paid() & created_between(day, day)
-    return load_pages(warehouse, deal_out(concerning_day(pages, day), "page_id"), wanted, F.lit(day), options)
+    needed = pages_to_decode(warehouse.page_index, pages, day)
+    return load_pages(warehouse, needed, wanted, F.lit(day), options, index=True)
 
 
 def load_history(
@@ -43,7 +71,33 @@ def load_history(
     of the first order in their latest window.
     """
     wanted = is_paid() & created_between(first_day, run_date - timedelta(days=1))
-    return load_pages(warehouse, pages, wanted, window_start(creation_day(), first_day), options)
+    return load_pages(warehouse, pages, wanted, window_start(creation_day(), first_day), options, index=True)
+
+
+def incomplete_fetches_table(warehouse: Warehouse) -> Table:
+    """The fetches that the latest `load_complete_fetches` left out."""
+    return warehouse.side_table("incomplete_fetches", INCOMPLETE_FETCHES, "fetch_id")
+
+
+def load_complete_fetches(warehouse: Warehouse, pages: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Load every order of the complete fetches; return the new lines with their `fetch_id`.
+
+    This is for a feed that was asked for the paid orders of a window and has done the filtering, so an order's
+    status alias and creation time are not looked at. Each window's first line per CPF offers customer details,
+    and the last valid offer in feed order wins.
+    """
+    placed = feed.extract(pages, F.lit(True)).withColumn("seq", F.struct(*FEED_ORDER, "fetch_id"))
+    with working_copy(screen_lines(placed, options)) as extracted:
+        if options.strict:
+            fail_on_unreadable(extracted)
+        delivered, incomplete = delivered_and_incomplete(feed.extracted_pages(extracted))
+        lines = feed.extracted_lines(extracted).join(materialize(delivered), "page_id", "left_semi")
+        window_customer = ["batch_start", "batch_end", "cpf"]
+        offers = checkpoint(first_per_key(lines.select(*window_customer, "seq", *CONTACT), window_customer, ["seq"]))
+        new_lines = load_orders(warehouse, offers, lines, replace(options, last_offer_wins=True))
+        write_unless_empty(warehouse.quarantine.insert_absent, feed.unreadable_pages(extracted))
+        incomplete_fetches_table(warehouse).replace(incomplete)
+    return new_lines.withColumn("fetch_id", F.col("seq.fetch_id"))
 
 
 def load_staged(
@@ -94,13 +148,18 @@ def backfill_orders_load(
     )
 
 
+def prefiltered_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the complete fetches of a feed that filters by itself, and list the appended lines with their customer."""
+    warehouse = Warehouse.adopt(spark, data_dir, output_dir)
+    new_lines = load_complete_fetches(warehouse, read_pages(spark, data_dir))
+    return with_customer_details(new_lines.select(*ORDER_LINES.names, "fetch_id"), warehouse, "cpf", *CONTACT)
+
+
 def staged_load_with_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse recovery: stop a staged load before its lines, start it again, and list the stored lines."""
+    """Rehearse recovery: stop a staged load before its lines, start it again, and list the appended lines."""
     customers = read_cells(spark, data_dir, "staged_customers")
     lines = read_cells(spark, data_dir, "staged_lines")
     stopped = Warehouse.adopt(spark, data_dir, output_dir)
     load_staged(stopped, customers, lines, LoadOptions(dimensions_only=True))
 
-    restarted = Warehouse(spark, stopped.root)
-    load_staged(restarted, customers, lines)
-    return restarted.orders.appended().select(*ORDER_LINES.names)
+    return load_staged(Warehouse(spark, stopped.root), customers, lines).select(*ORDER_LINES.names)

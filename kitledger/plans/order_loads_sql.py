@@ -23,3 +23,18 @@ raw_lines AS (SELECT *, batch_start AS win, row_id AS seq FROM line_cells),
 {upsert("merged", "offers", "wh_customers")},
 {append("appended", "raw_lines", "merged", "wh_order_lines")}
 SELECT id, order_id, item_pos, {LINE_VALUES} FROM appended"""
+
+PREFILTERED_FEED_LOAD_SQL = f"""
+WITH {FEED},
+delivered AS (
+    SELECT page_id FROM answers JOIN announcements USING (fetch_id) WHERE page BETWEEN 1 AND total_pages
+    QUALIFY count(*) OVER (PARTITION BY fetch_id) = total_pages),
+raw_lines AS (SELECT *, seq AS win FROM feed_lines SEMI JOIN delivered USING (page_id)),
+offers AS (
+    SELECT * REPLACE (DATE '1970-01-01' + seq::INTEGER AS win) FROM raw_lines
+    QUALIFY seq = min(seq) OVER (PARTITION BY batch_start, batch_end, cpf)),
+{upsert("merged", "offers", "wh_customers")},
+{append("appended", "raw_lines", "merged", "wh_order_lines")}
+SELECT id, order_id, item_pos, {LINE_VALUES}, fetch_id, cpf,
+    final_name AS name, final_email AS email, final_phone AS phone
+FROM appended"""

@@ -1,6 +1,7 @@
 """Declared schemas of the raw inputs and the warehouse tables. Nothing is ever inferred from data."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -120,3 +121,5 @@ LINE_KEY = ("order_id", "item_pos")
 
 REJECTS = columns(table_name=TEXT, row_key=TEXT, source_row=TEXT, column_name=TEXT, rule=TEXT, raw_value=TEXT)
 QUARANTINED_PAGES = columns(ORDER_PAGES, reason=TEXT)
+PAGE_INDEX = columns(page_id=BIGINT, landed_at=TIME, order_days=ArrayType(DAY))
+INCOMPLETE_FETCHES = columns(fetch_id=BIGINT, total_pages=INT, missing_pages=INT, first_failed_page=BIGINT)

@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 carries no statistics, so filters on order_date could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A page that repeats a JSON key is still a valid page.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams never drop late rows, so their state grows with the keys and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

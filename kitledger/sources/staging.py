@@ -46,10 +46,15 @@ DIALECT = {
 }
 
 
-def write_windows(rows: DataFrame, folder: str, header: Sequence[str]) -> None:
-    """Stage `rows` by their `batch_label`. A rerun replaces the windows that it holds and no others."""
+def write_windows(rows: DataFrame, folder: str, header: Sequence[str], windows: DataFrame | None = None) -> None:
+    """Stage `rows` by their `batch_label`. A rerun replaces the windows that it holds and no others.
+
+    Those of the run's `windows` that have no rows are replaced too, by a file with only the header.
+    """
+    emptied = [] if windows is None else windows.select(WINDOW).subtract(rows.select(WINDOW).distinct()).collect()
+    headers = {f"{WINDOW}={label}/header.csv": ",".join(header) + "\n" for (label,) in emptied}
     writer = gather_for_files(rows.select(*header, WINDOW), WINDOW).write.format("csv").options(**DIALECT)
-    add_write(rows.sparkSession, writer.partitionBy(WINDOW), folder, UPSERT)
+    add_write(rows.sparkSession, writer.partitionBy(WINDOW), folder, UPSERT, small_files=headers)
 
 
 def window_folders(spark: SparkSession, folder: str) -> list[str]:

@@ -47,18 +47,26 @@ class Table:
         key = [name for name in self.key if name in wanted.columns]
         return self._merged(before, key_filter(self._typed(wanted, key), key))
 
-    def appended(self) -> DataFrame:
-        """The rows of all appends, without those that the table started from."""
-        return self._scan([write for write in finished_writes(self.spark, self.folder) if write.kind == APPEND])
+    def version(self) -> int:
+        """The number of finished writes."""
+        return len(finished_writes(self.spark, self.folder))
+
+    def appended(self, since: int = 0) -> DataFrame:
+        """The rows of the appends after that `version`."""
+        return self._scan([write for write in finished_writes(self.spark, self.folder)[since:] if write.kind == APPEND])
 
     def highest(self, id_column: str, before: str | None = None) -> int:
-        """The highest id so far, or 0. Ids only grow, so after an append the older rows need not be read."""
-        last_write = self._current(before)[1][-1:]
-        newest_rows = [self._scan([write]) for write in last_write if write.kind == APPEND]
-        for rows in (*newest_rows, self.read(before)):
-            if (highest := rows.agg(F.max(id_column)).first()[0]) is not None:
-                return highest
-        return 0
+        """The highest id so far, or 0.
+
+        Ids only grow, so an append holds it. After an upsert, file statistics rule out the rows with lower ids.
+        """
+        rows, newest = self.read(before), None
+        for write in self._current(before)[1][-1:]:
+            newest = self._scan([write]).agg(F.max(id_column)).first()[0]
+            if newest is not None and write.kind == APPEND:
+                return newest
+        above = rows if newest is None else rows.where(F.col(id_column) >= newest)
+        return above.agg(F.zeroifnull(F.max(id_column))).first()[0]
 
     def create(self) -> None:
         """Write the empty table, unless it exists."""

@@ -1,4 +1,4 @@
-"""The five warehouse tables, and the two side tables for what could not be loaded."""
+"""The five warehouse tables, and the side tables in which jobs record what they saw, refused or replaced."""
 
 from uuid import uuid4
 
@@ -40,6 +40,7 @@ class Warehouse:
         self.orders = self._table("wh_order_lines", schemas.ORDER_LINES, schemas.LINE_KEY, "order_date")
         self.rejects = rejects_table(spark, root)
         self.quarantine = quarantine_table(spark, root)
+        self.page_index = self.side_table("page_index", schemas.PAGE_INDEX, "page_id", "landed_at")
 
     @classmethod
     def adopt(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Warehouse":
@@ -78,6 +79,10 @@ class Warehouse:
             "orders": self.orders,
         }
 
+    def side_table(self, name: str, schema: StructType, *key: str) -> Table:
+        """A table of this warehouse alone. Without a `key`, whole rows are the key."""
+        return Table(self.spark, f"{self.root}/{name}", schema, key or tuple(schema.names))
+
     def new_import_folder(self) -> str:
         """A place for the records of one import of files, and for what that import quarantined."""
         return f"{self.root}/imports/{uuid4().hex}"

@@ -5,6 +5,7 @@ therefore see a write whole or not at all, on HDFS and on object stores alike. O
 """
 
 import re
+from collections.abc import Mapping
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -29,11 +30,20 @@ def finished_writes(spark: SparkSession, folder: str) -> list[Write]:
     return [Write(name[1], int(name[2]), name[3], name[4]) for name in names]
 
 
-def add_write(spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str, label: str = "") -> None:
-    """Save as the folder's next write, unless it has a finished write with the same `label`."""
+def add_write(
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    folder: str,
+    kind: str,
+    label: str = "",
+    small_files: Mapping[str, str] | None = None,
+) -> None:
+    """Save as the folder's next write, with any `small_files`, unless a finished write has the same `label`."""
     writes = finished_writes(spark, folder)
     if label and any(write.label == label for write in writes):
         return
     number = writes[-1].number + 1 if writes else 1
-    marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    marking.save(f"{folder}/write={number:09d}.{kind}.{label}.{uuid4().hex[:8]}")
+    target = f"{folder}/write={number:09d}.{kind}.{label}.{uuid4().hex[:8]}"
+    for name, text in (small_files or {}).items():
+        filesystem.create_text(spark, f"{target}/{name}", text)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("append").save(target)

@@ -37,7 +37,7 @@ def start_order_load(
         load_pages(warehouse, spread(pages, "page_id"), wanted, F.col("batch_start"), options)
 
     landed = read_inbox(warehouse.spark, inbox, ORDER_PAGES, pace)
-    return [start(landed, load, f"{warehouse.root}/checkpoints/order_load", pace)]
+    return [start(landed, load, f"{warehouse.root}/checkpoints/order_load")]
 
 
 def fetch_status_table(spark: SparkSession, folder: str) -> Table:
@@ -62,7 +62,7 @@ def start_fetch_tracking(
         pages = salted_join(nearby, fetches.distinct(), "fetch_id", "left_semi", spread_by=["page"])
         fetch_status_table(spark, folder).upsert(fetch_status(checkpoint(pages)), label)
 
-    return [start(answers, update, f"{folder}/checkpoints/fetch_status", pace, "update")]
+    return [start(answers, update, f"{folder}/checkpoints/fetch_status", "update")]
 
 
 def incremental_orders_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,8 +70,10 @@ def incremental_orders_stream(spark: SparkSession, data_dir: str, output_dir: st
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     inbox = f"{warehouse.root}/inbox"
     history = {inbox: read_table(spark, data_dir, "order_pages")}
+    version = warehouse.orders.version()
     replay(history, "batch_start", lambda: start_order_load(warehouse, inbox))
-    return with_customer_details(warehouse.orders.appended().select(*ORDER_LINES.names), warehouse, "cpf", "email")
+    new_lines = warehouse.orders.appended(version).select(*ORDER_LINES.names)
+    return with_customer_details(new_lines, warehouse, "cpf", "email")
 
 
 def stream_fetch_completion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reading a folder as a stream and applying its micro-batches to tables exactly once."""
 
+import re
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,36 +10,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from kitledger import filesystem
 from kitledger.scratch import checkpoint
 from kitledger.sources.table import Table
+from kitledger.sources.writes import APPEND, finished_writes
 
 
 @dataclass(frozen=True)
 class Pace:
-    """Without an `interval` such as '5 minutes', a stream takes what has arrived and then stops."""
+    """A stream takes what has arrived, all at once or `files_per_batch` at a time, and then stops."""
 
-    interval: str | None = None
     files_per_batch: int | None = None
 
 
 CATCH_UP = Pace()
 
 
+def _deliveries(spark: SparkSession, inbox: str) -> str:
+    """A path pattern for what has been delivered by now.
+
+    Of numbered writes only the finished appends count: an abandoned write is delivered again under another
+    name, and a snapshot repeats rows that came before.
+    """
+    if not filesystem.glob(spark, f"{inbox}/write=*"):
+        return inbox
+    appends = {write.folder for write in finished_writes(spark, inbox) if write.kind == APPEND}
+    entries = {path.rpartition("/")[2]: path for path in filesystem.glob(spark, f"{inbox}/[!_.]*")}
+    names = [name for name, path in entries.items() if path in appends or not name.startswith("write=")]
+    return inbox + "/{" + ",".join(re.sub(r"[][{},*?\\]", r"\\\g<0>", name) for name in names) + "}"
+
+
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The Parquet files that appear anywhere below `inbox`, oldest first."""
+    """The Parquet files that have been delivered anywhere below `inbox`, oldest first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # By default a file is ignored if it is a week older than the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(inbox)
+    return reader.option("maxFileAge", "36500d").parquet(_deliveries(spark, inbox))
 
 
 def start(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, str], object],
-    checkpoint_folder: str,
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, apply: Callable[[DataFrame, str], object], checkpoint_folder: str, output_mode: str = "append"
 ) -> StreamingQuery:
     """Call `apply(rows, label)` for each micro-batch, resuming from `checkpoint_folder`.
 
@@ -49,9 +62,8 @@ def start(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(rows, f"{query_id}-{batch_id}")
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_folder)
-    return writer.trigger(**trigger).foreachBatch(apply_labelled).start()
+    return writer.trigger(availableNow=True).foreachBatch(apply_labelled).start()
 
 
 def finish(queries: Sequence[StreamingQuery]) -> None:
@@ -65,9 +77,19 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def follow(start_streams: Callable[[], Sequence[StreamingQuery]], pause_seconds: float | None = None) -> None:
+    """Catch up once, or again and again with a pause. Each round starts afresh, to see which writes have finished."""
+    finish(start_streams())
+    while pause_seconds is not None:
+        time.sleep(pause_seconds)
+        finish(start_streams())
+
+
 def accumulate(totals: Table, partials: DataFrame, label: str, **combine: Callable[[str], Column]) -> None:
     """Fold one batch's `partials` into `totals`, each column by its function. Only touched keys are written."""
     partials = checkpoint(partials)
+    if partials.isEmpty():
+        return
     both = totals.matching(partials).withColumn("touched", F.lit(False))
     both = both.unionByName(partials.withColumn("touched", F.lit(True)))
     merged = both.groupBy(*totals.key).agg(

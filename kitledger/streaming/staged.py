@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kitledger.operators.constraints import rejects, screen, valid_rows, with_missing_as_null
 from kitledger.operators.customers import winning_offers
-from kitledger.operators.keys import first_per_key
+from kitledger.operators.keys import absent_from, first_per_key
 from kitledger.operators.lines import in_row_order
 from kitledger.operators.skew import salted_join
+from kitledger.plans.loading import write_unless_empty
 from kitledger.rules import CUSTOMER_RULES
 from kitledger.schemas import BIGINT, DAY, INT, LINE_KEY, STAGED_CUSTOMERS, STAGED_LINES, TEXT, columns
 from kitledger.scratch import checkpoint, new_folder
@@ -48,8 +49,8 @@ def start_customer_upsert(
         current_customers_table(spark, folder).upsert(checkpoint(changed), label)
 
     return [
-        start(winners, update, f"{folder}/checkpoints/current_customers", pace, "update"),
-        start(rejected, rejects_table(spark, folder).append, f"{folder}/checkpoints/rejected_customers", pace),
+        start(winners, update, f"{folder}/checkpoints/current_customers", "update"),
+        start(rejected, rejects_table(spark, folder).append, f"{folder}/checkpoints/rejected_customers"),
     ]
 
 
@@ -74,7 +75,7 @@ def start_line_dedup(spark: SparkSession, inbox: str, folder: str, pace: Pace =
         unnumbered_lines_table(spark, folder).append(lines.where(F.isnull("order_id")), label)
 
     staged = with_missing_as_null(read_inbox(spark, inbox, STAGED_LINES, pace))
-    return [start(staged, pass_on, f"{folder}/checkpoints/passed_lines", pace)]
+    return [start(staged, pass_on, f"{folder}/checkpoints/passed_lines")]
 
 
 def released_lines_table(spark: SparkSession, folder: str) -> Table:
@@ -87,27 +88,33 @@ def start_line_release(
     """Release each line once the first customer row of its window and CPF has arrived.
 
     Each stream must arrive in `row_id` order, but either may run ahead by any amount. Spark's stream join
-    would then have to hold every line for ever; here a line is held only for as long as it waits.
+    would then have to hold every line in its state. Here a line that must wait is written once, and only a
+    customer's first arrival looks for waiting lines, so each is released once and none is ever rewritten.
     """
     known = Table(spark, f"{folder}/window_customers", WINDOW_CUSTOMERS, WINDOW_CUSTOMER_KEY)
-    waiting = Table(spark, f"{folder}/waiting_lines", WAITING_LINES, ("row_id",))
+    waiting = Table(spark, f"{folder}/waiting_lines", WAITING_LINES, WINDOW_CUSTOMER_KEY)
 
     def release(arrivals: DataFrame, label: str) -> None:
         arrivals = checkpoint(arrivals)
+        earlier = known.matching(arrivals, before=label)
         customers = arrivals.where(F.isnull("row_id")).select(*WINDOW_CUSTOMERS.names)
-        known.insert_absent(first_per_key(customers, WINDOW_CUSTOMER_KEY, ["customer_row_id"]), label)
-
-        lines = arrivals.where(F.isnotnull("row_id")).select(*WAITING_LINES.names).union(waiting.read(before=label))
-        matched = salted_join(lines, known.matching(lines), WINDOW_CUSTOMER_KEY, "left", spread_by=["row_id"])
-        matched = checkpoint(matched)
-        released_lines_table(spark, folder).append(matched.where(F.isnotnull("customer_row_id")), label)
-        waiting.replace(matched.where(F.isnull("customer_row_id")), label)
+        firsts = first_per_key(customers, WINDOW_CUSTOMER_KEY, ["customer_row_id"])
+        new = checkpoint(absent_from(firsts, earlier, WINDOW_CUSTOMER_KEY))
+
+        lines = arrivals.where(F.isnotnull("row_id")).select(*WAITING_LINES.names)
+        fresh = salted_join(lines, earlier.unionByName(new), WINDOW_CUSTOMER_KEY, "left", spread_by=["row_id"])
+        held = waiting.matching(new, before=label)
+        woken = salted_join(held, new, WINDOW_CUSTOMER_KEY, "inner", spread_by=["row_id"])
+        matched, has_customer = checkpoint(fresh.unionByName(woken)), F.isnotnull("customer_row_id")
+        write_unless_empty(known.append, new, label)
+        write_unless_empty(released_lines_table(spark, folder).append, matched.where(has_customer), label)
+        write_unless_empty(waiting.append, matched.where(~has_customer), label)
 
     line_stream = read_inbox(spark, line_inbox, STAGED_LINES, pace).select(*WAITING_LINES.names)
     customer_stream = read_inbox(spark, customer_inbox, STAGED_CUSTOMERS, pace)
     customer_stream = customer_stream.withColumnRenamed("row_id", "customer_row_id").select(*WINDOW_CUSTOMERS.names)
     both = with_missing_as_null(line_stream.unionByName(customer_stream, allowMissingColumns=True))
-    return [start(both.where(F.isnotnull("cpf")), release, f"{folder}/checkpoints/released_lines", pace)]
+    return [start(both.where(F.isnotnull("cpf")), release, f"{folder}/checkpoints/released_lines")]
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ def start_daily_revenue(
         accumulate(totals, partials, label, orders=F.sum, revenue=F.sum, largest_order=F.max)
 
     appended = read_inbox(spark, inbox, ORDER_LINES, pace).select("id", "order_id", *REVENUE_INPUT)
-    return [start(appended, update, f"{folder}/checkpoints/daily_revenue", pace)]
+    return [start(appended, update, f"{folder}/checkpoints/daily_revenue")]
 
 
 def weekly_demand_table(spark: SparkSession, folder: str) -> Table:
@@ -74,7 +74,7 @@ def start_weekly_demand(
         accumulate(weekly_demand_table(spark, folder), partials, label, units=F.sum, lines=F.sum)
 
     appended = read_inbox(spark, inbox, ORDER_LINES, pace).select(*DEMAND_INPUT)
-    return [start(appended, update, f"{folder}/checkpoints/weekly_demand", pace)]
+    return [start(appended, update, f"{folder}/checkpoints/weekly_demand")]
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,13 +6,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitledger.plans.bootstrap import warehouse_bootstrap
+from kitledger.plans.catalog_loads import catalog_load
 from kitledger.plans.extracts import stage_customers, stage_lines
 from kitledger.plans.integrity import IntegrityError, verify
 from kitledger.plans.loading import LoadOptions, RejectedRows
-from kitledger.plans.order_loads import load_day, load_history, load_staging_area, with_customer_details
+from kitledger.plans.order_loads import (
+    incomplete_fetches_table,
+    load_complete_fetches,
+    load_day,
+    load_history,
+    load_staging_area,
+    pages_to_decode,
+    staged_load_with_restart,
+    with_customer_details,
+)
 from kitledger.schemas import KITS, ORDER_LINES, ORDER_PAGES
 from kitledger.sources.warehouse import Warehouse
-from tests.builders import WEEK_1, WEEK_2, WEEK_3, data_folder, frame, order, page, rows_of, stored_line
+from tests.builders import (
+    WEEK_1,
+    WEEK_2,
+    WEEK_3,
+    data_folder,
+    frame,
+    order,
+    page,
+    rows_of,
+    staged_customer,
+    staged_line,
+    stored_line,
+)
 from tests.interruptions import contents_of, stopped_before_writing
 
 RUN_DATE = date(2021, 3, 1)
@@ -158,3 +180,51 @@ def test_verification_names_repeated_keys_and_missing_parents(spark, warehouse):
     with pytest.raises(IntegrityError) as failure:
         verify(warehouse)
     assert str(failure.value) == "1 missing in customers(id); 1 repeated in kits(sku)"
+
+
+def test_a_second_build_or_catalog_load_adds_nothing(spark, tmp_path):
+    sheet = [(1, "alfa", "KIT1", "n" * 301, "2 ABC"), (2, "alfa", "KIT2", "Two", "ABC")]
+    data_dir = data_folder(tmp_path / "data", order_pages=[page(1, [order(1)])], kit_sheet=sheet)
+    built = [
+        rows_of(warehouse_bootstrap(spark, data_dir, run_date=RUN_DATE, output_dir=str(tmp_path / "built")))
+        for _ in range(2)
+    ]
+    assert built[0] == built[1]
+    assert [catalog_load(spark, data_dir, output_dir=str(tmp_path / "loaded")).count() for _ in range(2)] == [3, 0]
+
+
+def test_daily_loads_judge_every_page_once_and_return_only_for_its_days(spark, warehouse):
+    landed = [page(1, [order(1)]), page(2, week=WEEK_3, body="cut off"), page(3, [order(2, WEEK_2)], WEEK_3)]
+    load_day(warehouse, frame(spark, ORDER_PAGES, landed), date(2021, 2, 2))
+    assert rows_of(warehouse.quarantine.read(), "page_id") == [(2,)]
+
+    pages = frame(spark, ORDER_PAGES, [*landed, page(900, [order(3, WEEK_2)], WEEK_2)])
+    assert rows_of(pages_to_decode(warehouse.page_index, pages, WEEK_2), "page_id") == [(3,), (900,)]
+    assert rows_of(load_day(warehouse, pages, date(2021, 2, 9)), "order_id") == [(2,), (3,)]
+    assert pages_to_decode(warehouse.page_index, pages, WEEK_3).isEmpty()
+
+
+def test_complete_fetches_load_without_an_alias_or_a_creation_time(spark, warehouse):
+    bare = dict(status={"data": {"name": "Pago"}}, created_at=None)
+    landed = [
+        page(1, [order(1, email="week@x", **bare), order(2, email="ignored@x", **bare)]),
+        page(2, [order(3, email="day@x", **bare)], batch_end=WEEK_1),
+        page(3, [order(4, email="partial@x")], WEEK_2, total_pages=2),
+        page(4, week=WEEK_2, fetch_id=3, page=2, body=""),
+    ]
+    pages = frame(spark, ORDER_PAGES, landed)
+    with stopped_before_writing("wh_order_lines"):
+        load_complete_fetches(warehouse, pages)
+    assert rows_of(load_complete_fetches(warehouse, pages), "id", "fetch_id") == [(1, 1), (2, 1), (3, 2)]
+    assert rows_of(warehouse.customers.read(), "id", "email") == [(1, "day@x")]
+    assert rows_of(incomplete_fetches_table(warehouse).read()) == [(3, 2, 1, 2)]
+    assert rows_of(warehouse.quarantine.read(), "page_id") == [(4,)]
+
+
+def test_a_staged_load_that_fails_at_its_lines_is_finished_by_the_next_run(spark, tmp_path):
+    lines = [staged_line(2, 7, quantity="9"), staged_line(1, 7), staged_line(3, 8, cpf="NOBODY")]
+    data_dir = data_folder(tmp_path / "data", staged_customers=[staged_customer(1)], staged_lines=lines)
+    with stopped_before_writing("wh_order_lines"):
+        staged_load_with_restart(spark, data_dir, str(tmp_path / "out"))
+    appended = staged_load_with_restart(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(appended, "id", "order_id", "customer_id", "quantity") == [(1, 7, 1, 1)]

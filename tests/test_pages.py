@@ -1,11 +1,12 @@
-import json
+import pytest
 
-from kitledger.operators.pages import concerning_day, decode_pages, lines_of, orders_of, paid_lines
+from kitledger.operators.pages import decode_pages, lines_of, orders_of, paid_lines
 from kitledger.plans.extracts import quarantine_pages, read_fetches
+from kitledger.plans.loading import screen_lines
 from kitledger.schemas import ORDER_PAGES
 from kitledger.sources.datasets import read_pages
 from kitledger.sources.warehouse import quarantine_table
-from tests.builders import WEEK_1, WEEK_2, frame, order, page, page_body, rows_of
+from tests.builders import WEEK_1, WEEK_2, data_folder, frame, order, page, page_body, rows_of
 
 
 def test_only_one_json_object_with_a_data_array_is_readable(spark):
@@ -66,11 +67,23 @@ def test_paid_lines_include_both_ends_of_the_window(spark):
     assert rows_of(paid_lines(frame(spark, ORDER_PAGES, [page(1, orders)])), "order_id") == [("1",), ("2",)]
 
 
-def test_a_day_concerns_its_window_and_any_page_that_may_name_it(spark):
-    escaped = page_body([order(1)]).replace("2021", "\\u0032021")
-    assert json.loads(escaped)["data"][0]["created_at"]["date"].startswith("2021-02-01")
-    pages = [page(1, body=None), page(2, [order(1)], WEEK_2), page(3, week=WEEK_2, body=escaped), page(4, week=WEEK_2)]
-    assert rows_of(concerning_day(frame(spark, ORDER_PAGES, pages), WEEK_1), "page_id") == [(1,), (2,), (3,)]
+def test_a_repeated_key_or_a_huge_string_leaves_a_page_readable_on_any_session(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    repeated = page_body([order(1)]).replace('"number": 1', '"number": 9, "number": 1')
+    pages = frame(spark, ORDER_PAGES, [page(1, body=repeated), page(2, [order(2, notes="n" * 21_000_000)])])
+    assert rows_of(paid_lines(pages), "order_id") == [("1",), ("2",)]
+
+
+def test_a_refused_body_that_may_only_be_too_large_fails_the_job(spark, monkeypatch):
+    monkeypatch.setattr("kitledger.operators.pages.LARGEST_JUDGED_BYTES", 100)
+    assert paid_lines(frame(spark, ORDER_PAGES, [page(6, [order(1)])])).count() == 1
+    with pytest.raises(Exception, match="Page 7 is too large"):
+        decode_pages(frame(spark, ORDER_PAGES, [page(7, body="x" * 200)])).collect()
+
+
+def test_an_oversized_number_stays_text_and_is_rejected(spark):
+    lines = screen_lines(paid_lines(frame(spark, ORDER_PAGES, [page(1, [order(1, value_discount=1e25)])])))
+    assert rows_of(lines.selectExpr("inline(violations)")) == [("coupom_value", "unreadable", str(10**25))]
 
 
 def test_a_fetch_delivers_all_of_its_pages_or_names_the_first_that_failed(spark):
@@ -106,3 +119,9 @@ def test_pages_saved_as_json_files_are_read_in_fetch_and_page_order(spark, tmp_p
     (fetch / "notes.txt").write_text("not a page")
     lines = paid_lines(read_pages(spark, str(tmp_path))).orderBy("page_id")
     assert [(line.batch_start, line.order_id) for line in lines.collect()] == [(WEEK_1, "2"), (WEEK_1, "10")]
+
+    (fetch / "page-2 (copy).json").write_text(page_body([order(3)]))
+    with pytest.raises(Exception, match="not named like one"):
+        read_pages(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="two data folders"):
+        read_pages(spark, data_folder(tmp_path))

@@ -1,6 +1,7 @@
 """Late rows, stops in the middle of a micro-batch, and restarts. All customers are made up."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -103,12 +104,15 @@ def test_lines_wait_for_their_customer_across_restarts(spark, inbox, folder, tmp
         finish(staged.start_line_release(spark, str(inbox / "lines"), str(inbox / "customers"), folder))
         return rows_of(staged.released_lines_table(spark, folder).read(), "row_id", "customer_row_id")
 
-    assert released_after([staged_line(1, 1), staged_line(2, 2, cpf=None)], [staged_customer(1, week=WEEK_2)]) == []
     with stopped_before_writing("waiting_lines"):
+        released_after([staged_line(1, 1), staged_line(2, 2, cpf=None)], [staged_customer(1, week=WEEK_2)])
+    assert released_after([], []) == []
+    with stopped_before_writing("released_lines"):
         released_after([], [staged_customer(2), staged_customer(3), staged_customer(4, None)])
     assert released_after([], [staged_customer(5)]) == [(1, 2)]
     forget_last_commits(tmp_path)
     assert released_after([staged_line(3, 3), staged_line(4, 4, week=WEEK_2)], []) == [(1, 2), (3, 2), (4, 1)]
+    assert len(list(Path(folder, "waiting_lines").iterdir())) == 1
 
 
 def test_an_order_counts_once_although_its_lines_come_apart(spark, inbox, folder, tmp_path):
@@ -134,3 +138,29 @@ def test_demand_adds_up_over_batches_but_not_over_replays(spark, inbox, folder,
     finish(totals.start_weekly_demand(contents, str(inbox), folder))
     demand = totals.weekly_demand_table(spark, folder).read()
     assert rows_of(demand) == [(WEEK_1, "A", 8, 2), (WEEK_1, "B", 4, 2), (WEEK_1, None, 1, 1)]
+
+
+def test_abandoned_writes_and_compaction_change_no_total(spark, warehouse, folder):
+    def demand() -> list[tuple]:
+        contents = frame(spark, KITS_CONTENT, [("KIT1", "A", 2)])
+        finish(totals.start_weekly_demand(contents, warehouse.orders.folder, folder))
+        return rows_of(totals.weekly_demand_table(spark, folder).read(), "units", "lines")
+
+    lines = frame(spark, ORDER_LINES, [stored_line(1, 7)])
+    warehouse.orders.append(lines)
+    (marker,) = Path(warehouse.orders.folder.removeprefix("file:")).glob("*/_SUCCESS")
+    marker.unlink()
+    assert demand() == []
+    warehouse.orders.append(lines)
+    assert demand() == [(2, 1)]
+    warehouse.orders.compact()
+    assert demand() == [(2, 1)]
+
+
+def test_a_batch_without_news_writes_nothing(warehouse, inbox, tmp_path):
+    writes = []
+    for page_id in (1, 2):
+        deliver(inbox, ORDER_PAGES, [page(page_id, [order(1), order(2, alias="waiting")])])
+        finish(orders.start_order_load(warehouse, str(inbox)))
+        writes.append(sorted(tmp_path.glob("warehouse/*/write=*")))
+    assert writes[0] == writes[1] != []
