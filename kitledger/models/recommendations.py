@@ -1,14 +1,18 @@
-"""Kits to recommend, from what else the buyers of a kit have bought."""
+"""Kits to recommend, from a Markov chain over the order in which customers first bought their kits.
+
+Every step from one purchase to the customer's next counts, in both directions and for histories of any length.
+The only bound is one that cannot change a result: whoever has bought n kits finds their best `places` new ones
+among the first n + `places` of any ranking.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitledger.defaults import MODEL_CUTOFF
 from kitledger.functions.dates import utc_midnight
-from kitledger.operators.ordered import with_serial_numbers
-from kitledger.operators.pairs import in_chunks, large_groups
+from kitledger.operators.ordered import latest, row_count, with_earlier, with_serial_numbers
 from kitledger.operators.skew import salted_join
 from kitledger.scratch import checkpoint, materialize
 from kitledger.sources.datasets import read_order_lines
@@ -18,84 +22,79 @@ PLACES = 10
 # Kits go by their rank in popularity, `kit`, which is lighter to shuffle than a SKU and breaks ties.
 PURCHASE = ["customer_id", "kit"]
 
-# A purchase is evidence about this many of the same customer's next purchases.
-CONTEXT = 5
-# The model is each kit's nearest neighbours. A single meeting of two kits is taken for chance.
-NEIGHBOURS = 10
-MIN_MEETINGS = 2
-# Added to a kit's buyers, so that the habits of a handful of buyers do not look like a rule.
-SHRINKAGE = 10
+# Each kit gets this many imagined steps that follow overall popularity, so that a few buyers do not make a rule.
+PRIOR_STEPS = 30
 
 
-def _top(rows: DataFrame, group: str, order: list, count: int) -> DataFrame:
-    """Each group's first rows with their `place`. Spark applies the limit in every task before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+def transitions(purchases: DataFrame, kits: DataFrame, purchase_count: int) -> DataFrame:
+    """The probability `weight` of each step seen from a `kit` to a `neighbour`, and how many of its are `likelier`."""
+    steps = purchases.where(F.isnotnull("previous"))
+    both_ways = steps.selectExpr("stack(2, kit, previous, previous, kit) AS (kit, neighbour)")
+    counts = materialize(both_ways.groupBy("kit", "neighbour").count())
+    totals = counts.groupBy("kit").agg(F.sum("count").alias("steps"))
+    popularity = kits.select(F.col("kit").alias("neighbour"), "buyers")
+    rated = salted_join(counts, totals, "kit", "inner", spread_by=["neighbour"])
+    rated = salted_join(rated, popularity, "neighbour", "inner", spread_by=["kit"], sample_from=counts)
+    weight = (F.col("count") + PRIOR_STEPS * F.col("buyers") / purchase_count) / (F.col("steps") + PRIOR_STEPS)
+    weighted = rated.select("kit", "neighbour", weight.alias("weight"))
+    return with_earlier(weighted, "kit", [F.desc("weight"), "neighbour"], likelier=row_count())
 
 
-def nearest_kits(purchases: DataFrame, kits: DataFrame) -> DataFrame:
-    """Per kit its nearest `neighbour`s, by the `weight` of its buyers who bought that one soon before or after.
+def _next_steps(purchases: DataFrame, model: DataFrame, places: int) -> DataFrame:
+    """The neighbours of each customer's kits that can be among their best, with the step's weight as `score`.
 
-    Looking only at nearby purchases keeps the work linear, even for a reseller who buys everything.
+    Ranks are joined in bands that double in width, so a best-seller's many buyers never meet its long tail.
     """
-    dated = purchases.select("customer_id", F.struct("first_bought", "kit").alias("purchase"))
-    histories = in_chunks(dated, "customer_id", "purchase", large_groups(purchases, "customer_id"))
-    meetings = (
-        histories.select(F.sort_array("members").kit.alias("history"))
-        .select("history", F.posexplode("history").alias("index", "kit"))
-        .select("kit", F.explode(F.slice("history", F.col("index") + 2, CONTEXT)).alias("later"))
-        .groupBy(F.least("kit", "later").alias("one"), F.greatest("kit", "later").alias("other"))
-        .count()
-        .where(F.col("count") >= MIN_MEETINGS)
-    )
-    both_ways = meetings.selectExpr("stack(2, one, other, other, one) AS (kit, neighbour)", "count")
-    nearest = _top(both_ways, "kit", [F.desc("count"), "neighbour"], NEIGHBOURS).join(kits, "kit")
-    # Decimals add up to the same score in any order.
-    weight = (F.col("count") / (F.col("buyers") + SHRINKAGE)).cast("decimal(8,6)")
-    return nearest.select("kit", "neighbour", weight.alias("weight"))
 
+    def band(rank: Column) -> Column:
+        return F.length(F.bin(F.floor(rank / (2 * places)) + 1))
 
-def _popular_fill(purchases: DataFrame, personal: DataFrame, places: int) -> DataFrame:
-    """For customers short of suggestions, enough of the most bought kits that are new to them.
-
-    Whoever has bought n kits finds all that they still need among the n + `places` most bought.
-    """
-    taken = purchases.select(*PURCHASE, F.lit(True).alias("bought")).union(personal.select(*PURCHASE, F.lit(False)))
-    counts = taken.groupBy("customer_id").agg(
-        F.count_if("bought").alias("bought"), F.count_if(~F.col("bought")).alias("suggested")
+    needs = purchases.groupBy("customer_id").agg((F.count("*") + places).alias("needed"))
+    asking = salted_join(purchases.select(*PURCHASE), needs, "customer_id", "inner", spread_by=["kit"])
+    banded = materialize(asking.withColumn("band", F.explode(F.sequence(F.lit(1), band(F.col("needed") - 1)))))
+    ranked = model.withColumn("band", band(F.col("likelier")))
+    reached = salted_join(banded, ranked, ["kit", "band"], "inner", spread_by=["customer_id"])
+    return reached.where(F.col("likelier") < F.col("needed")).selectExpr(
+        "customer_id", "neighbour AS kit", "weight AS score"
     )
-    most_bought = F.explode(F.sequence(F.lit(1), F.col("bought") + places)).alias("kit")
-    offered = counts.where(F.col("suggested") < places).select("customer_id", most_bought)
-    return offered.join(taken, PURCHASE, "left_anti").withColumn("score", F.lit(0.0))
+
+
+def _best_sellers(purchases: DataFrame, places: int) -> DataFrame:
+    """For a customer of n kits, the n + `places` most bought. Each purchase brings its own part of that list."""
+    last = F.col("earlier") + places + 1
+    offered = F.explode(F.sequence(F.when(F.col("earlier") == 0, 1).otherwise(last), last))
+    return purchases.select("customer_id", offered.alias("kit"), F.lit(0.0).alias("score"))
 
 
 def recommend(lines: DataFrame, cutoff: date = MODEL_CUTOFF, places: int = PLACES) -> DataFrame:
     """For each customer before `cutoff`, the `places` kits with the highest score that they have not bought.
 
-    A kit's score adds up its weights as a neighbour of the customer's kits. Where that gives too few, the
-    most bought kits follow with a score of 0.
+    A kit's score is the probability of the likeliest step to it from any of the customer's kits, or 0 if no such
+    step was seen. Ties go to the kit with more buyers.
     """
     training = lines.where((F.col("order_date") < utc_midnight(cutoff)) & F.isnotnull("kit_sku"))
-    bought = checkpoint(training.groupBy("customer_id", "kit_sku").agg(F.min("order_date").alias("first_bought")))
+    firsts = [F.min("order_date").alias("first_date"), F.min("id").alias("first_line")]
+    bought = checkpoint(training.groupBy("customer_id", "kit_sku").agg(*firsts))
     buyers = bought.groupBy("kit_sku").agg(F.count("*").alias("buyers"))
     kits = materialize(with_serial_numbers(buyers, [F.desc("buyers"), "kit_sku"], "kit"))
-    purchases = salted_join(bought, kits, "kit_sku", "inner", spread_by=["customer_id"])
-    purchases = checkpoint(purchases.select(*PURCHASE, "first_bought"))
+    dated = salted_join(bought, kits, "kit_sku", "inner", spread_by=["customer_id"]).drop("kit_sku", "buyers")
+    purchases = materialize(
+        with_earlier(
+            dated, "customer_id", ["first_date", "first_line"], previous=latest(F.col("kit")), earlier=row_count()
+        )
+    )
 
-    model = materialize(nearest_kits(purchases, kits))
-    votes = salted_join(purchases, model, "kit", "inner", spread_by=["customer_id"])
-    # A purchase joins the votes as a null weight, which rules its kit out without another join.
+    model = materialize(transitions(purchases, kits, max(purchases.count(), 1)))
+    offers = _next_steps(purchases, model, places).union(_best_sellers(purchases, places))
+    # A purchase joins the offers with a null score, which rules its kit out without another join.
     scores = (
-        votes.select("customer_id", F.col("neighbour").alias("kit"), "weight")
-        .unionByName(purchases.select(*PURCHASE), allowMissingColumns=True)
+        offers.unionByName(purchases.select(*PURCHASE), allowMissingColumns=True)
         .groupBy(*PURCHASE)
-        .agg(F.sum("weight").cast("double").alias("score"), F.every(F.isnotnull("weight")).alias("is_new"))
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
     )
-    by_score = [F.desc("score"), "kit"]
-    personal = checkpoint(_top(scores.where("is_new"), "customer_id", by_score, places).select(*PURCHASE, "score"))
-
-    filled = personal.union(_popular_fill(purchases, personal, places))
-    ranked = checkpoint(_top(filled, "customer_id", by_score, places))
+    # Spark applies this limit in every task before the shuffle.
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "kit"))
+    ranked = checkpoint(scores.where("is_new").withColumn("place", place).where(F.col("place") <= places))
     named = salted_join(ranked, kits, "kit", "inner", spread_by=["customer_id"])
     return named.select("customer_id", "place", "kit_sku", "score")
 

@@ -1,5 +1,6 @@
 """The chance that a customer orders again."""
 
+import logging
 from datetime import date, timedelta
 from functools import reduce
 from operator import add
@@ -17,6 +18,9 @@ from kitledger.sources.datasets import read_order_lines
 
 HORIZON = timedelta(days=180)
 FEATURES = ("idle_years", "log_idle_days", "log_known_days", "log_orders", "log_recent_orders", "log_spend")
+MAX_ITERATIONS = 100
+
+log = logging.getLogger(__name__)
 
 
 def customers_as_of(orders: DataFrame, day: date) -> DataFrame:
@@ -44,7 +48,9 @@ def _learn_score(examples: DataFrame) -> Column:
     count, returned = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if returned in (0, count):
         return F.lit((returned + 1) / (count + 2))
-    model = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=30).fit(training)
+    model = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=MAX_ITERATIONS).fit(training)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The repeat-purchase model had not converged after %d iterations", MAX_ITERATIONS)
     terms = [float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients, strict=True)]
     return 1 / (1 + F.exp(-reduce(add, terms, F.lit(model.intercept))))
 

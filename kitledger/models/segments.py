@@ -1,5 +1,7 @@
 """Customer segments learned from recency, frequency and spend."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,9 @@ from kitledger.sources.datasets import read_order_lines
 
 SEGMENTS = 5
 MEASURES = ("orders", "spend", "recency_days")
+MAX_ITERATIONS = 100
+
+log = logging.getLogger(__name__)
 
 
 def segments_of(lines: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -26,7 +31,9 @@ def segments_of(lines: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     point = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments, strict=True)]
     points = checkpoint(buyers.withColumn("features", array_to_vector(F.array(*point))))
-    model = KMeans(k=segments, seed=1, maxIter=50, tol=0.005).fit(points)
+    model = KMeans(k=segments, seed=1, maxIter=MAX_ITERATIONS, tol=0.005).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The segments were still moving after %d iterations", MAX_ITERATIONS)
 
     spend = [center[MEASURES.index("spend")] for center in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

@@ -1,7 +1,10 @@
 """Each model beats a simple rule on later orders, and learns nothing from them."""
 
+import random
+from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -131,6 +134,27 @@ def test_a_reseller_is_offered_exactly_the_kits_that_are_left(spark, as_if_large
     assert rows_of(offered.groupBy("customer_id").count()) == [(1, 3), (2, 10)]
 
 
+def test_histories_of_any_length_match_a_brute_force_chain(spark, as_if_large):
+    draw, skus = random.Random(1), [f"K{number}" for number in range(2_100)]
+    histories = [draw.sample(skus, length) for length in (256, 257, 2_000)]
+    histories += [[draw.choice(skus[1:150]), "K0", draw.choice(skus[150:300])] for _ in range(200)]
+    purchases = [(customer, sku) for customer, history in enumerate(histories) for sku in history]
+    buyers = Counter(sku for _, sku in purchases)
+    steps = Counter(step for history in histories for a, b in pairwise(history) for step in ((a, b), (b, a)))
+    leaving = Counter(kit for kit, _ in steps.elements())
+
+    expected = []
+    for customer, history in enumerate(map(set, histories)):
+        scores = dict.fromkeys(buyers.keys() - history, 0.0)
+        for (kit, to), count in steps.items():
+            if kit in history and to in scores:
+                scores[to] = max(scores[to], (count + 30 * buyers[to] / len(purchases)) / (leaving[kit] + 30))
+        best = sorted((-score, -buyers[sku], sku) for sku, score in scores.items())[:10]
+        expected += [(customer, place, sku, -score) for place, (score, _, sku) in enumerate(best, start=1)]
+    lines = [stored_line(n, None, customer_id=customer, kit_sku=sku) for n, (customer, sku) in enumerate(purchases)]
+    assert rows_of(recommend(frame(spark, ORDER_LINES, lines))) == expected
+
+
 def test_the_forecast_beats_repeating_last_week_and_forecasting_nothing(spark, sample_dir):
     demand = query(sample_dir, f"WITH {DEMAND} FROM demand WHERE product_sku IS NOT NULL").to_pandas()
     demand["week"] = (demand.order_date - pd.Timestamp(FORECAST_START)).dt.days // 7
