@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitledger.functions.measures import total
-from kitledger.functions.text import digits_only
-from kitledger.operators.catalog import EDGE_KEY
-from kitledger.operators.constraints import screen, valid_rows
+from kitledger.functions.text import ascii_upper, digits_only, strip
+from kitledger.operators.catalog import EDGE_KEY, composition_tokens, listed_kits
+from kitledger.operators.constraints import is_valid, screen
 from kitledger.operators.keys import split_by_id
 from kitledger.operators.skew import gather_for_files, salted_join
 from kitledger.reports.catalog import drift, likely_meant
 from kitledger.rules import KIT_CONTENT_RULES, KIT_NAME_WIDTH
-from kitledger.schemas import LINE_KEY, ORDER_LINES
+from kitledger.schemas import BIGINT, KITS_CONTENT, LINE_KEY, ORDER_LINES, TEXT, columns
 from kitledger.scratch import checkpoint, materialize
-from kitledger.sources.datasets import read_cells
+from kitledger.sources.datasets import read_cells, read_sheets
 from kitledger.sources.table import MONTH, Table
 from kitledger.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def _move_lines(warehouse: Warehouse, column: str, moves: DataFrame, old: str, n
 
 
 def removed_lines_table(warehouse: Warehouse) -> Table:
-    return Table(warehouse.spark, f"{warehouse.root}/removed_lines", ORDER_LINES, ("id", *LINE_KEY))
+    return warehouse.side_table("removed_lines", ORDER_LINES, "id", *LINE_KEY)
 
 
 def drop_reloaded_lines(warehouse: Warehouse) -> DataFrame:
@@ -84,15 +84,29 @@ def merge_variant_customers(warehouse: Warehouse) -> DataFrame:
     return report
 
 
-def merge_typo_kits(warehouse: Warehouse) -> DataFrame:
-    """Fold each inferred kit into the catalog kit one typo away; return them with their `moved_lines`.
+def moved_lines_table(warehouse: Warehouse) -> Table:
+    """Each line that a merge of kits moved, with the `kit_sku` that it had and the `match_sku` that it got."""
+    return warehouse.side_table("moved_lines", columns(id=BIGINT, kit_sku=TEXT, match_sku=TEXT))
 
-    A kit stays if several catalog kits are that close, or if someone has given it contents.
+
+def merge_typo_kits(warehouse: Warehouse, kit_sheet: DataFrame, product_sheet: DataFrame) -> DataFrame:
+    """Fold each inferred kit into the one catalog kit that it can have meant; return them with their `moved_lines`.
+
+    That is the only kit that differs just in case and outer white space, or else the only one a typo away. A kit
+    stays if a sheet lists it or someone has given it contents. The lines' old SKUs are saved before they move.
     """
     kits = warehouse.kits.read()
-    filled = warehouse.kits_content.read().select(F.col("kit_sku").alias("sku")).distinct()
-    certain = likely_meant(kits).where(F.col("matches") == 1).join(filled, "sku", "left_anti")
-    typos = materialize(certain.select("sku", "match_sku"))
+    form = ascii_upper(strip("sku")).alias("form")
+    spellings = kits.where(~F.col("name").eqNullSafe("")).groupBy(form).agg(F.count("*").alias("spellings"))
+    suggested = likely_meant(kits).select("*", form).join(spellings, "form", "left")
+    certain = suggested.where(F.coalesce("spellings", "matches") == 1)
+    real = kit_sheet.select("sku").union(product_sheet.select("sku"))
+    real = real.union(warehouse.kits_content.read().select("kit_sku")).distinct()
+    typos = materialize(certain.join(real, "sku", "left_anti").select("sku", "match_sku"))
+
+    routes = typos.withColumnRenamed("sku", "kit_sku")
+    moving = salted_join(warehouse.orders.read(), routes, "kit_sku", "inner", spread_by=["id"])
+    moved_lines_table(warehouse).insert_absent(moving)
     report = _move_lines(warehouse, "kit_sku", typos, "sku", "match_sku")
     warehouse.kits.replace(kits.join(typos, "sku", "left_anti"))
     return report
@@ -123,22 +137,55 @@ def name_unnamed_kits(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return names
 
 
-def follow_kit_sheet(warehouse: Warehouse, kit_sheet: DataFrame) -> DataFrame:
+def replaced_contents_table(warehouse: Warehouse) -> Table:
+    """Each component that following the sheet removed or changed, as it was before."""
+    return warehouse.side_table("replaced_contents", KITS_CONTENT)
+
+
+def doubtful_kits(kit_sheet: DataFrame, product_sheet: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each `kit_sku` whose composition may hold a typo, with the first reason by name for which it is `held_back`.
+
+    Besides a faulty token, that is an `unlisted_component`: one that neither a sheet nor the kit's stored contents
+    know, such as a misspelt SKU or a quantity glued to it.
+    """
+    tokens = screen(composition_tokens(listed_kits(kit_sheet)), KIT_CONTENT_RULES)
+    listed = kit_sheet.select("sku").union(product_sheet.select("sku")).distinct()
+    looked_up = salted_join(
+        tokens.join(contents.select(*EDGE_KEY, F.lit(True).alias("stored")), list(EDGE_KEY), "left"),
+        listed.select(F.col("sku").alias("product_sku"), F.lit(True).alias("listed")),
+        "product_sku",
+        "left",
+        spread_by=["row_id"],
+        sample_from=tokens,
+    )
+    unlisted = F.when(F.coalesce("stored", "listed").isNull(), "unlisted_component")
+    reason = F.coalesce("rule", F.when(~is_valid(), "too_long"), unlisted)
+    return looked_up.groupBy("kit_sku").agg(F.min(reason).alias("held_back")).dropna()
+
+
+def follow_kit_sheet(warehouse: Warehouse, kit_sheet: DataFrame, product_sheet: DataFrame) -> DataFrame:
     """Give recomposed kits the contents that the sheet now lists; return each with its components and units.
 
-    Contents have no history, so product demand is then reported with the new contents for past orders too.
+    The `doubtful_kits` are reported but left as they are, and what is replaced is saved first. Contents have no
+    history, so product demand is then reported with the new contents for past orders too.
     """
     contents = warehouse.kits_content.read()
-    changes = materialize(drift(kit_sheet, contents))
-    listed = valid_rows(screen(changes.select(*EDGE_KEY, F.col("sheet_quantity").alias("quantity")), KIT_CONTENT_RULES))
-    components = listed.select(F.col("product_sku").alias("sku"), F.lit(None).alias("name")).distinct()
-    warehouse.products.insert_absent(components)
-    warehouse.kits_content.replace(contents.join(changes, list(EDGE_KEY), "left_anti").unionByName(listed))
+    doubts = doubtful_kits(kit_sheet, product_sheet, contents)
+    found = materialize(salted_join(drift(kit_sheet, contents), doubts, "kit_sku", "left", spread_by=["product_sku"]))
+    changes = found.where(F.isnull("held_back"))
+    if not changes.isEmpty():
+        old, new = (
+            changes.select(*EDGE_KEY, F.col(side).alias("quantity")).dropna()
+            for side in ("stored_quantity", "sheet_quantity")
+        )
+        replaced_contents_table(warehouse).insert_absent(old)
+        warehouse.products.insert_absent(new.selectExpr("product_sku AS sku", "NULL AS name").distinct())
+        warehouse.kits_content.replace(contents.join(changes, list(EDGE_KEY), "left_anti").unionByName(new))
 
     kits = warehouse.kits_content.read().groupBy("kit_sku")
     sizes = kits.agg(F.count("*").alias("components"), F.sum("quantity").alias("units"))
-    changed = changes.groupBy("kit_sku").agg(F.count("*").alias("changes"))
-    return changed.join(sizes, "kit_sku", "left").fillna(0)
+    changed = found.groupBy("kit_sku", "held_back").agg(F.count("*").alias("changes"))
+    return changed.join(sizes, "kit_sku")
 
 
 def remove_reloaded_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -153,7 +200,7 @@ def merge_cpf_variants(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def merge_mistyped_kits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move the lines of mistyped SKUs to the one catalog kit that each can have meant."""
-    return merge_typo_kits(Warehouse.adopt(spark, data_dir, output_dir))
+    return merge_typo_kits(Warehouse.adopt(spark, data_dir, output_dir), *read_sheets(spark, data_dir))
 
 
 def name_inferred_kits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -164,4 +211,4 @@ def name_inferred_kits(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def sync_kit_contents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored contents of recomposed kits in line with today's kit sheet."""
-    return follow_kit_sheet(Warehouse.adopt(spark, data_dir, output_dir), read_cells(spark, data_dir, "kit_sheet"))
+    return follow_kit_sheet(Warehouse.adopt(spark, data_dir, output_dir), *read_sheets(spark, data_dir))

@@ -1,7 +1,7 @@
 """What the repairs report, in DuckDB SQL."""
 
 from kitledger.reports.catalog_sql import CATALOG_DRIFT_SQL, MATCH_INFERRED_KITS_SQL
-from kitledger.sql_fragments import LINE_CELLS, STORED, digits
+from kitledger.sql_fragments import LINE_CELLS, STORED, catalog, digits, upper
 
 REMOVE_RELOADED_LINES_SQL = f"""
 WITH {STORED}
@@ -27,15 +27,28 @@ SELECT sku, coalesce(kit_name, name) AS name, coalesce(votes, 0) AS votes,
     coalesce(all_votes, 0)::BIGINT AS all_votes
 FROM wh_kits k LEFT JOIN elected USING (sku) WHERE coalesce(k.name, '') = ''"""
 
+LISTED_SKUS = "SELECT sku FROM (SELECT sku FROM kit_cells UNION SELECT sku FROM product_cells) WHERE sku IS NOT NULL"
+
 MERGE_MISTYPED_KITS_SQL = f"""
+WITH {catalog()},
+spellings AS (SELECT {upper("sku")} AS form, count(*) AS n FROM wh_kits WHERE name IS DISTINCT FROM '' GROUP BY form)
 SELECT sku, match_sku, (SELECT count(*) FROM wh_order_lines WHERE kit_sku = sku) AS moved_lines
-FROM ({MATCH_INFERRED_KITS_SQL}) WHERE matches = 1 AND sku NOT IN (SELECT kit_sku FROM wh_kits_content)"""
+FROM ({MATCH_INFERRED_KITS_SQL}) LEFT JOIN spellings ON form = {upper("sku")}
+WHERE (n = 1 OR matches = 1) AND sku NOT IN (SELECT kit_sku FROM wh_kits_content UNION {LISTED_SKUS})"""
 
 SYNC_KIT_CONTENTS_SQL = f"""
-WITH changes AS ({CATALOG_DRIFT_SQL}),
+WITH {catalog()},
+doubts AS (
+    SELECT kit_sku, min(CASE WHEN token IS NULL THEN 'missing_composition' WHEN token = '' THEN 'empty_token'
+        WHEN product_sku IS NULL THEN 'missing_sku' WHEN t.quantity IS NULL THEN 'bad_quantity'
+        WHEN t.quantity <= 0 THEN 'range' WHEN greatest(length(kit_sku), length(product_sku)) > 100 THEN 'too_long'
+        WHEN w.quantity IS NULL AND product_sku NOT IN ({LISTED_SKUS}) THEN 'unlisted_component' END) AS held_back
+    FROM tokens t LEFT JOIN wh_kits_content w USING (kit_sku, product_sku) WHERE source = 'kit' GROUP BY kit_sku),
+found AS (FROM ({CATALOG_DRIFT_SQL}) JOIN doubts USING (kit_sku)),
+changes AS (FROM found WHERE held_back IS NULL),
 synced AS (
     SELECT kit_sku, quantity FROM wh_kits_content ANTI JOIN changes USING (kit_sku, product_sku)
-    UNION ALL SELECT kit_sku, sheet_quantity FROM changes WHERE drift <> 'removed' AND length(product_sku) <= 100)
-SELECT kit_sku, n AS changes, count(quantity) AS components, coalesce(sum(quantity), 0)::BIGINT AS units
-FROM (SELECT kit_sku, count(*) AS n FROM changes GROUP BY kit_sku) LEFT JOIN synced USING (kit_sku)
-GROUP BY kit_sku, n"""
+    UNION ALL SELECT kit_sku, sheet_quantity FROM changes WHERE drift <> 'removed')
+SELECT kit_sku, held_back, n AS changes, count(*) AS components, sum(quantity)::BIGINT AS units
+FROM (SELECT kit_sku, held_back, count(*) AS n FROM found GROUP BY ALL) JOIN synced USING (kit_sku)
+GROUP BY ALL"""

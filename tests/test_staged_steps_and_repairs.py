@@ -10,6 +10,7 @@ from kitledger.schemas import (
     KITS,
     KITS_CONTENT,
     ORDER_LINES,
+    PRODUCT_SHEET,
     PRODUCTS,
     STAGED_CUSTOMERS,
     STAGED_LINES,
@@ -83,24 +84,39 @@ def test_merging_cpf_variants_never_leaves_a_line_without_its_customer(spark, wa
     assert repairs.merge_variant_customers(warehouse).isEmpty()
 
 
-def test_only_a_typo_with_one_possible_meaning_is_merged(spark, warehouse):
-    kits = [("KIT1", "One"), ("KIT2", "Two"), ("BOX", "Box"), ("box ", ""), ("KIT", "")]
-    lines = [stored_line(n, n, customer_id=5, kit_sku=sku) for n, sku in enumerate(["box ", "KIT", None])]
+def test_only_an_unlisted_typo_with_one_likeliest_meaning_is_merged(spark, warehouse):
+    sold = ["box ", "KIT", "kit1", "BOX2"]
+    kits = [("KIT1", "One"), ("KIT2", "Two"), ("BOX", "Box"), *((sku, "") for sku in sold)]
+    lines = [stored_line(n, n, customer_id=5, kit_sku=sku) for n, sku in enumerate([*sold, None])]
+    sheets = frame(spark, KIT_SHEET, [(1, "alfa", "BOX2", "New", "A")]), frame(spark, PRODUCT_SHEET, [])
     warehouse.customers.replace(frame(spark, CUSTOMERS, STORED))
     warehouse.kits.append(frame(spark, KITS, kits))
     warehouse.orders.append(frame(spark, ORDER_LINES, lines))
-    assert rows_of(repairs.merge_typo_kits(warehouse)) == [("box ", "BOX", 1)]
-    assert rows_of(warehouse.orders.read(), "id", "kit_sku") == [(0, "BOX"), (1, "KIT"), (2, None)]
+    assert rows_of(repairs.merge_typo_kits(warehouse, *sheets)) == [("box ", "BOX", 1), ("kit1", "KIT1", 1)]
+    assert rows_of(warehouse.orders.read(), "id", "kit_sku") == list(enumerate(["BOX", "KIT", "KIT1", "BOX2", None]))
     verify(warehouse)
-    assert repairs.merge_typo_kits(warehouse).isEmpty()
+    assert repairs.merge_typo_kits(warehouse, *sheets).isEmpty()
+    assert rows_of(repairs.moved_lines_table(warehouse).read()) == [(0, "box ", "BOX"), (2, "kit1", "KIT1")]
 
 
 def test_recomposed_kits_follow_the_sheet_and_dropped_kits_keep_their_contents(spark, warehouse):
     warehouse.kits.append(frame(spark, KITS, [("K", "Kit"), ("DROPPED", "Old")]))
     warehouse.products.append(frame(spark, PRODUCTS, [("A", "a"), ("B", "b")]))
     warehouse.kits_content.append(frame(spark, KITS_CONTENT, [("K", "A", 1), ("K", "B", 1), ("DROPPED", "B", 2)]))
-    sheet = frame(spark, KIT_SHEET, [(1, "alfa", "K", "Kit", "3 A, NEW")])
-    assert rows_of(repairs.follow_kit_sheet(warehouse, sheet)) == [("K", 3, 2, 4)]
+    kit_sheet = frame(spark, KIT_SHEET, [(1, "alfa", "K", "Kit", "3 A, NEW")])
+    sheets = kit_sheet, frame(spark, PRODUCT_SHEET, [(1, "alfa", "NEW", "New")])
+    assert rows_of(repairs.follow_kit_sheet(warehouse, *sheets)) == [("K", None, 3, 2, 4)]
     assert rows_of(warehouse.kits_content.read()) == [("DROPPED", "B", 2), ("K", "A", 3), ("K", "NEW", 1)]
     verify(warehouse)
-    assert repairs.follow_kit_sheet(warehouse, sheet).isEmpty()
+    assert repairs.follow_kit_sheet(warehouse, *sheets).isEmpty()
+    assert rows_of(repairs.replaced_contents_table(warehouse).read()) == [("K", "A", 1), ("K", "B", 1)]
+
+
+def test_a_typo_on_the_sheet_removes_no_component(spark, warehouse):
+    reasons = {"2x ABC": "bad_quantity", "0 ABC": "range", "2ABC": "unlisted_component", "2 ACB": "unlisted_component"}
+    sheet_rows = [(number, "alfa", f"K{number}", "Kit", f"{typo}, DEF") for number, typo in enumerate(reasons)]
+    stored = [(row[2], product, quantity) for row in sheet_rows for product, quantity in (("ABC", 2), ("DEF", 1))]
+    warehouse.kits_content.append(frame(spark, KITS_CONTENT, stored))
+    report = repairs.follow_kit_sheet(warehouse, frame(spark, KIT_SHEET, sheet_rows), frame(spark, PRODUCT_SHEET, []))
+    assert [reason for _, reason in rows_of(report, "kit_sku", "held_back")] == list(reasons.values())
+    assert rows_of(warehouse.kits_content.read()) == stored
