@@ -120,8 +120,8 @@ def products_of(tokens: DataFrame, product_sheet: DataFrame) -> DataFrame:
 
     A `phantom` is a candidate that no token names as its component: `12 ABC` also suggests `2ABC`.
     """
-    candidates = with_sheet_names(candidate_skus(tokens), product_sheet)
-    components = component_skus(tokens).withColumn("is_component", F.lit(True))
-    return candidates.join(components, "sku", "full").select(
-        "sku", "name", F.isnull("is_component").alias("phantom")
-    )
+    readings = tokens.selectExpr("stack(2, candidate_sku, true, product_sku, false) AS (sku, is_candidate)")
+    skus = readings.where(F.col("sku") != "").groupBy("sku")
+    found = skus.agg(F.bool_or("is_candidate").alias("is_candidate"), F.bool_and("is_candidate").alias("phantom"))
+    name = F.when(F.col("is_candidate"), F.col("name"))
+    return with_sheet_names(found, product_sheet).select("sku", name.alias("name"), "phantom")

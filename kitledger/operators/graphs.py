@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.operators.skew import salted_join
-from kitledger.scratch import checkpoint, materialize
+from kitledger.scratch import checkpoint, successive_copies
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,7 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The lowest id itself gets no row. This alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond", until every component is a star.
     """
-    links = materialize(links.distinct())
+    keep = successive_copies()
+    links = keep(links.distinct())
     while not _all_stars(links):
         parents = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         lifted = salted_join(links, parents.withColumnRenamed("node", "low"), "low", "left", spread_by=["high"])
@@ -22,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = lifted.groupBy("high").agg(F.min("low").alias("parent"))
         siblings = salted_join(lifted, parents, "high", "inner", spread_by=["low"])
         child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-        links = materialize(siblings.select(child.alias("high"), F.col("parent").alias("low")).distinct())
+        links = keep(siblings.select(child.alias("high"), F.col("parent").alias("low")).distinct())
     return links
 
 
@@ -40,12 +41,13 @@ def expand_to_leaves(contents: DataFrame) -> DataFrame:
     `depth` is the longest path. A kit that is on a cycle or reaches one gives a single `cyclic` row.
     An edge from a SKU to itself only says that the product can be sold alone, and is ignored.
 
-    Each pass replaces every component that is a kit by what is known of that kit, doubling the depth covered.
-    While any kit without a cycle is unfinished, some kit finishes in each pass, so the rest are cyclic.
+    Cyclic kits are set aside first. Each pass then replaces every component that is a kit by what is known of
+    that kit, doubling the depth covered.
     """
     edges = contents.where(F.col("kit_sku") != F.col("product_sku"))
     kits = edges.select(F.col("kit_sku").alias("product_sku"), F.lit(True).alias("is_kit")).distinct()
-    paths = materialize(
+    keep = successive_copies()
+    steps = keep(
         salted_join(edges, kits, "product_sku", "left", spread_by=["kit_sku"]).select(
             "kit_sku",
             "product_sku",
@@ -54,17 +56,31 @@ def expand_to_leaves(contents: DataFrame) -> DataFrame:
             F.isnotnull("is_kit").alias("is_kit"),
         )
     )
-    previously_unfinished = None
+    cyclic = _reaching_cycles(steps.where("is_kit").select("kit_sku", "product_sku"))
+    paths = keep(salted_join(steps, cyclic, "kit_sku", "left_anti", spread_by=["product_sku"]))
+    while not paths.where("is_kit").isEmpty():
+        paths = keep(_substitute(paths))
+
+    leaves = paths.select("kit_sku", "product_sku", "units", "depth", F.lit(False).alias("cyclic"))
+    return leaves.unionByName(cyclic.withColumn("cyclic", F.lit(True)), allowMissingColumns=True)
+
+
+def _reaching_cycles(links: DataFrame) -> DataFrame:
+    """Each `kit_sku` from which the links between kits can be followed for ever.
+
+    A pass drops the links into dead ends and skips over kits with a single way on, so the links never grow in
+    number and chains halve. Once no link leads into a dead end, every kit that still has one reaches a cycle.
+    """
+    keep = successive_copies()
     while True:
-        unfinished = checkpoint(paths.where("is_kit").select("kit_sku").distinct())
-        count = unfinished.count()
-        if count in (0, previously_unfinished):
-            break
-        paths, previously_unfinished = materialize(_substitute(paths)), count
-
-    finished = salted_join(paths, unfinished, "kit_sku", "left_anti", spread_by=["product_sku"])
-    leaves = finished.select("kit_sku", "product_sku", "units", "depth", F.lit(False).alias("cyclic"))
-    return leaves.unionByName(unfinished.withColumn("cyclic", F.lit(True)), allowMissingColumns=True)
+        ways_on = links.groupBy(F.col("kit_sku").alias("product_sku")).agg(
+            F.count("*").alias("ways"), F.min("product_sku").alias("next_sku")
+        )
+        followed = keep(salted_join(links, ways_on, "product_sku", "left", spread_by=["kit_sku"]))
+        if followed.where(F.isnull("ways")).isEmpty():
+            return followed.select("kit_sku").distinct()
+        target = F.when(F.col("ways") == 1, F.col("next_sku")).otherwise(F.col("product_sku"))
+        links = followed.where(F.isnotnull("ways")).select("kit_sku", target.alias("product_sku")).distinct()
 
 
 def _substitute(paths: DataFrame) -> DataFrame:

@@ -18,13 +18,16 @@ def large_groups(rows: DataFrame, group: str, size: int = CHUNK_SIZE) -> DataFra
     return checkpoint(rows.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > size))
 
 
-def in_chunks(rows: DataFrame, group: str, member: str, large: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
-    """Each group's `members` as one array, or for the `large` groups as one `chunk` per `size` or so."""
-    chunk = F.lit(0)
-    if not large.isEmpty():
-        rows = salted_join(rows, large, group, "left", spread_by=[member])
-        chunk = F.zeroifnull(F.pmod(F.xxhash64(member), F.ceil(F.col("size") / size)))
-    return rows.groupBy(group, chunk.alias("chunk")).agg(F.collect_list(member).alias("members"))
+def _chunk_pairs(rows: DataFrame, group: str, member: str, large: DataFrame, size: int) -> DataFrame:
+    """The `members` of each chunk beside the `others` of every chunk of its group. Each chunk names its partners."""
+    sized = salted_join(rows, large, group, "left", spread_by=[member])
+    counted = sized.withColumn("chunks", F.coalesce(F.ceil(F.col("size") / size), F.lit(1)))
+    dealt = counted.groupBy(group, "chunks", F.pmod(F.xxhash64(member), "chunks").alias("chunk"))
+    chunks = checkpoint(dealt.agg(F.collect_list(member).alias("members")))
+    offered = chunks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    meeting = [group, "chunk", "partner"]
+    mirrored = offered.select(group, "partner", "chunk", "members").toDF(*meeting, "others")
+    return deal_out(offered, *meeting).join(mirrored, meeting)
 
 
 def pairs_within(
@@ -35,13 +38,11 @@ def pairs_within(
     `rows` are read twice, unless the caller already knows the `large_groups`.
     """
     large = large_groups(rows, group, size) if large is None else large
-    chunks = in_chunks(rows, group, member, large, size)
     if large.isEmpty():
-        to_pair = chunks.withColumn("others", F.col("members"))
+        whole = rows.groupBy(group).agg(F.collect_list(member).alias("members"))
+        to_pair = whole.withColumn("others", F.col("members"))
     else:
-        chunks = checkpoint(chunks)
-        others = chunks.withColumnsRenamed({"chunk": "other_chunk", "members": "others"})
-        to_pair = deal_out(chunks.join(others, group), group, "chunk", "other_chunk")
+        to_pair = _chunk_pairs(rows, group, member, large, size)
     return (
         to_pair.select(group, F.explode("members").alias("low"), "others")
         .select(group, "low", F.explode("others").alias("high"))

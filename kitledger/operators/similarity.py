@@ -104,12 +104,14 @@ def _near_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = prefixes.where(enough(left, size, size)).select("product_sku", F.col("set").alias("low"), left)
 
     sizes = F.col("low.size"), F.col("high.size")
-    shared = (
+    candidates = checkpoint(
         salted_join(larger, smaller, "product_sku", "inner", spread_by=["high"])
         .where((F.col("low") < F.col("high")) & enough(F.least(left, "high_left"), *sizes))
         .select("low", "high")
         .distinct()
-        .join(members.withColumnRenamed("set", "low"), "low")
+    )
+    shared = (
+        salted_join(candidates, members.withColumnRenamed("set", "low"), "low", "inner", spread_by=["high"])
         .join(members.withColumnRenamed("set", "high"), ["high", "product_sku"], "left_semi")
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kitledger.functions.dates import utc_day
 from kitledger.functions.readings import read_time
-from kitledger.operators.constraints import VIOLATIONS, rejects, screen, valid_rows, with_violation
+from kitledger.operators.constraints import VIOLATIONS, is_valid, rejects, screen, valid_rows, with_violation
 from kitledger.operators.lines import unknown_kits
 from kitledger.operators.ordered import row_count, with_earlier, with_serial_numbers
 from kitledger.operators.skew import salted_join
@@ -51,15 +51,21 @@ def append_records(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
 
     Nothing is skipped as loaded: a file given twice is appended twice. The files carry no `item_pos`, so an
     order's records are counted within their file, which lets the removal of reloaded lines find such copies.
+    Positions and ids are worked out on the key columns, and meet the wide records once.
     """
-    orders = screened.withColumn("order_in_file", F.struct("file_id", "order_id"))
-    placed = with_earlier(orders, "order_in_file", ["record_pos"], item_pos=row_count()).drop("order_in_file")
+    order_in_file = F.struct("file_id", "order_id").alias("order_in_file")
+    keys = screened.select(*RECORD_ORDER, "customer_id", order_in_file, is_valid().alias("valid"))
+    placed = with_earlier(keys, "order_in_file", ["record_pos"], earlier=row_count())
     stored_ids = warehouse.customers.read().select(F.col("id").alias("customer_id"), F.lit(True).alias("stored"))
-    checked = salted_join(placed, stored_ids, "customer_id", "left", spread_by=RECORD_ORDER, sample_from=screened)
+    looked_up = salted_join(placed, stored_ids, "customer_id", "left", spread_by=RECORD_ORDER, sample_from=screened)
+    accepted_first = [(F.col("valid") & F.isnotnull("stored")).desc(), *RECORD_ORDER]
+    item_pos = F.when(F.isnull("order_in_file.order_id"), 0).otherwise(F.col("earlier")).cast("int")
+    numbered = with_serial_numbers(looked_up, accepted_first, "id", after=warehouse.orders.highest("id"))
+    records = screened.join(numbered.select(*RECORD_ORDER, "id", item_pos.alias("item_pos"), "stored"), [*RECORD_ORDER])
     stranger = F.isnotnull("customer_id") & F.isnull("stored")
-    checked = checkpoint(with_violation(checked, stranger, "customer_id", "unknown_customer").drop("stored"))
+    checked = checkpoint(with_violation(records, stranger, "customer_id", "unknown_customer").drop("stored"))
 
-    lines = with_serial_numbers(valid_rows(checked), RECORD_ORDER, "id", after=warehouse.orders.highest("id"))
+    lines = valid_rows(checked)
     new_kits = checkpoint(unknown_kits(lines, warehouse.kits.read()))
     warehouse.rejects.insert_absent(rejects(checked, "orders", ["order_id"], F.struct(*RECORD_ORDER)))
     warehouse.kits.append(new_kits)
@@ -109,5 +115,5 @@ def append_resolved_files(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse.adopt(spark, data_dir, output_dir)
     parsed = parse_files(delivered_files(spark, data_dir, delivered.RESOLVED_FILE), delivered.RESOLVED_FILE)
     screened = set_aside_unusable(screen(parsed, RESOLVED_LINE_RULES), warehouse.new_import_folder())
-    values = [name for name in ORDER_LINES.names if name != "item_pos"]
-    return append_records(warehouse, screened.drop("kind", "file_name")).select(*RECORD_ORDER, *values, "new_kit")
+    lines = append_records(warehouse, screened.drop("kind", "file_name"))
+    return lines.select(*RECORD_ORDER, *ORDER_LINES.names, "new_kit")

@@ -65,5 +65,8 @@ APPEND_RESOLVED_FILES_SQL = f"""
 WITH {RECORDS}
 SELECT file_id, record_pos,
     (SELECT coalesce(max(id), 0) FROM wh_order_lines) + row_number() OVER (ORDER BY file_id, record_pos) AS id,
-    order_id, {LINE_VALUES}, kit_sku IS NOT NULL AND kit_sku NOT IN (SELECT sku FROM wh_kits) AS new_kit
-FROM ({RESOLVED_RECORDS}) WHERE {VALID_LINE} AND customer_id IN (SELECT id FROM wh_customers)"""
+    order_id, item_pos, {LINE_VALUES}, kit_sku IS NOT NULL AND kit_sku NOT IN (SELECT sku FROM wh_kits) AS new_kit
+FROM (
+    SELECT *, if(order_id IS NULL, 0, row_number() OVER same_order - 1)::INTEGER AS item_pos
+    FROM ({RESOLVED_RECORDS}) WINDOW same_order AS (PARTITION BY file_id, order_id ORDER BY record_pos))
+WHERE {VALID_LINE} AND customer_id IN (SELECT id FROM wh_customers)"""

@@ -12,7 +12,7 @@ from kitledger.operators.customers import CONTACT, customer_changes, customer_ke
 from kitledger.operators.lines import in_row_order, is_unmatched, unknown_kits, with_customer_ids
 from kitledger.rules import CUSTOMER_RULES, KEYED_LINE_RULES, KIT_RULES, PRODUCT_RULES
 from kitledger.schemas import BIGINT, DAY, INT, RESOLVED_FILE_COLUMNS, TEXT, columns
-from kitledger.scratch import checkpoint, new_folder
+from kitledger.scratch import checkpoint, materialize, new_folder
 from kitledger.sources import staging
 from kitledger.sources.datasets import read_cells, read_table
 from kitledger.sources.outputs import write_apart
@@ -48,7 +48,7 @@ def stage_resolved_lines(lines: DataFrame, customers: DataFrame, folder: str) ->
 
     Lines without a customer stay, with a null id. They are listed with their CPF in `unmatched_lines`.
     """
-    matched = with_customer_ids(lines, customer_keys(customers), spread_by=["row_id"])
+    matched = materialize(with_customer_ids(lines.drop("kit_name"), customer_keys(customers), spread_by=["row_id"]))
     labelled = matched.withColumn(staging.WINDOW, window_label())
     staging.write_windows(labelled, f"{folder}/resolved", staging.RESOLVED_FILES.names)
 

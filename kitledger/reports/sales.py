@@ -10,7 +10,7 @@ from kitledger.functions.dates import utc_day, utc_month, utc_year
 from kitledger.functions.measures import money_total, ratio, total
 from kitledger.functions.text import clean_code, clean_tag
 from kitledger.operators.keys import join_null_safe
-from kitledger.operators.lines import distinct_lines, stored_orders
+from kitledger.operators.lines import stored_orders
 from kitledger.operators.quantiles import exact_median, value_counts
 from kitledger.schemas import MONEY_TOTAL, ORDER_MONEY_COLUMNS
 from kitledger.scratch import checkpoint
@@ -25,16 +25,22 @@ def headers_of(lines: DataFrame) -> DataFrame:
 
     An order is `conflicting` if its stored lines, reloaded ones included, disagree on any money column.
     """
-    header = F.struct("order_date", "customer_id", "payment_method", *ORDER_MONEY_COLUMNS)
+    header = F.struct("order_date", "customer_id", "payment_method", *ORDER_MONEY_COLUMNS).alias("header")
     money = F.struct(*ORDER_MONEY_COLUMNS)
-    orders = lines.groupBy("order_id").agg(
-        F.min_by(header, "id").alias("header"), (F.min(money) != F.max(money)).alias("conflicting")
+    copies = lines.where(F.isnotnull("order_id")).groupBy("order_id", "item_pos")
+    positions = copies.agg(
+        F.min_by(F.struct("id", header, "kit_sku", "quantity"), "id").alias("first"),
+        F.min(money).alias("least"),
+        F.max(money).alias("most"),
     )
-    positions = distinct_lines(lines, "kit_sku", "quantity").groupBy("order_id")
-    counts = positions.agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.count_distinct("kit_sku").alias("kits")
+    orders = positions.groupBy("order_id").agg(
+        F.min_by("first.header", "first.id").alias("header"),
+        F.count("*").alias("lines"),
+        F.sum("first.quantity").alias("units"),
+        F.count_distinct("first.kit_sku").alias("kits"),
+        (F.min("least") != F.max("most")).alias("conflicting"),
     )
-    return orders.join(counts, "order_id").select("order_id", "header.*", "lines", "units", "kits", "conflicting")
+    return orders.select("order_id", "header.*", "lines", "units", "kits", "conflicting")
 
 
 def revenue_by_day(lines: DataFrame) -> DataFrame:

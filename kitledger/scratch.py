@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -61,3 +61,18 @@ def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         store, path = filesystem.locate(rows.sparkSession, own_folder)
         store.delete(path, True)
+
+
+def successive_copies() -> Callable[[DataFrame], DataFrame]:
+    """`materialize` for the passes of a loop: once a pass is written, the folder made for the one before goes."""
+    own_folders: list[str] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        own_folders.append(new_folder(rows.sparkSession, "pass"))
+        copy = materialize(rows, own_folders[-1])
+        if len(own_folders) > 1:
+            store, path = filesystem.locate(rows.sparkSession, own_folders.pop(0))
+            store.delete(path, True)
+        return copy
+
+    return keep

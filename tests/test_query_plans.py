@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kitledger.operators.pages import created_between, extract, is_paid
 from kitledger.plans.loading import screen_lines
@@ -52,6 +53,17 @@ def test_top_places_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
 @pytest.mark.parametrize(
     "name", ["daily_revenue", "kit_abc_classes", "customer_rfm", "approx_active_buyers", "assign_line_ids"]
 )
-def test_rankings_and_running_values_never_gather_rows_in_one_task(spark, sample_dir, plan_of, name):
-    plan = plan_of(ENTRY_POINTS[name](spark, sample_dir))
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition|CartesianProduct|NestedLoopJoin", plan)
+def test_rankings_and_running_values_never_gather_rows_in_one_task(spark, sample_dir, plan_of, monkeypatch, name):
+    stages, frame_type = [], type(spark.range(0))
+    checkpoint, save = frame_type.checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: stages.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: stages.append(plan_of(to._df)) or save(to, path))
+    stages.append(plan_of(ENTRY_POINTS[name](spark, sample_dir)))
+    assert len(stages) > 1
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition|CartesianProduct|NestedLoopJoin", "".join(stages))
+
+
+def test_one_late_key_does_not_bring_in_all_keys_since(spark, sample_dir, as_if_large, plan_of):
+    incoming = frame(spark, "order_id bigint", [(5,), (900_000,), (900_001,), (900_002,)])
+    plan = plan_of(Warehouse.adopt(spark, sample_dir).orders.matching(incoming))
+    assert "And(GreaterThanOrEqual(order_id,5),LessThanOrEqual(order_id,5))" in plan
