@@ -41,3 +41,12 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def put_in_place(spark: SparkSession, finished_file: str, location: str) -> None:
+    """Rename a finished file to `location`, so that readers there see the earlier version or this one, whole."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = (hadoop.Path(absolute(spark, name)) for name in (finished_file, location))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, options)

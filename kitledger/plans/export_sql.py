@@ -3,7 +3,7 @@
 from pyspark.sql.types import StructType
 
 from kitledger import schemas
-from kitledger.sql_fragments import STORED
+from kitledger.sql_fragments import STORED, union_all
 
 
 def _counts(name: str, schema: StructType) -> str:
@@ -23,3 +23,35 @@ UNION ALL SELECT {_counts("products", schemas.PRODUCTS)}, NULL, NULL, NULL FROM
 UNION ALL SELECT {_counts("kits", schemas.KITS)}, NULL, NULL, NULL FROM wh_kits
 UNION ALL SELECT {_counts("kits_content", schemas.KITS_CONTENT)}, sum(quantity)::BIGINT, NULL, NULL
 FROM wh_kits_content"""
+
+
+def _constraint_counts(name: str, table: str, required: str, keys: str, **minimums: int) -> str:
+    """One row per constraint of a table. `required` and `keys` are separated by spaces."""
+    broken = {(column, "not_null"): f"{column} IS NULL" for column in required.split()}
+    broken |= {(column, "range"): f"coalesce({column} < {least}, false)" for column, least in minimums.items()}
+    for key in keys.split():
+        broken[key, "unique"] = f"row_number() OVER (PARTITION BY {key} ORDER BY {required.split()[0]}) > 1"
+    flagged = f"(SELECT [{', '.join(broken.values())}] AS flags FROM {table})"
+    return union_all(
+        f"""SELECT '{name}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
+            count(*) FILTER (flags[{place}]) AS violations, true AS refused,
+            count(*) FILTER (NOT list_bool_or(flags)) AS published_rows FROM {flagged}"""
+        for place, (column, rule) in enumerate(broken, start=1)
+    )
+
+
+REQUIRED_OF_LINES = """id item_pos order_date customer_id status quantity total_value total_product total_shipment
+    transaction_value"""
+LINE_MINIMUMS = dict(quantity=1, total_value=0, total_product=0, total_shipment=0)
+
+ENFORCE_PUBLISHED_CONSTRAINTS_SQL = union_all(
+    [
+        _constraint_counts("customers", "wh_customers", "id name email cpf", "id cpf"),
+        _constraint_counts("products", "wh_products", "sku", "sku"),
+        _constraint_counts("kits", "wh_kits", "sku", "sku"),
+        _constraint_counts(
+            "kits_content", "wh_kits_content", "kit_sku product_sku quantity", "kit_sku,product_sku", quantity=1
+        ),
+        _constraint_counts("orders", "wh_order_lines", REQUIRED_OF_LINES, "id", **LINE_MINIMUMS),
+    ]
+)

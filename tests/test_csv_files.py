@@ -5,15 +5,17 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kitledger.functions.text import MISSING_MARKERS
-from kitledger.plans.extracts import stage_customers
+from kitledger.plans.extracts import stage_customers, stage_lines
+from kitledger.plans.handover import publish_window_files
 from kitledger.plans.imports import append_resolved_files, import_customer_files
 from kitledger.schemas import CSV_FILES, CUSTOMER_FILE_COLUMNS, ORDER_PAGES, RESOLVED_FILE_COLUMNS
 from kitledger.sources import staging
 from kitledger.sources.delivered import CUSTOMER_FILE, KIT_TAB, parse_files
 from kitledger.sources.warehouse import Warehouse
-from tests.builders import WEEK_1, WEEK_2, data_folder, frame, order, page, rows_of, staged_line
+from tests.builders import WEEK_1, WEEK_2, data_folder, frame, order, page, rows_of, staged_customer, staged_line
 
 CELLS = st.text(alphabet='a0 ,"\r\n\\é🎁', max_size=6)
 FILES = st.tuples(
@@ -122,3 +124,54 @@ def test_a_staged_file_with_swapped_columns_fails_the_read(spark, tmp_path):
     (window / "edited.csv").write_text("name,email,cpf,phone\nAna,a@example.com,001,002\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
         staging.read_windows(spark, str(tmp_path / "customers"), staging.CUSTOMER_FILES).collect()
+
+
+def test_every_delivered_file_is_read_or_quarantined_wherever_it_lies(spark, tmp_path):
+    text = "name,phone,email,cpf\nAna,,,001\n"
+    data_dir = data_folder(tmp_path, csv_files=[(7, "customers", "customers_2021-02-01_to_2021-02-07.csv", text)])
+    (tmp_path / "csv_files").mkdir()
+    for name in ("customers_2021-02-08_to_2021-02-14 (1).csv", "customers_latest.CSV", "address book.csv"):
+        (tmp_path / "csv_files" / name).write_text(text)
+    records = import_customer_files(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(records, "file_id", "batch_start") == [(7, WEEK_1), (8, None), (9, None)]
+    quarantined = spark.read.parquet(str(tmp_path / "out" / "outcome=quarantined"))
+    assert rows_of(quarantined, "reason", "raw_text") == [("unknown_kind", text)]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kind", "schema"),
+    [(stage_customers, "customers", staging.CUSTOMER_FILES), (stage_lines, "orders", staging.LINE_FILES)],
+)
+def test_a_window_that_lost_its_orders_is_emptied_but_not_one_whose_page_failed(spark, tmp_path, stage, kind, schema):
+    stage(frame(spark, ORDER_PAGES, [page(1, [order(1)]), page(2, [order(2, WEEK_2)], WEEK_2)]), str(tmp_path))
+    rerun = [page(3, [order(1, alias="cancelled")]), page(4, week=WEEK_2, body="")]
+    stage(frame(spark, ORDER_PAGES, rerun), str(tmp_path))
+    assert rows_of(staging.read_windows(spark, str(tmp_path / kind), schema), "batch_start") == [(WEEK_2,)]
+
+
+def test_published_files_have_fixed_names_and_only_whole_versions(spark, tmp_path, monkeypatch):
+    target, name = tmp_path / "published", 'Zé, "o"\r\n🎁 '
+    first = data_folder(
+        tmp_path / "first",
+        staged_customers=[staged_customer(9, "02", name="NA"), staged_customer(3, "01", name=name)],
+        staged_lines=[staged_line(1, 5, cpf="01"), staged_line(2, 6, week=WEEK_2)],
+        wh_customers=[(44, "Ana", "a@example.com", "01", None)],
+    )
+
+    def published(pattern: str) -> list[list[str]]:
+        with (target / (pattern % "2021-02-01_to_2021-02-07")).open(newline="", encoding="utf-8") as file:
+            return list(csv.reader(file))
+
+    customers = publish_window_files(spark, first, str(target)).where("kind = 'customers'")
+    assert rows_of(customers.drop("file_name", "kind", "header")) == [(0, 0, 0, 0), (2, 3, 28 + 17, 28 + 2 * 17)]
+    assert published("customers_%s.csv")[1:] == [[name, "", "one@example.com", "01"], ["", "", "one@example.com", "02"]]
+    assert [record[-1] for record in published("orders_%s_processed.csv")] == ["customer_id", "44"]
+
+    second = data_folder(tmp_path / "second", staged_customers=[staged_customer(1)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr("kitledger.plans.handover.csv_record", lambda _: F.raise_error("disk full"))
+        publish_window_files(spark, second, str(target))
+    assert len(published("orders_%s.csv")) == 2
+    assert publish_window_files(spark, second, str(target)).count() == 3
+    assert len(published("orders_%s.csv")) == 1
+    assert len(list(target.glob("[!.]*"))) == 6
