@@ -12,15 +12,15 @@ from pyspark.sql import SparkSession
 
 from kitledger.defaults import HISTORY_START, STORES
 from kitledger.entry_points import entry_points
-from kitledger.operators.pages import asked_for
 from kitledger.operators.windows import weekly_windows
 from kitledger.plans import integrity
 from kitledger.plans.bootstrap import build_warehouse, table_sizes
 from kitledger.plans.catalog_loads import load_catalog
+from kitledger.plans.corrections import correct_orders
 from kitledger.plans.export import publish
 from kitledger.plans.imports import sheets_from_tabs
 from kitledger.plans.loading import LoadOptions
-from kitledger.plans.order_loads import load_day, load_history, load_staged, load_staging_area
+from kitledger.plans.order_loads import load_complete_fetches, load_day, load_history, load_staged, load_staging_area
 from kitledger.reports.feed import unfetched_days
 from kitledger.session import build_session
 from kitledger.sources.database import Database
@@ -29,7 +29,7 @@ from kitledger.sources.feed_client import HttpFeed, PageFetcher
 from kitledger.sources.live_feed import DEFAULT_CONNECTIONS, fetches_for, land_pages
 from kitledger.sources.warehouse import Warehouse
 from kitledger.streaming.orders import start_fetch_tracking, start_order_load
-from kitledger.streaming.runner import Pace, finish
+from kitledger.streaming.runner import follow
 from kitledger.streaming.staged import start_customer_upsert, start_line_dedup, start_line_release
 from kitledger.streaming.totals import start_daily_revenue, start_weekly_demand
 
@@ -49,11 +49,11 @@ ARGUMENTS = {
     "--gaps-only": dict(action="store_true", help="fetch only the days that no complete fetch covers"),
     "--source-zone": dict(default="UTC", help="the time zone of the feed's clock"),
     "--strict": dict(action="store_true", help="write nothing if any row is rejected"),
-    "--own-window-only": dict(action="store_true", help="do not search other windows' pages for stray orders"),
+    "--full": dict(action="store_true", help="replace all published rows, as is needed after a repair"),
     "--from-tabs": dict(action="store_true", help="read the exported CSV tabs instead of the sheet tables"),
     "--drop-phantoms": dict(action="store_true", help="leave out SKUs that are no kit's component"),
     "--connections": dict(type=int, default=DEFAULT_CONNECTIONS, help="how many tasks may connect at once"),
-    "--interval": dict(help="keep running, such as every '5 minutes'; by default catch up and stop"),
+    "--interval": dict(type=float, help="keep running, with this many seconds between rounds; by default stop"),
     "--output": dict(help="where the entry point keeps what it writes; by default the scratch folder"),
     "--save": dict(help="write the result to this new Parquet folder instead of showing its first rows"),
 }
@@ -99,10 +99,7 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Load the paid orders of the day before the run date."""
-    pages = read_pages(spark, args.data)
-    if args.own_window_only:
-        pages = pages.where(asked_for(args.run_date - timedelta(days=1)))
-    load_day(Warehouse(spark, args.warehouse), pages, args.run_date, _options(args))
+    load_day(Warehouse(spark, args.warehouse), read_pages(spark, args.data), args.run_date, _options(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +108,16 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     load_history(Warehouse(spark, args.warehouse), pages, args.first_day, args.run_date, _options(args))
 
 
+def prefiltered(spark: SparkSession, args: Namespace) -> None:
+    """Load all orders of complete fetches, for a feed that has filtered them by status and date itself."""
+    load_complete_fetches(Warehouse(spark, args.warehouse), read_pages(spark, args.data), _options(args))
+
+
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Remove the stored orders that have since been cancelled, and correct the edited ones."""
+    correct_orders(Warehouse(spark, args.warehouse), read_pages(spark, args.data)).groupBy("action").count().show()
+
+
 def staged(spark: SparkSession, args: Namespace) -> None:
     """Load the staged customers and lines."""
     customers, lines = (read_cells(spark, args.data, name) for name in ("staged_customers", "staged_lines"))
@@ -124,30 +131,37 @@ def staged_files(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Load the pages that have landed in the inbox since the last run."""
-    finish(start_order_load(Warehouse(spark, args.warehouse), args.inbox, Pace(args.interval), args.source_zone))
+    warehouse = Warehouse(spark, args.warehouse)
+    follow(lambda: start_order_load(warehouse, args.inbox, source_zone=args.source_zone), args.interval)
 
 
 def stream_fetches(spark: SparkSession, args: Namespace) -> None:
     """Keep track of which fetches in the inbox are whole."""
-    finish(start_fetch_tracking(spark, args.inbox, args.tables, Pace(args.interval)))
+    follow(lambda: start_fetch_tracking(spark, args.inbox, args.tables), args.interval)
 
 
 def stream_staged(spark: SparkSession, args: Namespace) -> None:
     """From the inbox's customers/ and lines/, keep current customers, distinct lines and released lines."""
-    customers, lines, pace = f"{args.inbox}/customers", f"{args.inbox}/lines", Pace(args.interval)
-    finish(
-        start_customer_upsert(spark, customers, args.tables, pace)
-        + start_line_dedup(spark, lines, args.tables, pace)
-        + start_line_release(spark, lines, customers, args.tables, pace)
+    customers, lines = f"{args.inbox}/customers", f"{args.inbox}/lines"
+    follow(
+        lambda: [
+            *start_customer_upsert(spark, customers, args.tables),
+            *start_line_dedup(spark, lines, args.tables),
+            *start_line_release(spark, lines, customers, args.tables),
+        ],
+        args.interval,
     )
 
 
 def stream_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep daily revenue and weekly product demand current from the order lines in the inbox."""
-    contents, pace = Warehouse(spark, args.warehouse).kits_content.read(), Pace(args.interval)
-    finish(
-        start_daily_revenue(spark, args.inbox, args.tables, pace)
-        + start_weekly_demand(contents, args.inbox, args.tables, pace)
+    contents = Warehouse(spark, args.warehouse).kits_content
+    follow(
+        lambda: [
+            *start_daily_revenue(spark, args.inbox, args.tables),
+            *start_weekly_demand(contents.read(), args.inbox, args.tables),
+        ],
+        args.interval,
     )
 
 
@@ -159,14 +173,15 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold each table's many small writes into one snapshot."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in (*warehouse.tables().values(), warehouse.rejects, warehouse.quarantine):
+    for table in (*warehouse.tables().values(), warehouse.rejects, warehouse.quarantine, warehouse.page_index):
         table.compact()
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Publish the five tables to a relational database."""
     login = {name: os.environ[variable] for name, variable in DATABASE_LOGIN.items() if variable in os.environ}
-    publish(Warehouse(spark, args.warehouse), Database(spark, args.url, login, connections=args.connections))
+    database = Database(spark, args.url, login, connections=args.connections)
+    publish(Warehouse(spark, args.warehouse), database, full=args.full)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -190,8 +205,10 @@ COMMANDS = {
     bootstrap: ("--data", "--warehouse", "--store", "--first-day", "--run-date"),
     adopt: ("--data", "--warehouse"),
     catalog: ("--data", "--warehouse", "--store", "--from-tabs", "--drop-phantoms", "--strict"),
-    daily: (*LOAD, "--run-date", "--own-window-only"),
+    daily: (*LOAD, "--run-date"),
     backfill: (*LOAD, "--first-day", "--run-date"),
+    prefiltered: LOAD,
+    correct: ("--data", "--warehouse"),
     staged: LOAD,
     staged_files: LOAD,
     stream: ("--inbox", "--warehouse", "--interval", "--source-zone"),
@@ -200,7 +217,7 @@ COMMANDS = {
     stream_totals: (*SIDE_STREAM, "--warehouse"),
     verify: ("--warehouse",),
     compact: ("--warehouse",),
-    export: ("--warehouse", "--url", "--connections"),
+    export: ("--warehouse", "--url", "--connections", "--full"),
     run: ("name", "--data", "--output", "--save"),
 }
 

@@ -168,9 +168,11 @@ def build(folder: Path, seed: int = 1) -> str:
     emails = ["sem@example.com", " SEM@example.com", *[f"{number}@example.com" for number in range(60)]]
     phones = [None, "-", *[f"(00) {number}" for number in range(30)]]
     contents = _contents(dice)
+    outdated = [stored_line(5_000 + n, 300 + n % 2, n % 3 + 1, customer_id=3) for n in range(60)]
+    revised = [order(300, cpf=STORED_CPFS[0], alias="cancelled"), order(301, cpf=STORED_CPFS[0], items=[("K", 2)] * 3)]
     return data_folder(
         folder,
-        order_pages=_pages(dice),
+        order_pages=[*_pages(dice), page(500, revised, WEEKS[0])],
         staged_customers=[
             staged_customer(row_id, week=dice.choice(WEEKS), **dice.contact()) for row_id in range(150)
         ],
@@ -186,5 +188,5 @@ def build(folder: Path, seed: int = 1) -> str:
         wh_kits=[(sku, dice.choice(["Kit", "Kit", None, ""])) for sku in STORED_KITS]
         + [(sku, "") for sku in ("k01", "K02 ", "K1", "K003", "ZZZZ", "K0X3", "K0X4", "K0X5", "K0🎁")],
         wh_kits_content=contents,
-        wh_order_lines=_stored_lines(dice),
+        wh_order_lines=[*_stored_lines(dice), *outdated],
     )
