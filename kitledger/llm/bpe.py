@@ -27,6 +27,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # Beyond Latin, Greek and Cyrillic, what counts as a letter depends on the Unicode version of the regex engine.
 UNSETTLED_CHARACTER = r"[^\x00-\u052f]"
 CHUNKS_PER_TRIE = 50_000
+TEXTS_PER_DECODE = 256
 
 
 class BpeCodec:
@@ -56,18 +57,40 @@ class BpeCodec:
 
         @F.arrow_udf("string")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings = pa.array([*Vocabulary.parse(content.value).spellings(), b""])
-            unknown = len(spellings) - 1
+            decode = _decoder(Vocabulary.parse(content.value))
             for lists in batches:
-                for start in range(0, len(lists), 256):
-                    some = lists[start : start + 256]
-                    numbers = np.minimum(some.flatten().fill_null(-1).to_numpy().view(np.uint32), unknown)
-                    spelled, offsets = ragged.unpack_bytes(spellings.take(numbers))
-                    texts = ragged.pack_bytes(spelled, offsets[ragged.list_offsets(some)]).to_pylist()
-                    yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+                for start in range(0, len(lists), TEXTS_PER_DECODE):
+                    yield decode(lists[start : start + TEXTS_PER_DECODE])
 
         return bpe_decode(ids.cast("array<int>"))
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `ids` and their `decoded` text. It takes one Python worker where the two take two."""
+        content = self._content
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = Vocabulary.parse(content.value)
+            encoder, decode = TrieEncoder(vocabulary), _decoder(vocabulary)
+            for texts in batches:
+                for ids in encode_by_chunks(texts.fill_null(""), encoder.encode_chunks):
+                    yield pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        return bpe_round_trip(F.make_valid_utf8(text))
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of 32-bit ids to their texts."""
+    spellings = pa.array([*vocabulary.spellings(), b""])
+
+    def decode(lists: pa.Array) -> pa.Array:
+        numbers = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(spellings) - 1)
+        spelled, offsets = ragged.unpack_bytes(spellings.take(numbers))
+        texts = ragged.pack_bytes(spelled, offsets[ragged.list_offsets(lists)]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    return decode
+
 
 class TrieEncoder:
     """The merge trees of a vocabulary's tokens, and the walk that encodes words with them."""
