@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kitledger.llm.__main__ import main
 from kitledger.llm.queries import shard_assignments
 from kitledger.llm.sharding import assign_shards, write_shards
 from tests.builders import rows_of
@@ -54,3 +55,9 @@ def test_odd_rows_are_written_whole_and_in_slot_order(spark, tmp_path):
 def test_fewer_documents_than_shards_get_a_shard_each(spark, tmp_path, texts, sizes):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(shard_assignments(spark, str(tmp_path)), "size", "slot") == sizes
+
+
+def test_shards_are_assigned_from_the_command_line(spark, tmp_path):
+    documents(spark, ["one", "two"]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["shard_assignments", "--data", str(tmp_path), "--save", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "shard") == [(0,), (20,)]
