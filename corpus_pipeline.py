@@ -11,7 +11,6 @@ tokens, repeated rows are reduced to one by the second stage, and no documents g
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitledger.functions.evaluation import evaluated_once
 from kitledger.llm.bpe import BpeCodec
 from kitledger.llm.corpus import on_all_cores, read, whole_text
 from kitledger.llm.decontamination import drop_contaminated
@@ -44,16 +43,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and whether they are `lossless`: decode to its text again."""
-    codec = BpeCodec(spark)
     texts = on_all_cores(docs).select("doc_id", "lang", "source", whole_text().alias("text"))
-    encoded = texts.select("*", evaluated_once(codec.encode(F.col("text"))).alias("token_ids"))
-    return encoded.select(
+    return texts.withColumn("trip", BpeCodec(spark).round_trip(F.col("text"))).select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (codec.decode(F.col("token_ids")) == F.col("text")).alias("lossless"),
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == F.col("text")).alias("lossless"),
     )
 
 
