@@ -56,8 +56,8 @@ def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], D
     count, lowest, highest = wanted.agg(F.count("*"), F.min(first), F.max(first)).first()
     ranges = [(lowest, highest)]
     if isinstance(lowest, int) and highest - lowest > 2 * count:
-        stretch = F.floor(first / ((highest - lowest) / PUSHED_RANGES))
-        ranges = sorted(bounds[1:] for bounds in wanted.groupBy(stretch).agg(F.min(first), F.max(first)).collect())
+        stretches = wanted.where(first.isNotNull()).groupBy(F.floor(first / ((highest - lowest) / PUSHED_RANGES)))
+        ranges = sorted(bounds[1:] for bounds in stretches.agg(F.min(first), F.max(first)).collect())
     in_any_range = reduce(or_, [first.between(F.lit(low), F.lit(high)) for low, high in ranges])
     key_hash = F.xxhash64(*key)
     wanted_hashes = wanted.select(key_hash.alias("_wanted"))
