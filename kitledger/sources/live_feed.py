@@ -10,6 +10,7 @@ from kitledger.operators.fetches import PAGE_KEY, fetch_status, page_answers
 from kitledger.operators.keys import key_filter
 from kitledger.operators.ordered import with_serial_numbers
 from kitledger.operators.pages import decode_pages
+from kitledger.operators.skew import deal_out
 from kitledger.schemas import ORDER_PAGES
 from kitledger.scratch import checkpoint
 from kitledger.sources import feed_client
@@ -22,6 +23,7 @@ cloudpickle.register_pickle_by_value(feed_client)
 DEFAULT_CONNECTIONS = 8
 # Day numbers fit these bits until the year 5742.
 DAY_BITS = 21
+PAGES_PER_RUN = 10_000
 
 
 def fetches_for(windows: DataFrame, run_date: date) -> DataFrame:
@@ -58,6 +60,14 @@ def land_pages(
 
     known = checkpoint(answers(landing.read()))
     announced = known.where(is_first & (F.col("total_pages") > 1)).join(fetches, "fetch_id")
-    later_pages = F.explode(F.sequence(F.lit(2), "total_pages")).alias("page")
-    land(announced.select(*fetches.columns, later_pages), known)
+    land(_later_pages(announced), known)
     return fetches.join(fetch_status(checkpoint(answers(landing.read()))), "fetch_id")
+
+
+def _later_pages(announced: DataFrame) -> DataFrame:
+    """One request for each page from 2 to a fetch's `total_pages`, listed in runs so that no task lists them all."""
+    last = F.col("total_pages").cast("bigint")
+    runs = announced.withColumn("first", F.explode(F.sequence(F.lit(2), last, F.lit(PAGES_PER_RUN))))
+    pages = F.sequence("first", F.least(F.col("first") + PAGES_PER_RUN - 1, last)).cast("array<int>")
+    dealt = deal_out(runs, "fetch_id", "first")
+    return dealt.select("fetch_id", "batch_start", "batch_end", F.explode(pages).alias("page"))
