@@ -60,23 +60,25 @@ def train_toxicity(
     """Learn from the documents that `labels` (`doc_id`, `toxic`) covers.
 
     At most `max_examples` labelled ids are used, picked by their hash; that bounds the broadcast which finds their
-    texts. The model holds the `max_features` n-grams that are most significantly commoner in toxic texts.
+    texts, and the fit. The model holds the `max_features` n-grams that are most significantly commoner in toxic
+    texts. The same examples always give the same model.
 
     Null ids and null labels teach nothing, an id with both labels is toxic, and copies of a text count once.
     If nothing tells the classes apart, every text scores the toxic share of the examples, or 0 without any.
     """
     with working_copy(_examples(docs, labels, max_examples)) as examples:
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if 0 < toxic < total:
-            buckets, ratios = _log_count_ratios(examples, toxic / total, max_features)
-            if len(buckets):
-                with working_copy(_scaled_vectors(examples, buckets, ratios)) as vectors:
-                    learner = LogisticRegression(regParam=regularization / total, standardization=False, tol=1e-4)
-                    fitted = learner.fit(vectors)
-                return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
-    with np.errstate(divide="ignore"):
-        log_odds = np.log(toxic) - np.log(max(total, 1) - toxic)
-    return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(log_odds))
+        share = toxic / max(total, 1)
+        if share in (0, 1):
+            return _constant_model(share)
+        buckets, ratios = _log_count_ratios(examples, share, max_features)
+        if not len(buckets):
+            return _constant_model(share)
+        with working_copy(_scaled_vectors(examples, buckets, ratios)) as vectors:
+            # Floating-point sums depend on their order, so the sample's sparse vectors are fitted in a fixed one.
+            ordered = vectors.coalesce(1).sortWithinPartitions("label", "family")
+            fitted = LogisticRegression(regParam=regularization / total, standardization=False, tol=1e-4).fit(ordered)
+    return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -84,8 +86,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score() < threshold)
 
 
+def _constant_model(score: float) -> ToxicityModel:
+    with np.errstate(divide="ignore"):
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(score) - np.log(1 - score)))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """One text per label and least shingle, so that the wording of a much-copied text is not taken for a signal."""
+    """One text per `label` and `family` of near copies, so that much-copied wording is not taken for a signal."""
 
     @F.arrow_udf("bigint")
     def least_shingle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -98,7 +105,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     families = labelled.withColumn("family", least_shingle("text")).groupBy("label", "family")
-    return families.agg(F.min("text").alias("text")).drop("family")
+    return families.agg(F.min("text").alias("text"))
 
 
 def _log_count_ratios(examples: DataFrame, toxic_share: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +140,7 @@ def _features(texts: pa.Array, buckets: np.ndarray) -> Iterator[tuple[slice, np.
 
 
 def _scaled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's `label` and its sparse `features`."""
+    """Each example's `label`, `family` and sparse `features`."""
     vector_fields = list(to_arrow_type(VectorUDT()))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +151,6 @@ def _scaled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray
                 parts = [sparse_tag, size, ragged.pack(features, offsets), ragged.pack(ratios[features], offsets)]
                 typed = [pa.array(part).cast(field.type) for part, field in zip(parts, vector_fields, strict=True)]
                 vectors = pa.StructArray.from_arrays(typed, fields=vector_fields)
-                yield pa.record_batch({"label": labels, "features": vectors})
+                yield pa.record_batch({"label": labels, "family": batch["family"][rows], "features": vectors})
 
-    return examples.mapInArrow(vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
+    return examples.mapInArrow(vectorize, StructType.fromDDL("label int, family bigint").add("features", VectorUDT()))

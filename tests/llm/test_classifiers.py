@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kitledger.llm import char_ngrams, toxicity
 from kitledger.llm.char_ngrams import CharNgrams
-from kitledger.llm.corpus import read
+from kitledger.llm.corpus import fold, read
 from kitledger.llm.language import train_language_model
 from kitledger.llm.queries import language_predictions, toxicity_scores
 from kitledger.llm.toxicity import drop_toxic, train_toxicity
@@ -69,13 +69,19 @@ def test_without_evidence_every_text_scores_the_toxic_share(spark, labels, score
     assert drop_toxic(documents(spark, []), model).isEmpty()
 
 
-def test_toxicity_of_held_out_documents_beats_calling_all_clean(spark, sample_dir):
+def test_held_out_labels_are_predicted_and_never_move_a_score(spark, sample_dir, tmp_path):
     scores = toxicity_scores(spark, sample_dir).join(read(spark, sample_dir, "labels"), "doc_id", "left").toPandas()
     held_out = scores[scores.held_out].dropna(subset="toxic")
     assert len(scores) == read(spark, sample_dir, "documents").count()
     assert scores.score.between(0, 1).all()
     assert (held_out.predicted != held_out.toxic).sum() <= 0.6 * held_out.toxic.sum()
 
+    flipped = F.when(fold(5) == 0, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    read(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    read(spark, sample_dir, "documents").repartition(11).write.parquet(str(tmp_path / "documents.parquet"))
+    rescored = rows_of(toxicity_scores(spark, str(tmp_path)), "doc_id", "score")
+    assert rescored == sorted(zip(scores.doc_id, scores.score, strict=True))
+
 
 @pytest.fixture(scope="module")
 def language_model(spark):
