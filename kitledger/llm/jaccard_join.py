@@ -30,6 +30,8 @@ from kitledger.scratch import materialize, working_copy
 
 # Stands in for a null doc_id, so that such a row leads its class only if no other can.
 NO_ID = (1 << 63) - 1
+# The blocks that meet in a trie node are listed in parts of about this many at most.
+BLOCKS_PER_LIST = 10_000
 MEMBER = "struct<doc_id: bigint, key: bigint>"
 
 
@@ -155,25 +157,36 @@ def _tiles(docs: DataFrame, sets: DataFrame, settings: JoinSettings) -> Iterator
     A set's block is named after the least key that it shares a node with, so a family of near copies travels
     together and its texts are shipped once rather than once per tree. A large family is cut into several blocks.
     """
-    with shared_nodes(sets, settings.forest) as nodes:
-        anchors = nodes.groupBy("key").agg(F.min("anchor").alias("anchor"))
-        anchored = anchors.join(sets.select("key", "member", "size", "copies"), "key")
-        load = F.greatest(F.count("*") / settings.block_sets, F.sum("size") / settings.block_shingles)
-        families = anchored.groupBy("anchor").agg(F.ceil(load).alias("blocks"))
-        housed = salted_join(anchored, families, "anchor", "inner", spread_by=["key"], sample_from=anchors).select(
-            "key", "member", "copies", F.xxhash64("anchor", F.pmod("key", "blocks")).alias("block")
-        )
-        with working_copy(nodes.drop("anchor").join(housed, "key")) as placed:
-            neighbours = placed.select("node", F.col("block").alias("other_block")).distinct()
-            visits = (
-                salted_join(placed, neighbours, "node", "inner", spread_by=["key"])
-                .groupBy("key", "member", "copies", "block", "other_block")
-                .agg(F.collect_list("node").alias("nodes"))
-                .withColumn("doc_id", _doc_id("member"))
-            )
-            ends = {"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")}
-            shipped = join_null_safe(visits, texts_for(docs, placed), ["doc_id", "key"]).withColumns(ends)
-            yield deal_out(shipped, *ends).groupBy(*ends)
+    with (
+        shared_nodes(sets, settings.forest) as nodes,
+        working_copy(_in_blocks(sets, nodes, settings)) as housed,
+        working_copy(nodes.join(housed.select("key", "block"), "key").drop("anchor")) as placed,
+    ):
+        routed = housed.join(_routes(placed), "key").withColumn("doc_id", _doc_id("member"))
+        texts = join_null_safe(routed, texts_for(docs, housed), ["doc_id", "key"])
+        visits = texts.withColumn("other", F.explode("others")).drop("others")
+        ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+        yield deal_out(visits.withColumns(ends), *ends).groupBy(*ends)
+
+
+def _in_blocks(sets: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    anchors = nodes.groupBy("key").agg(F.min("anchor").alias("anchor"))
+    anchored = anchors.join(sets.select("key", "member", "size", "copies"), "key")
+    load = F.greatest(F.count("*") / settings.block_sets, F.sum("size") / settings.block_shingles)
+    families = anchored.groupBy("anchor").agg(F.ceil(load).alias("blocks"))
+    return salted_join(anchored, families, "anchor", "inner", spread_by=["key"], sample_from=anchors).select(
+        "key", "member", "copies", F.xxhash64("anchor", F.pmod("key", "blocks")).alias("block")
+    )
+
+
+def _routes(placed: DataFrame) -> DataFrame:
+    """Per set, its `nodes` and all blocks that meet in any of them, its own among those `others`."""
+    lists = F.ceil(F.col("members") / BLOCKS_PER_LIST)
+    meeting = placed.groupBy("node", F.pmod("block", lists)).agg(F.collect_set("block").alias("blocks"))
+    per_node = salted_join(placed, meeting.select("node", "blocks"), "node", "inner", spread_by=["key"])
+    return per_node.groupBy("key").agg(
+        F.collect_set("node").alias("nodes"), F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("others")
+    )
 
 
 def _verify(tile: pa.Table, settings: JoinSettings) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:

@@ -60,7 +60,7 @@ class Forest:
 
 @contextmanager
 def shared_nodes(sets: DataFrame, forest: Forest) -> Iterator[DataFrame]:
-    """From (`key`, `signature`) to (`key`, `node`, `anchor`) for each trie node that a set shares with another.
+    """From (`key`, `signature`) to (`key`, `node`, `members`, `anchor`) for each trie node that a set shares.
 
     `anchor` is the node's least key. All sets start at their leaves. The more sets a node holds, the more links
     there are to lose, so its members go on to shorter prefixes, in all trees at once, until the chance of missing
@@ -71,13 +71,13 @@ def shared_nodes(sets: DataFrame, forest: Forest) -> Iterator[DataFrame]:
         for depth in range(forest.depth, 0, -1):
             level = scratch.enter_context(_nodes_at(_sorted_tries(ascending, forest), depth))
             is_crowded = F.col("members") - 1 > forest.safe_partners(depth)
-            crowded = scratch.enter_context(working_copy(level.where(is_crowded).select("key")))
-            if depth == 1 or crowded.isEmpty():
+            crowded = sets.join(level.where(is_crowded).select("key").distinct(), "key", "left_semi")
+            ascending = scratch.enter_context(working_copy(crowded.select(*sets.columns)))
+            if depth == 1 or ascending.isEmpty():
                 settled.append(level)
                 break
             settled.append(level.where(~is_crowded))
-            ascending = sets.join(crowded.distinct(), "key", "left_semi")
-        yield reduce(DataFrame.unionByName, settled).drop("members")
+        yield reduce(DataFrame.unionByName, settled)
 
 
 def _sorted_tries(sets: DataFrame, forest: Forest) -> DataFrame:
