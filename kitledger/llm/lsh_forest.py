@@ -111,6 +111,6 @@ def _nodes_at(leaves: DataFrame, depth: int) -> Iterator[DataFrame]:
     with working_copy(leaves.select("key", F.xxhash64(prefix).alias("node")).mapInArrow(read_runs, schema)) as runs:
         pieces = runs.where("is_cut").select("key", "node")
         totals = pieces.groupBy("node").agg(F.count("*").alias("members"), F.min("key").alias("anchor"))
-        with working_copy(totals.where(F.col("members") > 1)) as shared:
-            rejoined = salted_join(pieces, shared, "node", "inner", spread_by=["key"])
+        shared = totals.where(F.col("members") > 1)
+        with working_copy(salted_join(pieces, shared, "node", "inner", spread_by=["key"])) as rejoined:
             yield runs.where(~F.col("is_cut")).drop("is_cut").unionByName(rejoined)
