@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitledger.llm.bpe import BpeCodec
-from kitledger.llm.corpus import on_all_cores, read, whole_text
+from kitledger.llm.corpus import prepared, read, whole_text
 from kitledger.llm.decontamination import drop_contaminated
 from kitledger.llm.jaccard_join import drop_near_duplicates
 from kitledger.llm.queries import learn_toxicity
@@ -23,27 +23,27 @@ from kitledger.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the folder's labelled documents, finds toxic."""
-    return drop_toxic(on_all_cores(docs), learn_toxicity(spark, sf_dir))
+    return drop_toxic(prepared(docs), learn_toxicity(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
-    return drop_near_duplicates(on_all_cores(docs))
+    return drop_near_duplicates(prepared(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, verbatim or edited."""
-    return drop_contaminated(on_all_cores(docs), read(spark, sf_dir, "benchmark"))
+    return drop_contaminated(prepared(docs), read(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials that look live by a mask. No document is dropped."""
-    return redact_secrets(on_all_cores(docs))
+    return redact_secrets(prepared(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and whether they are `lossless`: decode to its text again."""
-    texts = on_all_cores(docs).select("doc_id", "lang", "source", whole_text().alias("text"))
+    texts = prepared(docs).select("doc_id", "lang", "source", whole_text().alias("text"))
     return texts.withColumn("trip", BpeCodec(spark).round_trip(F.col("text"))).select(
         "doc_id",
         "lang",

@@ -30,17 +30,35 @@ def encode_by_chunks(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]
     """The ids of non-null `texts`, some rows at a time. `encode` gives the ids of each of some distinct chunks."""
     for rows in ragged.slices(texts, BYTES_AT_A_TIME):
         chunks, first_chunks = _cut(texts[rows])
+        pa.default_memory_pool().release_unused()
         ids = encode(chunks.dictionary)
         for run in ragged.slices(texts[rows]):
             bounds = first_chunks[run.start : run.stop + 1]
             yield ragged.concatenate_rows(ids.take(chunks.indices[bounds[0] : bounds[-1]]), bounds - bounds[0])
+        del chunks, ids
+        # Spark keeps the worker for later tasks, and Arrow would keep the freed buffers with it.
+        pa.default_memory_pool().release_unused()
+
+
+def joined(chunks: pa.Array, most: int) -> pa.Array:
+    """The same bytes as fewer texts of up to `most` chunks, joined only where a cut would part them again."""
+    content, offsets = ragged.unpack_bytes(chunks)
+    stays_apart = ~_may_cut(content)[offsets]
+    stays_apart[::most] = True
+    return ragged.pack_bytes(content, offsets[stays_apart]).view(pa.string())
+
+
+def _may_cut(content: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 bytes, whether a space or line break follows a visible character there."""
+    allowed = np.zeros(len(content) + 1, bool)
+    allowed[1:-1] = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & ~MAY_END_WHITE_SPACE[content[:-1]]
+    return allowed
 
 
 def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The chunks of all texts, and the number of each text's first one."""
     content, offsets = ragged.unpack_bytes(texts)
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & ~MAY_END_WHITE_SPACE[content[:-1]]
+    is_cut = _may_cut(content)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return ragged.pack_bytes(content, cuts).view(pa.string()).dictionary_encode(), np.searchsorted(cuts, offsets)

@@ -7,6 +7,9 @@ from kitledger.operators.keys import MAX_BROADCAST_KEYS
 
 # Up to this size, shuffling a table costs less than leaving cores idle while a few of them work through it.
 SMALL_TABLE_BYTES = 256 << 20
+# A task holds each batch of texts three times outside the JVM's heap. Spark's default is four times this size.
+BATCH_BYTES = 15 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -14,11 +17,16 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read(spark, data_dir, "documents"))
+    return prepared(read(spark, data_dir, "documents"))
 
 
-def on_all_cores(docs: DataFrame) -> DataFrame:
-    """Deal out a small table that has fewer files than there are cores. Any other is left as it is."""
+def prepared(docs: DataFrame) -> DataFrame:
+    """`docs` ready for work on whole texts: dealt out if they are a small table with fewer files than cores.
+
+    This also limits the size of the batches that go to Python, unless the session has a limit of its own.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     is_small = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES
     return docs.repartition(cores, "doc_id") if is_small and len(docs.inputFiles()) < cores else docs

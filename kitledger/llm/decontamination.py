@@ -86,9 +86,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
         working_copy(_item_ngrams(parts, rules.seed_words)) as ngrams,
         working_copy(_sightings(docs, ngrams, rules.seed_words)) as sightings,
         working_copy(_seeded_passages(sightings, _seeds(ngrams, sightings, rules))) as passages,
+        working_copy(_with_words(passages, docs)) as worded,
     ):
-        aligned = _aligned(docs, passages, parts)
-        leaks = aligned.where(F.col("score") >= rules.passing_score(F.col("length")))
+        leaks = _aligned(worded, parts).where(F.col("score") >= rules.passing_score(F.col("length")))
         similarity = F.col("score") / (MATCH * F.col("length"))
         best = F.max(F.struct(similarity.alias("similarity"), "word_start", "word_end")).alias("best")
         pair = ["doc_id", "key", "item_id"]
@@ -145,7 +145,7 @@ def _sightings(docs: DataFrame, ngrams: DataFrame, size: int) -> DataFrame:
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in ragged.slices(batch["text"], 8 << 20):
+            for run in ragged.slices(batch["text"], 4 << 20):
                 words, offsets = word_hashes(batch["text"][run], drop_punctuation=True)
                 hashes, starts = ngram_hashes(words, offsets, size)
                 passed = np.flatnonzero((shared.value[hashes.view(np.int64) % cells] >> (hashes >> 58)) & 1)
@@ -180,17 +180,21 @@ def _seeded_passages(sightings: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def _aligned(docs: DataFrame, passages: DataFrame, parts: DataFrame) -> DataFrame:
+def _with_words(passages: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each passage's `doc_id` and `words`. A document is split into words once, however many passages it has."""
+    worded = texts_for(docs, passages).select("doc_id", "key", _words(F.col("text")).alias("words"))
+    passage = F.slice("words", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int"))
+    return worded.join(passages, "key").withColumn("words", passage)
+
+
+def _aligned(passages: DataFrame, parts: DataFrame) -> DataFrame:
     """Each passage's alignment `score` with its item, and the words of the document that it spans."""
 
     @F.arrow_udf("score int, start int, end int")
     def alignment(items: pa.Array, texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(list(align(items, texts).T), ["score", "start", "end"])
 
-    worded = texts_for(docs, passages).select("doc_id", "key", _words(F.col("text")).alias("words"))
-    passage = F.slice("words", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int"))
-    cut = worded.join(passages, "key").withColumn("words", passage)
-    paired = salted_join(cut, parts, "part", "inner", spread_by=["key"], sample_from=passages)
+    paired = salted_join(passages, parts, "part", "inner", spread_by=["key"])
     scored = paired.select("*", F.inline(F.array(alignment("item_words", "words"))))
     return scored.select(
         *["doc_id", "key", "item_id", "length", "score"],

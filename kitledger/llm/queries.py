@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitledger.functions.evaluation import evaluated_once
 from kitledger.llm.bpe import BpeCodec
 from kitledger.llm.corpus import fold, read, read_documents, whole_text
 from kitledger.llm.decontamination import flag_contaminated
@@ -75,13 +74,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = BpeCodec(spark, tokenizer_file)
-    encoded = read_documents(spark, data_dir).select("doc_id", evaluated_once(codec.encode(F.col("text"))).alias("ids"))
+    trip = BpeCodec(spark, tokenizer_file).round_trip(F.col("text"))
+    encoded = read_documents(spark, data_dir).select("doc_id", trip.alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -90,7 +89,7 @@ def token_file_manifest(
 ) -> DataFrame:
     """Write the documents' token ids as ORC, by default to a new scratch folder, and list what reads back."""
     output_dir = output_dir or new_folder(spark, "tokens")
-    write_token_files(read(spark, data_dir, "documents"), output_dir, tokenizer_file)
+    write_token_files(read_documents(spark, data_dir), output_dir, tokenizer_file)
     return token_manifest(read_token_files(spark, output_dir))
 
 
