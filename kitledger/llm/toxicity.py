@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from kitledger.llm import ragged
 from kitledger.llm.char_ngrams import CharNgrams, counts_by_label
-from kitledger.llm.corpus import whole_text
+from kitledger.llm.corpus import broadcast_if_few, whole_text
 from kitledger.llm.words import shingle_sets
 from kitledger.scratch import working_copy
 
@@ -66,7 +66,8 @@ def train_toxicity(
     Null ids and null labels teach nothing, an id with both labels is toxic, and copies of a text count once.
     If nothing tells the classes apart, every text scores the toxic share of the examples, or 0 without any.
     """
-    with working_copy(_examples(docs, labels, max_examples)) as examples:
+    with working_copy(_labelled_sample(docs, labels, max_examples)) as sample:
+        examples = _one_per_family(sample)
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         share = toxic / max(total, 1)
         if share in (0, 1):
@@ -74,10 +75,10 @@ def train_toxicity(
         buckets, ratios = _log_count_ratios(examples, share, max_features)
         if not len(buckets):
             return _constant_model(share)
-        with working_copy(_scaled_vectors(examples, buckets, ratios)) as vectors:
-            # Floating-point sums depend on their order, so the sample's sparse vectors are fitted in a fixed one.
-            ordered = vectors.coalesce(1).sortWithinPartitions("label", "family")
-            fitted = LogisticRegression(regParam=regularization / total, standardization=False, tol=1e-4).fit(ordered)
+        with working_copy(_feature_lists(examples, buckets)) as listed:
+            # Floating-point sums depend on their order, so the sample is fitted in a fixed one.
+            vectors = _scaled_vectors(listed.coalesce(1).sortWithinPartitions("label", "family"), ratios)
+            fitted = LogisticRegression(regParam=regularization / total, standardization=False, tol=1e-4).fit(vectors)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
@@ -91,8 +92,8 @@ def _constant_model(score: float) -> ToxicityModel:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(score) - np.log(1 - score)))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """One text per `label` and `family` of near copies, so that much-copied wording is not taken for a signal."""
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The picked texts with their `label`, the `family` that they share with near copies, and a unique `rank`."""
 
     @F.arrow_udf("bigint")
     def least_shingle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -104,8 +105,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    families = labelled.withColumn("family", least_shingle("text")).groupBy("label", "family")
-    return families.agg(F.min("text").alias("text"))
+    with_family = labelled.select("label", "text", least_shingle("text").alias("family"))
+    return with_family.withColumn("rank", F.struct(F.xxhash64("text"), F.monotonically_increasing_id()))
+
+
+def _one_per_family(sample: DataFrame) -> DataFrame:
+    """One text per label and family, so that much-copied wording is not taken for a signal. Only ranks are shuffled."""
+    firsts = sample.groupBy("label", "family").agg(F.min("rank").alias("rank")).select("rank")
+    return sample.join(broadcast_if_few(firsts), "rank", "left_semi").drop("rank")
 
 
 def _log_count_ratios(examples: DataFrame, toxic_share: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,18 +146,29 @@ def _features(texts: pa.Array, buckets: np.ndarray) -> Iterator[tuple[slice, np.
         yield rows, np.searchsorted(buckets, counts.buckets[hits]), np.searchsorted(hits, counts.offsets)
 
 
-def _scaled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's `label`, `family` and sparse `features`."""
+def _feature_lists(examples: DataFrame, buckets: np.ndarray) -> DataFrame:
+    """Each example's `label` and `family`, and the numbers of the features that are `present` in it."""
+
+    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, features, offsets in _features(batch["text"], buckets):
+                present = ragged.pack(features.astype(np.int32), offsets)
+                yield batch[rows].select(["label", "family"]).append_column("present", present)
+
+    return examples.mapInArrow(list_features, "label int, family bigint, present array<int>")
+
+
+def _scaled_vectors(listed: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """Each example's `label`, and sparse `features` that hold the ratio of each feature that is present."""
     vector_fields = list(to_arrow_type(VectorUDT()))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, features, offsets in _features(batch["text"], buckets):
-                labels = batch["label"][rows]
-                sparse_tag, size = np.zeros(len(labels), np.int8), np.full(len(labels), len(buckets), np.int32)
-                parts = [sparse_tag, size, ragged.pack(features, offsets), ragged.pack(ratios[features], offsets)]
-                typed = [pa.array(part).cast(field.type) for part, field in zip(parts, vector_fields, strict=True)]
-                vectors = pa.StructArray.from_arrays(typed, fields=vector_fields)
-                yield pa.record_batch({"label": labels, "family": batch["family"][rows], "features": vectors})
-
-    return examples.mapInArrow(vectorize, StructType.fromDDL("label int, family bigint").add("features", VectorUDT()))
+            features, offsets = ragged.unpack(batch["present"])
+            sparse_tag, size = np.zeros(len(batch), np.int8), np.full(len(batch), len(ratios), np.int32)
+            parts = [pa.array(sparse_tag), pa.array(size), batch["present"], ragged.pack(ratios[features], offsets)]
+            typed = [part.cast(field.type) for part, field in zip(parts, vector_fields, strict=True)]
+            vectors = pa.StructArray.from_arrays(typed, fields=vector_fields)
+            yield pa.record_batch({"label": batch["label"], "features": vectors})
+
+    return listed.mapInArrow(vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
