@@ -26,6 +26,7 @@ from kitledger.scratch import working_copy
 NGRAMS = CharNgrams(shortest=4, longest=6, bits=22)
 # The G statistic that chance exceeds once in a hundred times.
 SIGNIFICANT = 6.63
+VECTORS_AT_A_TIME = 256
 
 
 @dataclass(frozen=True)
@@ -163,7 +164,7 @@ def _scaled_vectors(listed: DataFrame, ratios: np.ndarray) -> DataFrame:
     vector_fields = list(to_arrow_type(VectorUDT()))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (run for whole in batches for run in pa.table(whole).to_batches(VECTORS_AT_A_TIME)):
             features, offsets = ragged.unpack(batch["present"])
             sparse_tag, size = np.zeros(len(batch), np.int8), np.full(len(batch), len(ratios), np.int32)
             parts = [pa.array(sparse_tag), pa.array(size), batch["present"], ragged.pack(ratios[features], offsets)]
