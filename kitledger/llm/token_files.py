@@ -8,6 +8,7 @@ run-length encoding and cuts each file into stripes that different tasks can rea
 import os
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kitledger.llm import ragged
-from kitledger.llm.chunks import encode_by_chunks
+from kitledger.llm.chunks import encode_by_chunks, joined
 from kitledger.llm.corpus import whole_text
 from kitledger.llm.vocabulary import Vocabulary, read_tokenizer_file
 from kitledger.operators.ordered import with_running_total
 from kitledger.scratch import working_copy
 
 SCHEMA = "doc_id bigint, file_order bigint, n_tokens bigint, token_ids array<int>"
-CHUNKS_PER_CALL = 500
+CHUNKS_PER_CALL = 100
 
 
 def write_token_files(
@@ -99,12 +100,9 @@ def _token_ids(spark: SparkSession, tokenizer_file: str | None, end_id: int) ->
         tokenizer.no_padding()
 
         def encode(chunks: pa.Array) -> pa.ListArray:
-            parts = [np.zeros(0, np.int32)]
-            for start in range(0, len(chunks), CHUNKS_PER_CALL):
-                some = chunks[start : start + CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-                (encoding,) = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-                parts.append(np.array(encoding.ids, np.int32))
-            ids = np.concatenate(parts)
+            texts = joined(chunks, CHUNKS_PER_CALL).to_pylist()
+            encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
             chunk_offsets = ragged.unpack_bytes(chunks)[1]
             return ragged.pack(ids, np.searchsorted(ragged.offsets_from(token_bytes[ids]), chunk_offsets))
 
