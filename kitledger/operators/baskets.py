@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitledger.operators.pairs import CHUNK_SIZE, large_groups, pairs_within
-from kitledger.operators.skew import salted_join
+from kitledger.operators.skew import deal_out, salted_join
 from kitledger.scratch import checkpoint, materialize
 
 ITEM = ["order_id", "kit_sku"]
@@ -58,7 +58,27 @@ def frequent_pairs(items: DataFrame, at_least: int, large_basket: int = CHUNK_SI
     return counts.where(F.col("together") >= at_least)
 
 
-def frequent_sets(items: DataFrame, at_least: int) -> DataFrame:
+def _grown_by_one(sets: DataFrame, large_basket: int) -> DataFrame:
+    """Each set with each of its `rest` kits added in turn, and the kits after that one as its new `rest`.
+
+    That costs the square of the number of kits, so the turns of a large basket are dealt out over all tasks.
+    """
+    length = F.size("rest")
+    runs = sets.where(length > large_basket).withColumn(
+        "start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(large_basket)))
+    )
+    whole = sets.where(length <= large_basket).withColumn("start", F.lit(0))
+    turns = whole.unionByName(deal_out(runs, "kits", "rest", "start")).select(
+        "*", F.posexplode(F.slice("rest", F.col("start") + 1, large_basket)).alias("index", "kit")
+    )
+    return turns.select(
+        F.array_append("kits", F.col("kit")).alias("kits"),
+        F.slice("rest", F.col("start") + F.col("index") + 2, length).alias("rest"),
+        "weight",
+    )
+
+
+def frequent_sets(items: DataFrame, at_least: int, large_basket: int = CHUNK_SIZE) -> DataFrame:
     """Every sorted set of `kits`, of any size, that `at_least` baskets contain, with its `baskets`.
 
     Sets grow by one kit per pass. A basket is kept as the frequent sets that it holds, each with only those
@@ -75,12 +95,7 @@ def frequent_sets(items: DataFrame, at_least: int) -> DataFrame:
     found = [singles.select(F.array("kit_sku").alias("kits"), "baskets")]
     while True:
         merged = growing.where(F.size("rest") > 1).groupBy("kits", "rest").agg(F.sum("weight").alias("weight"))
-        grown = materialize(merged).select("*", F.posexplode("rest").alias("index", "kit"))
-        grown = grown.select(
-            F.array_append("kits", F.col("kit")).alias("kits"),
-            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-            "weight",
-        )
+        grown = _grown_by_one(materialize(merged), large_basket)
         extended = grown.withColumn("kit", F.explode("rest"))
         counts = extended.groupBy("kits", "kit").agg(F.sum("weight").alias("baskets"))
         level = checkpoint(counts.where(F.col("baskets") >= at_least))

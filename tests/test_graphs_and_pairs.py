@@ -67,12 +67,13 @@ def test_frequent_pairs_are_exact_whichever_baskets_are_held_out(spark, large_ba
     assert rows_of(frequent_pairs(item_rows(spark, baskets), 3, large_basket)) == expected
 
 
-def test_frequent_sets_have_no_size_limit(spark):
+@pytest.mark.parametrize("large_basket", [3, 100])
+def test_frequent_sets_have_no_size_limit(spark, large_basket):
     dice, kits = random.Random(9), list("ABCDEFGHIJ")
     baskets = [dice.sample(kits, dice.randint(1, 6)) for _ in range(80)] + [kits[:7]] * 3 + [kits]
     expected = sorted((list(subset), n) for subset, n in subset_counts(baskets, range(1, 11)).items() if n >= 4)
     assert max(len(subset) for subset, _ in expected) == 7
-    assert rows_of(frequent_sets(item_rows(spark, baskets), 4)) == expected
+    assert rows_of(frequent_sets(item_rows(spark, baskets), 4, large_basket)) == expected
 
 
 def test_similar_sets_miss_no_pair(spark):
