@@ -11,7 +11,6 @@ Shards differ by at most one row. Null is a source like any other, and repeated
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitledger.llm.corpus import row_key
 from kitledger.operators.ordered import with_serial_numbers
 from kitledger.operators.skew import salted_join
 from kitledger.scratch import working_copy
@@ -28,7 +27,7 @@ def assign_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     keyed = rows.select(
         F.xxhash64(F.lit(seed), "source").alias("stratum"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-        F.xxhash64(F.to_json(F.struct("*"))).alias("tie_break"),
+        F.xxhash64(_spelled_out()).alias("tie_break"),
         F.struct("*").alias("row"),
     )
     with working_copy(keyed) as stored:
@@ -48,17 +47,25 @@ def assign_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, shards: int, *, seed: int = 0) -> None:
     """Write (`slot`, `row`) to the new Parquet folder `path`, in slot order under one `shard=` folder per shard.
 
-    Slots are worked out on the keys alone. Rows that agree in `doc_id`, `text` and `source` count as repeats of one.
+    Slots are worked out on a digest of each row, so texts stay out of both rankings. A much-repeated row is shipped
+    once per task, and its slots are spread over all tasks.
     """
-    keyed = docs.select(F.xxhash64(row_key(), "source").alias("key"), "doc_id", "source", F.struct("*").alias("row"))
-    identity = F.struct("key", "doc_id").alias("identity")
-    slots = assign_shards(keyed.drop("row"), shards, seed=seed).select("shard", "slot", "row.*")
-    contents = keyed.select(identity, "row").dropDuplicates(["identity"])
-    placed = slots.select(identity, "shard", "slot").join(contents, "identity").drop("identity")
+    digest = F.unhex(F.sha2(_spelled_out(), 256)).alias("digest")
+    keyed = docs.select(digest, "doc_id", "source", F.struct("*").alias("row"))
+    slots = assign_shards(keyed.drop("row"), shards, seed=seed).select("shard", "slot", "row.digest")
+    contents = keyed.select("digest", "row").dropDuplicates(["digest"])
+    placed = salted_join(slots, contents, "digest", "inner", spread_by=["shard", "slot"]).drop("digest")
     placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(
         path, partitionBy="shard"
     )
 
 
+def _spelled_out() -> Column:
+    """All columns as one text that tells different rows apart. Unlike a plain hash, it takes maps and sees nulls."""
+    to_the_microsecond = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    formats = {"timestampFormat": f"{to_the_microsecond}XXX", "timestampNTZFormat": to_the_microsecond}
+    return F.to_json(F.struct("*"), formats)
+
+
 def _divide(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))

@@ -51,6 +51,19 @@ def test_odd_rows_are_written_whole_and_in_slot_order(spark, tmp_path):
     assert slots == [[0, 1, 2], [0, 1, 2], [0, 1]]
 
 
+def test_rows_that_share_their_id_and_text_keep_their_own_other_columns(spark, tmp_path, as_if_large):
+    docs = spark.range(600).select(
+        F.lit(7).alias("doc_id"),
+        F.lit("the same text").alias("text"),
+        F.lit("web").alias("source"),
+        F.when(F.col("id") == 0, "aa").alias("lang"),
+        F.timestamp_micros((F.col("id") == 1).cast("int")).alias("seen_at"),
+    )
+    write_shards(docs, str(tmp_path / "shards"), 3)
+    written = spark.read.parquet(str(tmp_path / "shards")).select("row.*")
+    assert rows_of(written) == rows_of(docs)
+
+
 @pytest.mark.parametrize(("texts", "sizes"), [([], []), ([None, "é🎁"], [(16, 0), (22, 0)])])
 def test_fewer_documents_than_shards_get_a_shard_each(spark, tmp_path, texts, sizes):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
