@@ -210,20 +210,36 @@ def _verify(tile: pa.Table, settings: JoinSettings) -> tuple[pa.Table, np.ndarra
 
 
 class _Sets:
-    """The sets of one tile, with their elements renumbered so that membership is an array lookup."""
+    """The sets of one tile, each kept as its edits: what it adds to or lacks of the core that most of them hold.
+
+    Two sets differ exactly where their edits do, so comparing near copies costs their few edits, not their length.
+    """
 
     def __init__(self, elements: np.ndarray, offsets: np.ndarray) -> None:
         self.sizes = np.diff(offsets)
-        self._rows = ragged.pack(pa.array(elements).dictionary_encode().indices, offsets)
-        self._marks = np.zeros(len(elements), bool)
+        codes, rows = pa.array(elements).dictionary_encode().indices.to_numpy(), ragged.row_numbers(offsets)
+        is_core = 2 * np.bincount(codes) > len(self.sizes)
+        core, in_core = np.flatnonzero(is_core).astype(codes.dtype), is_core[codes]
+        # More than half of these cells get cleared, so there are fewer than two per element.
+        lacks = np.ones((len(self.sizes), len(core)), bool)
+        lacks[rows[in_core], np.searchsorted(core, codes[in_core])] = False
+        lacking_rows, lacked = np.nonzero(lacks)
+
+        owners = np.concatenate([rows[~in_core], lacking_rows])
+        edits = np.concatenate([codes[~in_core], core[lacked]])[np.argsort(owners, kind="stable")]
+        self._edit_counts = np.bincount(owners, minlength=len(self.sizes))
+        self._edits = ragged.pack(edits, ragged.offsets_from(self._edit_counts))
+        self._marks = np.zeros(len(is_core), bool)
 
     def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
         """How many elements one set shares with each of `others`."""
-        own, theirs = self._rows[row].values.to_numpy(), self._rows.take(others)
+        own, theirs = self._edits[row].values.to_numpy(), self._edits.take(others)
         self._marks[own] = True
-        shared = self._marks[theirs.values.to_numpy()]
+        is_shared = self._marks[theirs.values.to_numpy()]
         self._marks[own] = False
-        return ragged.reduce_rows(np.add, shared, theirs.offsets.to_numpy(), np.int64)
+        shared_edits = ragged.reduce_rows(np.add, is_shared, theirs.offsets.to_numpy(), np.int64)
+        differing = len(own) + self._edit_counts[others] - 2 * shared_edits
+        return (self.sizes[row] + self.sizes[others] - differing) // 2
 
 
 def _least_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -2,8 +2,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from kitledger.llm import ragged
+from kitledger.llm import jaccard_join, ragged
 from kitledger.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_pairs, similarity_classes
 from kitledger.llm.lsh_forest import Forest, shared_nodes
 from tests.builders import frame, rows_of
@@ -33,6 +35,16 @@ def test_classes_and_link_counts_equal_brute_force_when_a_family_spans_many_bloc
     assert rows_of(similarity_classes(documents(spark, texts), JoinSettings(block_sets=16))) == expected
 
 
+@settings(deadline=None, database=None)
+@given(core=st.sets(st.integers(0, 30)), edits=st.lists(st.sets(st.integers(0, 30)), min_size=1, max_size=8))
+def test_overlaps_worked_out_from_edits_equal_those_of_the_whole_sets(core, edits):
+    whole = [core ^ own for own in edits]
+    elements = np.array([element for own in whole for element in own], np.uint64)
+    sets = jaccard_join._Sets(elements, ragged.offsets_from(np.array([len(own) for own in whole])))
+    for row, own in enumerate(whole):
+        assert list(sets.overlaps(row, np.arange(len(whole)))) == [len(own & other) for other in whole]
+
+
 def test_pairs_include_the_threshold_itself_and_name_copies_once(spark):
     words = prose(3, 104).split()
     texts = [" ".join(words[:length]) for length in (104, 84, 83, 104)]
