@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, even when they were edited or reworded in places.
 
-Rare word n-grams of the items are the seeds. Wherever a document holds one, the passage around it is aligned with
-the item by Smith-Waterman. Words are compared without case and punctuation.
+Every word n-gram of the items is a seed. Wherever a document holds one, the passage around it is aligned with the
+item by Smith-Waterman. Words are compared without case and punctuation. Common n-grams are seeds too, because a leak
+that spreads makes its own n-grams common. Each use of one costs an alignment with every item that holds it.
 
 Null and empty texts match nothing, on either side, and neither does an item with fewer words than a seed. Repeated
 items count once. Every row of the documents is judged by its own text, even if its `doc_id` is null or repeated.
@@ -12,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.llm import ragged
 from kitledger.llm.alignment import MATCH, align
-from kitledger.llm.corpus import broadcast_if_few, keyed_texts, row_key, texts_for, whole_text
+from kitledger.llm.corpus import broadcast_if_few, keyed_texts, row_key, whole_text
 from kitledger.llm.words import ngram_hashes, word_hashes
 from kitledger.operators.keys import join_null_safe
 from kitledger.operators.skew import salted_join
@@ -27,23 +28,19 @@ from kitledger.scratch import materialize, working_copy
 PART_WORDS = 256
 # The broadcast filter has one 64-bit cell per benchmark n-gram, up to 32 MB. Beyond that it only lets more through.
 MAX_FILTER_CELLS = 1 << 22
-# However often an item was leaked, its n-grams up to this multiple of their median frequency remain seeds.
-MEDIAN_MULTIPLE = 4
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What seeds an alignment, and what makes it a leak.
 
-    An n-gram of `seed_words` is rare if it has at most `rare_contexts` different pairs of neighbouring words in the
-    whole corpus. Unlike a count of documents, that does not rise when a leaked text is copied many times.
+    A passage is aligned with an item if they share `seed_words` words in a row, whatever other documents hold.
 
     An alignment is a leak if it scores `min_similarity` of what a verbatim copy would. That bar is raised to the
     score of `min_words` exact words, or of all words of a shorter item, and lowered to that of `enough_words`.
     """
 
     seed_words: int = 3
-    rare_contexts: int = 20
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 25
@@ -85,7 +82,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
         working_copy(_item_parts(benchmark)) as parts,
         working_copy(_item_ngrams(parts, rules.seed_words)) as ngrams,
         working_copy(_sightings(docs, ngrams, rules.seed_words)) as sightings,
-        working_copy(_seeded_passages(sightings, _seeds(ngrams, sightings, rules))) as passages,
+        working_copy(_seeded_passages(sightings, ngrams)) as passages,
         working_copy(_with_words(passages, docs)) as worded,
     ):
         leaks = _aligned(worded, parts).where(F.col("score") >= rules.passing_score(F.col("length")))
@@ -132,7 +129,7 @@ def _item_ngrams(parts: DataFrame, size: int) -> DataFrame:
 
 
 def _sightings(docs: DataFrame, ngrams: DataFrame, size: int) -> DataFrame:
-    """(`key`, `ngram`, `position`, `context`) wherever a document holds a benchmark n-gram, and a few more.
+    """(`key`, `ngram`, `position`) wherever a document holds a benchmark n-gram, and a few more.
 
     A bit filter keeps all other n-grams from ever becoming rows. The later join removes what slips through.
     """
@@ -151,26 +148,13 @@ def _sightings(docs: DataFrame, ngrams: DataFrame, size: int) -> DataFrame:
                 passed = np.flatnonzero((shared.value[hashes.view(np.int64) % cells] >> (hashes >> 58)) & 1)
                 hashes, starts = hashes[passed].view(np.int64), starts[passed]
                 rows = np.searchsorted(offsets, starts, side="right") - 1
-                before = words[np.maximum(starts - 1, offsets[rows])]
-                after = words[np.minimum(starts + size, offsets[rows + 1] - 1)]
-                context = (before ^ (after >> 1)).view(np.int64)
-                columns = [batch["key"][run].take(rows), hashes, starts - offsets[rows], context]
-                yield pa.record_batch(columns, ["key", "ngram", "position", "context"])
+                columns = [batch["key"][run].take(rows), hashes, starts - offsets[rows]]
+                yield pa.record_batch(columns, ["key", "ngram", "position"])
 
-    schema = "key bigint, ngram bigint, position bigint, context bigint"
+    schema = "key bigint, ngram bigint, position bigint"
     return keyed_texts(docs).select("key", "text").mapInArrow(sight, schema)
 
 
-def _seeds(ngrams: DataFrame, sightings: DataFrame, rules: LeakRules) -> DataFrame:
-    """The rare ones of `ngrams`. Each item that holds an n-gram is a context too, so shared wording is not rare."""
-    uses = sightings.select("ngram", "context").union(ngrams.select("ngram", "part"))
-    frequencies = uses.groupBy("ngram").agg(F.count_distinct("context").alias("contexts"))
-    rated = salted_join(ngrams, frequencies, "ngram", "inner", spread_by=["part"])
-    median = F.median("contexts").over(Window.partitionBy("part"))
-    is_rare = F.col("contexts") <= F.greatest(median * MEDIAN_MULTIPLE, F.lit(rules.rare_contexts))
-    return rated.withColumn("is_rare", is_rare).where("is_rare").select(*ngrams.columns)
-
-
 def _seeded_passages(sightings: DataFrame, seeds: DataFrame) -> DataFrame:
     """(`key`, `part`, `length`, `first`, `last`): where the seeds put the item, and its length again on each side."""
     seeded = salted_join(sightings, seeds, "ngram", "inner", spread_by=["key", "position"])
@@ -182,9 +166,11 @@ def _seeded_passages(sightings: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def _with_words(passages: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each passage's `doc_id` and `words`. A document is split into words once, however many passages it has."""
-    worded = texts_for(docs, passages).select("doc_id", "key", _words(F.col("text")).alias("words"))
+    per_text = passages.groupBy("key").agg(F.collect_list(F.struct("part", "length", "first", "last")).alias("spans"))
+    # Passages grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
+    worded = keyed_texts(docs).join(per_text.hint("merge"), "key").withColumn("words", _words(F.col("text")))
     passage = F.slice("words", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int"))
-    return worded.join(passages, "key").withColumn("words", passage)
+    return worded.select("doc_id", "key", "words", F.inline("spans")).withColumn("words", passage)
 
 
 def _aligned(passages: DataFrame, parts: DataFrame) -> DataFrame:

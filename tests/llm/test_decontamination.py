@@ -60,6 +60,30 @@ def test_much_leaked_items_and_shared_wording_hide_nothing(spark, as_if_large):
     assert rows_of(kept, "doc_id") == [(n,) for n in range(60)]
 
 
+def test_an_excerpt_is_found_in_thousands_of_differently_edited_copies(spark):
+    # The item and its corrupted copies are made up for the test.
+    essay = prose(2, 900)
+    excerpt = " ".join(essay.split()[620:660])
+    docs = documents(spark, [excerpt, *(edited(excerpt, n, 1) for n in range(2000)), prose(3, 40)])
+    leaks = rows_of(find_leaks(docs, frame(spark, BENCHMARK, [(8, essay)])))
+    assert len(leaks) == 2001
+    assert [doc_id for doc_id, *_ in leaks] == list(range(2001))
+    assert leaks[0] == (0, 8, 40 / 256, 0, 40)
+
+
+@pytest.mark.parametrize("replaced", [range(4, 59, 5), range(3, 59, 3)], ids=["runs of four", "one run of three"])
+def test_copies_are_found_when_all_their_intact_ngrams_are_common(spark, as_if_large, replaced):
+    # Made up for the test: every copy puts words of its own in the same places.
+    essay = prose(2, 900)
+    words = essay.split()[620:679]
+    copies = [" ".join(f"own{n}" if at in replaced else word for at, word in enumerate(words)) for n in range(100)]
+    docs = documents(spark, [f"own{n} {copy} own{n}" for n, copy in enumerate(copies)])
+    leaks = rows_of(find_leaks(docs, frame(spark, BENCHMARK, [(8, essay)])), "doc_id", "similarity")
+    score = MATCH * (len(words) - len(replaced)) + MISMATCH * len(replaced)
+    assert len(leaks) == 100
+    assert leaks == [(n, score / (MATCH * 256)) for n in range(100)]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     items = [(1, PLAIN), (1, PLAIN), (None, " ".join(LONG.split()[-20:])), (2, None), (3, ""), (4, "ka")]
     docs, benchmark = odd_documents(spark), frame(spark, BENCHMARK, items)
