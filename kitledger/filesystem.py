@@ -1,5 +1,8 @@
 """The few file system calls that Spark's readers and writers lack, on any store that Hadoop can reach."""
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +46,15 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str], location: str) -> None:
+    """Stream the bytes of `parts`, in order, into a new file on the same store; fail if there is one already."""
+    store, path = locate(spark, location)
+    with closing(store.create(path, False)) as target:
+        for part in parts:
+            with closing(store.open(locate(spark, part)[1])) as source:
+                source.transferTo(target)
+
+
 def put_in_place(spark: SparkSession, finished_file: str, location: str) -> None:
     """Rename a finished file to `location`, so that readers there see the earlier version or this one, whole."""
     hadoop = spark._jvm.org.apache.hadoop.fs

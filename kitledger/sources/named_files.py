@@ -1,11 +1,13 @@
 """Single CSV files under fixed names, for tools that cannot read Spark's folders of parts.
 
-One task streams each file, so a file's size is limited by time and not by memory. Files are completed in a hidden
-folder beside their targets and then renamed into place, which on HDFS and local disks is atomic.
+All tasks sort and write consecutive ranges of the records, and the parts of a file that spans several ranges are then
+joined byte for byte. Files are completed in a hidden folder beside their targets and then renamed into place, which
+on HDFS and local disks is atomic.
 """
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +15,10 @@ from pyspark.sql import functions as F
 
 from kitledger import filesystem
 from kitledger.operators.ordered import POSITION_MASK
-from kitledger.operators.skew import deal_out
 from kitledger.schemas import TEXT, columns
 from kitledger.sources.staging import DIALECT
 
-RENAMES_AT_A_TIME = 16
+FILES_AT_A_TIME = 16
 
 
 def csv_record(names: Sequence[str]) -> Column:
@@ -31,19 +32,32 @@ def csv_record(names: Sequence[str]) -> Column:
     return F.concat_ws(",", *map(cell, names))
 
 
+def _file_name(part: str) -> str:
+    return part.split("/")[-2].removeprefix("file_name=")
+
+
+def _file_and_range(part: str) -> tuple[str, int]:
+    return _file_name(part), int(part.split("/")[-1].split("-")[1])
+
+
 def write_named_files(records: DataFrame, folder: str) -> None:
     """Make each `file_name` in `folder` hold its `record`s by `position`, null first."""
     spark, own_folder = records.sparkSession, f"{folder}/_writing-{uuid4().hex}"
-    ordered = deal_out(records, "file_name").sortWithinPartitions("file_name", "position")
+    tasks, order = int(spark.conf.get("spark.sql.shuffle.partitions")), ("file_name", "position")
+    ordered = records.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
-    def put_in_place(part: str) -> None:
-        name = part.split("/")[-2].removeprefix("file_name=")
-        filesystem.put_in_place(spark, part, f"{folder}/{name}")
+    def put_in_place(parts: list[str]) -> None:
+        whole = parts[0]
+        if len(parts) > 1:
+            whole = f"{own_folder}/joined-{uuid4().hex}"
+            filesystem.concatenate(spark, parts, whole)
+        filesystem.put_in_place(spark, whole, f"{folder}/{_file_name(parts[0])}")
 
     try:
         ordered.drop("position").write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(own_folder)
-        with ThreadPoolExecutor(RENAMES_AT_A_TIME) as pool:
-            list(pool.map(put_in_place, filesystem.glob(spark, f"{own_folder}/file_name=*/part-*")))
+        written = sorted(filesystem.glob(spark, f"{own_folder}/file_name=*/part-*"), key=_file_and_range)
+        with ThreadPoolExecutor(FILES_AT_A_TIME) as pool:
+            list(pool.map(put_in_place, [list(parts) for _, parts in groupby(written, _file_name)]))
     finally:
         store, path = filesystem.locate(spark, own_folder)
         store.delete(path, True)

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kitledger import filesystem
 from kitledger.functions.text import MISSING_MARKERS
 from kitledger.plans.extracts import stage_customers, stage_lines
 from kitledger.plans.handover import publish_window_files
@@ -14,6 +15,7 @@ from kitledger.plans.imports import append_resolved_files, import_customer_files
 from kitledger.schemas import CSV_FILES, CUSTOMER_FILE_COLUMNS, ORDER_PAGES, RESOLVED_FILE_COLUMNS
 from kitledger.sources import staging
 from kitledger.sources.delivered import CUSTOMER_FILE, KIT_TAB, parse_files
+from kitledger.sources.named_files import write_named_files
 from kitledger.sources.warehouse import Warehouse
 from tests.builders import WEEK_1, WEEK_2, data_folder, frame, order, page, rows_of, staged_customer, staged_line
 
@@ -175,3 +177,22 @@ def test_published_files_have_fixed_names_and_only_whole_versions(spark, tmp_pat
     assert publish_window_files(spark, second, str(target)).count() == 3
     assert len(published("orders_%s.csv")) == 1
     assert len(list(target.glob("[!.]*"))) == 6
+
+
+def test_a_large_file_is_written_by_many_tasks_and_arrives_in_order(spark, tmp_path, monkeypatch):
+    large = [("large.csv", position, f"é{position}") for position in reversed(range(3000))]
+    rows = [*large, ("large.csv", None, "header"), ("small.csv", 1, "only"), ("small.csv", None, "header")]
+    glob, parts = filesystem.glob, []
+
+    def noting_glob(*arguments) -> list[str]:
+        found = glob(*arguments)
+        parts.extend(found)
+        return found
+
+    monkeypatch.setattr(filesystem, "glob", noting_glob)
+    write_named_files(frame(spark, "file_name string, position bigint, record string", rows), str(tmp_path))
+    assert sum("large.csv" in part for part in parts) > 4
+    assert {file.name: file.read_text(encoding="utf-8").splitlines() for file in tmp_path.glob("[!.]*")} == {
+        "large.csv": ["header", *(f"é{position}" for position in range(3000))],
+        "small.csv": ["header", "only"],
+    }
