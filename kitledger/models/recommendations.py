@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kitledger.defaults import MODEL_CUTOFF
 from kitledger.functions.dates import utc_midnight
 from kitledger.operators.ordered import latest, row_count, with_earlier, with_serial_numbers
-from kitledger.operators.skew import salted_join
+from kitledger.operators.skew import deal_out, salted_join
 from kitledger.scratch import checkpoint, materialize
 from kitledger.sources.datasets import read_order_lines
 
@@ -25,6 +25,9 @@ PURCHASE = ["customer_id", "kit"]
 # Each kit gets this many imagined steps that follow overall popularity, so that a few buyers do not make a rule.
 PRIOR_STEPS = 30
 
+# Up to this many kits, all offers to a customer fit in one row. This decides how work is spread and never a result.
+SHORT_HISTORY = 128
+
 
 def transitions(purchases: DataFrame, kits: DataFrame, purchase_count: int) -> DataFrame:
     """The probability `weight` of each step seen from a `kit` to a `neighbour`, and how many of its are `likelier`."""
@@ -40,8 +43,17 @@ def transitions(purchases: DataFrame, kits: DataFrame, purchase_count: int) -> D
     return with_earlier(weighted, "kit", [F.desc("weight"), "neighbour"], likelier=row_count())
 
 
-def _next_steps(purchases: DataFrame, model: DataFrame, places: int) -> DataFrame:
-    """The neighbours of each customer's kits that can be among their best, with the step's weight as `score`.
+def _pages(model: DataFrame, places: int) -> DataFrame:
+    """Each kit's ranking in rows of 2 * `places` `neighbours` and `weights`, and how many steps are `likelier`."""
+    step = F.struct("likelier", F.col("neighbour").cast("int").alias("neighbour"), "weight")
+    pages = model.groupBy("kit", F.floor(F.col("likelier") / (2 * places))).agg(
+        F.min("likelier").alias("likelier"), F.sort_array(F.collect_list(step)).alias("steps")
+    )
+    return pages.selectExpr("kit", "likelier", "steps.neighbour AS neighbours", "steps.weight AS weights")
+
+
+def _next_steps(purchases: DataFrame, pages: DataFrame, places: int) -> DataFrame:
+    """Each purchase with the pages of its kit's first `needed` steps, or with empty lists if the kit has no steps.
 
     Ranks are joined in bands that double in width, so a best-seller's many buyers never meet its long tail.
     """
@@ -49,13 +61,13 @@ def _next_steps(purchases: DataFrame, model: DataFrame, places: int) -> DataFram
     def band(rank: Column) -> Column:
         return F.length(F.bin(F.floor(rank / (2 * places)) + 1))
 
-    needs = purchases.groupBy("customer_id").agg((F.count("*") + places).alias("needed"))
-    asking = salted_join(purchases.select(*PURCHASE), needs, "customer_id", "inner", spread_by=["kit"])
-    banded = materialize(asking.withColumn("band", F.explode(F.sequence(F.lit(1), band(F.col("needed") - 1)))))
-    ranked = model.withColumn("band", band(F.col("likelier")))
-    reached = salted_join(banded, ranked, ["kit", "band"], "inner", spread_by=["customer_id"])
-    return reached.where(F.col("likelier") < F.col("needed")).selectExpr(
-        "customer_id", "neighbour AS kit", "weight AS score"
+    bands = F.explode(F.sequence(F.lit(1), band(F.col("needed") - 1)))
+    banded = purchases.select(*PURCHASE, "needed", bands.alias("band"))
+    ranked = pages.withColumn("band", band(F.col("likelier")))
+    reached = salted_join(banded, ranked, ["kit", "band"], "left", spread_by=["customer_id"])
+    wanted = (F.col("needed") - F.col("likelier")).cast("int")
+    return reached.where((F.col("band") == 1) | (wanted > 0)).select(
+        *PURCHASE, *[F.coalesce(F.slice(name, 1, wanted), F.array()).alias(name) for name in ("neighbours", "weights")]
     )
 
 
@@ -66,6 +78,46 @@ def _best_sellers(purchases: DataFrame, places: int) -> DataFrame:
     return purchases.select("customer_id", offered.alias("kit"), F.lit(0.0).alias("score"))
 
 
+def _rank_in_lists(purchases: DataFrame, pages: DataFrame, places: int) -> DataFrame:
+    """The best new kits for short histories. Whole pages are shuffled once and merged within each customer's row."""
+    # A customer's pages come from different tasks, so gathering them before the shuffle would only add a sort.
+    gathered = (
+        deal_out(_next_steps(purchases, pages, places), "customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_set("kit").alias("bought"), F.collect_list(F.struct("neighbours", "weights")).alias("pages"))
+    )
+    offers = F.zip_with(
+        F.flatten("pages.weights"),
+        F.flatten("pages.neighbours"),
+        lambda weight, kit: F.struct((-weight).alias("negated_score"), kit.cast("bigint").alias("kit")),
+    )
+    ordered = gathered.select("customer_id", "bought", F.sort_array(offers).alias("offers")).selectExpr(
+        "customer_id", "bought", "offers.kit AS kits", "offers.negated_score AS negated_scores"
+    )
+    best_sellers = F.sequence(F.lit(1).cast("bigint"), F.size("bought") + places)
+    # Of a kit that is offered several times, both array_except and array_position take the first and best offer.
+    best = F.slice(F.array_except(F.concat("kits", best_sellers), "bought"), 1, places)
+    listed = ordered.select("customer_id", "kits", "negated_scores", F.posexplode(best).alias("better", "kit"))
+    score = -F.get("negated_scores", F.array_position("kits", F.col("kit")).cast("int") - 1)
+    return listed.select(*PURCHASE, F.zeroifnull(score).alias("score"), (F.col("better") + 1).alias("place"))
+
+
+def _rank_in_rows(purchases: DataFrame, pages: DataFrame, places: int) -> DataFrame:
+    """The same ranking for long histories, with a row per offer so that one customer is spread over all tasks."""
+    steps = F.arrays_zip(F.col("neighbours").alias("kit"), F.col("weights").alias("score"))
+    offers = _next_steps(purchases, pages, places).select("customer_id", F.inline(steps))
+    # A purchase joins the offers with a null score, which rules its kit out without another join.
+    scores = (
+        offers.union(_best_sellers(purchases, places))
+        .unionByName(purchases.select(*PURCHASE), allowMissingColumns=True)
+        .groupBy(*PURCHASE)
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+    )
+    # Spark applies this limit in every task before the shuffle.
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "kit"))
+    return scores.where("is_new").select(*PURCHASE, "score", place.alias("place")).where(F.col("place") <= places)
+
+
 def recommend(lines: DataFrame, cutoff: date = MODEL_CUTOFF, places: int = PLACES) -> DataFrame:
     """For each customer before `cutoff`, the `places` kits with the highest score that they have not bought.
 
@@ -81,20 +133,15 @@ def recommend(lines: DataFrame, cutoff: date = MODEL_CUTOFF, places: int = PLACE
     purchases = materialize(
         with_earlier(
             dated, "customer_id", ["first_date", "first_line"], previous=latest(F.col("kit")), earlier=row_count()
-        )
+        ).drop("first_date", "first_line")
     )
 
-    model = materialize(transitions(purchases, kits, max(purchases.count(), 1)))
-    offers = _next_steps(purchases, model, places).union(_best_sellers(purchases, places))
-    # A purchase joins the offers with a null score, which rules its kit out without another join.
-    scores = (
-        offers.unionByName(purchases.select(*PURCHASE), allowMissingColumns=True)
-        .groupBy(*PURCHASE)
-        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
-    )
-    # Spark applies this limit in every task before the shuffle.
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "kit"))
-    ranked = checkpoint(scores.where("is_new").withColumn("place", place).where(F.col("place") <= places))
+    pages = materialize(_pages(transitions(purchases, kits, max(purchases.count(), 1)), places))
+    needs = purchases.groupBy("customer_id").agg((F.count("*") + places).alias("needed"))
+    asking = materialize(salted_join(purchases.drop("previous"), needs, "customer_id", "left", spread_by=["kit"]))
+    is_short = (F.col("needed") <= SHORT_HISTORY + places).eqNullSafe(True)
+    short, long = asking.where(is_short), asking.where(~is_short)
+    ranked = materialize(_rank_in_lists(short, pages, places).unionByName(_rank_in_rows(long, pages, places)))
     named = salted_join(ranked, kits, "kit", "inner", spread_by=["customer_id"])
     return named.select("customer_id", "place", "kit_sku", "score")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kitledger.defaults import FORECAST_START, MODEL_CUTOFF
 from kitledger.functions.dates import utc_day
+from kitledger.models import recommendations
 from kitledger.models.forecast import forecast_demand, product_demand_forecast
 from kitledger.models.prices import kit_price_estimates, unit_prices
 from kitledger.models.recommendations import kit_recommendations, recommend
@@ -155,6 +156,47 @@ def test_histories_of_any_length_match_a_brute_force_chain(spark, as_if_large):
     assert rows_of(recommend(frame(spark, ORDER_LINES, lines))) == expected
 
 
+def random_purchases(spark, history_lengths: list[int], kits: int):
+    draw = random.Random(2)
+    bought = [(buyer, kit) for buyer, length in enumerate(history_lengths) for kit in draw.sample(range(kits), length)]
+    lines = [stored_line(n, None, customer_id=buyer, kit_sku=f"K{kit}") for n, (buyer, kit) in enumerate(bought)]
+    return frame(spark, ORDER_LINES, lines)
+
+
+def test_recommending_shuffles_rows_per_purchase_and_not_per_offer(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = []
+
+    def note_shuffles(plan):
+        if plan.nodeName() == "Exchange":
+            shuffled.append(plan.metrics().apply("shuffleRecordsWritten").value())
+        for child in range(plan.children().size()):
+            note_shuffles(plan.children().apply(child))
+
+    def measuring(store):
+        def measure_and_store(rows):
+            rows.collect()
+            note_shuffles(rows._jdf.queryExecution().executedPlan())
+            return store(rows)
+
+        return measure_and_store
+
+    for name in ("checkpoint", "materialize"):
+        monkeypatch.setattr(recommendations, name, measuring(getattr(recommendations, name)))
+    lines = random_purchases(spark, [10] * 200, kits=150)
+    assert recommend(lines).count() == 10 * 200
+    assert 0 < max(shuffled) <= 2 * lines.count()
+
+
+def test_short_and_long_histories_are_ranked_alike(spark, monkeypatch):
+    lines = random_purchases(spark, [1, 1, 2, 3, 10, 11, 12, 55] * 15, kits=70)
+    without_steps = frame(spark, ORDER_LINES, [stored_line(-1, None, customer_id=-1, kit_sku="ALONE")])
+    as_short = rows_of(recommend(lines.union(without_steps)))
+    monkeypatch.setattr(recommendations, "SHORT_HISTORY", 0)
+    assert len(as_short) == 10 * 121
+    assert rows_of(recommend(lines.union(without_steps))) == as_short
+
+
 def test_the_forecast_beats_repeating_last_week_and_forecasting_nothing(spark, sample_dir):
     demand = query(sample_dir, f"WITH {DEMAND} FROM demand WHERE product_sku IS NOT NULL").to_pandas()
     demand["week"] = (demand.order_date - pd.Timestamp(FORECAST_START)).dt.days // 7
