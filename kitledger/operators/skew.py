order_headers: shuffle the lines once, by order

Symptom: order_headers shuffled 459 MB for 0.05 GB of order lines.
Evidence: Grouping by position, by kit and by order took a shuffle each (174, 159 and 126 MB); orders are so short that combining ahead of them removed few rows and only made them wider.
Fix: Partition by order once and run all three groupings there. Hot orders, found by sampling order_id, keep the stepwise plan so that no task gets all their lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 592 -> 525 s, shuffle 4.73 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.49 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 436 -> 75 MB; at 6 GB of input CPU 2022 -> 1338 s, shuffle 28.86 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.95 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 527 -> 511 s, shuffle 4.63 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.49 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 75 MB.

@@ -30,6 +30,12 @@ def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
     return {key_hash: math.ceil(min(tasks, partitions) * SALTS_PER_TASK) for key_hash, tasks in heaviest}
 
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of `hot_keys`. If there are none, Spark plans no work on the latter."""
+    is_hot = F.xxhash64(key).isin(*hot_keys(rows, key))
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check would let it broadcast `rows` in a join."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

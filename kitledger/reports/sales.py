@@ -12,6 +12,7 @@ from kitledger.functions.text import clean_code, clean_tag
 from kitledger.operators.keys import join_null_safe
 from kitledger.operators.lines import stored_orders
 from kitledger.operators.quantiles import exact_median, value_counts
+from kitledger.operators.skew import deal_out, split_hot
 from kitledger.schemas import MONEY_TOTAL, ORDER_MONEY_COLUMNS
 from kitledger.scratch import checkpoint
 from kitledger.sources.datasets import read_order_lines
@@ -20,29 +21,38 @@ TAGS = ("utm_source", "utm_medium", "utm_campaign")
 TRAILING_DAYS = 7
 
 
-def headers_of(lines: DataFrame) -> DataFrame:
-    """One row per order with its money, its distinct lines, units and kits.
-
-    An order is `conflicting` if its stored lines, reloaded ones included, disagree on any money column.
-    """
+def _collapse_orders(lines: DataFrame) -> DataFrame:
     header = F.struct("order_date", "customer_id", "payment_method", *ORDER_MONEY_COLUMNS).alias("header")
     money = F.struct(*ORDER_MONEY_COLUMNS)
-    copies = lines.where(F.isnotnull("order_id")).groupBy("order_id", "item_pos")
-    positions = copies.agg(
+    positions = lines.groupBy("order_id", "item_pos").agg(
         F.min_by(F.struct("id", header, "kit_sku", "quantity"), "id").alias("first"),
         F.min(money).alias("least"),
         F.max(money).alias("most"),
     )
-    orders = positions.groupBy("order_id").agg(
-        F.min_by("first.header", "first.id").alias("header"),
+    # Counting the distinct values of a nested field would cost one more sort.
+    flat = positions.select("order_id", "first.*", "least", "most")
+    orders = flat.groupBy("order_id").agg(
+        F.min_by("header", "id").alias("header"),
         F.count("*").alias("lines"),
-        F.sum("first.quantity").alias("units"),
-        F.count_distinct("first.kit_sku").alias("kits"),
+        F.sum("quantity").alias("units"),
+        F.count_distinct("kit_sku").alias("kits"),
         (F.min("least") != F.max("most")).alias("conflicting"),
     )
     return orders.select("order_id", "header.*", "lines", "units", "kits", "conflicting")
 
 
+def headers_of(lines: DataFrame) -> DataFrame:
+    """One row per order with its money, its distinct lines, units and kits.
+
+    An order is `conflicting` if its stored lines, reloaded ones included, disagree on any money column.
+
+    One shuffle by order serves the groupings by position, kit and order. An order too large for one task
+    is left to shuffle for each of them, which spreads its lines and combines them on the way.
+    """
+    ordinary, hot = split_hot(lines.where(F.isnotnull("order_id")), "order_id")
+    return _collapse_orders(deal_out(ordinary, "order_id")).unionByName(_collapse_orders(hot))
+
+
 def revenue_by_day(lines: DataFrame) -> DataFrame:
     """Every day from the first order to the last, with trailing-week and month-to-date revenue."""
     orders = stored_orders(lines, "order_date", "customer_id", "total_value", "total_shipment", "coupom_value")
