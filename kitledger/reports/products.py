monthly_product_demand: shuffle narrower lines

Symptom: monthly_product_demand shuffled 248 MB for 0.05 GB of input, almost half of it before any kit was opened.
Evidence: Dropping reloaded lines shuffled 67 MB of partial results that were only 1% fewer than the lines, and the join to kit contents read 48 MB; both carried a full timestamp of which only the month is used.
Fix: Shuffle plain lines that hold only the month, by order, and pick the first copy afterwards. Hot orders, found by sampling order_id, are still combined first and spread by position.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 515 -> 572 s, shuffle 2.44 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.47 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 642 -> 239 MB; at 6 GB of input CPU 2051 -> 2086 s, shuffle 16.88 -> 9.47 GB, spill 0.31 -> 0.00 GB, read 2.04 -> 2.81 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 981 -> 310 MB; with hot keys, at 1 GB of input CPU 559 -> 532 s, shuffle 2.31 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.45 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 642 -> 239 MB.

@@ -9,7 +9,7 @@ from kitledger.functions.text import clean_code
 from kitledger.operators.lines import distinct_lines
 from kitledger.operators.ordered import with_running_total
 from kitledger.operators.products import as_products
-from kitledger.operators.skew import salted_join
+from kitledger.operators.skew import deal_out, salted_join, split_hot
 from kitledger.scratch import checkpoint
 from kitledger.sources.datasets import read_order_lines, read_table
 
@@ -17,12 +17,25 @@ TOP_PLACES = 5
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 
+def _demanded_units(lines: DataFrame, contents: DataFrame) -> DataFrame:
+    """The units that distinct lines demand, with product, month and order."""
+    key = ["product_sku", "order_month", "order_id"]
+
+    def units_of(rows: DataFrame) -> DataFrame:
+        sales = distinct_lines(rows, "order_month", "kit_sku", "quantity")
+        return as_products(sales, contents, stored_lines=lines).select(*key, "units")
+
+    numbered = lines.where(F.isnotnull("order_id")).withColumn("order_month", utc_month("order_date"))
+    ordinary, hot = split_hot(numbered, "order_id")
+    # Few lines are copies, so plain lines shuffle smaller than the partial results of picking the first.
+    return units_of(deal_out(ordinary, "order_id")).unionByName(units_of(hot))
+
+
 def demand_by_month(lines: DataFrame, contents: DataFrame, products: DataFrame) -> DataFrame:
     """Units and distinct orders per month and unit product. Kits without contents count under a null product."""
-    sales = distinct_lines(lines, "order_date", "kit_sku", "quantity")
     demand = (
-        as_products(sales, contents, stored_lines=lines)
-        .groupBy(utc_month("order_date").alias("order_month"), "product_sku")
+        _demanded_units(lines, contents)
+        .groupBy("order_month", "product_sku")
         .agg(F.sum("units").alias("units"), F.count_distinct("order_id").alias("orders"))
     )
     names = products.select(F.col("sku").alias("product_sku"), F.col("name").alias("product_name"))

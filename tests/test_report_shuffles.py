@@ -7,10 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrame
 
+from kitledger.reports.products import monthly_product_demand
 from kitledger.reports.sales import order_headers
 from tests.builders import AS_IF_LARGE, data_folder, rows_of, stored_line
 from tests.sql_comparison import assert_matches_sql
 
+JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 JAN_30, FEB_2 = date(2024, 1, 30), date(2024, 2, 2)
 CROWD = 6_000
 
@@ -77,3 +79,33 @@ def test_headers_of_null_repeated_and_no_lines(spark, tmp_path, any_skew):
         (12, None, None, 2, None, 0, True),
     ]
     assert order_headers(spark, data_folder(tmp_path / "empty")).collect() == []
+
+
+@pytest.mark.parametrize("crowd", [0, CROWD])
+def test_demand_shuffles_the_plain_lines_of_all_but_hot_orders(spark, tmp_path, fixed_plans, crowd):
+    data_dir = shop(tmp_path, crowd)
+    assert ({"order_id"}, 1_200) in shuffles_of(monthly_product_demand(spark, data_dir))
+    assert_matches_sql("monthly_product_demand", spark, data_dir)
+
+
+def test_demand_of_null_repeated_and_no_lines(spark, tmp_path, any_skew):
+    lines = [
+        *[stored_line(1, 10, day=JAN_30, kit_sku="DUO", quantity=2)] * 2,
+        stored_line(2, 10, day=FEB_2, kit_sku="SOLO", quantity=50),
+        stored_line(3, 10, 1, JAN_30, kit_sku="SOLO"),
+        stored_line(4, 10, 2, FEB_2, kit_sku="SOLO"),
+        stored_line(5, 11, None, JAN_30, kit_sku="SOLO", quantity=0),
+        stored_line(6, 11, 1, JAN_30, kit_sku=None),
+        stored_line(7, 11, 2, JAN_30, kit_sku=""),
+        stored_line(8, 12, kit_sku="SOLO", order_date=None, quantity=None),
+        stored_line(9, None, kit_sku="SOLO"),
+    ]
+    catalog = dict(
+        wh_kits_content=[("DUO", "A", 1), *[("DUO", "B", 3)] * 2, ("SOLO", "A", 1), (None, "C", 1)],
+        wh_products=[("B", "Berry"), ("B", "Berry"), (None, "Nothing")],
+    )
+    assert rows_of(monthly_product_demand(spark, data_folder(tmp_path / "odd", wh_order_lines=lines, **catalog))) == [
+        *[(JANUARY, "A", None, 3, 2), *[(JANUARY, "B", "Berry", 12, 1)] * 2, (JANUARY, None, None, 2, 1)],
+        *[(FEBRUARY, "A", None, 1, 1), (None, "A", None, None, 1)],
+    ]
+    assert monthly_product_demand(spark, data_folder(tmp_path / "empty", **catalog)).collect() == []
