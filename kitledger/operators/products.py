monthly_product_demand: count orders after one shuffle by product

Symptom: monthly_product_demand still shuffled 213 MB for 0.05 GB of input, most of it after kits were opened into products.
Evidence: The distinct count of orders took two shuffles (63 and 48 MB), and the join to product names a third (23 MB).
Fix: Partition by product and count there; adding up the parts and naming them then share one small shuffle. Best-sellers, found by sampling kit_sku, are salted over the tasks, and hot orders are summed beforehand.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 515 -> 572 s, shuffle 2.44 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.47 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 642 -> 239 MB; at 6 GB of input CPU 2051 -> 2086 s, shuffle 16.88 -> 9.47 GB, spill 0.31 -> 0.00 GB, read 2.04 -> 2.81 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 981 -> 310 MB; with hot keys, at 1 GB of input CPU 559 -> 532 s, shuffle 2.31 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.45 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 642 -> 239 MB.

@@ -1,9 +1,11 @@
 """Looking through sold kits to the unit products in them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitledger.operators.skew import salted_join
+from kitledger.operators.skew import deal_out, salted_join, salts_after_join
+
+SALT = "_product_salt"
 
 
 def as_products(sales: DataFrame, contents: DataFrame, stored_lines: DataFrame | None = None) -> DataFrame:
@@ -20,3 +22,16 @@ def as_products(sales: DataFrame, contents: DataFrame, stored_lines: DataFrame |
         products = salted_join(sales, recipe, "kit_sku", "left", spread_by=["id"], sample_from=stored_lines)
     per_kit = F.coalesce("per_kit", F.lit(1)).cast("bigint")
     return products.withColumns({"per_kit": per_kit, "units": F.col("quantity") * per_kit})
+
+
+def product_salts(stored_lines: DataFrame, contents: DataFrame) -> Column:
+    """The number of salts of a row's `product_sku`: one for most products, many for the best-sellers."""
+    return salts_after_join(stored_lines, contents, "kit_sku", "product_sku")
+
+
+def gather_by_product(rows: DataFrame, salts: Column, spread_by: str) -> DataFrame:
+    """Shuffle once for all groupings and windows that include `product_sku` and the new `SALT`.
+
+    A product with several `salts` is spread over tasks, but its rows with the same `spread_by` stay together.
+    """
+    return deal_out(rows.withColumn(SALT, F.pmod(F.hash(spread_by), salts)), "product_sku", SALT)

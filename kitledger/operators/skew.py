@@ -11,6 +11,8 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 # Salts land on partitions by hash, so several small ones per task even out better than one large one.
 SALTS_PER_TASK = 8
+# A key that a sample holds less often may be there by chance.
+FEWEST_SAMPLED_ROWS = 5
 
 
 def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
@@ -30,6 +32,32 @@ def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
     return {key_hash: math.ceil(min(tasks, partitions) * SALTS_PER_TASK) for key_hash, tasks in heaviest}
 
 
+def salts_after_join(facts: DataFrame, dimension: DataFrame, on: str, key: str) -> Column:
+    """How many salts each `key` of `dimension`, null included, needs for the fact rows that a left join gives it.
+
+    A key that would take up more than a salt's part of a task gets salts by its share of all rows; the others
+    get one. The facts are sampled before the join, which `hot_keys` would have to run in full.
+    """
+    settings = facts.sparkSession.conf
+    threshold = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY * SALTS_PER_TASK / threshold)
+    key_hash = F.xxhash64(key)
+    sample = facts.select(on).sample(fraction=fraction, seed=1).groupBy(on).count()
+    loads = sample.join(dimension.select(on, key), on, "left").rollup(key_hash).agg(F.sum("count").alias("rows"))
+    by_weight = loads.where(F.col("rows") >= FEWEST_SAMPLED_ROWS).orderBy(F.desc("rows"))
+    heaviest = dict(by_weight.take(partitions * SALTS_PER_TASK + 1))
+    rows_per_task = heaviest.pop(None, 0) / partitions
+    tasks = {hashed: rows / rows_per_task for hashed, rows in heaviest.items() if rows * SALTS_PER_TASK > rows_per_task}
+    if not tasks:
+        return F.lit(1)
+
+    # Many heavy keys share the partitions, so their salts are cut finer than those of a join's few hot keys.
+    salts = [math.ceil(min(load * SALTS_PER_TASK, partitions) * SALTS_PER_TASK) for load in tasks.values()]
+    salts_by_hash = F.map_from_arrays(F.lit(list(tasks)), F.lit(salts))
+    return F.when(key_hash.isin(*tasks), salts_by_hash[key_hash]).otherwise(1)
+
+
 def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, and those of `hot_keys`. If there are none, Spark plans no work on the latter."""
     is_hot = F.xxhash64(key).isin(*hot_keys(rows, key))

@@ -8,7 +8,7 @@ from kitledger.functions.measures import ratio
 from kitledger.functions.text import clean_code
 from kitledger.operators.lines import distinct_lines
 from kitledger.operators.ordered import with_running_total
-from kitledger.operators.products import as_products
+from kitledger.operators.products import SALT, as_products, gather_by_product, product_salts
 from kitledger.operators.skew import deal_out, salted_join, split_hot
 from kitledger.scratch import checkpoint
 from kitledger.sources.datasets import read_order_lines, read_table
@@ -18,7 +18,7 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 
 def _demanded_units(lines: DataFrame, contents: DataFrame) -> DataFrame:
-    """The units that distinct lines demand, with product, month and order."""
+    """The units that distinct lines demand, with product, month and order. Those of a hot order come summed."""
     key = ["product_sku", "order_month", "order_id"]
 
     def units_of(rows: DataFrame) -> DataFrame:
@@ -27,19 +27,29 @@ def _demanded_units(lines: DataFrame, contents: DataFrame) -> DataFrame:
 
     numbered = lines.where(F.isnotnull("order_id")).withColumn("order_month", utc_month("order_date"))
     ordinary, hot = split_hot(numbered, "order_id")
+    summed = units_of(hot).groupBy(*key).agg(F.sum("units").alias("units"))
     # Few lines are copies, so plain lines shuffle smaller than the partial results of picking the first.
-    return units_of(deal_out(ordinary, "order_id")).unionByName(units_of(hot))
+    return units_of(deal_out(ordinary, "order_id")).unionByName(summed)
 
 
 def demand_by_month(lines: DataFrame, contents: DataFrame, products: DataFrame) -> DataFrame:
-    """Units and distinct orders per month and unit product. Kits without contents count under a null product."""
-    demand = (
-        _demanded_units(lines, contents)
-        .groupBy("order_month", "product_sku")
-        .agg(F.sum("units").alias("units"), F.count_distinct("order_id").alias("orders"))
-    )
+    """Units and distinct orders per month and unit product. Kits without contents count under a null product.
+
+    An order falls under only one salt of a product, so the orders counted per salt add up exactly.
+    """
+    group, salts = ["product_sku", "order_month", SALT], product_salts(lines, contents)
+    units = F.sum("units").alias("units")
+    sold = gather_by_product(_demanded_units(lines, contents), salts, spread_by="order_id")
+    # Ranking takes one sort, where a distinct count would hold all of a task's rows in two hash tables.
+    ranked = sold.withColumn("order_no", F.dense_rank().over(Window.partitionBy(*group).orderBy("order_id")))
+    parts = ranked.groupBy(*group).agg(units, F.max("order_no").alias("orders"))
+
+    # With a name for each salt, one shuffle serves both adding up a month's parts and naming them.
+    months = gather_by_product(parts, salts, spread_by="order_month").groupBy(*group)
+    demand = months.agg(units, F.sum("orders").alias("orders"))
     names = products.select(F.col("sku").alias("product_sku"), F.col("name").alias("product_name"))
-    named = demand.join(names, "product_sku", "left")
+    copies = names.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    named = demand.join(copies, ["product_sku", SALT], "left")
     return named.select("order_month", "product_sku", "product_name", "units", "orders")
 
 

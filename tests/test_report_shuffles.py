@@ -1,15 +1,18 @@
 """Reports over all order lines shuffle them sparingly, yet spread hot keys and keep odd rows. All lines are made up."""
 
 import re
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kitledger.operators.products import SALT, gather_by_product, product_salts
 from kitledger.reports.products import monthly_product_demand
 from kitledger.reports.sales import order_headers
-from tests.builders import AS_IF_LARGE, data_folder, rows_of, stored_line
+from tests.builders import AS_IF_LARGE, data_folder, frame, rows_of, stored_line
 from tests.sql_comparison import assert_matches_sql
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -88,6 +91,25 @@ def test_demand_shuffles_the_plain_lines_of_all_but_hot_orders(spark, tmp_path,
     assert_matches_sql("monthly_product_demand", spark, data_dir)
 
 
+@pytest.mark.parametrize(("crowd", "summed"), [(0, 0), (CROWD, 2)])
+def test_demand_gathers_products_once_and_a_hot_order_as_sums(spark, tmp_path, fixed_plans, crowd, summed):
+    shuffles = shuffles_of(monthly_product_demand(spark, shop(tmp_path, crowd)))
+    assert max(rows for key, rows in shuffles if key == {"product_sku", SALT}) == 2_400 + summed
+    assert sum(rows for key, rows in shuffles if "order_month" in key) <= 8 * summed
+
+
+def test_gathering_keeps_small_products_whole_and_spreads_best_sellers_and_nulls(spark, fixed_plans):
+    kit = "CASE id % 3 WHEN 0 THEN 'K' || id % 999 WHEN 1 THEN 'S' || id % 9999 END AS kit_sku"
+    lines = spark.range(30_000).selectExpr("id", kit)
+    recipes = [(f"K{n}", "HOT") for n in range(999)] + [(f"S{n}", f"P{n}") for n in range(9_999)]
+    contents = frame(spark, "kit_sku string, product_sku string", recipes)
+    sold = gather_by_product(lines.join(contents, "kit_sku", "left"), product_salts(lines, contents), spread_by="id")
+    placed = sold.select("product_sku", F.spark_partition_id()).collect()
+    assert len(placed) == 30_000
+    assert max(Counter(task for _, task in placed).values()) < 30_000 / 4
+    assert {sku for sku, tasks in Counter(sku for sku, _ in set(placed)).items() if tasks > 1} == {"HOT", None}
+
+
 def test_demand_of_null_repeated_and_no_lines(spark, tmp_path, any_skew):
     lines = [
         *[stored_line(1, 10, day=JAN_30, kit_sku="DUO", quantity=2)] * 2,
