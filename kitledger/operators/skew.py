product_repurchase_intervals: shuffle purchases once, by product

Symptom: product_repurchase_intervals shuffled 178 MB for 0.05 GB of input.
Evidence: After the join, purchases were shuffled to drop repeated days (58 MB) and again to find the gaps (71 MB). That scattered each product over the tasks, so its partial medians took another 14 MB.
Fix: Partition by product once, and drop repeated days in the window that finds the gaps. Best-sellers are salted by customer, and a hot customer's purchases are still reduced to distinct days first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 619 -> 383 s, shuffle 1.95 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.70 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 575 -> 206 MB; at 6 GB of input CPU 2237 -> 1480 s, shuffle 13.35 -> 5.55 GB, spill 0.52 -> 0.00 GB, read 1.97 -> 4.22 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 1183 -> 411 MB; with hot keys, at 1 GB of input CPU 562 -> 473 s, shuffle 1.84 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.68 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 541 -> 243 MB.

@@ -58,9 +58,9 @@ def salts_after_join(facts: DataFrame, dimension: DataFrame, on: str, key: str)
     return F.when(key_hash.isin(*tasks), salts_by_hash[key_hash]).otherwise(1)
 
 
-def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_hot(rows: DataFrame, key: str, sample_from: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, and those of `hot_keys`. If there are none, Spark plans no work on the latter."""
-    is_hot = F.xxhash64(key).isin(*hot_keys(rows, key))
+    is_hot = F.xxhash64(key).isin(*hot_keys(rows if sample_from is None else sample_from, key))
     return rows.where(~is_hot), rows.where(is_hot)
 
 

@@ -91,16 +91,23 @@ def best_sellers(lines: DataFrame, kits: DataFrame, places: int = TOP_PLACES) ->
 def repurchase_intervals(lines: DataFrame, contents: DataFrame) -> DataFrame:
     """Per product, the days between one customer's consecutive purchases of it, in whichever kit.
 
-    Purchases are reduced to distinct days first. The calendar then bounds both a customer's rows for one
-    product and the different gaps that the median has to count.
+    One shuffle by product serves both dropping repeated days and finding the gaps. A hot customer's purchases
+    are reduced to distinct days before it. The calendar then bounds both that customer's rows for one product
+    and the different gaps that the median has to count.
     """
     sales = lines.select("id", "customer_id", "kit_sku", utc_day("order_date").alias("day"))
     products = salted_join(sales, contents, "kit_sku", "inner", spread_by=["id"])
-    purchases = products.select("customer_id", "product_sku", "day").distinct()
-    by_day = Window.partitionBy("customer_id", "product_sku").orderBy("day")
+    ordinary, hot = split_hot(products.select("customer_id", "product_sku", "day"), "customer_id", sample_from=lines)
+    salts = product_salts(lines, contents)
+    purchases = gather_by_product(ordinary.unionByName(hot.distinct()), salts, spread_by="customer_id")
+    by_day = Window.partitionBy("product_sku", "customer_id", SALT).orderBy("day")
     gaps = purchases.withColumns(
-        {"purchase": F.row_number().over(by_day), "gap": F.datediff("day", F.lag("day").over(by_day))}
-    )
+        {
+            "first_of_day": F.row_number().over(by_day) == F.rank().over(by_day),
+            "purchase": F.dense_rank().over(by_day),
+            "gap": F.datediff("day", F.lag("day").over(by_day)),
+        }
+    ).where("first_of_day")
     return gaps.groupBy("product_sku").agg(
         F.count_if(F.col("purchase") == 1).alias("buyers"),
         F.count_if(F.col("purchase") == 2).alias("repeat_buyers"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.operators.products import SALT, gather_by_product, product_salts
-from kitledger.reports.products import monthly_product_demand
+from kitledger.reports.products import monthly_product_demand, product_repurchase_intervals
 from kitledger.reports.sales import order_headers
 from tests.builders import AS_IF_LARGE, data_folder, frame, rows_of, stored_line
 from tests.sql_comparison import assert_matches_sql
@@ -131,3 +131,35 @@ def test_demand_of_null_repeated_and_no_lines(spark, tmp_path, any_skew):
         *[(FEBRUARY, "A", None, 1, 1), (None, "A", None, None, 1)],
     ]
     assert monthly_product_demand(spark, data_folder(tmp_path / "empty", **catalog)).collect() == []
+
+
+@pytest.mark.parametrize(("crowd", "distinct"), [(0, 0), (CROWD, 2)])
+def test_intervals_gather_purchases_once_and_a_hot_customer_as_days(spark, tmp_path, fixed_plans, crowd, distinct):
+    data_dir = shop(tmp_path, crowd)
+    shuffles = shuffles_of(product_repurchase_intervals(spark, data_dir))
+    assert [rows for key, rows in shuffles if key == {"product_sku", SALT}] == [2_400 + distinct]
+    assert sum(rows for key, rows in shuffles if "customer_id" in key) <= 8 * distinct
+    assert_matches_sql("product_repurchase_intervals", spark, data_dir)
+
+
+def test_intervals_of_null_repeated_and_no_lines(spark, tmp_path, any_skew):
+    lines = [
+        *[stored_line(1, 10, day=JAN_30, kit_sku="DUO")] * 2,
+        stored_line(2, 11, day=JAN_30, kit_sku="SOLO"),
+        *[stored_line(3, None, day=FEB_2, kit_sku="SOLO")] * 2,
+        stored_line(4, 12, day=JANUARY, kit_sku="SOLO", customer_id=None),
+        stored_line(5, 13, day=JAN_30, kit_sku="SOLO", customer_id=None),
+        *[stored_line(6, 14, kit_sku="DUO", customer_id=2, order_date=None)] * 2,
+        stored_line(7, 15, kit_sku="SOLO", customer_id=2),
+        stored_line(8, 16, kit_sku=None),
+        stored_line(9, 17, kit_sku="BARE"),
+        stored_line(10, 18, kit_sku=""),
+    ]
+    contents = [("DUO", "A", 1), *[("DUO", "B", 3)] * 2, ("SOLO", "A", 1), (None, "C", 1), ("", None, 1)]
+    data_dir = data_folder(tmp_path / "odd", wh_order_lines=lines, wh_kits_content=contents)
+    assert rows_of(product_repurchase_intervals(spark, data_dir)) == [
+        ("A", 3, 3, 2, 16.0, 3),
+        ("B", 2, 0, 0, None, None),
+        (None, 1, 0, 0, None, None),
+    ]
+    assert product_repurchase_intervals(spark, data_folder(tmp_path / "empty")).collect() == []
